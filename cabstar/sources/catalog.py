@@ -1,0 +1,55 @@
+"""An analytic warehouse: tables in the session's catalog, which scale with the cluster."""
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+log = logging.getLogger(__name__)
+
+DISPOSITIONS = ("append", "truncate", "empty")
+
+
+class LoadResult(NamedTuple):
+    outcome: str
+    table_rows: int
+
+
+def load_table(
+    rows: DataFrame,
+    dataset: str,
+    table: str,
+    disposition: str = "append",
+    location: str | None = None,
+) -> LoadResult:
+    """Load rows into ``dataset.table``, creating both if missing, and count the table afterwards.
+
+    ``append`` adds the rows, ``truncate`` replaces the table's rows, and ``empty`` is refused
+    unless the table has none. With a `location`, a new dataset keeps its tables in that folder.
+    """
+    if disposition not in DISPOSITIONS:
+        raise ValueError(f"the disposition must be one of {', '.join(DISPOSITIONS)}")
+    spark = rows.sparkSession
+    target = f"{_quoted(dataset)}.{_quoted(table)}"
+    if not spark.catalog.tableExists(target):
+        folder = f" LOCATION {_literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(dataset)}{folder}")
+        spark.catalog.createTable(target, source="parquet", schema=rows.schema)
+
+    if disposition == "empty" and not spark.table(target).isEmpty():
+        outcome = "refused"
+    else:
+        in_table_order = rows.select(*spark.table(target).columns)
+        in_table_order.write.insertInto(target, overwrite=disposition == "truncate")
+        outcome = "loaded"
+    result = LoadResult(outcome, spark.table(target).count())
+    log.info("%s load of %s: %s, %d rows in the table", disposition, target, *result)
+    return result
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,0 +1,346 @@
+"""A SQL warehouse behind JDBC: PostgreSQL, or the embedded Derby that ships with Spark.
+
+Spark commits each task's rows on its own, so a plain JDBC write that fails leaves some rows, and
+a task that is run again after its executor was lost writes its rows twice. Here the executors
+fill a staging table, and one transaction in the database moves its rows into the real table.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabstar.functions.numbers import finite_or_null
+from cabstar.schemas import Schema
+from cabstar.session import is_single_process
+
+URL_SETTING = "spark.cabstar.warehouse.url"
+
+Execute = Callable[[str], int]
+
+
+class LoadError(RuntimeError):
+    """The warehouse does not hold the rows that a load should have left there."""
+
+
+class _Dialect(NamedTuple):
+    jdbc_class: str
+    any_text: str
+    comparable_text: str
+    units_per_character: int
+    time_as_text: str
+
+
+_DIALECTS = {
+    "postgresql": _Dialect(
+        jdbc_class="org.postgresql.Driver",
+        any_text="TEXT",
+        comparable_text="TEXT",
+        units_per_character=1,
+        time_as_text="TO_CHAR({0}, 'YYYY-MM-DD HH24:MI:SS.US')",
+    ),
+    # Derby measures text in UTF-16 units, and prints a whole time by way of the JVM's zone.
+    "derby": _Dialect(
+        jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
+        any_text="CLOB",
+        comparable_text="VARCHAR(32672)",
+        units_per_character=2,
+        time_as_text=(
+            "CHAR(DATE({0})) || ' ' || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0})))"
+            " || SUBSTR(VARCHAR({0}), 17)"
+        ),
+    ),
+}
+
+_SQL_TYPES = {
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "boolean": "BOOLEAN",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
+
+@dataclass(frozen=True)
+class SqlTable:
+    name: str
+    schema: Schema
+    key: tuple[str, ...] = ()
+    foreign_keys: Mapping[str, SqlTable] = field(default_factory=dict)
+    text_limits: Mapping[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class StagedRows:
+    """Rows that wait in a staging table. `select` yields each once, in the target's types."""
+
+    target: str
+    columns: tuple[str, ...]
+    select: str
+    count: int
+
+    def insert(self, execute: Execute) -> None:
+        inserted = execute(f"INSERT INTO {self.target} ({quoted(*self.columns)}) {self.select}")
+        if inserted != self.count:
+            raise LoadError(f"{self.target} got {inserted} rows instead of {self.count}")
+
+    def upsert(self, execute: Execute, key: str) -> None:
+        """Add the rows with a new key and overwrite the rest. No row of the target is removed."""
+        same_key = f"staged.{quoted(key)} = {self.target}.{quoted(key)}"
+        assignments = ", ".join(
+            f"{column} = (SELECT {column} FROM ({self.select}) staged WHERE {same_key})"
+            for column in (quoted(name) for name in self.columns if name != key)
+        )
+        execute(
+            f"UPDATE {self.target} SET {assignments} "
+            f"WHERE EXISTS (SELECT 1 FROM ({self.select}) staged WHERE {same_key})"
+        )
+        execute(
+            f"INSERT INTO {self.target} ({quoted(*self.columns)}) "
+            f"SELECT * FROM ({self.select}) staged "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {self.target} WHERE {same_key})"
+        )
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """Connection settings and the operations on them. Credentials stay out of its ``repr``."""
+
+    spark: SparkSession = field(repr=False)
+    url: str = field(repr=False)
+    user: str | None = field(default=None, repr=False)
+    password: str | None = field(default=None, repr=False)
+    table_prefix: str = ""
+    max_connections: int = 8
+    rows_per_batch: int = 2_000
+    rows_per_fetch: int = 10_000
+    rows_per_range: int = 1_000_000
+
+    def __post_init__(self) -> None:
+        if not self.url.startswith(tuple(f"jdbc:{name}:" for name in _DIALECTS)):
+            raise ValueError(f"the JDBC address must be for one of: {', '.join(_DIALECTS)}")
+
+    @classmethod
+    def connect(
+        cls,
+        spark: SparkSession,
+        database: str | None = None,
+        user: str | None = None,
+        password: str | None = None,
+        url: str | None = None,
+        **tuning: int | str,
+    ) -> Warehouse:
+        """Take what is not given from PostgreSQL's usual environment variables."""
+        setting = os.environ.get
+        if url is None:
+            database = database or setting("PGDATABASE")
+            if not database:
+                raise ValueError("name the database, or set PGDATABASE")
+            server = f"{setting('PGHOST', 'localhost')}:{setting('PGPORT', '5432')}"
+            url = f"jdbc:postgresql://{server}/{database}?reWriteBatchedInserts=true"
+        return cls(spark, url, user or setting("PGUSER"), password or setting("PGPASSWORD"), **tuning)
+
+    def name_of(self, table: SqlTable) -> str:
+        return quoted(self.table_prefix + table.name)
+
+    def table_names(self) -> list[str]:
+        """The tables of the connection's schema that carry this warehouse's prefix, without it."""
+        names = []
+        with closing(self._connection()) as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            while found.next():
+                if found.getString("TABLE_TYPE") in ("TABLE", "PARTITIONED TABLE"):
+                    names.append(found.getString("TABLE_NAME"))
+        prefix = self.table_prefix
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def create_missing(self, *tables: SqlTable) -> None:
+        present = self.table_names()
+        with self.transaction() as execute:
+            for table in tables:
+                if table.name not in present:
+                    execute(self.definition(table))
+
+    def definition(self, table: SqlTable) -> str:
+        parts = [f"{quoted(name)} {self._type(table, name)}" for name in table.schema]
+        if table.key:
+            parts.append(f"PRIMARY KEY ({quoted(*table.key)})")
+        for name, parent in table.foreign_keys.items():
+            parts.append(f"FOREIGN KEY ({quoted(name)}) REFERENCES {self.name_of(parent)}")
+        return f"CREATE TABLE {self.name_of(table)} ({', '.join(parts)})"
+
+    @contextmanager
+    def transaction(self) -> Iterator[Execute]:
+        """Run statements that take effect together or not at all. Each returns its row count."""
+        with closing(self._connection()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement().executeLargeUpdate
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    @contextmanager
+    def staged(self, rows: DataFrame, table: SqlTable) -> Iterator[StagedRows]:
+        """Write distinct rows in parallel to a new staging table that lasts for the block.
+
+        NaN and infinite values become null. Times travel as text, because JDBC's own time type
+        passes through the zone of the JVM.
+        """
+        as_sent = {name: "string" if kind == "timestamp_ntz" else kind for name, kind in table.schema.items()}
+        staging = SqlTable(f"staging_{uuid.uuid4().hex[:16]}", as_sent)
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in as_sent.items()))
+        doubles = {name: finite_or_null(name) for name, kind in as_sent.items() if kind == "double"}
+        count = rows.count()
+        self.create_missing(staging)
+        try:
+            self.append(typed.withColumns(doubles), staging)
+            repeated = self.row_counts(staging).first()["row_count"] > count
+            select = self._select_staged(staging, table, distinct=repeated)
+            yield StagedRows(self.name_of(table), tuple(table.schema), select, count)
+        finally:
+            with self.transaction() as execute:
+                execute(f"DROP TABLE {self.name_of(staging)}")
+
+    def append(self, rows: DataFrame, table: SqlTable) -> None:
+        """Spark's plain parallel write, with one transaction per task."""
+        writer = rows.write.options(batchsize=self.rows_per_batch, numPartitions=self.max_connections)
+        writer.jdbc(self.url, self.name_of(table), "append", self._properties())
+
+    def insert(self, rows: DataFrame, table: SqlTable) -> None:
+        """Add distinct rows to the table, all of them exactly once or none."""
+        self.create_missing(table)
+        with self.staged(rows, table) as staged, self.transaction() as execute:
+            staged.insert(execute)
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of a statement that the database reduces to a few rows."""
+        return self.spark.read.jdbc(self.url, f"({sql}) result_rows", properties=self._properties())
+
+    def row_counts(self, *tables: SqlTable) -> DataFrame:
+        counts = self.query(
+            " UNION ALL ".join(
+                f"SELECT CAST('{table.name}' AS VARCHAR(128)) AS {quoted('table_name')}, "
+                f"COUNT(*) AS {quoted('row_count')} FROM {self.name_of(table)}"
+                for table in tables
+            )
+        )
+        return counts.withColumn("row_count", F.col("row_count").cast("bigint"))
+
+    def read(
+        self,
+        table: SqlTable,
+        split_by: str,
+        clustered_by: Iterable[str] = (),
+        columns: Iterable[str] | None = None,
+    ) -> DataFrame:
+        """Read a table in parallel, in ranges of the integer column `split_by`.
+
+        Even ranges are of no use for keys that come in blocks far apart, such as a month's trip
+        ids. `clustered_by` names the columns that tell the blocks, and each block is cut up
+        separately. The ranges cover all values and null, so every row is read exactly once.
+        """
+        wanted = {name: table.schema[name] for name in columns or table.schema}
+        fetched = ", ".join(
+            f"{self._dialect.time_as_text.format(quoted(name))} AS {quoted(name)}"
+            if kind == "timestamp_ntz"
+            else quoted(name)
+            for name, kind in {**wanted, split_by: table.schema[split_by]}.items()
+        )
+        rows = self.spark.read.jdbc(
+            self.url,
+            f"(SELECT {fetched} FROM {self.name_of(table)}) table_rows",
+            predicates=self._ranges(table, quoted(split_by), quoted(*clustered_by)),
+            properties={**self._properties(), "fetchsize": str(self.rows_per_fetch)},
+        )
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in wanted.items())
+        return rows.coalesce(self.max_connections).selectExpr(*typed)
+
+    def _ranges(self, table: SqlTable, key: str, blocks: str) -> list[str]:
+        spans = self.query(
+            f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS filled "
+            f"FROM {self.name_of(table)}" + (f" GROUP BY {blocks}" if blocks else "")
+        )
+        cuts = set()
+        for lowest, highest, count in spans.collect():
+            parts = math.ceil(count / self.rows_per_range)
+            cuts.update(lowest + (highest - lowest + 1) * part // parts for part in range(parts))
+        ordered = sorted(cuts) or [0]
+        return [
+            f"{key} < {ordered[0]} OR {key} IS NULL",
+            *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(ordered)),
+            f"{key} >= {ordered[-1]}",
+        ]
+
+    def _select_staged(self, staging: SqlTable, table: SqlTable, distinct: bool) -> str:
+        def value(name: str, kind: str) -> str:
+            if kind == "timestamp_ntz":
+                return f"CAST(CAST({quoted(name)} AS VARCHAR(32)) AS TIMESTAMP)"
+            if kind == "string" and (distinct or name in table.text_limits):
+                return f"CAST({quoted(name)} AS {self._dialect.comparable_text})"
+            return quoted(name)
+
+        values = ", ".join(f"{value(name, kind)} AS {quoted(name)}" for name, kind in table.schema.items())
+        return f"SELECT {'DISTINCT ' if distinct else ''}{values} FROM {self.name_of(staging)}"
+
+    def _type(self, table: SqlTable, name: str) -> str:
+        if name in table.text_limits:
+            return f"VARCHAR({table.text_limits[name] * self._dialect.units_per_character})"
+        return {**_SQL_TYPES, "string": self._dialect.any_text}[table.schema[name]]
+
+    @property
+    def _dialect(self) -> _Dialect:
+        return _DIALECTS[self.url.split(":")[1]]
+
+    def _properties(self) -> dict[str, str]:
+        given = {"driver": self._dialect.jdbc_class, "user": self.user, "password": self.password}
+        return {name: value for name, value in given.items() if value}
+
+    def _connection(self):
+        jvm = self.spark._jvm
+        properties = getattr(jvm, "java.util.Properties")()
+        for name, value in self._properties().items():
+            properties.setProperty(name, value)
+        return getattr(jvm, self._dialect.jdbc_class)().connect(self.url, properties)
+
+
+@contextmanager
+def scratch_warehouse(spark: SparkSession, *tables: SqlTable) -> Iterator[Warehouse]:
+    """Empty tables under a new prefix that last for the block, parents listed before children.
+
+    They are made in the database that ``spark.cabstar.warehouse.url`` names. Without that setting
+    a single-process session uses Derby in memory, which opens no port and which executors in
+    other processes could not see.
+    """
+    url = spark.conf.get(URL_SETTING, None)
+    if url:
+        warehouse = Warehouse.connect(spark, url=url)
+    elif is_single_process(spark):
+        no_log_file = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        getattr(spark._jvm, "java.lang.System").setProperty(*no_log_file)
+        warehouse = Warehouse(spark, "jdbc:derby:memory:cabstar;create=true")
+    else:
+        raise RuntimeError(f"set {URL_SETTING} to a database that all executors reach")
+    warehouse = replace(warehouse, table_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+    warehouse.create_missing(*tables)
+    try:
+        yield warehouse
+    finally:
+        with warehouse.transaction() as execute:
+            for table in reversed(tables):
+                execute(f"DROP TABLE {warehouse.name_of(table)}")
+
+
+def quoted(*names: str) -> str:
+    """A list of SQL identifiers. ``year`` and ``month`` are reserved words without the quotes."""
+    return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
