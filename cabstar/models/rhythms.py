@@ -12,8 +12,8 @@ from cabstar.sources import extracts
 
 HOURS = range(24)
 
-# k-means finds a local optimum, so it is started in several ways and the best result is kept.
-_STARTS = ("k-means||", "k-means||", "k-means||", "random")
+# k-means finds a local optimum, so it is started several times and the best result is kept.
+_STARTS = 8
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
@@ -35,16 +35,17 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 24) ->
     features = array_to_vector(F.col("profile"))
     # Equal profiles become one weighted point, so that no two starting centres coincide.
     points = materialize(zones.groupBy("profile").count().withColumn("features", features))
-    if points.count() < 2:
+    clusters = min(clusters, points.count())
+    if clusters < 2:
         return zones.selectExpr("pulocationid", "trips", "0 AS cluster", "0D AS distance")
 
     def fitted(seed: int) -> tuple[int, float, KMeansModel]:
-        settings = {"initMode": _STARTS[seed], "seed": seed, "tol": 1e-9, "maxIter": 500}
+        settings = {"initMode": "random", "seed": seed, "tol": 1e-9, "maxIter": 500}
         model = KMeans(k=clusters, weightCol="count", predictionCol="cluster", **settings).fit(points)
         unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return unused, model.summary.trainingCost, model
 
-    attempts = concurrently(trips.sparkSession, fitted, range(len(_STARTS)))
+    attempts = concurrently(trips.sparkSession, fitted, range(_STARTS))
     *_, best = min(attempts, key=lambda attempt: attempt[:2])
     centre = F.lit([centre.tolist() for centre in best.clusterCenters()])[F.col("cluster")]
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)

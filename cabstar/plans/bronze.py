@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 OUTCOME: Schema = {**PERIOD, "status": "string", "row_count": "bigint", "cause": "string"}
 
 
+class IngestError(RuntimeError):
+    """Some requested months did not reach bronze."""
+
+
 class Outcome(NamedTuple):
     """What became of a month: ``success``, ``empty`` or ``failed``; ``started`` until known."""
 
@@ -98,6 +102,13 @@ def ingest_months(
     return outcomes
 
 
+def require_ingested(outcomes: Sequence[Outcome]) -> None:
+    """Raise if any month failed. An empty file is reported, but is no failure."""
+    failed = [f"{each.period} ({each.cause})" for each in outcomes if each.status == "failed"]
+    if failed:
+        raise IngestError(f"not ingested: {', '.join(failed)}")
+
+
 def _ingest_batch(
     landing: Landing, bronze: MonthlyTable, periods: Sequence[Period], started_at: datetime
 ) -> list[Outcome]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabstar.functions.numbers import sum_if
 from cabstar.operators.joins import union_all
 from cabstar.periods import Period, in_periods, parse_periods
-from cabstar.plans.bronze import all_landing_files, ingest_months
+from cabstar.plans.bronze import all_landing_files, ingest_months, require_ingested
 from cabstar.plans.gold import build_gold
 from cabstar.plans.warehouse import DIM_LOCATION, FACT_TRIP, load_star, month_totals, refused_trips
 from cabstar.schemas import PERIOD
@@ -19,10 +19,6 @@ from cabstar.sources.lake import Lake
 from cabstar.sources.landing import Landing
 
 
-class IngestError(RuntimeError):
-    """Some requested months did not reach bronze."""
-
-
 def run_all_stages(
     landing: Landing, zones: DataFrame, lake: Lake, warehouse: Warehouse, periods: Sequence[Period]
 ) -> DataFrame:
@@ -30,10 +26,7 @@ def run_all_stages(
 
     A month that fails to ingest ends the run once the others are in bronze.
     """
-    outcomes = ingest_months(landing, lake, periods)
-    failed = [f"{each.period} ({each.cause})" for each in outcomes if each.status == "failed"]
-    if failed:
-        raise IngestError(f"not ingested: {', '.join(failed)}")
+    require_ingested(ingest_months(landing, lake, periods))
     build_gold(lake.bronze.read_conformed(periods, positions=True), zones, lake, periods)
     load_star(warehouse, lake.fact.read(), lake.locations.read(), refused_trips(lake), periods)
     return materialize(layer_balance(lake, warehouse, periods))

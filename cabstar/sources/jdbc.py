@@ -37,6 +37,7 @@ class _Dialect(NamedTuple):
     any_text: str
     comparable_text: str
     units_per_character: int
+    text_as_time: str
     time_as_text: str
 
 
@@ -46,14 +47,16 @@ _DIALECTS = {
         any_text="TEXT",
         comparable_text="TEXT",
         units_per_character=1,
+        text_as_time="CAST({0} AS TIMESTAMP)",
         time_as_text="TO_CHAR({0}, 'YYYY-MM-DD HH24:MI:SS.US')",
     ),
-    # Derby measures text in UTF-16 units, and prints a whole time by way of the JVM's zone.
+    # Derby measures text in UTF-16 units, and casts whole times by way of the JVM's zone.
     "derby": _Dialect(
         jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
         any_text="CLOB",
         comparable_text="VARCHAR(32672)",
         units_per_character=2,
+        text_as_time="TIMESTAMP(CAST({0} AS VARCHAR(32)))",
         time_as_text=(
             "CHAR(DATE({0})) || ' ' || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0})))"
             " || SUBSTR(VARCHAR({0}), 17)"
@@ -285,7 +288,7 @@ class Warehouse:
     def _select_staged(self, staging: SqlTable, table: SqlTable, distinct: bool) -> str:
         def value(name: str, kind: str) -> str:
             if kind == "timestamp_ntz":
-                return f"CAST(CAST({quoted(name)} AS VARCHAR(32)) AS TIMESTAMP)"
+                return self._dialect.text_as_time.format(quoted(name))
             if kind == "string" and (distinct or name in table.text_limits):
                 return f"CAST({quoted(name)} AS {self._dialect.comparable_text})"
             return quoted(name)

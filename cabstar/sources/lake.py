@@ -39,6 +39,10 @@ class Lake:
     def landing(self) -> StoragePath:
         return self.root / "landing" / self.subject
 
+    @property
+    def zone_file(self) -> StoragePath:
+        return self.path("bronze", "zones") / "zone_lookup.csv"
+
     @property
     def bronze(self) -> MonthlyTable:
         return MonthlyTable(self.path("bronze", "trip_data"), BRONZE)
