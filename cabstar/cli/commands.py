@@ -11,22 +11,26 @@ from cabstar.cli.context import (
 )
 from cabstar.cli.reports import REPORTS
 from cabstar.models import duration, forecast, tips
+from cabstar.operators.counts import count_by
 from cabstar.plans import (
     bronze,
     compaction,
     corrections,
+    dimensions,
     full_run,
     gold,
     locations,
     marts,
+    mirror,
     retention,
     warehouse,
 )
 from cabstar.plans.releases import PublishedStar
-from cabstar.quality import columns, feeds, folders
+from cabstar.quality import columns, feeds, folders, gate
 from cabstar.reports import estimates
 from cabstar.schemas import BRONZE, LANDING
-from cabstar.sources.catalog import load_table
+from cabstar.session import materialize
+from cabstar.sources.zone_file import parse_zone_lines
 from cabstar.streaming import dedup, layers, spells, totals
 from cabstar.streaming.batches import parquet_stream
 from cabstar.streaming.day_closing import DayBook
@@ -38,7 +42,8 @@ COMMANDS: dict[str, tuple[Action, Sequence[str | Mapping], Sequence[str]]] = {}
 DERIVED_TABLES = {
     "distinct-trips": corrections.store_distinct_trips,
     "trips-by-pickup-month": corrections.store_by_pickup_month,
-    "code-dimensions": marts.store_code_dimensions,
+    "code-dimensions": dimensions.store_code_dimensions,
+    "date-dimension": dimensions.store_date_dimension,
 }
 
 BRONZE_STREAMS = {
@@ -76,14 +81,24 @@ def build_gold(job: Context) -> None:
     gold.build_gold(job.trips(positions=True), job.delivered_zones(), job.lake, job.months)
 
 
+@command(optional=("--listing", "--zone-file"))
+def refresh_gold(job: Context) -> None:
+    """Build just the months whose fact is missing or older than their bronze."""
+    due = folders.months_to_build(job.objects(), job.lake.subject)
+    trips = job.lake.bronze.read_conformed(due, positions=True)
+    gold.build_gold(trips, job.delivered_zones(), job.lake, due)
+
+
 @command(optional=("--months", *WAREHOUSE_OPTIONS))
 def load_warehouse(job: Context) -> None:
-    """Load the star into the SQL warehouse, whole or for some months."""
+    """Check the star's keys and load it into the warehouse, whole or for some months."""
     lake, refused = job.lake, warehouse.refused_trips(job.lake)
     warehouse.load_star(job.warehouse, lake.fact.read(), job.zones(), refused, job.months)
 
 
-@command("--months", optional=(*LANDING_OPTIONS, "--zone-file", *WAREHOUSE_OPTIONS, *RESULT_OPTIONS))
+@command(
+    "--months", optional=(*LANDING_OPTIONS, "--zone-file", *WAREHOUSE_OPTIONS, *RESULT_OPTIONS)
+)
 def run(job: Context) -> None:
     """Ingest, build and load the months, and account for their rows in every layer."""
     zones = job.delivered_zones()
@@ -93,33 +108,51 @@ def run(job: Context) -> None:
 @command(optional=("--months", *WAREHOUSE_OPTIONS, *RESULT_OPTIONS))
 def mirror_fact(job: Context) -> None:
     """Add the missing rows to the warehouse's full copy of the fact, or reload some months."""
-    target = (job.warehouse, warehouse.FACT_MIRROR_BY_MONTH, job.fact())
+    target = (job.warehouse, mirror.FACT_MIRROR_BY_MONTH, job.fact())
     if job.months:
-        job.deliver(warehouse.reload_months(*target, job.months))
+        job.deliver(mirror.reload_months(*target, job.months))
     else:
-        job.deliver(warehouse.finish_load(*target))
+        job.deliver(mirror.finish_load(*target))
 
 
 @command(optional=(*WAREHOUSE_OPTIONS, *RESULT_OPTIONS))
 def read_warehouse(job: Context) -> None:
-    """Read the star back from the SQL warehouse, and summarise it by month and borough."""
+    """Read the star back from the warehouse, and summarise it by month and borough."""
     job.deliver(warehouse.star_summary(job.warehouse))
 
 
+@command(optional=(*WAREHOUSE_OPTIONS, *RESULT_OPTIONS))
+def audit_warehouse(job: Context) -> None:
+    """Compare the warehouse's fact with gold, value by value."""
+    job.deliver(warehouse.content_differences(job.warehouse, job.fact()))
+
+
 @command("--dataset", optional=("--months", "--disposition"))
 def load_catalog(job: Context) -> None:
     """Load the fact into a catalog table by the disposition, and replace the dimension there."""
-    dataset = job.options.dataset
-    if load_table(job.fact(), dataset, "fact_trip", job.options.disposition).outcome == "refused":
-        raise SystemExit(f"{dataset}.fact_trip is not empty")
-    load_table(job.zones(), dataset, "dim_location", "truncate")
+    target, disposition = job.warehouse, job.options.disposition
+    result = warehouse.load_table(target, warehouse.PLAIN_FACT, job.fact(), disposition)
+    if result.outcome == "refused":
+        raise SystemExit(f"the fact table already has {result.table_rows} rows")
+    warehouse.load_table(target, warehouse.DIM_LOCATION, job.zones(), "truncate")
 
 
 @command("--months", optional=(*LANDING_OPTIONS, *RESULT_OPTIONS))
 def check_layouts(job: Context) -> None:
     """Compare the months' landing files with the declared schema."""
     files = (job.landing.file(period) for period in job.months)
-    job.deliver(columns.layout_drift({file.name: job.spark.read.parquet(file.uri) for file in files}))
+    layouts = {file.name: job.spark.read.parquet(file.uri) for file in files}
+    job.deliver(columns.layout_drift(layouts))
+
+
+@command("--months", optional=(*LANDING_OPTIONS, *RESULT_OPTIONS))
+def check_delivery(job: Context) -> None:
+    """Fail if one of the months' landing files is unlike the months in bronze."""
+    history, delivered = job.lake.bronze.read_conformed(), job.landing.rows(job.months)
+    verdicts = materialize(gate.delivery_verdicts(history, delivered))
+    job.deliver(verdicts)
+    if held := gate.held_months(verdicts, job.months):
+        raise SystemExit(f"not fit to ingest: {', '.join(map(str, held))}")
 
 
 @command("--months", optional=(*LANDING_OPTIONS, *RESULT_OPTIONS))
@@ -134,6 +167,19 @@ def merge_corrections(job: Context) -> None:
     corrections.merge_corrections(job.lake.bronze, job.landing.rows(job.months))
 
 
+@command(optional=("--zone-file", *RESULT_OPTIONS))
+def diff_zones(job: Context) -> None:
+    """Show the zones that the zone file changes, with the trips and revenue that they carry."""
+    delivered, _ = parse_zone_lines(job.zone_lines())
+    job.deliver(locations.change_impact(job.zones(), delivered, job.trips()))
+
+
+@command(optional=RESULT_OPTIONS)
+def infer_zones(job: Context) -> None:
+    """Add a placeholder to the dimension for each id that only the fact knows."""
+    job.deliver(locations.infer_locations(job.lake.locations, job.fact()).where("inferred"))
+
+
 @command(optional=("--zone-file", *RESULT_OPTIONS))
 def merge_zones(job: Context) -> None:
     """Merge the zone file into the dimension, keeping the ids that it lacks."""
@@ -158,6 +204,12 @@ def derive(job: Context) -> None:
     DERIVED_TABLES[job.options.name](job.trips(), job.lake)
 
 
+@command("--by", optional=("--months", *RESULT_OPTIONS))
+def count(job: Context) -> None:
+    """Count the rows of bronze by the values of some columns."""
+    job.deliver(count_by(job.trips(), *job.options.by))
+
+
 @command(optional=("--months", *RESULT_OPTIONS))
 def count_distinct(job: Context) -> None:
     """Renew the months' sketches, and estimate distinct trips and routes from all stored ones."""
@@ -197,20 +249,26 @@ def expire_rows(job: Context) -> None:
     job.deliver(retention.expire_rows(job.lake.bronze, job.as_of, job.options.max_age_days))
 
 
-@command("--listing", optional=(*RETENTION_OPTIONS, *RESULT_OPTIONS))
+@command(optional=("--listing", *RETENTION_OPTIONS, *RESULT_OPTIONS))
 def list_expired(job: Context) -> None:
     """Judge the stored objects by age, and write the list of those to delete."""
     limit = job.options.max_age_days
     job.deliver(retention.list_expired_objects(job.objects(), job.lake, job.as_of, limit))
 
 
-@command("--listing", optional=RESULT_OPTIONS)
+@command("--listing", optional=("--as-of", *RESULT_OPTIONS))
+def list_leftovers(job: Context) -> None:
+    """Find the debris of failed writes in an inventory of the storage."""
+    job.deliver(folders.leftovers(job.objects(), job.as_of))
+
+
+@command(optional=("--listing", *RESULT_OPTIONS))
 def audit_folders(job: Context) -> None:
     """Find the months that need compacting."""
     job.deliver(folders.folder_health(job.objects(), job.lake.subject))
 
 
-@command("--listing", optional=RESULT_OPTIONS)
+@command(optional=("--listing", *RESULT_OPTIONS))
 def check_freshness(job: Context) -> None:
     """Find the months whose fact is missing or older than bronze."""
     job.deliver(folders.gold_freshness(job.objects(), job.lake.subject))

@@ -10,13 +10,16 @@ from cabstar.functions.times import utc_now
 from cabstar.periods import Period, parse_period, parse_periods
 from cabstar.plans.locations import accept_zone_file
 from cabstar.plans.retention import RETENTION_DAYS
+from cabstar.plans.warehouse import DISPOSITIONS
 from cabstar.schemas import STORED_OBJECTS, ddl
-from cabstar.sources.catalog import DISPOSITIONS
-from cabstar.sources.jdbc import Warehouse
 from cabstar.sources.lake import DEFAULT_SUBJECT, Lake
 from cabstar.sources.landing import FILE_PREFIX, LandingFolder
+from cabstar.sources.listing import stored_objects
 from cabstar.sources.storage import StoragePath
 from cabstar.sources.zone_file import read_lines
+from cabstar.warehouses.base import Warehouse
+from cabstar.warehouses.catalog import CatalogWarehouse
+from cabstar.warehouses.jdbc import JdbcWarehouse
 
 
 def _months(text: str) -> list[Period]:
@@ -39,9 +42,10 @@ OPTIONS = {
     "--password": {"help": "that user's password; else PGPASSWORD, which is safer"},
     "--url": {"help": "whole JDBC address, instead of PGHOST, PGPORT and the database"},
     "--connections": {"type": int, "default": 8, "help": "connections at once (%(default)s)"},
-    "--dataset": {"help": "database in the Spark catalog"},
+    "--dataset": {"help": "database of the Spark catalog, as the warehouse instead of JDBC"},
     "--disposition": {"choices": DISPOSITIONS, "default": "append", "help": "(%(default)s)"},
-    "--listing": {"help": "Parquet inventory with object_path, size_bytes and created_at"},
+    "--listing": {"help": "storage inventory as Parquet: object_path, size_bytes, created_at"},
+    "--by": {"nargs": "+", "metavar": "COLUMN", "help": "columns to count by"},
     "--as-of": {"type": datetime.fromisoformat, "help": "UTC time to judge ages at (now)"},
     "--max-age-days": {"type": int, "default": RETENTION_DAYS, "help": "(%(default)s)"},
     "--release": {"type": int, "help": "number of the release to put back"},
@@ -53,13 +57,15 @@ OPTIONS = {
 }
 
 LANDING_OPTIONS = ("--landing", "--file-prefix")
-WAREHOUSE_OPTIONS = ("--database", "--user", "--password", "--url", "--connections")
+WAREHOUSE_OPTIONS = ("--database", "--user", "--password", "--url", "--connections", "--dataset")
 RESULT_OPTIONS = ("--output", "--show")
 RETENTION_OPTIONS = ("--as-of", "--max-age-days")
 
 
 @dataclass(frozen=True, repr=False)
 class Context:
+    """What a command works on. Each table is opened only if the command asks for it."""
+
     spark: SparkSession
     options: argparse.Namespace
 
@@ -75,8 +81,10 @@ class Context:
     @property
     def warehouse(self) -> Warehouse:
         given = self.options
+        if given.dataset:
+            return CatalogWarehouse(self.spark, given.dataset)
         login = (given.database, given.user, given.password, given.url)
-        return Warehouse.connect(self.spark, *login, max_connections=given.connections)
+        return JdbcWarehouse.connect(self.spark, *login, max_connections=given.connections)
 
     @property
     def months(self) -> list[Period] | None:
@@ -96,11 +104,16 @@ class Context:
     def zones(self) -> DataFrame:
         return self.lake.locations.read()
 
+    def zone_lines(self) -> DataFrame:
+        return read_lines(self.spark, self.options.zone_file or self.lake.zone_file.uri)
+
     def delivered_zones(self) -> DataFrame:
-        path = self.options.zone_file or self.lake.zone_file.uri
-        return accept_zone_file(read_lines(self.spark, path), self.lake)
+        return accept_zone_file(self.zone_lines(), self.lake)
 
     def objects(self) -> DataFrame:
+        """The given inventory of the storage, or else a listing that Spark makes of the lake."""
+        if not self.options.listing:
+            return stored_objects(self.lake.root)
         return self.spark.read.schema(ddl(STORED_OBJECTS)).parquet(self.options.listing)
 
     def deliver(self, result: DataFrame) -> None:

@@ -1,18 +1,31 @@
 """What ``cabstar report`` offers: each name's function, followed by the inputs that it takes."""
 
+from functools import partial
 from operator import attrgetter
 
+from pyspark.sql import DataFrame
+
 from cabstar.cli.context import Context
 from cabstar.models import anomalies, rhythms, tariff
+from cabstar.operators.counts import table_counts
 from cabstar.plans.bronze import IngestLog
+from cabstar.plans.gold import strict_fact_rows
 from cabstar.quality import columns, exploration, feeds, keys, money
 from cabstar.reports import demand, estimates, fleet, network, revenue, routes, star
+from cabstar.sources.lake import Lake
 from cabstar.streaming.day_closing import DayBook
 from cabstar.streaming.spells import current_spells
 
 TRIPS, FACT, ZONES, LAKE = Context.trips, Context.fact, Context.zones, attrgetter("lake")
 
+
+def _layer_sizes(lake: Lake) -> DataFrame:
+    tables = (lake.bronze, lake.fact, lake.locations)
+    return table_counts({table.path.name: table.read() for table in tables})
+
+
 REPORTS = {
+    "table-counts": (_layer_sizes, LAKE),
     "schema": (exploration.schema_report, TRIPS),
     "preview": (exploration.preview, TRIPS),
     "sample": (exploration.exploration_sample, TRIPS),
@@ -20,14 +33,17 @@ REPORTS = {
     "statistics": (exploration.measure_statistics, TRIPS),
     "quantiles": (estimates.measure_quantiles, TRIPS),
     "cleaning-funnel": (exploration.cleaning_funnel, TRIPS),
+    "strict-fact": (strict_fact_rows, partial(TRIPS, positions=True)),
     "true-durations": (exploration.true_durations, TRIPS),
     "conversion-losses": (columns.conversion_losses, TRIPS),
     "column-profiles": (columns.column_profiles, TRIPS),
     "measure-drift": (columns.measure_drift, TRIPS),
     "reporting-lags": (feeds.reporting_lags, TRIPS),
     "feed-gaps": (feeds.feed_gaps, TRIPS),
+    "load-overlaps": (feeds.load_overlaps, TRIPS),
     "total-gaps": (money.total_gaps, TRIPS),
     "reversals": (money.matched_reversals, TRIPS),
+    "tip-amendments": (money.tip_amendments, TRIPS),
     "repeated-ids": (keys.repeated_trip_ids, FACT),
     "orphaned-locations": (keys.orphaned_locations, FACT, ZONES),
     "wide-trips": (star.with_locations, FACT, ZONES),

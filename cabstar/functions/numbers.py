@@ -1,6 +1,8 @@
 """Tests and sums for amounts that may be null, NaN or infinite."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,13 +18,14 @@ def is_finite_positive(name: str) -> Column:
     return (F.col(name) > 0) & (F.col(name) < math.inf)
 
 
-def is_above_zero(name: str) -> Column:
-    """Spark's ``> 0``: null fails, NaN and infinity pass. The result is never null.
+def is_above_zero(*names: str) -> Column:
+    """Spark's ``> 0`` on all the columns: null fails, NaN and infinity pass. Never null itself.
 
     NaN is spelled out because many Parquet writers leave it out of their statistics: a
     pushed-down ``> 0`` skips a row group in which only NaN values would have passed.
     """
-    return F.col(name).isNotNull() & ((F.col(name) > 0) | F.isnan(name))
+    tests = (value.isNotNull() & ((value > 0) | F.isnan(value)) for value in map(F.col, names))
+    return reduce(and_, tests)
 
 
 def finite_or_null(name: str) -> Column:
@@ -34,6 +37,11 @@ def sum_if(condition: Column, amount: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Division of whole numbers, cut toward zero, which never passes through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def exact(count: Column | str) -> Column:
     """A count in a type in which the product of two counts cannot overflow."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(18,0)")

@@ -4,11 +4,13 @@ Spark's ``timestampdiff``, ``unix_timestamp`` and ``date_trunc`` first move a zo
 the session's zone, which bends it around daylight-saving changes. Nothing here does.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabstar.functions.numbers import quotient
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -48,14 +50,14 @@ def fractional_seconds(start: Column | str, end: Column | str) -> Column:
 def clock_text(seconds: Column) -> Column:
     """A duration as a clock would show it, ``HH:MM:SS``: the sign and whole days are lost."""
     on_clock = F.abs(seconds) % DAY
-    parts = (F.floor(on_clock / HOUR), F.floor(on_clock / MINUTE) % 60, on_clock % MINUTE)
+    parts = (quotient(on_clock, HOUR), quotient(on_clock, MINUTE) % 60, on_clock % MINUTE)
     hours, minutes, rest = (F.lpad(part.cast("string"), 2, "0") for part in parts)
     return F.concat(hours, F.lit(":"), minutes, F.lit(":"), rest)
 
 
 def time_slot(time: Column | str, seconds: int) -> Column:
     """The number of the slot that holds the time, when slots of that length start at midnight."""
-    return F.floor(whole_seconds(time_literal(datetime.min), time) / seconds)
+    return quotient(whole_seconds(time_literal(datetime.min), time), seconds)
 
 
 def iso_weekday(time: Column | str) -> Column:
@@ -63,6 +65,15 @@ def iso_weekday(time: Column | str) -> Column:
     return F.weekday(time) + 1
 
 
+def is_weekend(time: Column | str) -> Column:
+    return iso_weekday(time) > 5
+
+
+def has_reached_age(time: str, days: int, as_of: datetime) -> Column:
+    """Whether that many days of 24 hours, or more, lie between the time and `as_of`."""
+    return F.col(time) <= time_literal(as_of - timedelta(days=days))
+
+
 def instant_as_utc(instant: Column) -> Column:
     """What a clock in UTC showed at an instant of Spark's zoned ``timestamp`` type."""
     epoch = time_literal(datetime(1970, 1, 1))

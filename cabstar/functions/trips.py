@@ -8,6 +8,11 @@ from cabstar.functions.times import HOUR, MINUTE, elapsed, interval
 from cabstar.periods import month_number, period_number
 from cabstar.schemas import DROPOFF, PICKUP
 
+# The columns that must be above 0: for the fact, that the cab moved and the rider was charged,
+# and for exploration also that somebody was on board.
+FACT_RULE = ("trip_distance", "total_amount")
+STRICT_RULE = (*FACT_RULE, "passenger_count")
+
 METERED_RATE = 1
 CARD_PAYMENT = 1
 CASH_PAYMENT = 2
@@ -21,13 +26,11 @@ BELIEVABLE_LAG_MONTHS = 12
 
 
 def belongs_in_fact() -> Column:
-    """The fact's quality rule: the cab moved and the rider was charged."""
-    return is_above_zero("trip_distance") & is_above_zero("total_amount")
+    return is_above_zero(*FACT_RULE)
 
 
 def is_strictly_clean() -> Column:
-    """The stricter rule for exploration, which also wants somebody on board."""
-    return belongs_in_fact() & is_above_zero("passenger_count")
+    return is_above_zero(*STRICT_RULE)
 
 
 def is_valid() -> Column:

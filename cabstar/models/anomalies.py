@@ -6,6 +6,7 @@ by the median and the quartiles there, which the odd trips themselves cannot mov
 """
 
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from cabstar.schemas import CHARGES, DROPOFF, MEASURES, PERIOD, PICKUP, ROUTE, T
 from cabstar.session import materialize
 from cabstar.sources import extracts
 
-# A context with fewer trips than this gives way to the next wider one.
+# A context with fewer trips than this gives way to the wider one.
 MIN_CONTEXT_TRIPS = 20
 
 # The deviation given to a value that has no logarithm: zero, negative, NaN or infinite.
@@ -29,26 +30,29 @@ SUSPICIOUS_SCORE = 6.0
 
 # Logarithms are taken in steps of 1%, which bounds the different values that a context holds.
 _STEPS_PER_E_FOLD = 100
+_REACHES_PER_E_FOLD = 5
 _SMALLEST_SPREAD_STEPS = 8.0
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
 
 class Aspect(NamedTuple):
-    """A positive figure of a trip, and the contexts in which to judge it, narrowest first."""
+    """A positive figure of a trip, its context, and a wider context that follows from that one."""
 
     figure: Column
-    contexts: tuple[tuple[str, ...], ...]
+    context: tuple[str, ...]
+    wider: tuple[str, ...]
 
 
 def _aspects() -> dict[str, Aspect]:
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
     charges = sum(F.coalesce(name, F.lit(0.0)) for name in CHARGES)
+    tipped, totalled = 1 + F.try_divide("tip_amount", fare), F.try_divide("total_amount", charges)
     return {
-        "distance": Aspect(miles, (ROUTE, ("from_borough", "to_borough"))),
-        "duration": Aspect(whole_seconds(PICKUP, DROPOFF), (("reach", "hour"), ("reach",))),
-        "fare": Aspect(fare, (("reach", "ratecodeid", "year"), ("reach",))),
-        "tip": Aspect(1 + F.try_divide("tip_amount", fare), (("payment_type",),)),
-        "total": Aspect(F.try_divide("total_amount", charges), (("vendorid",), ("year",))),
+        "distance": Aspect(miles, ROUTE, ("from_borough", "to_borough")),
+        "duration": Aspect(whole_seconds(PICKUP, DROPOFF), ("reach", "hour"), ("reach",)),
+        "fare": Aspect(fare, ("reach", "ratecodeid", "year"), ("reach",)),
+        "tip": Aspect(tipped, ("payment_type", "year"), ("payment_type",)),
+        "total": Aspect(totalled, ("vendorid", "year"), ("year",)),
     }
 
 
@@ -59,73 +63,81 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     deviations on a logarithmic scale. A missing value does not add to it.
     """
     aspects = _aspects()
-    described = _described(trips, zones, aspects)
-    norms = broadcast_if_small(materialize(_norms(described, aspects)))
-
-    deviations = {}
-    for name, aspect in aspects.items():
-        in_context = []
-        for context in _context_columns(name, aspect):
-            centre, spread = f"{context}_centre", f"{context}_spread"
-            described = described.join(norms.toDF(context, centre, spread), context, "left")
-            in_context.append(F.abs(F.col(f"{name}_steps") - F.col(centre)) / F.col(spread))
-        impossible = F.col(name).isNotNull() & F.col(f"{name}_steps").isNull()
-        deviations[name] = F.coalesce(F.when(impossible, IMPOSSIBLE_DEVIATION), *in_context, F.lit(0.0))
+    judged = _described(trips, aspects)
+    norms = broadcast_if_small(materialize(_norms(judged, zones, aspects)))
+    for name in aspects:
+        steps = F.col(f"{name}_steps")
+        impossible = F.when(F.col(name).isNotNull() & steps.isNull(), IMPOSSIBLE_DEVIATION)
+        deviation = F.abs(steps - F.col("centre")) / F.col("spread")
+        judged = (
+            judged.join(norms, F.col(f"{name}_context") == F.col("context"), "left")
+            .withColumn(name, F.coalesce(impossible, deviation, F.lit(0.0)))
+            .drop(*norms.columns)
+        )
 
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in aspects))
-    oddest = F.coalesce(*(F.when(F.col(name) == F.greatest(*aspects), name) for name in aspects))
-    return described.withColumns(deviations).select(
+    oddest = F.coalesce(*(F.when(F.col(name) == F.col("largest"), name) for name in aspects))
+    return judged.withColumns({"anomaly_score": score, "largest": F.greatest(*aspects)}).select(
         *PERIOD,
         *TRIP_IDENTITY,
         *MEASURES,
-        score.alias("anomaly_score"),
+        "anomaly_score",
         oddest.alias("oddest_aspect"),
-        (score >= SUSPICIOUS_SCORE).alias("suspicious"),
+        (F.col("anomaly_score") >= SUSPICIOUS_SCORE).alias("suspicious"),
     )
 
 
-def _context_columns(name: str, aspect: Aspect) -> list[str]:
-    return [f"{name}_context_{width}" for width in range(len(aspect.contexts))]
+def _described(trips: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
+    """Add each aspect's figure, its logarithm in steps, and a key for its context."""
+    figures = {
+        "reach": _log_steps("trip_distance", _REACHES_PER_E_FOLD),
+        "hour": F.hour(PICKUP),
+        **{name: aspect.figure for name, aspect in aspects.items()},
+    }
+    keys = {}
+    for number, (name, aspect) in enumerate(aspects.items()):
+        keys[f"{name}_steps"] = _log_steps(name, _STEPS_PER_E_FOLD)
+        keys[f"{name}_context"] = fingerprint(aspect.context, seed=number)
+    return trips.withColumns(figures).withColumns(keys)
 
 
-def _described(trips: DataFrame, zones: DataFrame, aspects: dict[str, Aspect]) -> DataFrame:
-    """Add each aspect's figure, its logarithm in steps, and a key for each of its contexts."""
+def _log_steps(name: str, per_e_fold: int) -> Column:
+    figure = F.col(name)
+    steps = F.rint(F.log(figure) * per_e_fold).cast("int")
+    return F.when((figure > 0) & (figure < math.inf), steps)
 
-    def log_steps(figure: Column, per_e_fold: int) -> Column:
-        return F.when((figure > 0) & (figure < math.inf), F.rint(F.log(figure) * per_e_fold).cast("int"))
 
+def _norms(described: DataFrame, zones: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
+    """The ``centre`` and ``spread`` by which to judge each ``context``, learned in one scan."""
     zones = broadcast_if_small(zones)
-    trips = with_zone_texts(trips, zones, "pulocationid", from_borough="borough")
-    trips = with_zone_texts(trips, zones, "dolocationid", to_borough="borough")
-    trips = trips.withColumns({
-        "reach": log_steps(F.col("trip_distance"), per_e_fold=5),
-        "hour": F.hour(PICKUP),
-        **{name: aspect.figure for name, aspect in aspects.items()},
-    })
-    added = {}
-    for name, aspect in aspects.items():
-        added[f"{name}_steps"] = log_steps(F.col(name), _STEPS_PER_E_FOLD)
-        for column, context in zip(_context_columns(name, aspect), aspect.contexts):
-            added[column] = fingerprint(context, seed=len(added))
-    return trips.withColumns(added)
-
-
-def _norms(described: DataFrame, aspects: dict[str, Aspect]) -> DataFrame:
-    """The centre and spread of every well-filled context, all learned in one scan."""
+    located = with_zone_texts(described, zones, "pulocationid", from_borough="borough")
+    located = with_zone_texts(located, zones, "dolocationid", to_borough="borough")
     observations = as_rows(
-        {"context": F.col(context), "steps": F.col(f"{name}_steps")}
-        for name, aspect in aspects.items()
-        for context in _context_columns(name, aspect)
+        {
+            "context": F.col(f"{name}_context"),
+            "wider": fingerprint(aspect.wider, seed=len(aspects) + number),
+            "steps": F.col(f"{name}_steps"),
+        }
+        for number, (name, aspect) in enumerate(aspects.items())
     )
-    observed = described.select(observations).where(F.col("steps").isNotNull())
-    quartiles = exact_percentiles(observed, ["context"], "steps", {"q1": 25, "q2": 50, "q3": 75}, None)
+    observed = located.select(observations).where(F.col("steps").isNotNull())
+    histogram = materialize(observed.groupBy("context", "wider", "steps").count())
+
+    in_both = histogram.withColumn("group", F.explode(F.array("context", "wider")))
+    percents = {"q1": 25, "centre": 50, "q3": 75}
+    quartiles = exact_percentiles(in_both, ["group"], "steps", percents, band=None, weight="count")
     spread = (F.col("q3") - F.col("q1")) / _NORMAL_INTERQUARTILE_RANGE
-    return quartiles.where(F.col("group_rows") >= MIN_CONTEXT_TRIPS).select(
-        "context",
-        F.col("q2").alias("centre"),
-        F.greatest(spread, F.lit(_SMALLEST_SPREAD_STEPS)).alias("spread"),
+    norm = F.struct("centre", F.greatest(spread, F.lit(_SMALLEST_SPREAD_STEPS)).alias("spread"))
+    return (
+        in_both.select("context", "group")
+        .distinct()
+        .join(quartiles.where(F.col("group_rows") >= MIN_CONTEXT_TRIPS), "group")
+        .groupBy("context")
+        .agg(F.max_by(norm, F.col("group") == F.col("context")).alias("norm"))
+        .select("context", "norm.*")
     )
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every bronze trip for odd combinations, so that people look at the oddest first."""
     return anomaly_scores(extracts.bronze_trips(spark, data_dir), extracts.zones(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.functions.times import iso_weekday, whole_seconds
+from cabstar.functions.times import is_weekend, whole_seconds
 from cabstar.functions.trips import (
     LONGEST_RIDE_MILES,
     LONGEST_RIDE_SECONDS,
@@ -41,13 +41,13 @@ def predicted_durations(trips: DataFrame, first_scored: Period = FIRST_SCORED_PE
     """
     rides = trips.where(is_timed() & (F.col("trip_distance") <= LONGEST_RIDE_MILES))
     log_miles = F.log("trip_distance")
-    rides = rides.withColumns({
+    derived = {
         "actual_seconds": whole_seconds(PICKUP, DROPOFF),
-        "traffic_hour": F.hour(PICKUP) + F.when(iso_weekday(PICKUP) > 5, 24).otherwise(0),
+        "traffic_hour": F.hour(PICKUP) + F.when(is_weekend(PICKUP), 24).otherwise(0),
         "log_miles": log_miles,
         "log_miles_squared": log_miles * log_miles,
-    })
-    training, scored = split_at(rides, first_scored)
+    }
+    training, scored = split_at(rides.withColumns(derived), first_scored)
 
     cells = FEATURES.cells(training, label=F.log("actual_seconds"))
     if trained_on := cells.agg(F.sum("trips")).first()[0]:
@@ -58,7 +58,8 @@ def predicted_durations(trips: DataFrame, first_scored: Period = FIRST_SCORED_PE
         log.warning("no trips before %s to learn durations from", first_scored)
         seconds = F.col("trip_distance") * UNTRAINED_SECONDS_PER_MILE
 
-    believable = F.least(F.greatest(seconds, F.lit(SHORTEST_RIDE_SECONDS)), F.lit(LONGEST_RIDE_SECONDS))
+    shortest, longest = F.lit(SHORTEST_RIDE_SECONDS), F.lit(LONGEST_RIDE_SECONDS)
+    believable = F.least(F.greatest(seconds, shortest), longest)
     scored = scored.select(
         *TRIP_IDENTITY, "trip_distance", "actual_seconds", believable.alias("predicted_seconds")
     )
@@ -68,9 +69,9 @@ def predicted_durations(trips: DataFrame, first_scored: Period = FIRST_SCORED_PE
 
 def duration_errors(training: DataFrame, scored: DataFrame) -> dict[str, float | None]:
     """The model's mean absolute error, and that of always predicting the training median."""
-    # Whole seconds of timed trips take under 11,000 values, which bounds this aggregate's buffer.
-    median = training.groupBy("actual_seconds").count().agg(F.percentile("actual_seconds", 0.5, F.col("count")))
     actual = F.col("actual_seconds")
+    # Whole seconds of timed trips take under 11,000 values, which bounds this aggregate's buffer.
+    median = training.groupBy(actual).count().agg(F.percentile(actual, 0.5, F.col("count")))
     errors = scored.withColumn("median", median.scalar()).agg(
         F.avg(F.abs(actual - F.col("predicted_seconds"))).alias("model"),
         F.avg(F.abs(actual - F.col("median"))).alias("baseline"),
@@ -79,4 +80,5 @@ def duration_errors(training: DataFrame, scored: DataFrame) -> dict[str, float |
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn trip durations from the earlier months, and predict those of the latest ones."""
     return predicted_durations(extracts.bronze_trips(spark, data_dir))

@@ -37,7 +37,8 @@ def demand_forecast(
     history = daily.where(F.col("pickup_date") < first_day)
     city = _latest_reported_days(history)
 
-    reported = small_table(trips.sparkSession, list(city.items()), {"pickup_date": "date", "city": "bigint"})
+    layout = {"pickup_date": "date", "city": "bigint"}
+    reported = small_table(trips.sparkSession, list(city.items()), layout)
     daily_shares = F.coalesce(F.sum(F.col("trips") / F.col("city")), F.lit(0.0))
     zones = (
         history.join(broadcast_if_small(reported), "pickup_date", "left")
@@ -94,13 +95,14 @@ def _city_trips_by_weekday(city: Mapping[date, int]) -> list[float]:
     ceiling = BUSIEST_DAY * median(city.values())
     tamed = {day: min(trips, ceiling) for day, trips in city.items()}
     overall = fmean(tamed.values())
-    factors = [
-        fmean([trips for day, trips in tamed.items() if day.weekday() == weekday] or [overall]) / overall
-        for weekday in range(7)
-    ]
+    factors = []
+    for weekday in range(7):
+        on_weekday = [trips for day, trips in tamed.items() if day.weekday() == weekday]
+        factors.append(fmean(on_weekday or [overall]) / overall)
     level = fmean(trips / factors[day.weekday()] for day, trips in list(tamed.items())[:LEVEL_DAYS])
     return [level * factor for factor in factors]
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast four weeks of each zone's daily pickups, beside what really happened."""
     return demand_forecast(extracts.bronze_trips(spark, data_dir))

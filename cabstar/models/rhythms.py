@@ -41,7 +41,8 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 24) ->
 
     def fitted(seed: int) -> tuple[int, float, KMeansModel]:
         settings = {"initMode": "random", "seed": seed, "tol": 1e-9, "maxIter": 500}
-        model = KMeans(k=clusters, weightCol="count", predictionCol="cluster", **settings).fit(points)
+        k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", **settings)
+        model = k_means.fit(points)
         unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return unused, model.summary.trainingCost, model
 
@@ -55,4 +56,5 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 24) ->
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the zones into four kinds by the hours at which their riders set out."""
     return rhythm_clusters(extracts.bronze_trips(spark, data_dir))

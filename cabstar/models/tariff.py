@@ -58,4 +58,5 @@ def _varies(term: str) -> Column:
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the base fare and the prices per mile and minute that each month really had."""
     return monthly_tariffs(extracts.bronze_trips(spark, data_dir))

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,9 @@ FEATURES = Features(
 # Lets a tip of exactly a fifth count although neither amount is exact as a double.
 TIP_TOLERANCE = 0.001
 
+# The ROC curve is traced at this many thresholds, whatever the number of trips.
+_ROC_STEPS = 10_000
+
 
 def tip_probabilities(
     trips: DataFrame, zones: DataFrame, first_scored: Period = FIRST_SCORED_PERIOD
@@ -35,36 +37,51 @@ def tip_probabilities(
     distance, the hour, the vendor and the districts at both ends.
     """
     by_card = (F.col("payment_type") == CARD_PAYMENT) & has_values(PICKUP)
-    rides = trips.where(is_valid() & by_card & is_finite_positive("fare_amount") & is_finite("tip_amount"))
+    priced = is_finite_positive("fare_amount") & is_finite("tip_amount")
+    rides = trips.where(is_valid() & by_card & priced)
     zones = broadcast_if_small(zones)
     rides = with_zone_texts(rides, zones, "pulocationid", origin="borough", ring="service_zone")
     rides = with_zone_texts(rides, zones, "dolocationid", destination="borough")
-    rides = rides.withColumns({
+    derived = {
         "hour": F.hour(PICKUP),
         "log_fare": F.log("fare_amount"),
         "log_miles": F.log("trip_distance"),
         "generous": 5 * F.col("tip_amount") >= F.col("fare_amount") - TIP_TOLERANCE,
-    })
-    training, scored = split_at(rides, first_scored)
+    }
+    training, scored = split_at(rides.withColumns(derived), first_scored)
 
     cells = FEATURES.cells(training, label=F.col("generous").cast("int"), split_by_label=True)
     if trained_on := cells.agg(F.sum("trips")).first()[0]:
-        logistic = LogisticRegression(weightCol="trips", family="binomial", regParam=1 / trained_on, tol=1e-4)
+        logistic = LogisticRegression(
+            weightCol="trips", family="binomial", regParam=1 / trained_on, tol=1e-4
+        )
         probability = 1 / (1 + F.exp(-FEATURES.linear_score(cells, logistic)))
     else:
         log.warning("no trips before %s to learn tipping from", first_scored)
         probability = F.lit(0.5)
 
-    scored = scored.select(*TRIP_IDENTITY, "fare_amount", "generous", probability.alias("probability"))
-    log.info("area under the ROC curve: %.4f", area_under_roc(scored))
+    scored = scored.select(
+        *TRIP_IDENTITY, "fare_amount", "generous", probability.alias("probability")
+    )
+    log.info("area under the ROC curve: %s", area_under_roc(scored))
     return scored
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    labelled = scored.select("probability", F.col("generous").cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+def area_under_roc(scored: DataFrame) -> float | None:
+    """How often a generous trip outscores another one. None unless there are both kinds."""
+    steps = scored.groupBy(F.floor(F.col("probability") * _ROC_STEPS)).agg(
+        F.count_if("generous"), F.count_if(~F.col("generous"))
+    )
+    wins = generous_trips = others_below = 0
+    for _, generous, others in sorted(steps.collect()):
+        wins += generous * (others_below + others / 2)
+        generous_trips += generous
+        others_below += others
+    pairs = generous_trips * others_below
+    return wins / pairs if pairs else None
 
 
 def generous_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn who tips generously from the earlier months, and score the latest card trips."""
     trips = extracts.bronze_trips(spark, data_dir)
     return tip_probabilities(trips, extracts.zones(spark, data_dir))

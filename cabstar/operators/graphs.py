@@ -31,16 +31,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     departures = F.sum("weight").over(Window.partitionBy("source"))
-    rides = edges.select("source", "target", (damping * F.col("weight") / departures).alias("chance"))
+    ride = damping * F.col("weight") / departures
+    rides = edges.select("source", "target", ride.alias("chance"))
     jump = F.when(F.col("leaves"), 1 - damping).otherwise(1.0)
-    jumps = nodes.select(
-        as_rows([
-            {"source": F.col("node"), "target": _HUB, "chance": jump},
-            {"source": _HUB, "target": F.col("node"), "chance": damping / node_count},
-            {"source": _HUB, "target": _HUB, "chance": (1 - damping) / node_count},
-        ])
-    )
-    moves = broadcast_if_small(materialize(rides.unionByName(jumps)))
+    jumps = [
+        {"source": F.col("node"), "target": _HUB, "chance": jump},
+        {"source": _HUB, "target": F.col("node"), "chance": damping / node_count},
+        {"source": _HUB, "target": _HUB, "chance": (1 - damping) / node_count},
+    ]
+    moves = broadcast_if_small(materialize(rides.unionByName(nodes.select(as_rows(jumps)))))
 
     def arrivals(shares: DataFrame) -> DataFrame:
         moved = shares.join(moves, F.col("node") == F.col("source"))

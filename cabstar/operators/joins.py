@@ -1,42 +1,78 @@
 """Joins whose strategy follows the measured size of the smaller side."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstar.functions.rows import fingerprint
+
 BROADCAST_BYTES = 64 << 20
 
+# A key with more than this share of a table's rows is hot. There are fewer than 1,000 such keys.
+HOT_SHARE = 0.001
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a flat table and mark it for broadcast if it is within the limit.
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory a flat table takes.
 
-    A larger one is marked for a sort-merge join, in which adaptive execution splits hot keys.
     Measuring runs the table's plan, so materialize a table that is costly to compute.
     """
-    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(side.columns))
-    for name, kind in side.dtypes:
+    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns))
+    for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith(("array", "map", "struct")):
             raise TypeError(f"cannot measure the nested column {name}")
-    size = side.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(side) if size <= max_bytes else side.hint("merge")
+    return rows.agg(F.sum(width)).first()[0] or 0
+
 
+def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table and mark it for broadcast if it is within the limit.
+
+    A larger one is marked for a sort-merge join, in which adaptive execution splits hot keys.
+    """
+    return F.broadcast(side) if measured_bytes(side) <= max_bytes else side.hint("merge")
 
-def replace_keys(stored: DataFrame, changes: DataFrame, keys: Iterable[str]) -> DataFrame:
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that holds for every key with over `HOT_SHARE` of the rows, and for few others.
+
+    Finding them takes one pass over the key columns, with a summary of fixed size for each task.
+    """
+    key = fingerprint(keys)
+    frequent = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    return key.isin(frequent)
+
+
+def replace_keys(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Replace all stored rows of each key among the changes by all its rows there.
 
-    Null equals null. An anti join never pairs rows, so keys may repeat freely on both sides.
+    Both sides have the same columns and types. Null equals null, and keys may repeat freely on
+    both sides, since an anti join never pairs rows. If the changed keys are too many to
+    broadcast, stored rows with a hot key still stay out of the shuffle: they meet a broadcast
+    of just the changed keys that are hot.
     """
-    keys = list(keys)
-    changed = changes.select([F.col(key).alias(f"changed_{key}") for key in keys]).distinct()
-    same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
-    return stored.join(changed, same_key, "left_anti").unionByName(changes)
+
+    def unchanged(rows: DataFrame, changed: DataFrame) -> DataFrame:
+        renamed = changed.toDF(*(f"changed_{key}" for key in keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
+        return rows.join(renamed, same_key, "left_anti")
+
+    changed = changes.select(*keys)
+    if measured_bytes(changed) <= max_bytes:
+        return unchanged(stored, F.broadcast(changed)).unionByName(changes)
+
+    hot = has_hot_key(stored, keys)
+    crowded = unchanged(stored.where(hot), broadcast_if_small(changed.where(hot).distinct()))
+    spread = unchanged(stored.where(~hot), changed.distinct().hint("merge"))
+    return union_all([crowded, spread, changes])
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

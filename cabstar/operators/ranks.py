@@ -25,10 +25,8 @@ def with_rows_before(
 
     group = Window.partitionBy(*keys)
     if band is None:
-        return counted.withColumns({
-            "rows_before": earlier("copies", keys, order),
-            "group_rows": F.sum("copies").over(group),
-        })
+        before, total = earlier("copies", keys, order), F.sum("copies").over(group)
+        return counted.withColumns({"rows_before": before, "group_rows": total})
 
     # As a struct the key is null-safe, and the join and the window share one shuffle.
     piece = F.struct(*keys, "band").alias("piece")
@@ -63,13 +61,16 @@ def exact_percentiles(
     value: str,
     percents: Mapping[str, int],
     band: Column | None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, ``group_rows`` and the observed value at each nearest-rank percentile.
 
     Equal values are counted before the shuffle, and no aggregate buffers a group's values as
-    Spark's own exact ``percentile`` does. See `with_rows_before` for `band`.
+    Spark's own exact ``percentile`` does. See `with_rows_before` for `band`. `weight` names a
+    column that says for how many rows each one stands.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    copies = F.sum(weight) if weight else F.count("*")
+    histogram = rows.groupBy(*keys, value).agg(copies.alias("copies"))
     placed = with_rows_before(histogram, keys, value, band)
     reached = 100 * (F.col("rows_before") + F.col("copies"))
     return placed.groupBy(*keys).agg(

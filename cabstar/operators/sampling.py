@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstar.functions.numbers import exact
+from cabstar.functions.numbers import quotient
 from cabstar.functions.rows import fingerprint
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.operators.ranks import with_rows_before
 from cabstar.session import materialize
 
-_BAND_BITS = 12
+# A stratum is sorted in bands of about this many different rows at most.
+_ROWS_PER_BAND = 100_000
 _COPIES_PER_TASK = 100_000
 
 
@@ -27,27 +28,19 @@ def stratified_sample(
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
     keys = ["stratum_hash", "row_hash"]
-    hashed = rows.withColumns({
-        "stratum_hash": fingerprint(strata, seed),
-        "row_hash": fingerprint(rows.columns, seed),
-    })
+    hashed = rows.withColumns(
+        {"stratum_hash": fingerprint(strata, seed), "row_hash": fingerprint(rows.columns, seed)}
+    )
+    band_bits = (rows.count() // _ROWS_PER_BAND + 1).bit_length()
     lined_up = with_rows_before(
         hashed.groupBy(*keys).agg(F.count("*").alias("copies")),
         keys=["stratum_hash"],
         order="row_hash",
-        band=F.shiftright("row_hash", 64 - _BAND_BITS),
+        band=F.shiftright("row_hash", 64 - band_bits),
     )
-
-    size = F.col("group_rows")
-    wanted = F.ceil(size / one_in)
-    start = F.pmod("stratum_hash", size)
-
-    def picks_among_first(count: Column) -> Column:
-        return F.call_function("div", exact(count) * exact(wanted) + start, size)
-
     before = F.col("rows_before")
-    picks = picks_among_first(before + F.col("copies")) - picks_among_first(before)
-    chosen = lined_up.select(*keys, size.alias("stratum_rows"), picks.alias("picks"))
+    picks = _picks_among(before + F.col("copies"), one_in) - _picks_among(before, one_in)
+    chosen = lined_up.select(*keys, F.col("group_rows").alias("stratum_rows"), picks.alias("picks"))
     chosen = materialize(chosen.where(F.col("picks") > 0))
 
     fetched = (
@@ -58,6 +51,16 @@ def stratified_sample(
     return repeat_rows(fetched, "picks", spread_by="row_hash").select("row.*", "stratum_rows")
 
 
+def _picks_among(first_rows: Column, one_in: int) -> Column:
+    """``floor((first_rows * wanted + start) / size)``, without the product that could overflow.
+
+    The stratum's size, rounded up to a multiple of `one_in`, is ``wanted * one_in``.
+    """
+    size = F.col("group_rows")
+    start, rounding = F.pmod("stratum_hash", size), F.pmod(-size, one_in)
+    return quotient(first_rows + quotient(first_rows * rounding + start * one_in, size), one_in)
+
+
 def repeat_rows(
     rows: DataFrame, times: str, spread_by: str, per_task: int = _COPIES_PER_TASK
 ) -> DataFrame:

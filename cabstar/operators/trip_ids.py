@@ -17,7 +17,10 @@ SERIAL_BITS = 46
 BLOCK_SIZE = 1 << SERIAL_BITS
 POSITION = {"stored_file": "string", "stored_row": "bigint"}
 
-_BUCKET_BITS = 16
+# Room for the ranges of a million files, since the alternative is to shuffle all their trips.
+_RANGES_BROADCAST_BYTES = 256 << 20
+
+_RANKING_BUCKETS = 1 << 16
 
 
 def with_positions(scan: DataFrame) -> DataFrame:
@@ -27,7 +30,9 @@ def with_positions(scan: DataFrame) -> DataFrame:
     )
 
 
-def id_ranges(positioned: DataFrame, first_serials: Mapping[Period, int]) -> DataFrame:
+def id_ranges(
+    positioned: DataFrame, first_serials: Mapping[Period, int] | None = None
+) -> DataFrame:
     """Hand each stored file a range of serials in its month's block, in order of file path.
 
     A month's serials start at 0, or where `first_serials` says. This pass reads no trip column.
@@ -37,19 +42,21 @@ def id_ranges(positioned: DataFrame, first_serials: Mapping[Period, int]) -> Dat
     )
     in_month = Window.partitionBy("year", "month").orderBy("stored_file")
     serials_used = F.sum(F.col("end_row") - F.col("first_row")).over(in_month)
-    end_serial = period_lookup(first_serials) + serials_used
+    end_serial = period_lookup(first_serials or {}) + serials_used
     return materialize(files.withColumn("end_serial", _below(end_serial, BLOCK_SIZE + 1)))
 
 
-def with_trip_ids(positioned: DataFrame, ranges: DataFrame) -> DataFrame:
+def with_trip_ids(positioned: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Replace the position columns by a ``trip_id`` from the file's range.
 
     The trips are neither shuffled nor sorted, so copies and busy keys cost nothing. An id
     depends on the stored files alone: not on input splits, task retries or later filters.
     """
+    ranges = id_ranges(positioned) if ranges is None else ranges
+    ranges = broadcast_if_small(ranges, _RANGES_BROADCAST_BYTES)
     serial = F.col("end_serial") - F.col("end_row") + F.col("stored_row")
     others = [name for name in positioned.columns if name not in POSITION]
-    return positioned.join(broadcast_if_small(ranges), ["year", "month", "stored_file"]).select(
+    return positioned.join(ranges, ["year", "month", "stored_file"]).select(
         _trip_id(serial).alias("trip_id"), *others
     )
 
@@ -76,20 +83,25 @@ def id_block() -> Column:
 def renumbered(fact: DataFrame) -> DataFrame:
     """Move ids that are unique only within their month into the month's block.
 
-    The former id stays as ``old_trip_id``. The new one is its rank in one of the month's hash
-    buckets, so it depends on that month's set of ids and on nothing else. Partitioning by range
-    keeps the buckets of a month together, and the result can be written without a second shuffle.
+    The former id stays as ``old_trip_id``. One that fits the lower half of the block, as nearly
+    all do, becomes the serial, and its row is not shuffled. The others share the upper half by
+    their rank in a hash bucket. Either way a new id depends on its own month's ids alone.
     """
-    bucket = ["year", "month", "bucket"]
-    bucket_size = BLOCK_SIZE >> _BUCKET_BITS
-    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy("old_trip_id")) - 1
-    return (
-        fact.withColumnRenamed("trip_id", "old_trip_id")
-        .withColumn("bucket", F.pmod(F.xxhash64("old_trip_id"), F.lit(1 << _BUCKET_BITS)))
+    fact = fact.withColumnRenamed("trip_id", "old_trip_id")
+    old, half = F.col("old_trip_id"), BLOCK_SIZE // 2
+    fitting = fact.where(old.between(0, half - 1)).withColumn("trip_id", _trip_id(old))
+
+    bucket, bucket_size = ["year", "month", "bucket"], half // _RANKING_BUCKETS
+    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(old)) - 1
+    serial = half + F.col("bucket") * bucket_size + _below(rank, bucket_size)
+    ranked = (
+        fact.where(old.isNull() | (old < 0) | (old >= half))
+        .withColumn("bucket", F.pmod(F.xxhash64(old), F.lit(_RANKING_BUCKETS)))
         .repartitionByRange(*bucket)
-        .withColumn("trip_id", _trip_id(F.col("bucket") * bucket_size + _below(rank, bucket_size)))
+        .withColumn("trip_id", _trip_id(serial))
         .drop("bucket")
     )
+    return fitting.unionByName(ranked)
 
 
 def _trip_id(serial: Column) -> Column:

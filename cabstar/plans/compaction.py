@@ -3,21 +3,21 @@
 import logging
 import math
 import uuid
-from collections.abc import Mapping
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions.trips import control_totals, sums
-from cabstar.operators.trip_ids import POSITION
-from cabstar.periods import Period, period_lookup, rows_per_period
+from cabstar.operators.placement import MOST_ROWS_PER_TASK
+from cabstar.periods import Period, rows_per_period
 from cabstar.schemas import PERIOD
+from cabstar.session import concurrently
+from cabstar.sources.legacy_calendar import HYBRID_CALENDAR
 from cabstar.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 _STAGING = "compacted"
 
@@ -25,9 +25,9 @@ _STAGING = "compacted"
 def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Period]:
     """Give each month one zero-padded folder of files near the target size, and name those redone.
 
-    Months that are already in shape keep their files. The others are rewritten aside in one
-    job, counted, and only then swapped in. Their old folders move to ``_retired``, from where an
-    operator can restore or clear them. Nothing else may write to the table meanwhile.
+    Months that are already in shape keep their files. The others are rewritten aside, counted,
+    and only then swapped in. Their old folders move to ``_retired``, from where an operator can
+    restore or clear them. Nothing else may write to the table meanwhile.
     """
     _finish_stopped_swaps(table)
     folders = table.folders()
@@ -37,16 +37,23 @@ def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> list[
     wanted_files: dict[Period, int] = {}
     for year, month, rows, files, size in _month_sizes(table).collect():
         period = Period(year, month)
-        enough = min(files, math.ceil(size / target_bytes))
+        # Copies compress to almost nothing, so bytes alone do not bound a task's work.
+        enough = min(files, math.ceil(max(size / target_bytes, rows / MOST_ROWS_PER_TASK)))
         if files > enough or folders[period] != [table.path / period.folder]:
             expected_rows[period], wanted_files[period] = rows, enough
     if not wanted_files:
         return []
 
-    run = uuid.uuid4().hex
-    staged = table.side_table(_STAGING, run)
-    positioned = table.read_conformed(wanted_files, positions=True)
-    staged.replace_months(_one_task_per_file(positioned, wanted_files))
+    staged = table.side_table(_STAGING, uuid.uuid4().hex)
+
+    def rewrite(period: Period) -> None:
+        """Each task joins up some old files, in their own layout and without a shuffle."""
+        reader = table.spark.read.options(mergeSchema=True, **HYBRID_CALENDAR)
+        stored = reader.parquet(*(folder.uri for folder in folders[period]))
+        stored.coalesce(wanted_files[period]).write.parquet((staged.path / period.folder).uri)
+
+    largest_first = sorted(expected_rows, key=expected_rows.get, reverse=True)
+    concurrently(table.spark, rewrite, largest_first)
     if rows_per_period(staged.read()) != expected_rows:
         raise RuntimeError(f"the rewritten months in {staged.path} have other row counts")
 
@@ -60,7 +67,7 @@ def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> list[
 def folder_report(table: MonthlyTable) -> DataFrame:
     """The rows, the total and the data files of each month folder, spelled as it is stored."""
     folder = F.regexp_extract("stored_file", r"(year=[0-9]+/month=[0-9]+)/[^/]+\z", 1)
-    files = table.read_conformed(positions=True).groupBy("stored_file").agg(*control_totals())
+    files = table.read(positions=True).groupBy("stored_file").agg(*control_totals())
     return files.groupBy(folder.alias("folder")).agg(
         *sums("row_count", "total_amount_sum"), F.count("*").cast("int").alias("data_files")
     )
@@ -71,13 +78,6 @@ def _month_sizes(table: MonthlyTable) -> DataFrame:
     return files.groupBy(*PERIOD).agg(F.sum("count"), F.count("*"), F.sum("file_size"))
 
 
-def _one_task_per_file(positioned: DataFrame, files: Mapping[Period, int]) -> DataFrame:
-    """Deal each month's rows evenly to its own run of tasks, by position and not by content."""
-    first_task = dict(zip(files, accumulate(files.values(), initial=0)))
-    task = period_lookup(first_task) + F.pmod(F.xxhash64(*POSITION), period_lookup(files))
-    return positioned.repartitionById(sum(files.values()), task.cast("int"))
-
-
 def _swap(table: MonthlyTable, staged: MonthlyTable, period: Period) -> None:
     for folder in table.folders([period]).get(period, []):
         table.retire(folder, run=staged.path.name)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions.rows import fingerprint
 from cabstar.functions.times import time_literal, utc_now
 from cabstar.functions.trips import (
     belongs_in_fact,
@@ -13,15 +14,28 @@ from cabstar.functions.trips import (
     reporting_lag,
 )
 from cabstar.operators.joins import replace_keys
-from cabstar.periods import Period, in_periods, month_number, period_columns, periods_of
+from cabstar.operators.placement import dealt_by_month, gathered_by_month
+from cabstar.periods import (
+    Period,
+    in_periods,
+    month_number,
+    period_columns,
+    periods_of,
+    rows_per_period,
+)
 from cabstar.plans.bronze import lake_with_bronze
 from cabstar.schemas import BRONZE, PERIOD, PICKUP, TRIP, TRIP_IDENTITY, Schema
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.sources.landing import delivered_trips
-from cabstar.sources.tables import MonthlyTable, gathered_by_month
-
-DISTINCT_TRIPS: Schema = {**TRIP, **PERIOD, "ingestion_timestamp": "timestamp_ntz", "copies": "bigint"}
+from cabstar.sources.tables import MonthlyTable
+
+DISTINCT_TRIPS: Schema = {
+    **TRIP,
+    **PERIOD,
+    "ingestion_timestamp": "timestamp_ntz",
+    "copies": "bigint",
+}
 RESTATED_TRIPS: Schema = {**BRONZE, "filed_year": "int", "filed_month": "int", "undated": "boolean"}
 REJECTED_TRIPS: Schema = {**BRONZE, "distance_fault": "string", "total_fault": "string"}
 
@@ -34,8 +48,7 @@ def merge_corrections(bronze: MonthlyTable, delivered: DataFrame) -> list[Period
     """
     stored = bronze.read_conformed(periods_of(delivered))
     stamped = delivered.withColumn("ingestion_timestamp", time_literal(utc_now()))
-    merged = replace_keys(stored, stamped, [*TRIP_IDENTITY, *PERIOD])
-    return bronze.replace_months(gathered_by_month(merged))
+    return bronze.replace_months(replace_keys(stored, stamped, [*TRIP_IDENTITY, *PERIOD]))
 
 
 def without_copies(trips: DataFrame) -> DataFrame:
@@ -53,7 +66,8 @@ def without_copies(trips: DataFrame) -> DataFrame:
 def store_distinct_trips(trips: DataFrame, lake: Lake) -> MonthlyTable:
     """Rebuild the lake's table of distinct trips from the whole history."""
     table = MonthlyTable(lake.path("silver", "distinct_trips"), DISTINCT_TRIPS)
-    table.replace_months(gathered_by_month(without_copies(trips)), table.folders())
+    distinct = dealt_by_month(without_copies(trips), rows_per_period(trips), fingerprint(TRIP))
+    table.replace_months(distinct, table.folders())
     return table
 
 
@@ -86,7 +100,8 @@ def quarantine_rejects(
 
     def fault(name: str) -> Column:
         value = F.col(name)
-        return F.when(value.isNull(), "missing").when(value == 0, "zero").when(value < 0, "negative")
+        missing = F.when(value.isNull(), "missing")
+        return missing.when(value == 0, "zero").when(value < 0, "negative")
 
     trips = trips.where(in_periods(periods))
     passing = MonthlyTable(lake.path("silver", "clean_trips"), BRONZE)
@@ -99,6 +114,7 @@ def quarantine_rejects(
 
 
 def restatement_summary(restated: DataFrame) -> DataFrame:
+    """Each month's trips, those that came from another month, and those without a date."""
     row_count, total = control_totals()
     moved = (F.col("year") != F.col("filed_year")) | (F.col("month") != F.col("filed_month"))
     return restated.groupBy(*PERIOD).agg(

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions.numbers import sum_if
+from cabstar.operators.counts import count_by
 from cabstar.operators.joins import union_all
 from cabstar.periods import Period, in_periods, parse_periods
 from cabstar.plans.bronze import all_landing_files, ingest_months, require_ingested
 from cabstar.plans.gold import build_gold
-from cabstar.plans.warehouse import DIM_LOCATION, FACT_TRIP, load_star, month_totals, refused_trips
+from cabstar.plans.warehouse import DIM_LOCATION, FACT_TRIP, load_star, refused_trips
 from cabstar.schemas import PERIOD
 from cabstar.session import materialize
 from cabstar.sources import extracts
-from cabstar.sources.jdbc import Warehouse, scratch_warehouse
 from cabstar.sources.lake import Lake
 from cabstar.sources.landing import Landing
+from cabstar.warehouses.base import Warehouse
+from cabstar.warehouses.scratch import scratch_warehouse
 
 
 def run_all_stages(
@@ -39,9 +41,10 @@ def layer_balance(lake: Lake, warehouse: Warehouse, periods: Sequence[Period]) -
         table.read(periods).select(*PERIOD, F.lit(layer).alias("layer"))
         for layer, table in stored.items()
     )
-    counted = in_lake.groupBy(*PERIOD, "layer").agg(F.count("*").alias("row_count"))
-    loaded = month_totals(warehouse, FACT_TRIP).where(in_periods(periods))
-    layers = counted.unionByName(loaded.withColumn("layer", F.lit("warehouse")), allowMissingColumns=True)
+    loaded = warehouse.month_totals(FACT_TRIP).where(in_periods(periods))
+    layers = count_by(in_lake, *PERIOD, "layer").unionByName(
+        loaded.withColumn("layer", F.lit("warehouse")), allowMissingColumns=True
+    )
     return layers.groupBy(*PERIOD).agg(
         *(
             sum_if(F.col("layer") == layer, F.col("row_count")).alias(f"{layer}_rows")
@@ -57,6 +60,6 @@ def landing_to_warehouse_run(
     """Carry the listed months, by default all that have a file, through empty layers."""
     landing = all_landing_files(spark, data_dir)
     periods = landing.periods if months is None else parse_periods(months)
-    zones = extracts.zones(spark, data_dir)
-    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP) as warehouse:
+    zones, rows = extracts.zones(spark, data_dir), sum(landing.month_rows.values())
+    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP, expected_rows=rows) as warehouse:
         return run_all_stages(landing, zones, Lake.scratch(spark), warehouse, periods)

@@ -6,13 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.functions.times import clock_text, whole_seconds
-from cabstar.functions.trips import (
-    belongs_in_fact,
-    control_totals,
-    flag_as_boolean,
-    is_strictly_clean,
-)
+from cabstar.functions.trips import STRICT_RULE, control_totals
+from cabstar.operators.cleaning import clean_trips, with_boolean_flag, with_travel_time
 from cabstar.operators.conform import conform
 from cabstar.operators.trip_ids import (
     id_block,
@@ -54,20 +49,26 @@ ID_MAPPING: Schema = {"old_trip_id": "bigint", "trip_id": "bigint", **PERIOD}
 
 def as_fact(trips: DataFrame, schema: Schema = FACT) -> DataFrame:
     """Give bronze rows that already have a ``trip_id`` the fact's columns, names and types."""
-    derived = trips.withColumns({
-        "total_time_travel": clock_text(whole_seconds(PICKUP, DROPOFF)),
-        "store_fwd_bool": flag_as_boolean("store_and_fwd_flag"),
-    })
+    derived = trips.transform(with_travel_time).transform(with_boolean_flag)
     return conform(derived.withColumnsRenamed(FACT_NAMES), schema)
 
 
 def fact_rows(positioned: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Number, filter and convert stored bronze rows, without shuffling them."""
-    ranges = id_ranges(positioned, {}) if ranges is None else ranges
-    return as_fact(with_trip_ids(positioned, ranges).where(belongs_in_fact()))
+    return as_fact(clean_trips(with_trip_ids(positioned, ranges)))
+
+
+def strict_fact_rows(positioned: DataFrame) -> DataFrame:
+    """The fact for exploration: trips with passengers only, and counts and codes left uncut.
+
+    A trip has the same id here as in the fact proper.
+    """
+    return as_fact(clean_trips(with_trip_ids(positioned), STRICT_RULE), EXPLORATION_FACT)
 
 
-def build_fact(positioned: DataFrame, fact: MonthlyTable, periods: Sequence[Period]) -> list[Period]:
+def build_fact(
+    positioned: DataFrame, fact: MonthlyTable, periods: Sequence[Period]
+) -> list[Period]:
     """Build the given months into the fact, and return those that had rows to store.
 
     The stored fact may hold ids of another scheme. Where they reach into the block of a month
@@ -133,13 +134,8 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact for exploration: trips with passengers only, and counts and codes left uncut.
-
-    A trip has the same id here as in the fact proper.
-    """
-    bronze = with_positions(extracts.bronze_trips(spark, data_dir))
-    numbered = with_trip_ids(bronze, id_ranges(bronze, {}))
-    return as_fact(numbered.where(is_strictly_clean()), EXPLORATION_FACT)
+    """The fact as analysts explore it: only trips with passengers, and nothing cut to integers."""
+    return strict_fact_rows(with_positions(extracts.bronze_trips(spark, data_dir)))
 
 
 def gold_rekey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions.trips import has_values, is_valid, revenue, trip_count
 from cabstar.operators.conform import conform
-from cabstar.schemas import LOCATION, LOCATION_TEXTS
+from cabstar.schemas import LOCATION, LOCATION_ROLES, LOCATION_TEXTS
 from cabstar.session import materialize
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
@@ -14,7 +15,7 @@ from cabstar.sources.zone_file import REJECTED_LINES, parse_zone_lines
 
 def as_dimension(zones: DataFrame) -> DataFrame:
     """Zones with the dimension's 32-bit key. No trip can refer to a zone with a larger id."""
-    return conform(zones, LOCATION).where(F.col("location_id").isNotNull())
+    return conform(zones, LOCATION).where(has_values("location_id"))
 
 
 def rejected_zone_lines(lake: Lake) -> WholeTable:
@@ -33,10 +34,6 @@ def merged_locations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     An id that the delivery lacks is retained, because stored trips may still refer to it.
     """
-
-    def texts_as(zones: DataFrame, name: str) -> DataFrame:
-        return zones.select("location_id", F.struct(*LOCATION_TEXTS).alias(name))
-
     old, new = F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "added")
@@ -44,10 +41,8 @@ def merged_locations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .when(old == new, "same")
         .otherwise("updated")
     )
-    both = texts_as(stored, "old").join(texts_as(delivered, "new"), "location_id", "full")
-    return both.withColumn("texts", F.coalesce(new, old)).select(
-        "location_id", "texts.*", change.alias("change")
-    )
+    both = _old_and_new_texts(stored, delivered).withColumn("texts", F.coalesce(new, old))
+    return both.select("location_id", "texts.*", change.alias("change"))
 
 
 def upsert_locations(dimension: WholeTable, delivered: DataFrame) -> DataFrame:
@@ -57,6 +52,58 @@ def upsert_locations(dimension: WholeTable, delivered: DataFrame) -> DataFrame:
     return merged
 
 
+def change_impact(stored: DataFrame, delivered: DataFrame, trips: DataFrame) -> DataFrame:
+    """The zones in which a delivery differs, with the trips and the revenue picked up there.
+
+    The dimension keeps no history, so a zone that is ``moved`` takes its whole past with it into
+    another borough's reports. The others are ``added``, ``dropped`` or ``relabelled``.
+    """
+    old, new = F.col("old"), F.col("new")
+    change = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "dropped")
+        .when(old["borough"].eqNullSafe(new["borough"]), "relabelled")
+        .otherwise("moved")
+    )
+    differing = _old_and_new_texts(stored, delivered).where(~old.eqNullSafe(new))
+    changes = differing.select(
+        "location_id",
+        change.alias("change"),
+        old["borough"].alias("old_borough"),
+        new["borough"].alias("new_borough"),
+    )
+    by_zone = trips.where(is_valid()).groupBy(F.col("pulocationid").alias("location_id"))
+    carried = by_zone.agg(trip_count(), revenue())
+    return changes.join(carried, "location_id", "left").fillna(0, ["trips", "revenue"])
+
+
+def infer_locations(dimension: WholeTable, fact: DataFrame) -> DataFrame:
+    """Add a placeholder without texts for every id that the fact uses and the dimension lacks.
+
+    The warehouse then takes those trips instead of refusing them, and a later zone file fills in
+    the names. Returns the dimension, with what was ``inferred`` and each id's ``trip_ends``.
+    """
+    ends = F.explode(F.array(*(f"{role}_location_id" for role in LOCATION_ROLES)))
+    used = (
+        fact.select(ends.alias("location_id"))
+        .where(has_values("location_id"))
+        .groupBy("location_id")
+        .agg(F.count("*").alias("trip_ends"))
+    )
+    listed = dimension.read().withColumn("inferred", F.lit(False))
+    completed = listed.join(used, "location_id", "full").fillna({"inferred": True, "trip_ends": 0})
+    completed = materialize(completed)
+    dimension.replace(completed)
+    return completed
+
+
+def _old_and_new_texts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    def texts_as(zones: DataFrame, name: str) -> DataFrame:
+        return zones.select("location_id", F.struct(*LOCATION_TEXTS).alias(name))
+
+    return texts_as(stored, "old").join(texts_as(delivered, "new"), "location_id", "full")
+
+
 def gold_location_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the delivered zone file as the dimension, and return it as stored."""
     lake = Lake.scratch(spark)
@@ -72,3 +119,17 @@ def location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension.replace(in_force)
     delivered = accept_zone_file(extracts.zone_csv_lines(spark, data_dir), lake)
     return upsert_locations(dimension, delivered)
+
+
+def zone_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the history the delivered zone file would restate, before it is merged."""
+    delivered, _ = parse_zone_lines(extracts.zone_csv_lines(spark, data_dir))
+    trips = extracts.bronze_trips(spark, data_dir)
+    return change_impact(extracts.zones(spark, data_dir), delivered, trips)
+
+
+def inferred_location_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the dimension with placeholders, so that no fact row breaks a foreign key."""
+    dimension = Lake.scratch(spark).locations
+    dimension.replace(as_dimension(extracts.zones(spark, data_dir)))
+    return infer_locations(dimension, extracts.gold_trips(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Tables that are derived from the trips for reporting: a daily summary and code dimensions."""
+"""A stored summary of the trips that is kept correct without summarising them all again."""
 
 from __future__ import annotations
 
@@ -8,46 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.functions.rows import as_rows
-from cabstar.functions.trips import (
-    belongs_in_fact,
-    has_values,
-    is_valid,
-    pickup_date,
-    revenue,
-    sums,
-    trip_count,
-)
-from cabstar.operators.joins import union_all
-from cabstar.periods import (
-    Period,
-    in_periods,
-    month_number,
-    period_columns,
-    period_number,
-    period_text,
-    periods_of,
-)
+from cabstar.functions.trips import has_values, is_valid, pickup_date, revenue, sums, trip_count
+from cabstar.operators.placement import gathered_by_month
+from cabstar.periods import Period, in_periods, month_number, period_columns, periods_of
 from cabstar.schemas import PERIOD, PICKUP, Schema
 from cabstar.session import materialize
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.sources.landing import delivered_trips
-from cabstar.sources.tables import MonthlyTable, WholeTable, gathered_by_month
+from cabstar.sources.tables import MonthlyTable
 
 DAY_AND_ZONE: Schema = {"pickup_date": "date", "pulocationid": "int"}
 DAILY_FIGURES: Schema = {"trips": "bigint", "miles": "double", "revenue": "double"}
 
-CODE_DIMENSION: Schema = {
-    "code": "int",
-    "trips": "bigint",
-    "first_period": "string",
-    "last_period": "string",
-}
-
-# Each code dimension and the trip column that feeds it.
-CODE_COLUMNS = {"payment_type": "payment_type", "rate_code": "ratecodeid"}
-
 
 @dataclass(frozen=True)
 class DailyZoneMart:
@@ -84,7 +57,8 @@ class DailyZoneMart:
             .agg(trip_count(), F.sum("trip_distance").alias("miles"), revenue())
         )
         by_day = period_columns(month_number("pickup_date"))
-        changed = periods_of(self.contributions.read(periods).unionByName(fresh).withColumns(by_day))
+        outdated = self.contributions.read(periods)
+        changed = periods_of(outdated.unionByName(fresh).withColumns(by_day))
         others = self.contributions.read(set(self.contributions.folders()) - set(periods))
         totals = (
             others.unionByName(fresh)
@@ -97,33 +71,6 @@ class DailyZoneMart:
         self.contributions.replace_months(gathered_by_month(fresh), periods)
 
 
-def code_members(trips: DataFrame) -> DataFrame:
-    """The codes that the fact's trips carry, for each dimension. Null is the unknown member."""
-    codes = [F.col(source).try_cast("int").alias(name) for name, source in CODE_COLUMNS.items()]
-    counted = trips.where(belongs_in_fact()).groupBy(*PERIOD, *codes).agg(trip_count())
-    members = as_rows({"dimension": name, "code": F.col(name)} for name in CODE_COLUMNS)
-    return (
-        counted.select(members, *PERIOD, "trips")
-        .groupBy("dimension", "code")
-        .agg(
-            *sums("trips"),
-            period_text(F.min(period_number())).alias("first_period"),
-            period_text(F.max(period_number())).alias("last_period"),
-        )
-    )
-
-
-def store_code_dimensions(trips: DataFrame, lake: Lake) -> DataFrame:
-    """Replace ``dim_payment_type`` and ``dim_rate_code``, and return both as stored."""
-    members = materialize(code_members(trips))
-    stored = []
-    for name in CODE_COLUMNS:
-        table = WholeTable(lake.path("gold", f"dim_{name}"), CODE_DIMENSION)
-        table.replace(members.where(F.col("dimension") == name))
-        stored.append(table.read().select(F.lit(name).alias("dimension"), *CODE_DIMENSION))
-    return union_all(stored)
-
-
 def daily_zone_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise bronze by day and zone, then bring the summary up to the newer landing files."""
     mart = DailyZoneMart.of(Lake.scratch(spark))
@@ -132,7 +79,3 @@ def daily_zone_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     mart.refresh(bronze, periods_of(bronze))
     mart.refresh(delivered, periods_of(delivered))
     return mart.read()
-
-
-def code_dimensions_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_code_dimensions(extracts.bronze_trips(spark, data_dir), Lake.scratch(spark))

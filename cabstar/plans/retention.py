@@ -1,11 +1,11 @@
 """The five-year retention rule, for stored objects and for bronze rows."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.functions.times import DAY, elapsed, time_literal
+from cabstar.functions.times import DAY, elapsed, has_reached_age, time_literal
 from cabstar.periods import periods_of
 from cabstar.plans.bronze import lake_with_bronze
 from cabstar.schemas import PERIOD, Schema
@@ -16,19 +16,12 @@ from cabstar.sources.tables import MonthlyTable, WholeTable
 
 RETENTION_DAYS = 1825
 
-# The moment as of which an extract is judged, so that its verdicts are repeatable.
-EXTRACT_AS_OF = datetime(2027, 7, 1)
-
 # What the rule covers. The zone list and the dimension lie outside these folders.
 COVERED_FOLDERS = ("landing/{subject}/", "bronze/{subject}/trip_data/", "gold/{subject}/fact_trip/")
 
 DELETION_LIST: Schema = {"object_path": "string", "size_bytes": "bigint", "age_days": "int"}
 
 
-def has_expired(time: str, as_of: datetime, max_age_days: int) -> Column:
-    return F.col(time) <= time_literal(as_of - timedelta(days=max_age_days))
-
-
 def object_verdicts(
     objects: DataFrame,
     as_of: datetime,
@@ -40,7 +33,7 @@ def object_verdicts(
     for folder in COVERED_FOLDERS:
         covered |= F.col("object_path").startswith(folder.format(subject=subject))
     age_seconds = elapsed("created_at", time_literal(as_of)).cast("decimal(19,6)")
-    expired = has_expired("created_at", as_of, max_age_days)
+    expired = has_reached_age("created_at", max_age_days, as_of)
     return objects.select(
         "object_path",
         "size_bytes",
@@ -70,7 +63,7 @@ def expire_rows(
     Age counts from ingestion. Finding the months reads that column alone, and months without an
     expired row keep their files.
     """
-    expired = has_expired("ingestion_timestamp", as_of, max_age_days)
+    expired = has_reached_age("ingestion_timestamp", max_age_days, as_of)
     before = materialize(
         bronze.read_conformed()
         .groupBy(*PERIOD)
@@ -93,7 +86,7 @@ def expire_rows(
 def object_retention(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = EXTRACT_AS_OF,
+    as_of: datetime = extracts.AS_OF,
     max_age_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Judge every object of the lake's listing, and store the list of those to delete."""
@@ -104,7 +97,7 @@ def object_retention(
 def bronze_retention(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = EXTRACT_AS_OF,
+    as_of: datetime = extracts.AS_OF,
     max_age_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Expire old rows from a stored copy of bronze, and tell what became of each month."""

@@ -1,29 +1,28 @@
-"""Gold to warehouse: load the star, reload months, finish a stopped load, and read it back."""
+"""Gold to warehouse: check and load the star, read it back, and compare it with gold."""
 
 import logging
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.functions.rows import reasons
+from cabstar.functions.rows import fingerprint, reasons
 from cabstar.functions.trips import trip_count
+from cabstar.operators.conform import conform
 from cabstar.operators.joins import broadcast_if_small, with_zone_texts
-from cabstar.operators.trip_ids import with_positions
-from cabstar.periods import Period, in_periods, period_number, periods_of, rows_per_period
-from cabstar.plans.gold import fact_rows
+from cabstar.operators.placement import gathered_by_month
+from cabstar.periods import Period, in_periods, period_number
 from cabstar.plans.locations import as_dimension
 from cabstar.quality.keys import require_unique, with_unknown_location_flags
 from cabstar.schemas import FACT, LOCATION, LOCATION_ROLES, PERIOD, Schema
-from cabstar.session import materialize, small_table, work_folder
+from cabstar.session import materialize, small_table
 from cabstar.sources import extracts
-from cabstar.sources.catalog import load_table
-from cabstar.sources.jdbc import Execute, LoadError, SqlTable, Warehouse, scratch_warehouse
 from cabstar.sources.lake import Lake
-from cabstar.sources.landing import delivered_trips
-from cabstar.sources.tables import MonthlyTable, gathered_by_month
+from cabstar.sources.tables import MonthlyTable
+from cabstar.warehouses.base import Load, Replaces, SqlTable, Warehouse
+from cabstar.warehouses.scratch import scratch_catalog, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -39,44 +38,75 @@ FACT_TRIP = SqlTable(
     text_limits={"total_time_travel": TRAVEL_TEXT_LIMIT},
 )
 
-# Mirrors of gold, in its own types and without foreign keys, so that they refuse no row.
-FACT_MIRROR = SqlTable("fact_trip_mirror", FACT, key=("trip_id",))
-FACT_MIRROR_BY_MONTH = replace(FACT_MIRROR, key=(*PERIOD, "trip_id"))
+# The fact in gold's own types and without constraints, as analytic warehouses keep it.
+PLAIN_FACT = SqlTable("fact_trip", FACT)
 
 REFUSED: Schema = {**FACT, "reasons": "array<string>"}
 
+DISPOSITIONS = {
+    "append": Replaces.NOTHING,
+    "truncate": Replaces.EVERYTHING,
+    "empty": Replaces.NOTHING,
+}
+
+LOAD_REPORT: Schema = {
+    "load_no": "int",
+    "disposition": "string",
+    "outcome": "string",
+    "table_rows": "bigint",
+}
+
+
+class LoadResult(NamedTuple):
+    outcome: str
+    table_rows: int
+
 
 def refused_trips(lake: Lake) -> MonthlyTable:
     return MonthlyTable(lake.path("quarantine", "refused_trips"), REFUSED)
 
 
-def with_refusal_reasons(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add ``reasons``, the warehouse's rules that each row would break. Nulls break none.
+def with_refusal_reasons(
+    fact: DataFrame, dimension: DataFrame, periods: Sequence[Period] | None = None
+) -> DataFrame:
+    """The fact, or some months of it, with the warehouse's rules that each row would break.
 
-    An id belongs to the earliest month that has it, whether or not that row loads. If it comes
-    twice in that month, nothing tells which row is right, and both are refused.
+    Nulls break none. An id belongs to the earliest month that has it, whether or not that row
+    loads. If it comes twice in that month, nothing tells which row is right, and both are refused.
     """
-    per_month = fact.groupBy("trip_id", period_number().alias("period")).count()
-    contested = (
-        per_month.groupBy("trip_id")
-        .agg(
-            F.sum("count").alias("uses"),
-            F.min("period").alias("first_period"),
-            F.min_by("count", "period").alias("first_uses"),
-        )
-        .where(F.col("uses") > 1)
-    )
-    flagged = with_unknown_location_flags(fact, dimension)
-    broken = reasons({
+    judged = rivals = fact
+    if periods is not None:
+        judged = fact.where(in_periods(periods))
+        lowest, highest = judged.agg(F.min("trip_id"), F.max("trip_id")).first()
+        # By this range, the scan skips the files of all months whose ids lie in other blocks.
+        rivals = fact.where(F.col("trip_id").between(lowest, highest))
+    contested = broadcast_if_small(materialize(_contested_ids(rivals)))
+
+    months_late = period_number() - F.col("first_period")
+    vendor = F.col("vendor_id")
+    broken = {
         "no_trip_id": F.col("trip_id").isNull(),
-        "trip_id_in_earlier_month": period_number() > F.col("first_period"),
-        "trip_id_twice_in_month": (period_number() == F.col("first_period")) & (F.col("first_uses") > 1),
+        "trip_id_in_earlier_month": months_late > 0,
+        "trip_id_twice_in_month": (months_late == 0) & (F.col("first_uses") > 1),
         **{f"unknown_{role}_location": F.col(f"unknown_{role}") for role in LOCATION_ROLES},
-        "vendor_id_too_large": ~F.col("vendor_id").try_cast("int").eqNullSafe(F.col("vendor_id")),
+        "vendor_id_too_large": ~vendor.try_cast("int").eqNullSafe(vendor),
         "travel_text_too_long": F.length("total_time_travel") > TRAVEL_TEXT_LIMIT,
-    })
-    judged = flagged.join(broadcast_if_small(materialize(contested)), "trip_id", "left")
-    return judged.select(*FACT, broken.alias("reasons"))
+    }
+    return (
+        with_unknown_location_flags(judged, dimension)
+        .join(contested, "trip_id", "left")
+        .select(*FACT, reasons(broken).alias("reasons"))
+    )
+
+
+def _contested_ids(fact: DataFrame) -> DataFrame:
+    per_month = fact.groupBy("trip_id", period_number().alias("period")).count()
+    uses = per_month.groupBy("trip_id").agg(
+        F.sum("count").alias("uses"),
+        F.min("period").alias("first_period"),
+        F.min_by("count", "period").alias("first_uses"),
+    )
+    return uses.where(F.col("uses") > 1)
 
 
 def load_star(
@@ -86,80 +116,52 @@ def load_star(
     refused: MonthlyTable,
     periods: Sequence[Period] | None = None,
 ) -> dict[str, int]:
-    """Load dimension and fact in one transaction, and return the warehouse's row counts.
+    """Load the dimension and then the fact, and return the warehouse's row counts.
 
     Rows that would break a key or a type go to `refused` with their reasons. Without `periods`
     both tables are replaced. With them only those months are, and the dimension loses no id.
-    Either way, loading again changes nothing, and a failed load leaves the old rows in place.
+    Either way, loading again changes nothing, and a failed load leaves the old trips in place.
     """
     require_unique(dimension, "location_id")
-    judged = with_refusal_reasons(fact, dimension)
-    if periods is not None:
-        judged = judged.where(in_periods(periods))
+    judged = with_refusal_reasons(fact, dimension, periods)
     passes = F.size("reasons") == 0
     rejudged = refused.folders() if periods is None else periods
     refused.replace_months(gathered_by_month(judged.where(~passes)), rejudged)
 
-    warehouse.create_missing(DIM_LOCATION, FACT_TRIP)
-    with (
-        warehouse.staged(dimension, DIM_LOCATION) as locations,
-        warehouse.staged(judged.where(passes), FACT_TRIP) as trips,
-        warehouse.transaction() as execute,
-    ):
-        if periods is None:
-            for table in (FACT_TRIP, DIM_LOCATION):
-                execute(f"DELETE FROM {warehouse.name_of(table)}")
-            locations.insert(execute)
-        else:
-            _delete_months(execute, warehouse.name_of(FACT_TRIP), periods)
-            locations.upsert(execute, "location_id")
-        trips.insert(execute)
+    if periods is None:
+        warehouse.load(
+            Load(DIM_LOCATION, dimension, Replaces.EVERYTHING),
+            Load(FACT_TRIP, judged.where(passes), Replaces.EVERYTHING),
+        )
+    else:
+        warehouse.load(
+            Load(DIM_LOCATION, dimension, Replaces.SAME_KEYS),
+            Load(FACT_TRIP, judged.where(passes), Replaces.MONTHS, periods),
+        )
     return report_row_counts(warehouse, DIM_LOCATION, FACT_TRIP)
 
 
-def reload_months(
-    warehouse: Warehouse, table: SqlTable, fact: DataFrame, periods: Sequence[Period]
-) -> DataFrame:
-    """Swap whole months of a warehouse table in one transaction, and account for every month."""
-    fact = fact.where(in_periods(periods))
-    warehouse.create_missing(table)
-    before = _counts(month_totals(warehouse, table))
-    deleted = {period: count for period, count in before.items() if period in periods}
-    inserted = rows_per_period(fact)
-    with warehouse.staged(fact, table) as staged, warehouse.transaction() as execute:
-        if _delete_months(execute, warehouse.name_of(table), periods) != sum(deleted.values()):
-            raise LoadError(f"{table.name} changed while its months were being reloaded")
-        staged.insert(execute)
-
-    kept = {period: count for period, count in before.items() if period not in deleted}
-    steps = {"rows_before": before, "rows_deleted": deleted, "rows_inserted": inserted}
-    return _verified_report(warehouse, table, kept | inserted, steps)
-
-
-def finish_load(warehouse: Warehouse, table: SqlTable, fact: DataFrame) -> DataFrame:
-    """Add the rows whose keys the warehouse table lacks, and account for every month.
+def load_table(
+    warehouse: Warehouse, table: SqlTable, rows: DataFrame, disposition: str = "append"
+) -> LoadResult:
+    """Load rows without any checks, creating the table if missing, and count it afterwards.
 
-    Only the keys are read from the warehouse, and the rows already there are not touched.
+    ``append`` adds the rows, ``truncate`` replaces the table's rows, and ``empty`` is refused
+    unless the table has none.
     """
+    if disposition not in DISPOSITIONS:
+        raise ValueError(f"the disposition must be one of {', '.join(DISPOSITIONS)}")
     warehouse.create_missing(table)
-    found = _counts(month_totals(warehouse, table))
-    loaded_keys = warehouse.read(table, "trip_id", clustered_by=PERIOD, columns=table.key)
-    missing = materialize(fact.join(loaded_keys, list(table.key), "left_anti"))
-    warehouse.insert(missing, table)
-    steps = {"rows_found": found, "rows_added": rows_per_period(missing)}
-    return _verified_report(warehouse, table, rows_per_period(fact), steps)
-
-
-def month_totals(warehouse: Warehouse, table: SqlTable) -> DataFrame:
-    """Each month's ``row_count`` and ``total_amount_sum``, as the database itself adds them up."""
-    totals = warehouse.query(
-        'SELECT "year", "month", COUNT(*) AS "row_count", SUM("total_amount") AS "total_amount_sum"'
-        f' FROM {warehouse.name_of(table)} GROUP BY "year", "month"'
-    )
-    return totals.withColumn("row_count", F.col("row_count").cast("bigint"))
+    if disposition == "empty" and not warehouse.read(table).isEmpty():
+        outcome = "refused"
+    else:
+        warehouse.load(Load(table, rows, DISPOSITIONS[disposition]))
+        outcome = "loaded"
+    return LoadResult(outcome, report_row_counts(warehouse, table)[table.name])
 
 
 def report_row_counts(warehouse: Warehouse, *tables: SqlTable) -> dict[str, int]:
+    """Count the tables in the warehouse, and log the counts."""
     counts = dict(warehouse.row_counts(*tables).collect())
     log.info("rows in the warehouse: %s", counts)
     return counts
@@ -170,8 +172,7 @@ def star_summary(
 ) -> DataFrame:
     """Read the whole star out of the warehouse, and summarise it by month and pickup borough."""
     report_row_counts(warehouse, dimension, fact)
-    trips = warehouse.read(fact, "trip_id", clustered_by=PERIOD)
-    zones = broadcast_if_small(warehouse.read(dimension, "location_id"))
+    trips, zones = warehouse.read(fact), broadcast_if_small(warehouse.read(dimension))
     located = with_zone_texts(trips, zones, "pickup_location_id", pickup_borough="borough")
     return located.groupBy(*PERIOD, "pickup_borough").agg(
         trip_count(),
@@ -182,63 +183,60 @@ def star_summary(
     )
 
 
-def _delete_months(execute: Execute, table_name: str, periods: Iterable[Period]) -> int:
-    months = [f'("year" = {year:d} AND "month" = {month:d})' for year, month in periods]
-    return execute(f"DELETE FROM {table_name} WHERE {' OR '.join(months)}") if months else 0
+def content_differences(
+    warehouse: Warehouse, fact: DataFrame, table: SqlTable = FACT_TRIP
+) -> DataFrame:
+    """Per month, the trips that the warehouse has as in gold, has changed, lacks, or has extra.
+
+    Equal counts do not prove equal rows. Each side reduces a row to its id and a hash of all its
+    values, so the comparison shuffles four fields instead of whole trips.
+    """
 
+    def hashed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*PERIOD, "trip_id", fingerprint(table.schema).alias(side))
 
-def _counts(totals: DataFrame) -> dict[Period, int]:
-    return {Period(row.year, row.month): row.row_count for row in totals.collect()}
+    both = hashed(table.as_stored(conform(fact, table.schema)), "expected").unionByName(
+        hashed(warehouse.read(table), "found"), allowMissingColumns=True
+    )
+    trips = both.groupBy(*PERIOD, "trip_id").agg(
+        F.max("expected").alias("expected"), F.max("found").alias("found")
+    )
+    expected, found = F.col("expected"), F.col("found")
+    return trips.groupBy(*PERIOD).agg(
+        F.count_if(expected == found).alias("matching_trips"),
+        F.count_if(expected != found).alias("changed_trips"),
+        F.count_if(found.isNull()).alias("missing_trips"),
+        F.count_if(expected.isNull()).alias("extra_trips"),
+    )
 
 
-def _verified_report(
-    warehouse: Warehouse,
-    table: SqlTable,
-    expected: Mapping[Period, int],
-    steps: Mapping[str, Mapping[Period, int]],
-) -> DataFrame:
-    """Check the warehouse's monthly counts, and list them after the counts of the load's steps."""
-    after = {
-        Period(year, month): (count, total)
-        for year, month, count, total in month_totals(warehouse, table).collect()
-    }
-    rows = []
-    for period in sorted(set(after).union(expected, *steps.values())):
-        count, total = after.get(period, (0, None))
-        if count != expected.get(period, 0):
-            raise LoadError(f"{table.name} has {count} rows for {period}, not {expected.get(period, 0)}")
-        rows.append((*period, *(step.get(period, 0) for step in steps.values()), count, total))
-    counts = dict.fromkeys([*steps, "rows_after"], "bigint")
-    return small_table(warehouse.spark, rows, {**PERIOD, **counts, "total_amount_sum": "double"})
+@contextmanager
+def _warehouse_with_star(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
+    fact, zones = extracts.gold_trips(spark, data_dir), extracts.zones(spark, data_dir)
+    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP, expected_rows=fact.count()) as warehouse:
+        load_star(warehouse, fact, as_dimension(zones), refused_trips(Lake.scratch(spark)))
+        yield warehouse
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star into an empty warehouse with keys, and return the fact as read from there."""
-    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP) as warehouse:
-        dimension = as_dimension(extracts.zones(spark, data_dir))
-        refused = refused_trips(Lake.scratch(spark))
-        load_star(warehouse, extracts.gold_trips(spark, data_dir), dimension, refused)
-        return materialize(warehouse.read(FACT_TRIP, "trip_id", clustered_by=PERIOD))
+    with _warehouse_with_star(spark, data_dir) as warehouse:
+        return materialize(warehouse.read(FACT_TRIP))
 
 
-def warehouse_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the fact of bronze in the warehouse, then swap in the months with a newer file."""
-    with scratch_warehouse(spark, FACT_MIRROR) as warehouse:
-        bronze = extracts.bronze_trips(spark, data_dir)
-        warehouse.insert(fact_rows(with_positions(bronze)), FACT_MIRROR)
-        delivered = delivered_trips(extracts.landing_trips(spark, data_dir))
-        corrected = fact_rows(with_positions(delivered))
-        return reload_months(warehouse, FACT_MIRROR, corrected, periods_of(delivered))
+def warehouse_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then compare the warehouse with gold value by value."""
+    with _warehouse_with_star(spark, data_dir) as warehouse:
+        return materialize(content_differences(warehouse, extracts.gold_trips(spark, data_dir)))
 
 
 def warehouse_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy gold into warehouse tables without constraints, and summarise what comes back."""
-    zones = extracts.zones(spark, data_dir)
-    dimension, fact = SqlTable("dim_location", dict(zones.dtypes)), SqlTable("fact_trip", FACT)
-    with scratch_warehouse(spark, dimension, fact) as warehouse:
-        warehouse.insert(zones, dimension)
-        warehouse.insert(extracts.gold_trips(spark, data_dir), fact)
-        return materialize(star_summary(warehouse, fact, dimension))
+    fact, zones = extracts.gold_trips(spark, data_dir), extracts.zones(spark, data_dir)
+    dimension = SqlTable("dim_location", dict(zones.dtypes))
+    with scratch_warehouse(spark, dimension, PLAIN_FACT, expected_rows=fact.count()) as warehouse:
+        warehouse.load(Load(dimension, zones), Load(PLAIN_FACT, fact))
+        return materialize(star_summary(warehouse, PLAIN_FACT, dimension))
 
 
 def warehouse_load_dispositions(
@@ -248,13 +246,9 @@ def warehouse_load_dispositions(
 ) -> DataFrame:
     """Load the fact into a new catalog table once per disposition, counting it after each load."""
     fact = extracts.gold_trips(spark, data_dir)
-    dataset, folder = f"scratch_{uuid.uuid4().hex}", work_folder(spark) / "dataset"
-    try:
+    with scratch_catalog(spark) as warehouse:
         loads = [
-            (number, disposition, *load_table(fact, dataset, "fact_trip", disposition, folder.uri))
+            (number, disposition, *load_table(warehouse, PLAIN_FACT, fact, disposition))
             for number, disposition in enumerate(dispositions, start=1)
         ]
-    finally:
-        spark.sql(f"DROP DATABASE IF EXISTS {dataset} CASCADE")
-    report = {"load_no": "int", "disposition": "string", "outcome": "string", "table_rows": "bigint"}
-    return small_table(spark, loads, report)
+    return small_table(spark, loads, LOAD_REPORT)

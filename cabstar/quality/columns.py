@@ -72,17 +72,19 @@ def column_profiles(trips: DataFrame) -> DataFrame:
     Each value goes into the slot of its own type, so that nothing is turned into text and the
     shuffled rows stay a few fields wide. Repeated values collapse before the shuffle.
     """
-    slots = {f"as_{kind}": kind for kind in TRIP.values()}
+    kinds = sorted(set(TRIP.values()))
+    slots = [f"as_{kind}" for kind in kinds]
 
     def cell(place: int, name: str) -> str:
-        values = (name if kind == TRIP[name] else f"CAST(NULL AS {kind})" for kind in slots.values())
+        values = (name if kind == TRIP[name] else f"CAST(NULL AS {kind})" for kind in kinds)
         return f"{place}, {', '.join(values)}"
 
     cells = ", ".join(cell(place, name) for place, name in enumerate(TRIP))
-    stacked = trips.selectExpr(*PERIOD, f"stack({len(TRIP)}, {cells}) AS (place, {', '.join(slots)})")
+    one_row_per_cell = f"stack({len(TRIP)}, {cells}) AS (place, {', '.join(slots)})"
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
     return (
-        stacked.groupBy(*PERIOD, "place", *slots)
+        trips.selectExpr(*PERIOD, one_row_per_cell)
+        .groupBy(*PERIOD, "place", *slots)
         .count()
         .groupBy(*PERIOD, F.lit(list(TRIP))[F.col("place")].alias("column_name"))
         .agg(
@@ -127,19 +129,24 @@ def measure_drift(trips: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout_drift({
+    """Compare both landing layouts with bronze's, to see what an ingest would lose."""
+    layouts = {
         "landing_trips": extracts.landing_trips(spark, data_dir),
         "landing_legacy": extracts.landing_legacy(spark, data_dir),
-    })
+    }
+    return layout_drift(layouts)
 
 
 def conversion_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values of each month that the narrower types of the star cut or lose."""
     return conversion_losses(extracts.bronze_trips(spark, data_dir))
 
 
 def monthly_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how complete and how varied each column is by month, to spot a feed that broke."""
     return column_profiles(extracts.bronze_trips(spark, data_dir))
 
 
 def monthly_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how far distances and totals moved in a month, to catch new tariffs and bad files."""
     return measure_drift(extracts.bronze_trips(spark, data_dir))

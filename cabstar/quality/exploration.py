@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.numbers import finite_or_null, is_above_zero, is_finite
 from cabstar.functions.rows import as_rows
-from cabstar.functions.times import DAY, clock_text, whole_seconds
+from cabstar.functions.times import DAY
 from cabstar.functions.trips import belongs_in_fact, is_strictly_clean, sums
+from cabstar.operators.cleaning import with_travel_time
+from cabstar.operators.counts import count_by
 from cabstar.operators.sampling import stratified_sample
 from cabstar.periods import period_columns, period_number
-from cabstar.schemas import DROPOFF, MEASURES, PERIOD, PICKUP, TRIP, TRIP_IDENTITY
+from cabstar.schemas import MEASURES, PERIOD, TRIP, TRIP_IDENTITY
 from cabstar.session import small_table
 from cabstar.sources import extracts
 
@@ -33,25 +35,26 @@ def preview(trips: DataFrame, count: int = 10) -> DataFrame:
 
 def value_counts(trips: DataFrame) -> DataFrame:
     """Rows per month number, and strictly clean rows in all and per code and flag, in one scan."""
-    clean = F.col("clean")
-    no_code, no_flag = F.lit(None).cast("double"), F.lit(None).cast("string")
-
-    def tally(dimension: str, counts: Column, code: Column = no_code, flag: Column = no_flag) -> dict:
-        rows = F.when(counts, F.col("count")).otherwise(0)
-        return {"dimension": dimension, "code": code.cast("double"), "flag": flag, "row_count": rows}
-
-    combinations = trips.groupBy(
-        "month", "ratecodeid", "payment_type", "store_and_fwd_flag", is_strictly_clean().alias("clean")
-    ).count()
-    tallies = combinations.select(
-        as_rows([
-            tally("month", F.lit(True), code=F.col("month")),
-            tally("clean", clean),
-            tally("ratecodeid", clean, code=F.col("ratecodeid")),
-            tally("payment_type", clean, code=F.col("payment_type")),
-            tally("store_and_fwd_flag", clean, flag=F.col("store_and_fwd_flag")),
-        ])
-    )
+    clean, flag = F.col("clean"), "store_and_fwd_flag"
+
+    def tally(dimension: str, counts: Column, code: str = "NULL", text: str = "NULL") -> dict:
+        return {
+            "dimension": dimension,
+            "code": F.expr(code).cast("double"),
+            "flag": F.expr(text).cast("string"),
+            "row_count": F.when(counts, F.col("row_count")).otherwise(0),
+        }
+
+    dimensions = [
+        tally("month", F.lit(True), code="month"),
+        tally("clean", clean),
+        tally("ratecodeid", clean, code="ratecodeid"),
+        tally("payment_type", clean, code="payment_type"),
+        tally(flag, clean, text=flag),
+    ]
+    judged = trips.withColumn("clean", is_strictly_clean())
+    combinations = count_by(judged, "month", "ratecodeid", "payment_type", flag, clean)
+    tallies = combinations.select(as_rows(dimensions))
     none_clean = small_table(trips.sparkSession, [("clean", None, None, 0)], dict(tallies.dtypes))
     return (
         tallies.where(F.col("row_count") > 0)
@@ -105,11 +108,8 @@ def cleaning_funnel(trips: DataFrame) -> DataFrame:
 def true_durations(trips: DataFrame) -> DataFrame:
     """Each trip's signed duration beside the fact's clock text, which hides signs and days."""
     seconds = F.col("total_time_seconds")
-    timed = trips.select(*TRIP_IDENTITY, whole_seconds(PICKUP, DROPOFF).alias("total_time_seconds"))
-    return timed.withColumns({
-        "total_time_travel": clock_text(seconds),
-        "text_misleads": (seconds < 0) | (seconds >= DAY),
-    })
+    timed = with_travel_time(trips.select(*TRIP_IDENTITY))
+    return timed.withColumn("text_misleads", (seconds < 0) | (seconds >= DAY))
 
 
 def exploration_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
@@ -118,26 +118,32 @@ def exploration_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Da
 
 
 def trip_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show ten rows of bronze without reading the rest."""
     return preview(extracts.bronze_trips(spark, data_dir))
 
 
 def exploration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count bronze by month, and its strictly clean rows by rate code, flag and payment type."""
     return value_counts(extracts.bronze_trips(spark, data_dir))
 
 
 def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log bronze's schema, and describe its distances, fares and totals before any cleaning."""
     trips = extracts.bronze_trips(spark, data_dir)
     log.info("schema of bronze:\n%s", trips.schema.treeString())
     return measure_statistics(trips)
 
 
 def gold_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which months bronze has, and how many rows the fact would get from each."""
     return cleaning_funnel(extracts.bronze_trips(spark, data_dir))
 
 
 def travel_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each trip its true duration, and flag those whose ``HH:MM:SS`` text misleads."""
     return true_durations(extracts.bronze_trips(spark, data_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw one percent of bronze to explore, the same on every run."""
     return exploration_sample(extracts.bronze_trips(spark, data_dir))

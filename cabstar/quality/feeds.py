@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabstar.functions.numbers import sum_if
+from cabstar.functions.rows import fingerprint
 from cabstar.functions.times import HOUR, elapsed, interval, time_slot, whole_seconds
 from cabstar.functions.trips import has_values, reporting_lag
+from cabstar.operators.counts import count_by
 from cabstar.periods import in_periods, month_number, period_number, periods_of
 from cabstar.schemas import PERIOD, PICKUP, TRIP
 from cabstar.sources import extracts
@@ -13,8 +16,7 @@ from cabstar.sources.landing import delivered_trips
 
 def reporting_lags(trips: DataFrame) -> DataFrame:
     """Each file's trips per vendor by how many months late, or if negative early, they came."""
-    lag = reporting_lag().alias("lag_months")
-    counted = trips.groupBy(*PERIOD, "vendorid", lag).agg(F.count("*").alias("row_count"))
+    counted = count_by(trips, *PERIOD, "vendorid", reporting_lag().alias("lag_months"))
     vendor_rows = F.sum("row_count").over(Window.partitionBy(*PERIOD, "vendorid"))
     return counted.withColumn("share", F.col("row_count") / vendor_rows)
 
@@ -33,7 +35,8 @@ def feed_gaps(trips: DataFrame, longer_than: int = 6 * HOUR) -> DataFrame:
     )
     previous = F.lag("last_pickup").over(Window.partitionBy("vendorid").orderBy("slot"))
     return (
-        slots.select("vendorid", previous.alias("gap_start"), F.col("first_pickup").alias("gap_end"))
+        slots.withColumns({"gap_start": previous, "gap_end": F.col("first_pickup")})
+        .select("vendorid", "gap_start", "gap_end")
         .where(elapsed("gap_start", "gap_end") > interval(longer_than))
         .withColumn("gap_seconds", whole_seconds("gap_start", "gap_end"))
     )
@@ -53,14 +56,45 @@ def delivery_changes(trips: DataFrame, delivered: DataFrame) -> DataFrame:
     return copies.where(F.col("stored_copies") != F.col("delivered_copies"))
 
 
+def load_overlaps(trips: DataFrame) -> DataFrame:
+    """Split each load's rows into new trips, its own copies of them, and trips loaded before.
+
+    A load is a month and an ingestion time. Trips are told apart by a 128-bit hash of all their
+    columns, which keeps the shuffle narrow, and a trip's window has one row for each load.
+    """
+    load = [*PERIOD, "ingestion_timestamp"]
+    trip = {f"hash_{seed}": fingerprint(TRIP, seed) for seed in range(2)}
+    first_load = F.min("ingestion_timestamp").over(Window.partitionBy(*trip))
+    is_first, rows = F.col("is_first"), F.col("row_count")
+    return (
+        count_by(trips.withColumns(trip), *load, *trip)
+        .withColumn("is_first", F.col("ingestion_timestamp") == first_load)
+        .groupBy(*load)
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.count_if(is_first).alias("new_trips"),
+            sum_if(is_first, rows - 1).alias("own_copies"),
+            sum_if(~is_first, rows).alias("loaded_before"),
+        )
+    )
+
+
+def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find loads that brought trips which bronze already had, such as a file ingested twice."""
+    return load_overlaps(extracts.bronze_trips(spark, data_dir))
+
+
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many of each vendor's trips come in another month's file."""
     return reporting_lags(extracts.bronze_trips(spark, data_dir))
 
 
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find silences of over six hours in a vendor's pickups, which point to lost records."""
     return feed_gaps(extracts.bronze_trips(spark, data_dir))
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each corrected file would add to its month of bronze and take from it."""
     delivered = delivered_trips(extracts.landing_trips(spark, data_dir))
     return delivery_changes(extracts.bronze_trips(spark, data_dir), delivered)

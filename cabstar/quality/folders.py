@@ -1,16 +1,22 @@
-"""What a listing of the lake's storage tells about the bronze and gold month folders."""
+"""What a listing of the lake's storage tells about month folders and the debris in them."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.schemas import PERIOD
+from cabstar.functions.times import has_reached_age
+from cabstar.periods import Period, periods_of
+from cabstar.schemas import PERIOD, STORED_OBJECTS
 from cabstar.sources import extracts
 from cabstar.sources.lake import DEFAULT_SUBJECT
 
 SMALL_FILE_BYTES = 16 << 20
 
+# A younger object may belong to a write that is still under way.
+LEFTOVER_AGE_DAYS = 7
+
 
 def data_files(objects: DataFrame, subject: str = DEFAULT_SUBJECT) -> DataFrame:
     """The objects that Spark reads as trips, with their layer, period and month folder."""
@@ -20,18 +26,20 @@ def data_files(objects: DataFrame, subject: str = DEFAULT_SUBJECT) -> DataFrame:
         r"/year=[0-9]{4}/month=(0?[1-9]|1[0-2])/[^/._][^/]*\.parquet\z"
     )
     layer, year, month = (F.split_part("object_path", F.lit("/"), F.lit(at)) for at in (1, -3, -2))
-    return objects.where(F.col("object_path").rlike(pattern)).withColumns({
+    located = {
         "layer": layer,
         "year": F.substring_index(year, "=", -1).try_cast("int"),
         "month": F.substring_index(month, "=", -1).try_cast("int"),
         "month_folder": month,
-    })
+    }
+    return objects.where(F.col("object_path").rlike(pattern)).withColumns(located)
 
 
 def folder_health(objects: DataFrame, subject: str = DEFAULT_SUBJECT) -> DataFrame:
     """Files, bytes and folder spellings of each month, which tell what to compact."""
     size = F.col("size_bytes")
-    return data_files(objects, subject).groupBy("layer", *PERIOD).agg(
+    months = data_files(objects, subject).groupBy("layer", *PERIOD)
+    return months.agg(
         F.count("*").alias("data_files"),
         F.sum(size).alias("total_bytes"),
         F.count_if(size < SMALL_FILE_BYTES).alias("small_files"),
@@ -56,9 +64,49 @@ def gold_freshness(objects: DataFrame, subject: str = DEFAULT_SUBJECT) -> DataFr
     return data_files(objects, subject).groupBy(*PERIOD).agg(*written).withColumn("status", status)
 
 
+def months_to_build(objects: DataFrame, subject: str = DEFAULT_SUBJECT) -> list[Period]:
+    """The months of bronze that the fact has not caught up with."""
+    behind = F.col("status").isin("gold_missing", "stale")
+    return periods_of(gold_freshness(objects, subject).where(behind))
+
+
+def leftovers(
+    objects: DataFrame, as_of: datetime, min_age_days: int = LEFTOVER_AGE_DAYS
+) -> DataFrame:
+    """Objects that no reader uses, with their ``kind``, for an operator to clear.
+
+    They are the files of task attempts that never committed, data files without bytes, and
+    checksums whose file is gone.
+    """
+    path = F.col("object_path")
+    # Any object other than a checksum describes itself, and so is always found.
+    described = F.regexp_replace(path, r"/\.([^/]+)\.crc\z", "/$1")
+    present = objects.select(path.alias("present_path"))
+    kind = (
+        F.when(path.contains("/_temporary/"), "abandoned_attempt")
+        .when((F.col("size_bytes") == 0) & path.endswith(".parquet"), "empty_data_file")
+        .when(F.col("present_path").isNull(), "orphaned_checksum")
+    )
+    return (
+        objects.where(has_reached_age("created_at", min_age_days, as_of))
+        .join(present, described == F.col("present_path"), "left")
+        .select(*STORED_OBJECTS, kind.alias("kind"))
+        .where(F.col("kind").isNotNull())
+    )
+
+
+def storage_leftovers(
+    spark: SparkSession, data_dir: str, as_of: datetime = extracts.AS_OF
+) -> DataFrame:
+    """List the debris of failed writes, which the retention rule would keep for five years."""
+    return leftovers(extracts.bucket_objects(spark, data_dir), as_of)
+
+
 def month_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find months that are split over two folder spellings or scattered over small files."""
     return folder_health(extracts.bucket_objects(spark, data_dir))
 
 
 def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find months whose fact is missing or older than their bronze, to plan the next build."""
     return gold_freshness(extracts.bucket_objects(spark, data_dir))

@@ -15,6 +15,7 @@ class KeyViolation(ValueError):
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
+    """Raise `KeyViolation` if the column is ever null or has a value twice."""
     counted = rows.groupBy(key).count()
     if offender := counted.where((F.col("count") > 1) | F.col(key).isNull()).first():
         raise KeyViolation(f"{key} is no key: {offender[key]} is in {offender['count']} row(s)")
@@ -33,9 +34,9 @@ def repeated_trip_ids(fact: DataFrame) -> DataFrame:
 
 def orphaned_locations(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """One row for each end of a trip whose location id is set but not listed."""
-    ends = as_rows({"role": role, "location_id": F.col(f"{role}_location_id")} for role in LOCATION_ROLES)
+    ends = ({"role": role, "location_id": F.col(f"{role}_location_id")} for role in LOCATION_ROLES)
     return (
-        fact.select(*PERIOD, "trip_id", ends)
+        fact.select(*PERIOD, "trip_id", as_rows(ends))
         .where(F.col("location_id").isNotNull())
         .join(broadcast_if_small(zones.select("location_id")), "location_id", "left_anti")
         .select(*PERIOD, "trip_id", "role", "location_id")
@@ -56,8 +57,10 @@ def with_unknown_location_flags(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def trip_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trip ids that would break the warehouse's primary key."""
     return repeated_trip_ids(extracts.gold_trips(spark, data_dir))
 
 
 def location_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trips that would break the warehouse's foreign keys to the dimension."""
     return orphaned_locations(extracts.gold_trips(spark, data_dir), extracts.zones(spark, data_dir))

@@ -1,10 +1,11 @@
-"""Whether the money adds up: totals against their charges, and refunds against their trips."""
+"""Whether the money adds up: totals against charges, and trips that were refunded or amended."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions.numbers import is_finite, is_finite_positive, sum_if
-from cabstar.schemas import AMOUNTS, CHARGES, PERIOD, PICKUP, ROUTE
+from cabstar.functions.trips import has_values, is_valid, trip_count
+from cabstar.schemas import AMOUNTS, CHARGES, PERIOD, PICKUP, ROUTE, TRIP
 from cabstar.sources import extracts
 
 # Far above the error of adding nine doubles and far below a cent: tips an exact half upward.
@@ -55,9 +56,41 @@ def matched_reversals(trips: DataFrame) -> DataFrame:
     )
 
 
+def tip_amendments(trips: DataFrame) -> DataFrame:
+    """Per month and vendor, the trips that were sent again with another tip.
+
+    Rows of one month that differ in nothing but tip and total are versions of one trip. The fact
+    keeps them all, so it overstates an amended trip's revenue by every version but the dearest.
+    """
+    tip, total = F.col("tip_amount"), F.col("total_amount")
+    unchanged = [name for name in TRIP if name not in ("tip_amount", "total_amount")]
+    versions = (
+        trips.where(is_valid() & is_finite("tip_amount") & has_values(PICKUP))
+        .groupBy(*PERIOD, *unchanged)
+        .agg(
+            (F.max(tip) - F.min(tip)).alias("raised"),
+            (F.sum(total) - F.max(total)).alias("surplus"),
+        )
+    )
+    amended = F.col("raised") > 0
+    return versions.groupBy(*PERIOD, "vendorid").agg(
+        trip_count(),
+        F.count_if(amended).alias("amended_trips"),
+        F.sum("raised").alias("tips_added"),
+        sum_if(amended, F.col("surplus")).alias("overstated_revenue"),
+    )
+
+
+def tip_amendment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far trips that come again with a higher tip inflate each vendor's revenue."""
+    return tip_amendments(extracts.bronze_trips(spark, data_dir))
+
+
 def fare_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each trip's total against its charges, to see which vendors and months disagree."""
     return total_gaps(extracts.bronze_trips(spark, data_dir))
 
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair refunds with their trips, to see how far the fact, which drops them, overstates."""
     return matched_reversals(extracts.bronze_trips(spark, data_dir))

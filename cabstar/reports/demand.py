@@ -47,16 +47,17 @@ def rolling_demand(trips: DataFrame) -> DataFrame:
 def demand_spikes(trips: DataFrame) -> DataFrame:
     """Days on which a zone had far more pickups than its usual share of that day's demand."""
     daily = materialize(daily_pickups(trips).drop("revenue"))
-    margins = daily.withColumns({
+    margins = {
         "zone_trips": F.sum("trips").over(Window.partitionBy("pulocationid")),
         "day_trips": F.sum("trips").over(Window.partitionBy("pickup_date")),
         "all_trips": daily.agg(F.sum("trips")).scalar(),
-    })
+    }
     # Compared in whole numbers, so that a day exactly on the limit is never taken for a spike.
     seen = exact(F.col("trips") - SPIKE_MARGIN) * exact("all_trips")
     limit = exact(SPIKE_FACTOR * F.col("zone_trips")) * exact("day_trips")
     expected = F.col("zone_trips").cast("double") * F.col("day_trips") / F.col("all_trips")
-    return margins.where(seen > limit).select(*daily.columns, expected.alias("expected_trips"))
+    spikes = daily.withColumns(margins).where(seen > limit)
+    return spikes.select(*daily.columns, expected.alias("expected_trips"))
 
 
 def weekly_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -81,13 +82,13 @@ def weekly_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def net_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Dropoffs against pickups for every listed zone and hour of the day, with a running sum."""
-    ends = as_rows([
+    ends = [
         {"location_id": F.col("pulocationid"), "hour_of_day": F.hour(PICKUP), "leaves": True},
         {"location_id": F.col("dolocationid"), "hour_of_day": F.hour(DROPOFF), "leaves": False},
-    ])
+    ]
     counted = (
         trips.where(is_valid())
-        .select(ends)
+        .select(as_rows(ends))
         .groupBy("location_id", "hour_of_day")
         .agg(F.count_if("leaves").alias("pickups"), F.count_if(~F.col("leaves")).alias("dropoffs"))
     )
@@ -103,16 +104,20 @@ def net_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each zone's daily pickups with moving totals that even out the week."""
     return rolling_demand(extracts.bronze_trips(spark, data_dir))
 
 
 def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find local events: days on which one zone was far busier than the city explains."""
     return demand_spikes(extracts.bronze_trips(spark, data_dir))
 
 
 def hour_of_week_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how busy and how slow each borough is in each hour of the week."""
     return weekly_traffic(extracts.bronze_trips(spark, data_dir), extracts.zones(spark, data_dir))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where cabs pile up and where they run short in the course of a day."""
     return net_flows(extracts.bronze_trips(spark, data_dir), extracts.zones(spark, data_dir))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.numbers import finite_or_null
 from cabstar.functions.rows import as_rows, fingerprint
+from cabstar.operators.placement import gathered_by_month
 from cabstar.schemas import MEASURES, PERIOD, ROUTE, TRIP_IDENTITY, Schema
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
-from cabstar.sources.tables import MonthlyTable, gathered_by_month
+from cabstar.sources.tables import MonthlyTable
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 
@@ -73,9 +74,11 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each month's medians and tails, which a few absurd values cannot spoil."""
     return measure_quantiles(extracts.bronze_trips(spark, data_dir))
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each month, and estimate distinct trips and routes from the sketches."""
     table = store_distinct_sketches(extracts.bronze_trips(spark, data_dir), Lake.scratch(spark))
     return distinct_estimates(table.read())

@@ -26,14 +26,14 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     then lifted by what the minutes before them left under way.
     """
     midnight = F.col(DROPOFF).cast("date").cast("timestamp_ntz")
-    events = as_rows([
+    events = [
         {"time": F.col(PICKUP), "change": 1, "pickups": 1},
         {"time": F.col(DROPOFF), "change": -1, "pickups": 0},
         {"time": F.when(midnight > F.col(PICKUP), midnight), "change": 1, "pickups": 0},
-    ])
+    ]
     instants = (
         trips.where(is_timed())
-        .select(events)
+        .select(as_rows(events))
         .where(has_values("time"))
         .groupBy("time")
         .agg(*sums("change", "pickups"))
@@ -69,20 +69,21 @@ def waits_after_dropoff(trips: DataFrame, max_wait: int = HOUR) -> DataFrame:
     """
 
     def event(zone: str, slot: Column, time: Column, pickup: Column, dropoffs: int) -> dict:
-        return {"zone": F.col(zone), "slot": slot, "time": time, "pickup": pickup, "dropoffs": dropoffs}
+        place = {"zone": F.col(zone), "slot": slot, "time": time}
+        return {**place, "pickup": pickup, "dropoffs": dropoffs}
 
     no_time = F.lit(None).cast("timestamp_ntz")
     start, end = F.col(PICKUP), F.col(DROPOFF)
-    events = as_rows([
+    events = [
         event("dolocationid", time_slot(end, max_wait), end, pickup=no_time, dropoffs=1),
         event("pulocationid", time_slot(start, max_wait), start, pickup=start, dropoffs=0),
         event("pulocationid", time_slot(start, max_wait) - 1, no_time, pickup=start, dropoffs=0),
-    ])
+    ]
     backward = Window.partitionBy("zone", "slot").orderBy(F.desc_nulls_first("time"))
     next_pickup = F.min("pickup").over(backward.rowsBetween(Window.unboundedPreceding, -1))
     waits = (
         trips.where(is_valid())
-        .select(events)
+        .select(as_rows(events))
         .where(has_values("zone", "slot"))
         .groupBy("zone", "slot", "time")
         .agg(F.min("pickup").alias("pickup"), *sums("dropoffs"))
@@ -91,7 +92,8 @@ def waits_after_dropoff(trips: DataFrame, max_wait: int = HOUR) -> DataFrame:
     )
     in_time, dropoffs = F.col("wait") <= max_wait, F.col("dropoffs")
     followed, waited = sum_if(in_time, dropoffs), sum_if(in_time, dropoffs * F.col("wait"))
-    return waits.groupBy(F.col("zone").alias("dolocationid"), F.hour("time").alias("hour_of_day")).agg(
+    zone, hour = F.col("zone").alias("dolocationid"), F.hour("time").alias("hour_of_day")
+    return waits.groupBy(zone, hour).agg(
         *sums("dropoffs"),
         followed.alias("followed"),
         F.try_divide(waited, followed).alias("mean_wait_seconds"),
@@ -139,12 +141,15 @@ def sharing_potential(trips: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the most trips under way at once on each day: the fewest cabs that could serve it."""
     return daily_peaks(extracts.bronze_trips(spark, data_dir))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long a cab that drops off in a zone waits for its next rider there."""
     return waits_after_dropoff(extracts.bronze_trips(spark, data_dir))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips that could have shared a cab with another one on their route."""
     return sharing_potential(extracts.bronze_trips(spark, data_dir))

@@ -28,7 +28,8 @@ def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
         .selectExpr("source", "target", "p50_seconds AS cost")
     )
     direct = legs.withColumnRenamed("cost", "direct_seconds")
-    return shortest_paths(legs).join(direct, ["source", "target"], "left").selectExpr(
+    paths = shortest_paths(legs).join(direct, ["source", "target"], "left")
+    return paths.selectExpr(
         "source AS from_location_id",
         "target AS to_location_id",
         "cost AS path_seconds",
@@ -45,8 +46,8 @@ def catchment_groups(trips: DataFrame) -> DataFrame:
     edges = route_counts(trips).withColumnsRenamed(_AS_EDGE)
     edges = materialize(edges.where(F.col("source") != F.col("target")))
     bond = F.col("trips") ** 2 / F.sum("trips").over(Window.partitionBy("target"))
-    strongest = F.min_by("target", F.struct(-F.col("bond"), "target"))
-    chosen = edges.withColumn("bond", bond).groupBy("source").agg(strongest.alias("main_destination"))
+    strongest = F.min_by("target", F.struct(-F.col("bond"), "target")).alias("main_destination")
+    chosen = edges.withColumn("bond", bond).groupBy("source").agg(strongest)
     zones = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     zones = materialize(zones.join(chosen, "source", "left").withColumnRenamed("source", "node"))
 
@@ -61,12 +62,15 @@ def catchment_groups(trips: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank zones by how often a cab that always takes the next rider would be there."""
     return flow_ranks(extracts.bronze_trips(spark, data_dir))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a travel time between all zones, even those between which nobody rode directly."""
     return fastest_paths(extracts.bronze_trips(spark, data_dir))
 
 
 def zone_catchment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the zones into service areas that their trips hold together."""
     return catchment_groups(extracts.bronze_trips(spark, data_dir))

@@ -41,10 +41,11 @@ def revenue_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def revenue_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The cube of year, pickup borough and payment type. ``rolled_up`` is the grouping id."""
-    by_route = trips.where(is_valid()).groupBy("year", "payment_type", *ROUTE)
+    valid = trips.where(is_valid())
+    by_route = valid.groupBy("year", "payment_type", *ROUTE).agg(trip_count(), revenue())
     axes = ("year", "borough", "payment_type")
     return (
-        with_zone_texts(by_route.agg(trip_count(), revenue()), zones, "pulocationid", borough="borough")
+        with_zone_texts(by_route, zones, "pulocationid", borough="borough")
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -76,7 +77,8 @@ def payment_mix(trips: DataFrame) -> DataFrame:
     counts = card & is_finite_positive("fare_amount") & is_finite("tip_amount")
     tip = F.when(counts & (F.col("tip_amount") >= 0), F.col("tip_amount"))
     fare = F.when(tip.isNotNull(), F.col("fare_amount"))
-    return trips.where(is_valid()).groupBy("pulocationid").agg(
+    by_zone = trips.where(is_valid()).groupBy("pulocationid")
+    return by_zone.agg(
         F.count_if(card).alias("card_trips"),
         F.count_if(cash).alias("cash_trips"),
         F.count_if(~card & ~cash).alias("other_trips"),
@@ -88,13 +90,13 @@ def payment_mix(trips: DataFrame) -> DataFrame:
 def airfield_traffic(trips: DataFrame, zones: DataFrame, service_zone: str = AIRFIELD) -> DataFrame:
     """Monthly trips, revenue and fees from and to each airfield. A trip may count at both ends."""
     pays_fee = is_finite_positive("airport_fee")
-    ends = as_rows([
+    ends = [
         {"location_id": F.col("pulocationid").cast("bigint"), "direction": "from"},
         {"location_id": F.col("dolocationid").cast("bigint"), "direction": "to"},
-    ])
+    ]
     by_end = (
         trips.where(is_valid())
-        .select(ends, *PERIOD, "total_amount", "airport_fee")
+        .select(as_rows(ends), *PERIOD, "total_amount", "airport_fee")
         .groupBy("location_id", "direction", *PERIOD)
         .agg(
             trip_count(),
@@ -108,21 +110,26 @@ def airfield_traffic(trips: DataFrame, zones: DataFrame, service_zone: str = AIR
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how each borough's revenue grows from month to month and from year to year."""
     return revenue_trend(extracts.bronze_trips(spark, data_dir), extracts.zones(spark, data_dir))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give dashboards trips, revenue and routes by year, borough and payment, with subtotals."""
     trips = extracts.bronze_trips(spark, data_dir)
     return revenue_subtotals(trips, extracts.zones(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how trips, riders and revenue flow between boroughs."""
     return borough_flows(extracts.bronze_trips(spark, data_dir), extracts.zones(spark, data_dir))
 
 
 def payment_and_tip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the zones by how their riders pay and tip."""
     return payment_mix(extracts.bronze_trips(spark, data_dir))
 
 
 def airfield_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each airfield's monthly traffic, revenue and fees in both directions."""
     return airfield_traffic(extracts.bronze_trips(spark, data_dir), extracts.zones(spark, data_dir))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.numbers import is_finite
 from cabstar.functions.times import whole_seconds
-from cabstar.functions.trips import METERED_RATE, has_values, is_timed, is_valid, revenue, trip_count
+from cabstar.functions.trips import (
+    METERED_RATE,
+    has_values,
+    is_timed,
+    is_valid,
+    revenue,
+    trip_count,
+)
 from cabstar.operators.joins import broadcast_if_small, with_zone_texts
 from cabstar.operators.ranks import exact_percentiles, magnitude_band
 from cabstar.schemas import DROPOFF, PERIOD, PICKUP, ROUTE, TRIP_IDENTITY
@@ -69,10 +76,11 @@ def destination_concentration(trips: DataFrame) -> DataFrame:
     """Per pickup zone: its top destination, how many take 80%, and the Herfindahl index."""
     zone = Window.partitionBy("pulocationid")
     by_size = zone.orderBy(F.desc("trips"), "dolocationid")
-    ranked = route_counts(trips).withColumns({
+    totals = {
         "zone_trips": F.sum("trips").over(zone),
         "trips_ahead": F.sum("trips").over(by_size) - F.col("trips"),
-    })
+    }
+    ranked = route_counts(trips).withColumns(totals)
     ahead, whole = F.col("trips_ahead"), F.col("zone_trips")
     return ranked.groupBy("pulocationid").agg(
         F.sum("trips").alias("trips"),
@@ -99,20 +107,25 @@ def frequent_route_times(trips: DataFrame, min_share: float = 0.0003) -> DataFra
 
 
 def top_routes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the ten busiest routes of every month."""
     return busiest_routes(extracts.bronze_trips(spark, data_dir), extracts.zones(spark, data_dir))
 
 
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every route's travel time on a typical day and on a bad one."""
     return route_durations(extracts.bronze_trips(spark, data_dir))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the metered trips that cost far more or less than is usual on their route."""
     return fare_outliers(extracts.bronze_trips(spark, data_dir))
 
 
 def zone_destination_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each zone's trips go to a few places or spread over many."""
     return destination_concentration(extracts.bronze_trips(spark, data_dir))
 
 
 def frequent_route_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the routes and hours that are busy enough to plan for on their own."""
     return frequent_route_times(extracts.bronze_trips(spark, data_dir))

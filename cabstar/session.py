@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _CONCURRENT_JOBS = 8
@@ -67,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cabstar-")
+        folder = _new_temporary(StoragePath(spark, Path(tempfile.gettempdir()).as_uri())).uri
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -75,9 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> StoragePath:
     """Make a new, empty folder inside the shared one. It lasts until the application ends."""
-    folder = StoragePath(spark, shared_folder(spark)) / f"cabstar-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder
+    return _new_temporary(StoragePath(spark, shared_folder(spark)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -96,8 +96,18 @@ def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, and return their results in order."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        inherit = inheritable_thread_target(spark)
+    inherit = inheritable_thread_target(spark)
+
+    def with_job_settings() -> Callable[[Item], Result]:
         # With thread pinning switched off there is nothing to inherit, and no decorator.
-        jobs = [pool.submit(inherit(action) if callable(inherit) else action, item) for item in items]
+        return inherit(action) if callable(inherit) else action
+
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        jobs = [pool.submit(with_job_settings(), item) for item in items]
         return [job.result() for job in jobs]
+
+
+def _new_temporary(parent: StoragePath) -> StoragePath:
+    folder = parent / f"cabstar-{uuid.uuid4().hex}"
+    folder.make_temporary()
+    return folder

@@ -4,10 +4,15 @@ Every job has a form that takes ``(spark, data_dir)`` and runs on an extract. It
 there; a job that stores tables stores them in a scratch lake.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.schemas import BRONZE, FACT, FILE_LINES, LOCATION_TEXTS, STORED_OBJECTS, Schema, ddl
 
+# The moment as of which the ages in an extract are judged, so that the verdicts are repeatable.
+AS_OF = datetime(2027, 7, 1)
+
 
 def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "bronze_trips", BRONZE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstar.operators.conform import columns_by_lower_name, conform
 from cabstar.operators.joins import union_all
-from cabstar.periods import Period, in_periods, periods_of
+from cabstar.periods import Period, in_periods, rows_per_period
 from cabstar.schemas import TRIP
 from cabstar.session import concurrently
 from cabstar.sources.storage import StoragePath
@@ -72,11 +72,15 @@ class LandingTables:
         self._trips = delivered_trips(*tables)
 
     @cached_property
+    def month_rows(self) -> dict[Period, int]:
+        return rows_per_period(self._trips)
+
+    @property
     def periods(self) -> list[Period]:
-        return periods_of(self._trips)
+        return list(self.month_rows)
 
     def faults(self, periods: Sequence[Period]) -> dict[Period, Fault]:
-        return {period: MISSING for period in periods if period not in self.periods}
+        return {period: MISSING for period in periods if period not in self.month_rows}
 
     def rows(self, periods: Sequence[Period]) -> DataFrame:
         return self._trips.where(in_periods(periods))

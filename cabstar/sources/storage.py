@@ -31,6 +31,11 @@ class StoragePath:
     def parent(self) -> StoragePath:
         return StoragePath(self.spark, self._path.getParent().toString())
 
+    @property
+    def qualified_uri(self) -> str:
+        """The absolute form with a scheme, in which Spark reports paths."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -7,29 +7,18 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.operators.conform import conform
 from cabstar.operators.joins import union_all
 from cabstar.operators.trip_ids import POSITION, with_positions
-from cabstar.periods import Period, period_number
+from cabstar.periods import Period
 from cabstar.schemas import PERIOD, Schema, ddl
 from cabstar.session import concurrently, small_table
 from cabstar.sources.legacy_calendar import HYBRID_CALENDAR
 from cabstar.sources.storage import StoragePath
 
-_YEAR_FOLDER = re.compile(r"year=([0-9]+)")
-_MONTH_FOLDER = re.compile(r"month=([0-9]{1,2})")
-
-
-def gathered_by_month(rows: DataFrame) -> DataFrame:
-    """Regroup rows that a shuffle has mixed, so that not every task writes into every month.
-
-    Unlike a repartition, a rebalance splits a large month over as many tasks as it needs.
-    """
-    return rows.hint("rebalance", *PERIOD)
-
 
 @dataclass(frozen=True)
 class WholeTable:
@@ -42,7 +31,7 @@ class WholeTable:
         return self.path.spark.read.schema(ddl(self.schema)).parquet(self.path.uri)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.select(*self.schema).write.mode("overwrite").parquet(self.path.uri)
+        rows.selectExpr(*self.schema).write.mode("overwrite").parquet(self.path.uri)
 
 
 @dataclass(frozen=True)
@@ -60,46 +49,46 @@ class MonthlyTable:
         """The stored folders of each month; two where ``month=3`` lies beside ``month=03``."""
         wanted = None if periods is None else set(periods)
         found: dict[Period, list[StoragePath]] = {}
-        for year_folder in self.path.children():
-            if year := _YEAR_FOLDER.fullmatch(year_folder.name):
-                for folder in year_folder.children():
-                    if month := _MONTH_FOLDER.fullmatch(folder.name):
-                        found.setdefault(Period(int(year[1]), int(month[1])), []).append(folder)
-        return {period: found[period] for period in sorted(found) if wanted is None or period in wanted}
-
-    def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
-        """Read all months, or the given ones without so much as listing the others' files."""
-        uris = self._uris(periods)
-        if not uris:
-            return small_table(self.spark, [], self.schema)
-        return self._reader().schema(ddl(self.schema)).parquet(*uris).selectExpr(*self.schema)
+        for year, year_folder in _numbered_folders(self.path, "year"):
+            if wanted is None or any(period.year == year for period in wanted):
+                for month, folder in _numbered_folders(year_folder, "month"):
+                    found.setdefault(Period(year, month), []).append(folder)
+        chosen = found if wanted is None else wanted & found.keys()
+        return {period: found[period] for period in sorted(chosen)}
+
+    def read(self, periods: Iterable[Period] | None = None, positions: bool = False) -> DataFrame:
+        """Read all months, or the given ones without so much as listing the others' files.
+
+        `positions` adds where each row is stored.
+        """
+        return self._scan(self._uris(periods), self.schema, positions)
 
     def read_conformed(
         self, periods: Iterable[Period] | None = None, positions: bool = False
     ) -> DataFrame:
-        """Read months that other writers stored with other types, names or sets of columns.
+        """Like `read`, for months that other writers stored with other types, names or columns.
 
         No reader option lets one scan mix, say, integer and double files. So each folder's layout
         is taken from its footers, folders of one layout share a scan, and each scan is conformed
-        to the declared schema. `positions` adds where each row is stored.
+        to the declared schema.
         """
-        extra = POSITION if positions else {}
-        uris = self._uris(periods)
-        if not uris:
-            return small_table(self.spark, [], {**self.schema, **extra})
 
-        def layout(uri: str) -> str:
+        def layout(uri: str) -> tuple[tuple[str, str], ...]:
             found = self.spark.read.option("mergeSchema", True).parquet(uri).dtypes
-            return ddl({**{name: kind for name, kind in found if name.lower() not in PERIOD}, **PERIOD})
+            return tuple((name, kind) for name, kind in found if name.lower() not in PERIOD)
 
-        alike: dict[str, list[str]] = {}
+        uris = [uri for uri in self._uris(periods) if StoragePath(self.spark, uri).any_child()]
+        if not uris:
+            return self._scan([], self.schema, positions)
+        alike: dict[tuple, list[str]] = {}
         for uri, found in zip(uris, concurrently(self.spark, layout, uris)):
             alike.setdefault(found, []).append(uri)
         scans = (
-            self._reader().options(**HYBRID_CALENDAR).schema(found).parquet(*folders)
+            self._scan(folders, {**dict(found), **PERIOD}, positions)
             for found, folders in alike.items()
         )
-        return union_all(conform(with_positions(scan), self.schema, keep=extra) for scan in scans)
+        keep = POSITION if positions else ()
+        return union_all(conform(scan, self.schema, keep) for scan in scans)
 
     def replace_months(self, rows: DataFrame, periods: Iterable[Period] = ()) -> list[Period]:
         """Replace every month that the rows fall in, all in one job, and return those months.
@@ -136,6 +125,15 @@ class MonthlyTable:
         """A table of the same layout, kept inside this one's folder where readers do not look."""
         return replace(self, path=self.path / f"_{purpose}" / run)
 
+    def _scan(self, uris: list[str], layout: Schema, positions: bool) -> DataFrame:
+        columns = {**layout, **POSITION} if positions else layout
+        if not uris:
+            return small_table(self.spark, [], columns)
+        reader = self.spark.read.options(basePath=self.path.uri, **HYBRID_CALENDAR)
+        scan = reader.schema(ddl(layout)).parquet(*uris)
+        scan = with_positions(scan) if positions else scan
+        return scan.selectExpr(*(f"`{name}`" for name in columns))
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         (
             rows.selectExpr(*self.schema)
@@ -158,5 +156,8 @@ class MonthlyTable:
     def _uris(self, periods: Iterable[Period] | None) -> list[str]:
         return [folder.uri for folders in self.folders(periods).values() for folder in folders]
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("basePath", self.path.uri)
+
+def _numbered_folders(parent: StoragePath, column: str) -> list[tuple[int, StoragePath]]:
+    """The subfolders named ``<column>=<number>``, each with its number."""
+    matches = ((re.fullmatch(f"{column}=([0-9]+)", each.name), each) for each in parent.children())
+    return [(int(match[1]), folder) for match, folder in matches if match]

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstar.operators.joins import replace_keys
-from cabstar.periods import month_number, period_columns, periods_of
+from cabstar.periods import Period, month_number, period_columns, periods_of
 from cabstar.schemas import BRONZE, PERIOD, Schema, ddl
-from cabstar.session import materialize, session_settings, small_table
+from cabstar.session import concurrently, materialize, session_settings, small_table
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.sources.storage import StoragePath
@@ -120,9 +120,13 @@ def append_once(table: MonthlyTable, rows: DataFrame, batch: Batch) -> None:
     Spark's own file sink would tie the table to a log that batch jobs know nothing of. This
     leaves plain folders, which they can go on reading, replacing and compacting.
     """
-    for period, folders in _set_aside(table, batch, lambda: rows).folders().items():
-        for file in (file for folder in folders for file in folder.children()):
-            file.move_to(table.path / period.folder / file.name)
+    aside = _set_aside(table, batch, lambda: rows)
+    targets = {
+        file: table.path / period.folder / file.name
+        for period in _hand_over_new_months(aside, table)
+        for file in (aside.path / period.folder).children()
+    }
+    concurrently(table.spark, lambda file: file.move_to(targets[file]), targets)
 
 
 def upsert(table: MonthlyTable, changes: DataFrame, keys: Sequence[str], batch: Batch) -> None:
@@ -130,10 +134,14 @@ def upsert(table: MonthlyTable, changes: DataFrame, keys: Sequence[str], batch:
     changes = materialize(changes)
 
     def merged() -> DataFrame:
-        rows = replace_keys(table.read(periods_of(changes)), changes, keys)
+        rows = changes
+        if table.folders():
+            rows = replace_keys(table.read(periods_of(changes)), changes, keys)
         return rows.repartitionByRange(*PERIOD, *keys)
 
-    table.replace_months(_set_aside(table, batch, merged).read())
+    aside = _set_aside(table, batch, merged)
+    if _hand_over_new_months(aside, table):
+        table.replace_months(aside.read())
 
 
 def _set_aside(table: MonthlyTable, batch: Batch, rows: Callable[[], DataFrame]) -> MonthlyTable:
@@ -143,3 +151,11 @@ def _set_aside(table: MonthlyTable, batch: Batch, rows: Callable[[], DataFrame])
         aside.replace_all(rows())
         complete.create_text("")
     return aside
+
+
+def _hand_over_new_months(aside: MonthlyTable, table: MonthlyTable) -> list[Period]:
+    """Move the folders of months that the table lacks into it, and name the months left aside."""
+    stored = table.folders(aside.folders())
+    for period in aside.folders().keys() - stored.keys():
+        (aside.path / period.folder).move_to(table.path / period.folder)
+    return list(stored)

@@ -66,9 +66,11 @@ class DayBook:
 
         if today := trips.agg(F.max("ingestion_timestamp").cast("date")).first()[0]:
             first_open = max(first_open, today - timedelta(self.grace_days))
-        in_time = judged.where(F.col("reason").isNull()).groupBy(pickup_date()).agg(*control_totals())
         days = materialize(
-            in_time.unionByName(self._open_after(batch.number - 1))
+            judged.where(F.col("reason").isNull())
+            .groupBy(pickup_date())
+            .agg(*control_totals())
+            .unionByName(self._open_after(batch.number - 1))
             .groupBy("pickup_date")
             .agg(*sums("row_count", "total_amount_sum"))
         )
@@ -98,7 +100,9 @@ class DayBook:
         return date.fromisoformat(self._note(number).read_text()) if number >= 0 else date.min
 
     def _open_after(self, number: int) -> DataFrame:
-        return self._state(number).read() if number >= 0 else small_table(self.path.spark, [], DAY_TOTALS)
+        if number < 0:
+            return small_table(self.path.spark, [], DAY_TOTALS)
+        return self._state(number).read()
 
     def _state(self, number: int) -> WholeTable:
         """Batches take turns at two folders, so that one never overwrites what it reads."""
@@ -113,6 +117,7 @@ def _is_before(time: str, day: date) -> Column:
 
 
 def stream_day_closing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze into an empty day book, and return its closed, open and corrected days."""
     book = DayBook.of(Lake.scratch(spark))
     book.start(extract_bronze_stream(spark, data_dir)).awaitTermination()
     return book.statement()

@@ -36,10 +36,12 @@ def start_dedup(bronze: DataFrame, lake: Lake, every: str | None = None) -> Stre
     def store(changed: DataFrame, batch: Batch) -> None:
         first_sightings(lake).write(changed.where("is_new"), batch)
 
-    return start_stream(sightings, checkpoint_folder(lake, "dedup"), store, every, state_on_disk=True)
+    checkpoint = checkpoint_folder(lake, "dedup")
+    return start_stream(sightings, checkpoint, store, every, state_on_disk=True)
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze into a table that has every distinct trip once, and return that table."""
     lake = Lake.scratch(spark)
     start_dedup(extract_bronze_stream(spark, data_dir), lake).awaitTermination()
     return first_sightings(lake).read()

@@ -39,11 +39,17 @@ def start_spell_tracking(bronze: DataFrame, lake: Lake, every: str | None = None
     slots = (
         bronze.where(is_valid() & has_values(PICKUP, "pulocationid"))
         .groupBy("pulocationid", F.window(PICKUP, f"{LONGEST_PAUSE_SECONDS} seconds"))
-        .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), trip_count(), revenue())
+        .agg(
+            F.min(PICKUP).alias("first_pickup"),
+            F.max(PICKUP).alias("last_pickup"),
+            trip_count(),
+            revenue(),
+        )
         .withColumn("slot_start", F.col("window.start"))
         .drop("window")
     )
-    return start_upserts(slots, lake, pickup_slots_table(lake), ["slot_start", "pulocationid"], every)
+    keys = ["slot_start", "pulocationid"]
+    return start_upserts(slots, lake, pickup_slots_table(lake), keys, every)
 
 
 def current_spells(lake: Lake) -> DataFrame:
@@ -66,6 +72,7 @@ def current_spells(lake: Lake) -> DataFrame:
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze, and return each zone's runs of pickups without a pause over 15 minutes."""
     lake = Lake.scratch(spark)
     start_spell_tracking(extract_bronze_stream(spark, data_dir), lake).awaitTermination()
     return current_spells(lake)

@@ -70,12 +70,14 @@ def start_daily_totals(bronze: DataFrame, lake: Lake, every: str | None = None)
 
 
 def stream_hourly_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze into a table of hourly pickups and revenue per borough, and return it."""
     lake, zones = Lake.scratch(spark), extracts.zones(spark, data_dir)
     start_hourly_demand(extract_bronze_stream(spark, data_dir), zones, lake).awaitTermination()
     return hourly_demand_table(lake).read().drop(*PERIOD)
 
 
 def stream_daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze into a table of each vendor's daily charges and refunds, and return it."""
     lake = Lake.scratch(spark)
     start_daily_totals(extract_bronze_stream(spark, data_dir), lake).awaitTermination()
     return daily_totals_table(lake).read().drop(*PERIOD)

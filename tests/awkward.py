@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 from cabstar.schemas import CHARGES, DROPOFF, PICKUP, TRIP
-from tests.support import fact_row, trip
+from tests.support import EXTRACT_SCHEMAS, fact_row, trip
 
 BUSY_MOMENTS = [
     datetime(2022, 3, 13, 2, 0),
@@ -23,7 +23,8 @@ INGESTION_TIMES = {
     (2022, 11): [datetime(2022, 7, 1)],
 }
 ODD_NUMBERS = [0.0, -0.0, -4.5, math.nan, math.inf, -math.inf]
-DURATIONS = [59.999999, 60, 300, 600, 900, 1800.5, 3600, 10800, 10800.000001, 0, -0.5, -300, 86400, 93784]
+DURATIONS = [59.999999, 60, 300, 600, 900, 1800.5, 3600, 10800, 10800.000001]
+ABSURD_DURATIONS = [0, -0.5, -300, 86400, 93784]
 ZONE_IDS = [1, 1, 1, 1, 2, 2, 3, 4, 5, 6, 99]
 
 ZONES = [
@@ -80,8 +81,10 @@ def awkward_tables(seed=7):
         "landing_trips": _landing(rng, bronze),
         "landing_legacy": _legacy(rng),
         "gold_trips": _gold(rng),
-        "zone_lookup": [dict(zip(("locationid", "borough", "zone", "service_zone"), zone)) for zone in ZONES],
-        "zone_csv_lines": [{"line_no": 10 * at - 5, "line_text": text} for at, text in enumerate(ZONE_LINES)],
+        "zone_lookup": [dict(zip(EXTRACT_SCHEMAS["zone_lookup"], zone)) for zone in ZONES],
+        "zone_csv_lines": [
+            {"line_no": 10 * at - 5, "line_text": text} for at, text in enumerate(ZONE_LINES)
+        ],
         "bucket_objects": _objects(rng),
     }
 
@@ -92,13 +95,16 @@ def _mostly(rng, usual, odd, chance=0.06):
 
 def _random_trip(rng):
     moment = rng.choice(BUSY_MOMENTS)
-    at = moment + timedelta(seconds=300 * rng.randint(-30, 30), microseconds=rng.choice([0, 0, 0, 1]))
-    at = _mostly(rng, at, [at.replace(year=2003), at + timedelta(365), at - timedelta(390), at + timedelta(hours=8.5)])
+    at = moment + timedelta(minutes=5 * rng.randint(-30, 30), microseconds=rng.choice([0, 0, 0, 1]))
+    shifts = [timedelta(365), timedelta(-390), timedelta(hours=8.5)]
+    at = _mostly(rng, at, [at.replace(year=2003), *(at + shift for shift in shifts)])
+    ingestion_times = INGESTION_TIMES.get((moment.year, moment.month), [moment + timedelta(40)])
+    odd_counts = [0.5, -1.9, 2**31 - 0.5, 2.0**31, 1e30, *ODD_NUMBERS]
     row = trip(
         at,
-        rng.choice(DURATIONS),
+        rng.choice(DURATIONS + ABSURD_DURATIONS),
         vendorid=_mostly(rng, rng.choice([1, 2]), [2**31, -(2**31)]),
-        passenger_count=_mostly(rng, 1.0, [0.5, -1.9, 2**31 - 0.5, 2.0**31, 1e30, *ODD_NUMBERS], 0.2),
+        passenger_count=_mostly(rng, 1.0, odd_counts, 0.2),
         trip_distance=_mostly(rng, rng.choice([0.5, 1.0, 2.25, 20.0, 100.0, 100.5]), ODD_NUMBERS),
         ratecodeid=_mostly(rng, 1.0, [1.5, 2.0, 1e10, *ODD_NUMBERS], 0.15),
         store_and_fwd_flag=_mostly(rng, rng.choice("YN"), ["y", " Y", "", "Ｙ"], 0.15),
@@ -108,11 +114,12 @@ def _random_trip(rng):
         fare_amount=_mostly(rng, rng.choice([9.5, 10.0, 10.1, 10.2, 11.0]), [900.0, *ODD_NUMBERS]),
         tip_amount=_mostly(rng, rng.choice([0.0, 2.0]), ODD_NUMBERS),
         airport_fee=_mostly(rng, rng.choice([0.0, 1.75]), ODD_NUMBERS),
-        ingestion_timestamp=rng.choice(INGESTION_TIMES.get((moment.year, moment.month), [moment + timedelta(40)])),
+        ingestion_timestamp=rng.choice(ingestion_times),
         year=moment.year,
         month=moment.month,
     )
-    charged = round(sum(row[name] for name in CHARGES) + rng.choice([0, 0, 0.004, 0.005, -0.005, 3]), 3)
+    gap = rng.choice([0, 0, 0.004, 0.005, -0.005, 3])
+    charged = round(sum(row[name] for name in CHARGES) + gap, 3)
     row["total_amount"] = _mostly(rng, charged, ODD_NUMBERS)
     return row | {name: None for name in TRIP if rng.random() < 0.03}
 
@@ -123,8 +130,9 @@ def _reversed(row):
 
 def _landing(rng, bronze):
     def published(row, name):
-        counts = {key: row[key] if row[key] in (None, 1) else 3 for key in ("passenger_count", "ratecodeid")}
-        return row | counts | {"file_name": name, "vendorid": row["vendorid"] and row["vendorid"] % 5}
+        counts = {key: 3 for key in ("passenger_count", "ratecodeid") if row[key] not in (None, 1)}
+        vendor = row["vendorid"] and row["vendorid"] % 5
+        return row | counts | {"file_name": name, "vendorid": vendor}
 
     march = [row for row in bronze if (row["year"], row["month"]) == (2023, 3)]
     reissued = [row | {"tip_amount": _mostly(rng, row["tip_amount"], [9.0])} for row in march[::2]]
@@ -145,6 +153,7 @@ def _legacy(rng):
 
 def _gold(rng):
     ids = [0, 1, 2, -3, 2**62, -(2**63), *range(100, 400)]
+    odd_texts = [None, "", "x" * 21, "🚕" * 20, "x "]
     rows = []
     for year, month in [(2021, 11), (2021, 12), (2022, 3)]:
         for trip_id in [*ids[:6], *rng.sample(ids[6:], 70)]:
@@ -155,7 +164,7 @@ def _gold(rng):
                     vendor_id=source["vendorid"],
                     pickup_time=source[PICKUP],
                     dropoff_time=source[DROPOFF],
-                    total_time_travel=_mostly(rng, "00:10:00", [None, "", "x" * 21, "🚕" * 20, "x "], 0.3),
+                    total_time_travel=_mostly(rng, "00:10:00", odd_texts, 0.3),
                     store_fwd_bool=rng.choice([True, False, None]),
                     pickup_location_id=source["pulocationid"],
                     dropoff_location_id=source["dolocationid"],
@@ -170,15 +179,17 @@ def _gold(rng):
 
 def _objects(rng):
     tables = ["bronze/cab/trip_data", "gold/cab/fact_trip"] * 4
-    tables += ["gold/cab/trip_data", "Bronze/cab/trip_data", "gold/cab/fact_trip_old", "landing/cab"]
-    names = ["part-{}.parquet"] * 5 + ["_{}.parquet", ".{}.parquet", "{}.parquet.crc", "deeper/{}.parquet"]
+    look_alikes = ["gold/cab/trip_data", "Bronze/cab/trip_data", "gold/cab/fact_trip_old"]
+    tables += [*look_alikes, "landing/cab"]
+    names = ["part-{}.parquet"] * 5
+    names += ["_{}.parquet", ".{}.parquet", "{}.parquet.crc", "deeper/{}.parquet"]
     months = ["03", "3", "04", "11", "12", "13", "00", "003"]
     paths = ["landing/cab/", "landing/cab", "bronze/cab/zones/list.csv"]
     for number in range(150):
-        folder = f"{rng.choice(tables)}/year={rng.choice([2021, 2022, 22])}/month={rng.choice(months)}"
-        paths.append(f"{folder}/{rng.choice(names).format(number)}")
-    limit = datetime(2022, 7, 2)
-    times = [limit, limit + timedelta(microseconds=1), limit - timedelta(40), datetime(2027, 7, 1, 0, 0, 0, 1)]
+        table, year, month = rng.choice(tables), rng.choice([2021, 2022, 22]), rng.choice(months)
+        paths.append(f"{table}/year={year}/month={month}/{rng.choice(names).format(number)}")
+    limit, tick = datetime(2022, 7, 2), timedelta(microseconds=1)
+    times = [limit, limit + tick, limit - timedelta(40), datetime(2027, 7, 1) + tick]
     sizes = [0, 5, 2**24 - 1, 2**24, 2**33]
     return [
         {"object_path": path, "size_bytes": rng.choice(sizes), "created_at": rng.choice(times)}

@@ -5,6 +5,7 @@ import pytest
 
 from cabstar.session import build_session
 from cabstar.sources.lake import Lake
+from cabstar.warehouses.scratch import scratch_catalog, scratch_warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_extract
 
@@ -32,6 +33,18 @@ def lake(spark, tmp_path):
     return Lake.at(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def database(spark):
+    with scratch_warehouse(spark) as embedded:
+        yield embedded
+
+
+@pytest.fixture
+def catalog(spark):
+    with scratch_catalog(spark) as dataset:
+        yield dataset
+
+
 @pytest.fixture(scope="session")
 def small_extract():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -112,8 +112,13 @@ def frame(spark, rows, schema=BRONZE):
     return spark.createDataFrame(arrow_table(rows, schema), schemas.ddl(schema))
 
 
+def facts(spark, *rows):
+    return frame(spark, rows, FACT)
+
+
 def zone_list(spark, *ids):
-    return small_table(spark, [(each, "North", f"Zone {each}", "Inner Ring") for each in ids], schemas.LOCATION)
+    zones = [(each, "North", f"Zone {each}", "Inner Ring") for each in ids]
+    return small_table(spark, zones, schemas.LOCATION)
 
 
 def arrow_table(rows, schema):

@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import cabstar
+from cabstar.plans.full_run import landing_to_warehouse_run
 from cabstar.plans.gold import gold_fact_build, strict_fact_build
+from cabstar.plans.mirror import warehouse_month_reload
+from cabstar.plans.warehouse import warehouse_load, warehouse_read_back
 from cabstar.streaming.layers import stream_gold_fact
+from cabstar.warehouses import scratch
 from tests.support import assert_matches_sql, sql_beside
 
 FACT_STATEMENTS = {
@@ -20,7 +24,8 @@ FACT_STATEMENTS = {
 
 def job_stated_by(file):
     package = f"cabstar.{file.parent.name}"
-    modules = (importlib.import_module(f"{package}.{code.stem}") for code in file.parent.glob("[a-z]*.py"))
+    sources = file.parent.glob("[a-z]*.py")
+    modules = (importlib.import_module(f"{package}.{source.stem}") for source in sources)
     return next(getattr(module, file.stem) for module in modules if hasattr(module, file.stem))
 
 
@@ -41,6 +46,14 @@ def test_job_returns_what_its_sql_states(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, sql_beside(job))
 
 
+@pytest.mark.parametrize(
+    "job", [warehouse_load, warehouse_month_reload, warehouse_read_back, landing_to_warehouse_run]
+)
+def test_a_load_into_catalog_tables_returns_the_same(spark, awkward_extract, monkeypatch, job):
+    monkeypatch.setattr(scratch, "is_single_process", lambda spark: False)
+    assert_matches_sql(job(spark, awkward_extract), awkward_extract, sql_beside(job))
+
+
 @pytest.mark.parametrize("job", FACT_STATEMENTS)
 def test_fact_has_the_stated_rows_under_unique_ids(spark, data_dir, job):
     fact = job(spark, data_dir)

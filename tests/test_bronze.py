@@ -2,10 +2,27 @@ import pytest
 
 from cabstar.functions.times import utc_now
 from cabstar.periods import Period
-from cabstar.plans.bronze import IngestError, IngestLog, bronze_ingest, ingest_months, require_ingested
+from cabstar.plans.bronze import (
+    IngestError,
+    IngestLog,
+    bronze_ingest,
+    ingest_months,
+    require_ingested,
+)
 from cabstar.schemas import TRIP
 from cabstar.sources.landing import LandingFolder
-from tests.support import FEBRUARY, JANUARY, MARCH, Stopped, data_files, frame, stop_at_call, trip, values, write_parquet
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    Stopped,
+    data_files,
+    frame,
+    stop_at_call,
+    trip,
+    values,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -15,7 +32,8 @@ def landing(lake):
 
 def test_rows_get_the_lineage_of_their_file(lake, landing):
     write_parquet(landing.file(MARCH), [trip(), trip()], TRIP)
-    write_parquet(landing.file(FEBRUARY), [trip()], {"VendorID": "int", "Passenger_Count": "bigint"})
+    other_layout = {"VendorID": "int", "Passenger_Count": "bigint"}
+    write_parquet(landing.file(FEBRUARY), [trip()], other_layout)
     started = utc_now()
     ingest_months(landing, lake, [FEBRUARY, MARCH])
 
@@ -28,7 +46,8 @@ def test_rows_get_the_lineage_of_their_file(lake, landing):
 
 def test_bad_months_are_reported_and_keep_their_stored_rows(spark, lake, landing):
     months = [Period(2023, month) for month in range(1, 9)]
-    lake.bronze.replace_months(frame(spark, [trip(vendorid=9, month=each.month) for each in months]))
+    stored = [trip(vendorid=9, month=each.month) for each in months]
+    lake.bronze.replace_months(frame(spark, stored))
     for sound in (months[0], months[7]):
         write_parquet(landing.file(sound), [trip()] * 2, TRIP)
     landing.file(months[2]).create_text("")
@@ -61,7 +80,8 @@ def test_a_resumed_run_redoes_only_what_was_not_finished(lake, landing, monkeypa
         ingest_months(landing, lake, months, months_per_commit=1)
     finished = data_files(lake.bronze.path / JANUARY.folder)
 
-    assert [each.period for each in ingest_months(landing, lake, months, resume=True)] == months[1:]
+    resumed = ingest_months(landing, lake, months, resume=True)
+    assert [each.period for each in resumed] == months[1:]
     assert data_files(lake.bronze.path / JANUARY.folder) == finished
     assert values(lake.bronze.read(), "month") == [1, 1, 2, 2, 3, 3]
     assert ingest_months(landing, lake, months, resume=True) == []

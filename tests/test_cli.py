@@ -17,24 +17,30 @@ DATABASE = "--url jdbc:derby:memory:command_line;create=true"
 COMMAND_LINES = [
     f"ingest {MONTHS} --resume",
     f"build-gold {MONTHS}",
+    "refresh-gold",
     f"load-warehouse {DATABASE}",
+    f"load-warehouse --dataset checked {MONTHS}; read-warehouse --dataset checked",
+    f"audit-warehouse {DATABASE}",
     f"mirror-fact {DATABASE}",
     f"mirror-fact {DATABASE} {MONTHS}",
     f"read-warehouse {DATABASE}",
     "load-catalog --dataset command_line --disposition truncate",
     f"check-layouts {MONTHS}",
+    f"check-delivery {MONTHS}",
     f"diff-delivery {MONTHS}",
     f"merge-corrections {MONTHS}",
-    "merge-zones",
+    "diff-zones; merge-zones; infer-zones",
     f"quarantine {MONTHS}",
     f"refresh-mart {MONTHS}",
+    "count --by month payment_type",
     "count-distinct",
     f"publish {MONTHS}; restore --release 1",
     "rekey",
     "compact",
     "expire-rows",
     "list-expired --listing {root}/listing.parquet --as-of 2030-01-01",
-    "audit-folders --listing {root}/listing.parquet",
+    "list-leftovers --listing {root}/listing.parquet",
+    "audit-folders; audit-folders --listing {root}/listing.parquet",
     "check-freshness --listing {root}/listing.parquet",
     "predict-durations --score-from 2023-02",
     "predict-tips --score-from 2023-02",
@@ -59,13 +65,17 @@ def cabstar(spark, root):
             cli.main([*line.format(root=root).split(), "--lake", str(root)])
 
     lake = Lake.at(spark, str(root))
-    trips = [trip(NOON + timedelta(hours=n), dolocationid=1 + n % 3) for n in range(30)] + [trip(total_amount=0.0)]
+    trips = [trip(NOON + timedelta(hours=n), dolocationid=1 + n % 3) for n in range(30)]
+    trips.append(trip(total_amount=0.0))
     for month in ("2023-01", "2023-02"):
         write_parquet(lake.landing / f"tripdata_{month}.parquet", trips, TRIP)
-    lake.zone_file.create_text("id,borough,zone,service_zone\n1,North,Field,Airfield\n2,South,Docks,\n")
-    listed = {"object_path": "gold/cab/fact_trip/year=2023/month=1/a.parquet", "size_bytes": 1, "created_at": NOON}
+    zone_lines = ["id,borough,zone,service_zone", "1,North,Field,Airfield", "2,South,Docks,"]
+    lake.zone_file.create_text("\n".join(zone_lines) + "\n")
+    fact_file = "gold/cab/fact_trip/year=2023/month=1/a.parquet"
+    listed = {"object_path": fact_file, "size_bytes": 1, "created_at": NOON}
     write_parquet(root / "listing.parquet", [listed], STORED_OBJECTS)
-    write_parquet(root / "arrivals" / "a.parquet", [trip(file_name="tripdata_2023-01.parquet")], LANDING)
+    arrival = trip(file_name="tripdata_2023-01.parquet")
+    write_parquet(root / "arrivals" / "a.parquet", [arrival], LANDING)
     run(f"run {MONTHS} {DATABASE} --output {{root}}/balance")
     return run
 
@@ -92,6 +102,12 @@ def test_a_malformed_month_is_refused_before_any_work(capsys):
     assert refusal.value.code == 2 and "'2023-13' is not a month" in capsys.readouterr().err
 
 
+def test_a_file_that_is_cut_short_fails_the_delivery_check(root, cabstar):
+    write_parquet(root / "short" / "tripdata_2023-01.parquet", [trip()], TRIP)
+    with pytest.raises(SystemExit, match="not fit to ingest: 2023-01"):
+        cabstar("check-delivery --months 2023-01 --landing {root}/short")
+
+
 def test_a_missing_month_ends_the_run_with_an_error(cabstar):
     with pytest.raises(RuntimeError, match="2023-03"):
         cabstar(f"run --months 2023-03 {DATABASE}")

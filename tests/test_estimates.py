@@ -24,15 +24,15 @@ def as_texts(rows):
 
 
 def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, data_dir):
+    sql = "SELECT year, month, list({0}) FROM bronze_trips WHERE isfinite({0}) GROUP BY ALL"
     exact = {
         (year, month, name): sorted(numbers)
         for name in MEASURES
-        for year, month, numbers in sql_rows(
-            data_dir, f"SELECT year, month, list({name}) FROM bronze_trips WHERE isfinite({name}) GROUP BY ALL"
-        )
+        for year, month, numbers in sql_rows(data_dir, sql.format(name))
     }
     found = values(approx_measure_quantiles(spark, data_dir))
-    assert [row[:4] for row in found] == [(*key, each) for key in sorted(exact) for each in PERCENTILES]
+    expected_keys = [(*key, each) for key in sorted(exact) for each in PERCENTILES]
+    assert [row[:4] for row in found] == expected_keys
     for *key, percentile, count, estimate in found:
         numbers = exact[tuple(key)]
         assert count == len(numbers) and estimate in numbers
@@ -47,7 +47,8 @@ def test_distinct_counts_are_within_five_percent_at_every_level(spark, data_dir)
                           pulocationid, dolocationid)),
           count(DISTINCT (pulocationid, dolocationid))
         FROM bronze_trips GROUP BY ROLLUP (year, month) ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
-    for found, exact in zip(values(approx_distinct_trips(spark, data_dir)), sql_rows(data_dir, sql), strict=True):
+    estimates = values(approx_distinct_trips(spark, data_dir))
+    for found, exact in zip(estimates, sql_rows(data_dir, sql), strict=True):
         assert found[:3] == exact[:3]
         assert found[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)
 
@@ -56,8 +57,8 @@ def test_frequent_route_hours_are_those_above_the_share(spark, data_dir):
     sql = f"SELECT pulocationid, dolocationid, hour({PICKUP}) FROM {VALID_TRIPS}"
     counts = Counter(item for item in sql_rows(data_dir, sql) if None not in item)
     total = counts.total()
-    expected = sorted((*item, count, total) for item, count in counts.items() if count >= 0.0003 * total)
-    assert expected and values(frequent_route_hours(spark, data_dir)) == expected
+    expected = [(*item, count, total) for item, count in counts.items() if count >= 0.0003 * total]
+    assert expected and values(frequent_route_hours(spark, data_dir)) == sorted(expected)
 
 
 def test_the_sample_takes_a_hundredth_of_every_stratum(spark, data_dir):
@@ -68,7 +69,9 @@ def test_the_sample_takes_a_hundredth_of_every_stratum(spark, data_dir):
     assert Counter(values(sample, *PERIOD, "payment_type", "stratum_rows")) == expected
     assert as_texts(sample.drop("stratum_rows")) <= as_texts(trips)
 
-    early, early_in_sample = (rows.where(f"day({PICKUP}) <= 15").count() / rows.count() for rows in (trips, sample))
+    early, early_in_sample = (
+        rows.where(f"day({PICKUP}) <= 15").count() / rows.count() for rows in (trips, sample)
+    )
     assert abs(early - early_in_sample) <= 2 / sample.count() ** 0.5
 
 

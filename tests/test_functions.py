@@ -23,7 +23,8 @@ def test_months_are_parsed_in_order_without_repeats():
 
 
 @pytest.mark.parametrize(
-    "text", ["", "2023", "2023-13", "2023-00", "23-01", "2023-01,", "2023/01", "2023-01-05", "２０２３-01"]
+    "text",
+    ["", "2023", "2023-13", "2023-00", "23-01", "2023-01,", "2023/01", "2023-01-05", "２０２３-01"],
 )
 def test_malformed_months_are_refused(text):
     with pytest.raises(ValueError, match="YYYY-MM"):
@@ -40,7 +41,7 @@ def test_a_period_matches_on_year_and_month_together(spark):
 @pytest.mark.parametrize("column", ["trip_distance", "total_amount"])
 def test_quality_rules(spark, column):
     amounts = [3.5, math.nan, math.inf, 0.0, -0.0, -2.0, -math.inf, None]
-    rows = frame(spark, [trip(vendorid=at, **{column: amount}) for at, amount in enumerate(amounts)])
+    rows = frame(spark, [trip(vendorid=at, **{column: each}) for at, each in enumerate(amounts)])
     assert values(rows.where(belongs_in_fact()), "vendorid") == [0, 1, 2]
     assert values(rows.where(~belongs_in_fact()), "vendorid") == [3, 4, 5, 6, 7]
     assert values(rows.where(is_valid()), "vendorid") == [0]
@@ -61,7 +62,8 @@ def test_timed_trips_include_both_limits(spark):
 def test_only_exact_flags_become_booleans(spark):
     expected = {"Y": True, "N": False, "y": None, " Y": None, "": None, "Ｙ": None, None: None}
     rows = frame(spark, [trip(store_and_fwd_flag=flag) for flag in expected])
-    assert dict(rows.select("store_and_fwd_flag", flag_as_boolean("store_and_fwd_flag")).collect()) == expected
+    converted = rows.select("store_and_fwd_flag", flag_as_boolean("store_and_fwd_flag"))
+    assert dict(converted.collect()) == expected
 
 
 @pytest.mark.parametrize(
@@ -89,11 +91,13 @@ def test_instants_and_utc_clock_times_convert_both_ways(spark):
 
 
 def test_fingerprints_tell_where_the_null_is(spark):
-    rows = frame(spark, [trip(pulocationid=None, dolocationid=7), trip(pulocationid=7, dolocationid=None)])
+    routes = [(None, 7), (7, None)]
+    rows = frame(spark, [trip(pulocationid=start, dolocationid=end) for start, end in routes])
     assert rows.select(fingerprint(ROUTE)).distinct().count() == 2
 
 
 def test_reasons_name_only_the_conditions_that_hold(spark):
     number = F.col("id")
     found = reasons({"positive": number > 0, "large": number > 1, "unknown": F.lit(None) > number})
-    assert [row[0] for row in spark.range(3).select(found).collect()] == [[], ["positive"], ["positive", "large"]]
+    named = [row[0] for row in spark.range(3).select(found).collect()]
+    assert named == [[], ["positive"], ["positive", "large"]]

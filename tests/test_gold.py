@@ -7,7 +7,19 @@ from cabstar.quality.keys import KeyViolation
 from cabstar.schemas import FACT
 from cabstar.session import session_settings
 from cabstar.sources.landing import SPARK_ERRORS
-from tests.support import FEBRUARY, JANUARY, MARCH, assert_matches_sql, data_files, fact_row, frame, physical_plan, trip, values, zone_list
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    assert_matches_sql,
+    data_files,
+    fact_row,
+    frame,
+    physical_plan,
+    trip,
+    values,
+    zone_list,
+)
 
 
 def build(lake, *periods):
@@ -71,7 +83,8 @@ def test_rekeying_keeps_every_row_under_a_unique_id(spark, awkward_extract):
 
 
 def test_a_new_id_ignores_row_order_and_other_months(spark, lake):
-    january = [fact_row(number) for number in range(-5, 2000)]
+    around_the_half = range(BLOCK_SIZE // 2 - 1000, BLOCK_SIZE // 2 + 2000)
+    january = [fact_row(number) for number in (*range(-5, 2000), *around_the_half)]
     both = frame(spark, january + [fact_row(number, month=2) for number in range(9)], FACT)
     rekey_fact(both, lake)
     mapping = spark.read.parquet(lake.path("gold", "trip_id_mapping").uri).where("month = 1")

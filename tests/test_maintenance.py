@@ -3,12 +3,29 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from cabstar.plans import compaction
-from cabstar.plans.corrections import merge_corrections, quarantine_rejects, store_by_pickup_month, store_distinct_trips
+from cabstar.plans.corrections import (
+    merge_corrections,
+    quarantine_rejects,
+    store_by_pickup_month,
+    store_distinct_trips,
+)
 from cabstar.plans.marts import DailyZoneMart
 from cabstar.plans.retention import deletion_list, expire_rows, list_expired_objects
 from cabstar.schemas import STORED_OBJECTS, TRIP
 from cabstar.sources.storage import StoragePath
-from tests.support import FEBRUARY, JANUARY, MARCH, NOON, Stopped, data_files, frame, stop_at_call, trip, values, write_parquet
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    NOON,
+    Stopped,
+    data_files,
+    frame,
+    stop_at_call,
+    trip,
+    values,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -16,7 +33,8 @@ def scattered(lake):
     """January in four files under two spellings, and February already in shape."""
     names = ["month=1/a", "month=1/b", "month=01/a", "month=01/b", "month=02/a"]
     for number, name in enumerate(names):
-        write_parquet(lake.bronze.path / f"year=2023/{name}.parquet", [trip(vendorid=number)] * 20, TRIP)
+        trips = [trip(vendorid=number)] * 20
+        write_parquet(lake.bronze.path / f"year=2023/{name}.parquet", trips, TRIP)
     return lake.bronze
 
 
@@ -36,9 +54,19 @@ def test_compaction_aims_at_the_target_size(scattered):
     assert len(data_files(scattered.path / JANUARY.folder)) == 2
 
 
+def test_compaction_keeps_columns_and_values_that_the_declared_schema_lacks(spark, lake):
+    layout = {"PULocationID": "bigint", "weather": "string"}
+    for name in ("a", "b"):
+        file = lake.bronze.path / f"year=2023/month=1/{name}.parquet"
+        write_parquet(file, [{"pulocationid": 2**40, "weather": name}], layout)
+    compaction.compact(lake.bronze)
+    stored = spark.read.parquet((lake.bronze.path / JANUARY.folder).uri)
+    assert values(stored) == [(2**40, "a"), (2**40, "b")]
+
+
 def test_compaction_keeps_the_old_files_if_the_counts_differ(scattered, monkeypatch):
     files = data_files(scattered.path / "year=2023")
-    monkeypatch.setattr(compaction, "_one_task_per_file", lambda rows, files: rows.limit(5))
+    monkeypatch.setattr(type(scattered.read()), "coalesce", lambda rows, files: rows.limit(5))
     with pytest.raises(RuntimeError, match="other row counts"):
         compaction.compact(scattered)
     assert data_files(scattered.path / "year=2023") == files
@@ -59,7 +87,8 @@ def test_rows_expire_on_the_day_and_other_months_keep_their_files(spark, lake):
     as_of = datetime(2023, 6, 1)
     old, young = as_of - timedelta(30), as_of - timedelta(30, microseconds=-1)
     ages = [(1, old), (2, old), (2, young), (2, young), (3, young)]
-    lake.bronze.replace_months(frame(spark, [trip(month=month, ingestion_timestamp=at) for month, at in ages]))
+    trips = [trip(month=month, ingestion_timestamp=at) for month, at in ages]
+    lake.bronze.replace_months(frame(spark, trips))
     untouched = data_files(lake.bronze.path / MARCH.folder)
 
     assert values(expire_rows(lake.bronze, as_of, 30).drop("year")) == [
@@ -73,7 +102,10 @@ def test_rows_expire_on_the_day_and_other_months_keep_their_files(spark, lake):
 
 def test_only_covered_and_expired_objects_are_listed_for_deletion(spark, lake):
     ages = {"landing/cab/old": 10, "landing/cab/new": 9, "gold/cab/dim_location/old": 99}
-    rows = [{"object_path": path, "size_bytes": 1, "created_at": NOON - timedelta(age)} for path, age in ages.items()]
+    rows = [
+        {"object_path": path, "size_bytes": 1, "created_at": NOON - timedelta(age)}
+        for path, age in ages.items()
+    ]
     list_expired_objects(frame(spark, rows, STORED_OBJECTS), lake, NOON, max_age_days=10)
     assert values(deletion_list(lake).read()) == [("landing/cab/old", 1, 10)]
 
@@ -95,7 +127,8 @@ def test_a_month_leaves_the_quarantine_once_it_is_clean(spark, lake):
     quarantine_rejects(frame(spark, bad), lake, [JANUARY, FEBRUARY])
     passing, rejected = quarantine_rejects(frame(spark, [trip()]), lake, [JANUARY])
     assert values(passing.read(), "month") == [1]
-    assert values(rejected.read(), "month", "distance_fault", "total_fault") == [(2, "missing", None)]
+    faults = values(rejected.read(), "month", "distance_fault", "total_fault")
+    assert faults == [(2, "missing", None)]
 
 
 def test_a_trip_moves_when_an_earlier_copy_turns_up(spark, lake):
@@ -116,7 +149,8 @@ def test_restated_trips_remember_where_they_were_filed(spark, lake):
 
 def test_a_refresh_withdraws_what_a_month_added_to_other_days(spark, lake):
     mart, december = DailyZoneMart.of(lake), datetime(2022, 12, 5)
-    mart.refresh(frame(spark, [trip(), trip(month=2), trip(december, month=2)]), [JANUARY, FEBRUARY])
+    trips = [trip(), trip(month=2), trip(december, month=2)]
+    mart.refresh(frame(spark, trips), [JANUARY, FEBRUARY])
     assert values(mart.read(), "pickup_date", "trips") == [(date(2022, 12, 5), 1), (NOON.date(), 2)]
     for _ in range(2):
         mart.refresh(frame(spark, [trip(month=2, total_amount=0.0)]), [FEBRUARY])

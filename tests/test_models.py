@@ -12,8 +12,9 @@ from cabstar.models.duration import predicted_durations, trip_duration_model
 from cabstar.models.forecast import demand_forecast, zone_demand_forecast
 from cabstar.models.rhythms import rhythm_clusters, zone_demand_clusters
 from cabstar.models.tariff import fare_tariff_fit, monthly_tariffs
-from cabstar.models.tips import generous_tip_model, tip_probabilities
+from cabstar.models.tips import area_under_roc, generous_tip_model, tip_probabilities
 from cabstar.schemas import DROPOFF, PICKUP
+from cabstar.session import small_table
 from cabstar.sources import extracts
 from tests.support import MARCH, NOON, VALID_TRIPS, frame, run_sql, trip, values, zone_list
 
@@ -32,16 +33,21 @@ def test_tariffs_equal_least_squares(spark, request, extract):
     data_dir = request.getfixturevalue(extract)
     metered = timed_trips(data_dir).query("ratecodeid == 1 and 0 < fare_amount < inf")
     months = metered.groupby(["year", "month"])
-    for found, (period, trips) in zip(values(fare_tariff_fit(spark, data_dir)), months, strict=True):
+    tariffs = values(fare_tariff_fit(spark, data_dir))
+    for found, (period, trips) in zip(tariffs, months, strict=True):
         terms = np.c_[np.ones(len(trips)), trips.trip_distance, trips.seconds / 60]
         fit, (squares,), *_ = np.linalg.lstsq(terms, trips.fare_amount)
-        assert found == pytest.approx((*period, len(trips), *fit, math.sqrt(squares / len(trips))), rel=1e-8)
+        rmse = math.sqrt(squares / len(trips))
+        assert found == pytest.approx((*period, len(trips), *fit, rmse), rel=1e-8)
 
 
 def test_a_tariff_needs_enough_trips_that_vary_independently(spark):
     def month_of(month, count, miles, minutes):
         rides = ((miles(n), minutes(n)) for n in range(1, count + 1))
-        return [trip(seconds=60 * t, trip_distance=d, fare_amount=3 + 2 * d + t / 2, month=month) for d, t in rides]
+        return [
+            trip(seconds=60 * t, trip_distance=d, fare_amount=3 + 2 * d + t / 2, month=month)
+            for d, t in rides
+        ]
 
     rows = [
         *month_of(1, 10, lambda n: n / 3, lambda n: n * n),
@@ -51,7 +57,8 @@ def test_a_tariff_needs_enough_trips_that_vary_independently(spark):
     ]
     exact, *unsolved = values(monthly_tariffs(frame(spark, rows).repartition(4)))
     assert exact[3:] == pytest.approx((3, 2, 0.5, 0), abs=1e-6)
-    assert [row[2:] for row in unsolved] == [(count, None, None, None, None) for count in (9, 30, 30)]
+    no_fit = [None] * 4
+    assert [row[2:] for row in unsolved] == [(count, *no_fit) for count in (9, 30, 30)]
 
 
 @pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
@@ -66,7 +73,11 @@ def test_durations_beat_the_median_on_unseen_months(spark, request, extract):
 
 def test_a_predicted_duration_ignores_the_outcome_and_needs_no_known_zone(spark, awkward_extract):
     late = {"year": 2024, "pulocationid": None, "dolocationid": 12345}
-    extra = [trip(seconds=70, **late), trip(seconds=9000, fare_amount=99.0, **late), trip(trip_distance=1e-300, **late)]
+    extra = [
+        trip(seconds=70, **late),
+        trip(seconds=9000, fare_amount=99.0, **late),
+        trip(trip_distance=1e-300, **late),
+    ]
     trips = extracts.bronze_trips(spark, awkward_extract).unionByName(frame(spark, extra))
     short, tiny, long = values(predicted_durations(trips), "actual_seconds", "predicted_seconds")
     assert short[1] == long[1] and all(0 < row[1] < math.inf for row in (short, tiny))
@@ -76,7 +87,8 @@ def test_a_predicted_duration_ignores_the_outcome_and_needs_no_known_zone(spark,
 def test_tip_probabilities_rank_and_add_up_on_unseen_months(spark, request, extract):
     data_dir = request.getfixturevalue(extract)
     scored = generous_tip_model(spark, data_dir).toPandas()
-    by_card = valid_trips(data_dir).dropna(subset=PICKUP).query("payment_type == 1 and 0 < fare_amount < inf")
+    picked_up = valid_trips(data_dir).dropna(subset=PICKUP)
+    by_card = picked_up.query("payment_type == 1 and 0 < fare_amount < inf")
     expected = by_card.query("-inf < tip_amount < inf and year * 100 + month >= 202310")
     generous = len(expected.query("5 * tip_amount >= fare_amount - 0.001"))
     assert (len(scored), scored.generous.sum()) == (len(expected), generous)
@@ -87,12 +99,21 @@ def test_tip_probabilities_rank_and_add_up_on_unseen_months(spark, request, extr
     assert scored.probability.mean() == pytest.approx(scored.generous.mean(), abs=0.1)
 
 
+def test_the_area_under_the_roc_curve_counts_a_tie_as_half_a_win(spark):
+    rows = [(0.9, True), (0.4, True), (0.4, False), (0.2, False), (0.1, True)]
+    scored = small_table(spark, rows, {"probability": "double", "generous": "boolean"})
+    assert area_under_roc(scored) == pytest.approx(3.5 / 6)
+    assert area_under_roc(scored.where("generous")) is None
+
+
 @pytest.mark.parametrize("history", [[], [trip(vendorid=None, pulocationid=None)] * 5])
 def test_models_still_score_with_no_or_uniform_history(spark, history):
     trips = frame(spark, [*history, trip(month=3), trip(month=3, tip_amount=2.0)])
-    (stingy, low), (generous, high) = values(tip_probabilities(trips, zone_list(spark), MARCH), "generous", "probability")
+    scored = tip_probabilities(trips, zone_list(spark), MARCH)
+    (stingy, low), (generous, high) = values(scored, "generous", "probability")
     assert (stingy, generous) == (False, True) and 0 <= low == high <= 1
-    assert values(predicted_durations(trips, MARCH), "predicted_seconds") == pytest.approx([600, 600])
+    predicted = values(predicted_durations(trips, MARCH), "predicted_seconds")
+    assert predicted == pytest.approx([600, 600])
 
 
 def test_clusters_are_converged_and_tight(spark, medium_extract):
@@ -105,8 +126,10 @@ def test_clusters_are_converged_and_tight(spark, medium_extract):
 
     profiles, labels = counts.div(counts.sum(axis=1), axis=0).to_numpy(), found.cluster.to_numpy()
     centres = np.array([profiles[labels == label].mean(axis=0) for label in range(4)])
-    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(profiles - centres[labels], axis=1))
-    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1))
+    to_own = np.linalg.norm(profiles - centres[labels], axis=1)
+    to_nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1)
+    assert found.distance.to_numpy() == pytest.approx(to_own)
+    assert found.distance.to_numpy() == pytest.approx(to_nearest)
     assert (found.distance**2).sum() <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
@@ -114,7 +137,7 @@ def test_clusters_are_converged_and_tight(spark, medium_extract):
 def test_there_are_only_as_many_clusters_as_different_profiles(spark, rhythms):
     rows = [trip(NOON.replace(hour=zone % rhythms), pulocationid=zone) for zone in range(8)] * 24
     found = rhythm_clusters(frame(spark, [*rows, trip(pulocationid=99), trip(at=None)]))
-    assert set(values(found, "cluster", "distance")) == {(cluster, 0.0) for cluster in range(rhythms)}
+    assert set(values(found, "cluster", "distance")) == {(each, 0.0) for each in range(rhythms)}
     assert values(found, "pulocationid") == list(range(8))
 
 
@@ -129,7 +152,8 @@ def test_the_forecast_holds_up_against_repeating_the_last_week(spark, request, e
     assert [row[:3] for row in found] == [(*key, daily.get(key, 0)) for key in keys]
 
     actual, forecast = np.array([row[2:] for row in found]).T
-    repeated = [daily.get((zone, start + timedelta((day - start).days % 7 - 7)), 0) for zone, day in keys]
+    last_week = [(zone, start + timedelta((day - start).days % 7 - 7)) for zone, day in keys]
+    repeated = [daily.get(key, 0) for key in last_week]
     assert forecast.min() >= 0 and forecast.sum() == pytest.approx(actual.sum(), rel=0.25)
     assert ((actual - forecast) ** 2).sum() <= 1.3 * ((actual - repeated) ** 2).sum()
 
@@ -137,9 +161,11 @@ def test_the_forecast_holds_up_against_repeating_the_last_week(spark, request, e
 def test_the_forecast_ignores_a_missing_month_stray_dates_and_the_future(spark):
     days = [datetime(2023, 1, 2) + timedelta(ahead) for ahead in range(56)]
     history = [trip(day) for day in days for _ in range(20 if day.weekday() == 5 else 10)]
-    strays = [trip(datetime(2023, 3, day)) for day in range(1, 31)] + [trip(datetime(2003, 1, 1), pulocationid=7)]
+    strays = [trip(datetime(2023, 3, day)) for day in range(1, 31)]
+    strays.append(trip(datetime(2003, 1, 1), pulocationid=7))
     future = [trip(datetime(2023, 4, 1), pulocationid=zone) for zone in (1, 8)] * 300
-    found = values(demand_forecast(frame(spark, history + strays + future), date(2023, 4, 1), days=2))
+    trips = frame(spark, history + strays + future)
+    found = values(demand_forecast(trips, date(2023, 4, 1), days=2))
     assert [(zone, actual) for zone, _, actual, _ in found] == [(1, 300), (1, 0), (7, 0), (7, 0)]
     assert [row[3] for row in found] == pytest.approx([20, 10, 0, 0])
 
@@ -148,7 +174,8 @@ def test_planted_oddities_are_found_and_named(spark, medium_extract):
     trips = extracts.bronze_trips(spark, medium_extract)
     plain = "trip_distance BETWEEN 2 AND 4 AND fare_amount BETWEEN 8 AND 30 AND ratecodeid = 1"
     ordinary = trips.dropna().where(plain).orderBy(PICKUP).limit(40)
-    fare, total, length = F.col("fare_amount"), F.col("total_amount"), F.col(DROPOFF) - F.col(PICKUP)
+    fare, total = F.col("fare_amount"), F.col("total_amount")
+    length = F.col(DROPOFF) - F.col(PICKUP)
     # Trips deliberately corrupted for the test, marked by a month that does not exist.
     faults = {
         "fare": {"fare_amount": 6 * fare, "total_amount": total + 5 * fare},
@@ -160,7 +187,8 @@ def test_planted_oddities_are_found_and_named(spark, medium_extract):
         trips = trips.unionByName(ordinary.withColumns({**changes, "month": F.lit(month)}))
 
     scored = anomaly_scores(trips, extracts.zones(spark, medium_extract)).toPandas()
-    assert scored.query("month <= 12 and trip_distance > 0 and total_amount > 0").suspicious.mean() < 0.05
+    untouched = scored.query("month <= 12 and trip_distance > 0 and total_amount > 0")
+    assert untouched.suspicious.mean() < 0.05
     for month, aspect in enumerate(faults, start=13):
         planted = scored[scored.month == month]
         assert (planted.suspicious & (planted.oddest_aspect == aspect)).mean() >= 0.9

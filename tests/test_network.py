@@ -30,12 +30,14 @@ def solved_page_rank(edges):
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
     count = len(nodes)
-    return dict(zip(nodes, np.linalg.solve(np.eye(count) - 0.85 * moves.T, np.full(count, 0.15 / count))))
+    scores = np.linalg.solve(np.eye(count) - 0.85 * moves.T, np.full(count, 0.15 / count))
+    return dict(zip(nodes, scores))
 
 
 def floyd_warshall(edges):
     """Cost and hops are packed into one number, so that hops only break ties."""
-    nodes, best = as_matrix([(source, target, 1000 * cost + 1) for source, target, cost in edges], np.inf)
+    packed = [(source, target, 1000 * cost + 1) for source, target, cost in edges]
+    nodes, best = as_matrix(packed, np.inf)
     for via in range(len(nodes)):
         best = np.minimum(best, best[:, [via]] + best[[via], :])
     return [
@@ -49,7 +51,8 @@ def test_zone_ranks_solve_the_walk(spark, data_dir):
     sql = f"SELECT pulocationid, dolocationid, count(*) FROM {VALID_TRIPS} GROUP BY ALL"
     edges = [edge for edge in sql_rows(data_dir, sql) if None not in edge]
     ranks = zone_flow_rank(spark, data_dir)
-    assert dict(values(ranks, "location_id", "score")) == pytest.approx(solved_page_rank(edges), rel=1e-8)
+    scores = dict(values(ranks, "location_id", "score"))
+    assert scores == pytest.approx(solved_page_rank(edges), rel=1e-8)
     nodes, weights = as_matrix(edges, 0)
     assert values(ranks, "location_id", "arrivals") == list(zip(nodes, weights.sum(axis=0)))
 
@@ -62,14 +65,21 @@ def test_page_rank_copes_with_dead_ends_loops_and_islands(spark):
 
 def test_fastest_paths_equal_floyd_warshall(spark, data_dir):
     routes = sql_rows(data_dir, sql_beside(route_duration_percentiles))
-    legs = {(start, end): median for start, end, trips, median, *_ in routes if start != end and trips >= 3}
+    legs = {
+        (start, end): median
+        for start, end, trips, median, *_ in routes
+        if start != end and trips >= 3
+    }
     paths = floyd_warshall([(*leg, seconds) for leg, seconds in legs.items()])
-    assert values(zone_fastest_paths(spark, data_dir)) == [(*path, legs.get(path[:2])) for path in paths]
+    expected = [(*path, legs.get(path[:2])) for path in paths]
+    assert values(zone_fastest_paths(spark, data_dir)) == expected
 
 
 def test_long_chains_win_and_ties_go_to_fewer_hops(spark):
-    edges = [(node, node + 1, 1) for node in range(12)] + [(0, 12, 13), (2, 5, 3), (12, 0, 1), (20, 21, 4)]
-    assert values(shortest_paths(small_table(spark, edges, {**EDGE, "cost": "bigint"}))) == floyd_warshall(edges)
+    edges = [(node, node + 1, 1) for node in range(12)]
+    edges += [(0, 12, 13), (2, 5, 3), (12, 0, 1), (20, 21, 4)]
+    paths = shortest_paths(small_table(spark, edges, {**EDGE, "cost": "bigint"}))
+    assert values(paths) == floyd_warshall(edges)
 
 
 def test_groups_follow_long_tails_and_long_cycles(spark):

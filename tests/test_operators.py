@@ -5,16 +5,41 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cabstar.operators.cleaning import clean_trips, with_boolean_flag, with_travel_time
 from cabstar.operators.conform import conform
-from cabstar.operators.joins import broadcast_if_small, replace_keys
+from cabstar.operators.counts import count_by, table_counts
+from cabstar.operators.joins import BROADCAST_BYTES, broadcast_if_small, replace_keys
+from cabstar.operators.placement import dealt_by_month
 from cabstar.operators.ranks import exact_percentiles, magnitude_band
 from cabstar.operators.sampling import repeat_rows, stratified_sample
+from cabstar.periods import rows_per_period
 from cabstar.session import small_table
-from tests.support import physical_plan, values
+from tests.support import frame, physical_plan, trip, values
+
+
+def test_cleaning_keeps_trips_with_a_distance_and_a_charge(spark):
+    faults = [{}, {"trip_distance": 0.0}, {"total_amount": -8.0}, {"passenger_count": 0}]
+    trips = frame(spark, [trip(vendorid=at, **fault) for at, fault in enumerate(faults)])
+    assert values(clean_trips(trips), "vendorid") == [0, 3]
+    assert values(clean_trips(trips, ["passenger_count"]), "vendorid") == [0, 1, 2]
+
+
+def test_the_cleaning_steps_work_on_other_columns_and_on_zoned_times(spark):
+    rows = spark.sql("SELECT 'Y' AS late, timestamp_seconds(0) AS a, timestamp_seconds(4000) AS b")
+    derived = with_travel_time(with_boolean_flag(rows, "late", name="late"), "a", "b")
+    assert values(derived.drop("a", "b")) == [(True, 4000, "01:06:40")]
+
+
+def test_counts_include_null_values_and_empty_tables(spark):
+    trips = frame(spark, [trip(), trip(), trip(vendorid=None)])
+    assert values(count_by(trips, "vendorid")) == [(None, 1), (1, 2)]
+    tables = {"full": trips, "empty": frame(spark, [])}
+    assert values(table_counts(tables)) == [("empty", 0), ("full", 3)]
 
 
 def test_conform_matches_names_in_any_case_and_nulls_what_does_not_fit(spark):
-    rows = small_table(spark, [(2**31, -1.9), (5, math.nan)], {"ZoneID": "bigint", "RIDERS": "double"})
+    published = {"ZoneID": "bigint", "RIDERS": "double"}
+    rows = small_table(spark, [(2**31, -1.9), (5, math.nan)], published)
     conformed = conform(rows, {"zoneid": "int", "riders": "int", "fee": "double"})
     assert conformed.dtypes == [("zoneid", "int"), ("riders", "int"), ("fee", "double")]
     assert values(conformed) == [(None, -1, None), (5, None, None)]
@@ -22,18 +47,44 @@ def test_conform_matches_names_in_any_case_and_nulls_what_does_not_fit(spark):
 
 def test_a_side_is_broadcast_only_within_the_limit(spark):
     side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
-    small, large = (spark.range(100).join(broadcast_if_small(side, limit), "id") for limit in (20_000, 5_000))
+    small, large = (
+        spark.range(100).join(broadcast_if_small(side, limit), "id") for limit in (20_000, 5_000)
+    )
     assert "BroadcastHashJoin" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
     assert small.count() == large.count() == 10
 
 
-def test_replacing_keys_keeps_repeats_and_matches_nulls(spark):
+@pytest.mark.parametrize("max_bytes", [BROADCAST_BYTES, 0])
+def test_replacing_keys_keeps_repeats_and_matches_nulls(spark, max_bytes):
     schema = {"key": "int", "origin": "string"}
     stored = small_table(spark, [(key, "old") for key in (1, 1, None, 2, 2)], schema)
     changes = small_table(spark, [(key, "new") for key in (1, None, None, 3)], schema)
     expected = [(None, "new"), (None, "new"), (1, "new"), (2, "old"), (2, "old"), (3, "new")]
-    assert values(replace_keys(stored, changes, ["key"])) == expected
+    assert values(replace_keys(stored, changes, ["key"], max_bytes)) == expected
+
+
+@pytest.mark.parametrize("hot_key", [None, -1, 3])
+def test_replacing_keys_leaves_the_rows_of_a_hot_key_spread_out(spark, hot_key):
+    number = F.col("id")
+    stored = spark.range(30_000, numPartitions=10).select(
+        F.when(number % 3 == 0, hot_key).otherwise(number).alias("key")
+    )
+    changes = spark.range(10).toDF("key")
+    merged = replace_keys(stored, changes, ["key"], max_bytes=0)
+    kept = [key for key in values(stored, "key") if key not in range(10)]
+    assert Counter(values(merged, "key")) == Counter([*kept, *range(10)])
+    most_in_a_task = count_by(merged, "key", F.spark_partition_id()).agg(F.max("row_count"))
+    assert most_in_a_task.first()[0] <= 1_000
+
+
+def test_a_large_month_is_dealt_to_several_tasks_and_no_task_gets_two_months(spark, monkeypatch):
+    monkeypatch.setattr("cabstar.operators.placement.MOST_ROWS_PER_TASK", 1_000)
+    rows = spark.range(4_000).selectExpr("id", "2023 AS year", "int(least(id + 1, 3)) AS month")
+    dealt = dealt_by_month(rows, rows_per_period(rows), by=F.col("id"))
+    tasks = values(count_by(dealt, F.spark_partition_id(), "month"))
+    assert [(task, month) for task, month, _ in tasks] == list(enumerate([1, 2, 3, 3, 3, 3]))
+    assert sum(count for *_, count in tasks) == 4_000
 
 
 @pytest.mark.parametrize("banded", [False, True])
@@ -47,23 +98,30 @@ def test_percentiles_equal_those_of_a_sorted_list(spark, banded):
     rows = [(key, value) for key, numbers in groups.items() for value in numbers]
     percents = {f"p{percent}": percent for percent in (1, 25, 50, 99, 100)}
     table = small_table(spark, rows, {"key": "int", "x": "double"})
-    found = exact_percentiles(table, ["key"], "x", percents, magnitude_band("x") if banded else None)
-    assert values(found) == [
-        (key, len(xs), *(sorted(xs)[(percent * len(xs) + 99) // 100 - 1] for percent in percents.values()))
+    band = magnitude_band("x") if banded else None
+
+    def nearest_rank(numbers, percent):
+        return sorted(numbers)[(percent * len(numbers) + 99) // 100 - 1]
+
+    assert values(exact_percentiles(table, ["key"], "x", percents, band)) == [
+        (key, len(xs), *(nearest_rank(xs, percent) for percent in percents.values()))
         for key, xs in groups.items()
     ]
 
 
 def test_a_large_repeat_count_is_shared_out_exactly(spark):
     rows = small_table(spark, [(1, 1), (2, 10), (3, 25)], {"key": "int", "times": "bigint"})
-    assert Counter(values(repeat_rows(rows, "times", "key", per_task=10), "key")) == {1: 1, 2: 10, 3: 25}
+    repeated = repeat_rows(rows, "times", "key", per_task=10)
+    assert Counter(values(repeated, "key")) == {1: 1, 2: 10, 3: 25}
 
 
 def test_a_sample_has_exact_sizes_and_ignores_row_order(spark):
-    rows = [(None, n) for n in range(101)] + [(1, -1)] * 300 + [(1, n) for n in range(600)] + [(2, None)]
+    rows = [(None, n) for n in range(101)] + [(1, -1)] * 300
+    rows += [(1, n) for n in range(600)] + [(2, None)]
     schema = {"stratum": "int", "n": "int"}
     sample = values(stratified_sample(small_table(spark, rows, schema), ["stratum"], 10))
-    assert Counter((stratum, size) for stratum, _, size in sample) == {(None, 101): 11, (1, 900): 90, (2, 1): 1}
+    drawn = Counter((stratum, size) for stratum, _, size in sample)
+    assert drawn == {(None, 101): 11, (1, 900): 90, (2, 1): 1}
     assert Counter(row[:2] for row in sample) <= Counter(rows)
     assert sample.count((1, -1, 900)) == 30
     reordered = small_table(spark, rows[::-1], schema).repartition(5)

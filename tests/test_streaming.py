@@ -16,7 +16,18 @@ from cabstar.streaming import dedup, layers, spells, totals
 from cabstar.streaming.batches import BatchLog, parquet_stream
 from cabstar.streaming.day_closing import DayBook, stream_day_closing
 from tests.awkward import STRAY_NAMES, awkward_tables
-from tests.support import EXTRACT_SCHEMAS, JANUARY, assert_matches_sql, data_files, frame, sql_beside, stop_at_call, trip, values, write_parquet
+from tests.support import (
+    EXTRACT_SCHEMAS,
+    JANUARY,
+    assert_matches_sql,
+    data_files,
+    frame,
+    sql_beside,
+    stop_at_call,
+    trip,
+    values,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -40,7 +51,10 @@ def run_with_a_stop(arrivals, monkeypatch):
         rows = sorted(rows, key=order) if order else rows
         third = len(rows) // 3
         start(arrivals(rows[:third], schema)).awaitTermination()
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with (
+            monkeypatch.context() as patch,
+            pytest.raises(StreamingQueryException, match="Stopped"),
+        ):
             stop_at_call(patch, owner, method, call, after=True)
             start(arrivals(rows[third : 2 * third], schema)).awaitTermination()
         start(arrivals(rows[2 * third :], schema)).awaitTermination()
@@ -62,7 +76,8 @@ def test_bronze_gets_each_row_once(lake, run_with_a_stop, awkward_extract):
 def test_the_fact_gets_each_row_once_under_its_own_id(lake, run_with_a_stop, awkward_extract, move):
     run_with_a_stop(partial(layers.start_fact_stream, lake=lake), StoragePath, "move_to", move)
     fact = lake.fact.read()
-    assert_matches_sql(fact.drop("trip_id"), awkward_extract, sql_beside(gold_fact_build, "fact_without_ids"))
+    sql = sql_beside(gold_fact_build, "fact_without_ids")
+    assert_matches_sql(fact.drop("trip_id"), awkward_extract, sql)
     ids = values(fact, "trip_id")
     assert len(set(ids)) == len(ids)
 
@@ -75,14 +90,24 @@ def test_streamed_ids_go_on_from_those_of_a_batch_build(spark, lake, arrivals):
 
 
 def test_hourly_demand_survives_a_replay(spark, lake, run_with_a_stop, awkward_extract):
-    start = partial(totals.start_hourly_demand, zones=extracts.zones(spark, awkward_extract), lake=lake)
+    zones = extracts.zones(spark, awkward_extract)
+    start = partial(totals.start_hourly_demand, zones=zones, lake=lake)
     run_with_a_stop(start, MonthlyTable, "replace_all")
     stored = totals.hourly_demand_table(lake).read().drop(*PERIOD)
     assert_matches_sql(stored, awkward_extract, sql_beside(totals.stream_hourly_borough_demand))
 
 
-def test_daily_totals_survive_a_replay(lake, run_with_a_stop, awkward_extract):
-    run_with_a_stop(partial(totals.start_daily_totals, lake=lake), MonthlyTable, "replace_months")
+@pytest.mark.parametrize(
+    ("owner", "method", "call", "order"),
+    [
+        (MonthlyTable, "replace_months", 1, None),
+        (StoragePath, "move_to", 2, itemgetter("year", "month")),
+    ],
+)
+def test_daily_totals_survive_a_replay(
+    lake, run_with_a_stop, awkward_extract, owner, method, call, order
+):
+    run_with_a_stop(partial(totals.start_daily_totals, lake=lake), owner, method, call, order=order)
     stored = totals.daily_totals_table(lake).read().drop(*PERIOD)
     assert_matches_sql(stored, awkward_extract, sql_beside(totals.stream_daily_totals_upsert))
 
@@ -111,7 +136,8 @@ def test_a_closed_day_never_changes_and_no_cab_clock_closes_one(lake, arrivals):
         return trip(datetime(year, 1, day), ingestion_timestamp=datetime(2023, 1, ingested))
 
     book = DayBook.of(lake, grace_days=3)
-    book.start(arrivals([ridden(1, ingested=2), ridden(1, ingested=2, year=2041)])).awaitTermination()
+    reset_clock = ridden(1, ingested=2, year=2041)
+    book.start(arrivals([ridden(1, ingested=2), reset_clock])).awaitTermination()
     assert book.closed_days.read().isEmpty()
     book.start(arrivals([ridden(1, ingested=4), ridden(5, ingested=5)])).awaitTermination()
     book.start(arrivals([ridden(1, ingested=3)])).awaitTermination()

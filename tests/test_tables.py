@@ -17,7 +17,8 @@ FILE_LAYOUT = {name: kind for name, kind in BRONZE.items() if name not in PERIOD
 
 
 def test_only_the_months_with_rows_are_replaced(spark, lake):
-    assert lake.bronze.replace_months(frame(spark, [trip(), trip(), trip(month=2)])) == [JANUARY, FEBRUARY]
+    trips = frame(spark, [trip(), trip(), trip(month=2)])
+    assert lake.bronze.replace_months(trips) == [JANUARY, FEBRUARY]
     untouched = data_files(lake.bronze.path / "year=2023/month=02")
     assert lake.bronze.replace_months(frame(spark, [trip(vendorid=9)])) == [JANUARY]
     assert values(lake.bronze.read(), "month", "vendorid") == [(1, 9), (2, 1)]
@@ -53,13 +54,15 @@ def test_reading_some_months_opens_no_other_folder(spark, lake):
 
 
 def test_months_of_other_layouts_are_conformed(spark, lake):
-    shouting = {name.upper(): kind for name, kind in FILE_LAYOUT.items()} | {"PASSENGER_COUNT": "bigint"}
+    shouting = {name.upper(): kind for name, kind in FILE_LAYOUT.items()}
+    shouting["PASSENGER_COUNT"] = "bigint"
     older = {name: kind for name, kind in FILE_LAYOUT.items() if name != "airport_fee"}
     row = trip(passenger_count=3, airport_fee=1.5)
     write_parquet(lake.bronze.path / "year=2023/month=1/a.parquet", [row], shouting)
     write_parquet(lake.bronze.path / "year=2023/month=02/a.parquet", [row], older)
     write_parquet(lake.bronze.path / "year=2023/month=02/b.parquet", [row], FILE_LAYOUT)
-    zoned = frame(spark, [row], FILE_LAYOUT).withColumn("ingestion_timestamp", F.timestamp_seconds(F.lit(0)))
+    epoch = F.timestamp_seconds(F.lit(0))
+    zoned = frame(spark, [row], FILE_LAYOUT).withColumn("ingestion_timestamp", epoch)
     zoned.write.parquet((lake.bronze.path / MARCH.folder).uri)
 
     conformed = lake.bronze.read_conformed()
@@ -73,7 +76,8 @@ def test_months_of_other_layouts_are_conformed(spark, lake):
 def test_ancient_times_survive_the_hybrid_calendar(spark, tmp_path, encoding):
     times = [None, datetime(1200, 2, 29, 23, 59, 59, 5), datetime(2023, 3, 12, 2, 30)]
     before, path = spark.conf.getAll, str(tmp_path / "legacy")
-    write_legacy_parquet(small_table(spark, list(zip(times)), {"time": "timestamp_ntz"}), path, encoding)
+    rows = small_table(spark, list(zip(times)), {"time": "timestamp_ntz"})
+    write_legacy_parquet(rows, path, encoding)
     assert values(read_legacy_parquet(spark, path), "time") == times
     assert spark.conf.getAll == before
     raw = pq.read_table(path, coerce_int96_timestamp_unit="us")["time"].drop_null().to_pylist()
@@ -91,7 +95,8 @@ def test_files_that_name_no_calendar_are_read_as_hybrid(spark, tmp_path, int96):
 
 def test_zone_file_lines_are_numbered_and_rejected_with_reasons(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
-    lines = ["id,borough,zone,service_zone", "1,a,b,c", "", "x,a,b,c", '01,"a, b","""",n/a', '2,a,b,"c']
+    header = "id,borough,zone,service_zone"
+    lines = [header, "1,a,b,c", "", "x,a,b,c", '01,"a, b","""",n/a', '2,a,b,"c']
     (tmp_path / "zones.csv").write_text("\r\n".join(lines))
     zones, rejected = parse_zone_lines(read_lines(spark, str(tmp_path / "zones.csv")))
     assert values(zones) == [(1, "a, b", '"', "n/a")]

@@ -1,29 +1,33 @@
-import logging
-from dataclasses import replace
+"""The load jobs, on both kinds of warehouse."""
 
-import pytest
+import math
 
-from cabstar.plans.warehouse import DIM_LOCATION, FACT_MIRROR, FACT_MIRROR_BY_MONTH, FACT_TRIP, finish_load, load_star, refused_trips, reload_months
-from cabstar.schemas import FACT, PERIOD
-from cabstar.session import small_table
-from cabstar.sources.catalog import load_table
-from cabstar.sources.jdbc import LoadError, SqlTable, Warehouse, scratch_warehouse
+import pytest
+from pyspark.sql import functions as F
+
+from cabstar.plans.locations import infer_locations
+from cabstar.plans.mirror import FACT_MIRROR, FACT_MIRROR_BY_MONTH, finish_load, reload_months
+from cabstar.plans.warehouse import (
+    DIM_LOCATION,
+    FACT_TRIP,
+    PLAIN_FACT,
+    content_differences,
+    load_star,
+    load_table,
+    refused_trips,
+)
+from cabstar.quality.keys import KeyViolation
 from cabstar.sources.landing import SPARK_ERRORS
-from tests.support import FEBRUARY, JANUARY, fact_row, frame, values, zone_list
-
-
-@pytest.fixture
-def warehouse(spark):
-    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP, FACT_MIRROR) as empty:
-        yield empty
-
-
-def facts(spark, *rows):
-    return frame(spark, rows, FACT)
+from cabstar.warehouses import scratch
+from cabstar.warehouses.base import Load, LoadError, Replaces, SqlTable
+from cabstar.warehouses.catalog import CatalogWarehouse
+from cabstar.warehouses.jdbc import JdbcWarehouse
+from tests.support import FEBRUARY, JANUARY, MARCH, fact_row, facts, values, zone_list
 
 
-def stored(warehouse, table, *columns):
-    return values(warehouse.read(table, next(iter(table.schema))), *columns)
+@pytest.fixture(params=["database", "catalog"])
+def warehouse(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_refused_rows_are_kept_with_all_their_reasons(spark, lake, warehouse):
@@ -55,91 +59,114 @@ def test_loading_a_month_keeps_other_months_and_their_zones(spark, lake, warehou
     load_star(warehouse, fact, zone_list(spark, 1, 2), refused_trips(lake))
     renamed = zone_list(spark, 1, 3).replace("North", "South")
     load_star(warehouse, fact, renamed, refused_trips(lake), [FEBRUARY])
-    assert stored(warehouse, FACT_TRIP, "trip_id") == [1, 2]
-    assert stored(warehouse, DIM_LOCATION, "location_id", "borough") == [(1, "South"), (2, "North"), (3, "South")]
+    assert values(warehouse.read(FACT_TRIP), "trip_id") == [1, 2]
+    boroughs = values(warehouse.read(DIM_LOCATION), "location_id", "borough")
+    assert boroughs == [(1, "South"), (2, "North"), (3, "South")]
     assert refused_trips(lake).read().isEmpty()
 
 
-def test_the_database_itself_enforces_the_foreign_keys(spark, warehouse):
-    with pytest.raises(SPARK_ERRORS, match="foreign key"):
-        warehouse.insert(facts(spark, fact_row(1)), FACT_TRIP)
+def test_a_month_is_checked_against_the_ids_of_months_not_being_loaded(spark, lake, database):
+    fact = facts(spark, fact_row(1), fact_row(7), fact_row(7, month=2), fact_row(8, month=2))
+    for month in (FEBRUARY, MARCH):
+        load_star(database, fact, zone_list(spark, 1, 2), refused_trips(lake), [month])
+    assert values(database.read(FACT_TRIP), "trip_id") == [8]
+    assert values(refused_trips(lake).read(), "trip_id", "month") == [(7, 2)]
 
 
-def test_a_failed_reload_leaves_the_old_rows_and_no_staging_table(spark, warehouse):
-    warehouse.insert(facts(spark, fact_row(1), fact_row(2, month=2)), FACT_MIRROR)
-    tables = warehouse.table_names()
-    with pytest.raises(SPARK_ERRORS, match="duplicate key"):
-        reload_months(warehouse, FACT_MIRROR, facts(spark, fact_row(3), fact_row(2)), [JANUARY])
-    assert stored(warehouse, FACT_MIRROR, "trip_id", "month") == [(1, 1), (2, 2)]
-    assert warehouse.table_names() == tables
+def test_a_dimension_with_an_id_twice_stops_the_load(spark, lake, catalog):
+    with pytest.raises(KeyViolation):
+        load_star(catalog, facts(spark, fact_row(1)), zone_list(spark, 1, 1), refused_trips(lake))
 
 
-def test_tasks_that_run_twice_load_their_rows_once(spark, warehouse, monkeypatch):
-    append = Warehouse.append
-    monkeypatch.setattr(Warehouse, "append", lambda *given: [append(*given), append(*given)])
-    warehouse.insert(facts(spark, fact_row(1), fact_row(2, total_time_travel=None)), FACT_MIRROR)
-    assert stored(warehouse, FACT_MIRROR, "trip_id") == [1, 2]
+def test_inferred_zones_let_every_trip_load(spark, lake, database):
+    fact = facts(spark, fact_row(1, pickup_location_id=None, dropoff_location_id=99), fact_row(2))
+    lake.locations.replace(zone_list(spark, 1, 2))
+    assert values(infer_locations(lake.locations, fact).where("inferred"), "location_id") == [99]
+    assert infer_locations(lake.locations, fact).where("inferred").isEmpty()
+    counts = load_star(database, fact, lake.locations.read(), refused_trips(lake))
+    assert counts == {"dim_location": 3, "fact_trip": 2}
 
 
-def test_a_load_that_lost_rows_is_rolled_back(spark, warehouse, monkeypatch):
-    append = Warehouse.append
-    monkeypatch.setattr(Warehouse, "append", lambda self, rows, table: append(self, rows.limit(1), table))
-    with pytest.raises(LoadError):
-        warehouse.insert(facts(spark, fact_row(1), fact_row(2)), FACT_MIRROR)
-    assert stored(warehouse, FACT_MIRROR) == []
+def test_a_reloaded_month_without_rows_is_emptied(spark, warehouse):
+    months = (fact_row(month, month=month) for month in (1, 2, 3))
+    warehouse.load(Load(FACT_MIRROR, facts(spark, *months)))
+    corrected = facts(spark, fact_row(8), fact_row(9))
+    assert values(reload_months(warehouse, FACT_MIRROR, corrected, [JANUARY, MARCH])) == [
+        (2023, 1, 1, 1, 2, 2, 20.0),
+        (2023, 2, 1, 0, 0, 1, 10.0),
+        (2023, 3, 1, 1, 0, 0, None),
+    ]
+
+
+@pytest.mark.parametrize("replaces", Replaces)
+def test_a_load_whose_rows_fail_leaves_the_old_ones(spark, warehouse, replaces):
+    warehouse.load(Load(FACT_MIRROR, facts(spark, fact_row(1), fact_row(2, month=2))))
+    vendor = F.when(F.col("trip_id") == 3, 1).otherwise(F.raise_error("made-up failure"))
+    failing = facts(spark, fact_row(3), fact_row(4)).repartition(2).withColumn("vendor_id", vendor)
+    with pytest.raises(SPARK_ERRORS, match="made-up failure"):
+        warehouse.load(Load(FACT_MIRROR, failing, replaces, [JANUARY]))
+    assert values(warehouse.read(FACT_MIRROR), "trip_id") == [1, 2]
 
 
-def test_finishing_a_load_adds_only_the_missing_rows(spark):
+def test_finishing_a_load_adds_only_the_missing_rows(spark, warehouse):
     table = FACT_MIRROR_BY_MONTH
     fact = facts(spark, fact_row(1), fact_row(2), fact_row(1, month=2))
-    with scratch_warehouse(spark, table) as warehouse:
-        warehouse.insert(facts(spark, fact_row(1, vendor_id=7)), table)
-        assert values(finish_load(warehouse, table, fact)) == [(2023, 1, 1, 1, 2, 20.0), (2023, 2, 0, 1, 1, 10.0)]
-        assert values(finish_load(warehouse, table, fact), "rows_added") == [0, 0]
-        assert stored(warehouse, table, "vendor_id") == [1, 1, 7]
-        with pytest.raises(LoadError, match="2023-02"):
-            finish_load(warehouse, table, fact.where("month = 1"))
-
-
-def test_a_parallel_read_returns_every_row_once(spark):
-    table = SqlTable("keys", {"id": "bigint", **PERIOD})
-    rows = [(None, 1, 1), (-(2**63), 1, 2), *((n, 1, 3) for n in range(40)), (2**63 - 1, 1, 2)]
-    with scratch_warehouse(spark, table) as warehouse:
-        warehouse.insert(small_table(spark, rows, table.schema), table)
-        read = replace(warehouse, rows_per_range=3, max_connections=5).read(table, "id", PERIOD)
-        assert read.rdd.getNumPartitions() == 5
-        assert values(read) == rows
-
-
-def test_connection_settings_come_from_arguments_then_the_environment(spark, monkeypatch):
-    # Credentials made up for the test.
-    environment = {"PGHOST": "db", "PGPORT": "1", "PGDATABASE": "cabs", "PGUSER": "al", "PGPASSWORD": "made-up"}
-    for name, value in environment.items():
-        monkeypatch.setenv(name, value)
-    warehouse = Warehouse.connect(spark, user="bo")
-    assert (warehouse.user, warehouse.password) == ("bo", "made-up")
-    assert warehouse.url.startswith("jdbc:postgresql://db:1/cabs")
-    assert "made-up" not in repr(warehouse)
-    assert '"total_time_travel" VARCHAR(20)' in warehouse.definition(FACT_TRIP)
-
-
-def test_a_load_logs_its_counts_but_no_credentials(spark, lake, warehouse, caplog):
-    caplog.set_level(logging.DEBUG, "cabstar")
-    # A password made up for the test.
-    guarded = replace(warehouse, password="made-up")
-    load_star(guarded, facts(spark, fact_row(1)), zone_list(spark, 1, 2), refused_trips(lake))
-    assert "'fact_trip': 1" in caplog.text and "made-up" not in caplog.text
-
-
-def test_catalog_loads_follow_their_disposition(spark, tmp_path):
+    warehouse.load(Load(table, facts(spark, fact_row(1, vendor_id=7))))
+    report = values(finish_load(warehouse, table, fact))
+    assert report == [(2023, 1, 1, 1, 2, 20.0), (2023, 2, 0, 1, 1, 10.0)]
+    assert values(finish_load(warehouse, table, fact), "rows_added") == [0, 0]
+    assert values(warehouse.read(table), "vendor_id") == [1, 1, 7]
+    with pytest.raises(LoadError, match="2023-02"):
+        finish_load(warehouse, table, fact.where("month = 1"))
+
+
+def test_differences_are_found_although_the_counts_agree(spark, warehouse):
+    same = [fact_row(1), fact_row(2, fare_amount=math.nan, extra=-0.0, pickup_time=None)]
+    in_warehouse = [fact_row(3, extra=None, mta_tax=1.0), fact_row(5)]
+    in_gold = [fact_row(3, extra=1.0, mta_tax=None), fact_row(4)]
+    warehouse.load(Load(FACT_MIRROR, facts(spark, *same, *in_warehouse)))
+    found = content_differences(warehouse, facts(spark, *same, *in_gold), FACT_MIRROR)
+    assert values(found) == [(2023, 1, 2, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("table", [PLAIN_FACT, SqlTable("ids", {"trip_id": "bigint"})])
+def test_loads_follow_their_disposition(spark, warehouse, table):
     def load(count, *disposition):
-        rows = spark.range(count)
-        return tuple(load_table(rows, "dispositions", "numbers", *disposition, location=str(tmp_path)))
+        rows = facts(spark, *(fact_row(number, month=number + 1) for number in range(count)))
+        return tuple(load_table(warehouse, table, rows, *disposition))
 
     assert load(2) == ("loaded", 2)
     assert load(3) == ("loaded", 5)
     assert load(1, "empty") == ("refused", 5)
+    assert load(1, "truncate") == ("loaded", 1)
     assert load(0, "truncate") == ("loaded", 0)
     assert load(1, "empty") == ("loaded", 1)
     with pytest.raises(ValueError):
         load(1, "upsert")
+
+
+def test_months_are_not_replaced_in_a_catalog_table_without_month_partitions(spark, catalog):
+    catalog.create_missing()
+    facts(spark, fact_row(1, month=2)).write.saveAsTable(catalog.name_of(FACT_MIRROR))
+    with pytest.raises(LoadError, match="not partitioned"):
+        reload_months(catalog, FACT_MIRROR, facts(spark, fact_row(2)), [JANUARY])
+    assert values(catalog.read(FACT_MIRROR), "trip_id") == [1]
+
+
+@pytest.mark.parametrize(
+    ("single_process", "rows", "kind"),
+    [
+        (True, scratch.EMBEDDED_MAX_ROWS, JdbcWarehouse),
+        (True, scratch.EMBEDDED_MAX_ROWS + 1, CatalogWarehouse),
+        (False, 1, CatalogWarehouse),
+    ],
+)
+def test_the_embedded_database_takes_only_small_loads_of_one_process(
+    spark, monkeypatch, single_process, rows, kind
+):
+    monkeypatch.setattr(scratch, "is_single_process", lambda spark: single_process)
+    with scratch.scratch_warehouse(spark, DIM_LOCATION, expected_rows=rows) as warehouse:
+        assert isinstance(warehouse, kind)
+        assert values(warehouse.row_counts(DIM_LOCATION)) == [("dim_location", 0)]
+    with pytest.raises(SPARK_ERRORS):
+        warehouse.row_counts(DIM_LOCATION).collect()
