@@ -1,13 +1,15 @@
-"""Forecast each zone's daily pickups as the city's level, by weekday, times the zone's share."""
+"""Forecast each zone's daily pickups as the city's level times the zone's share, by weekday."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from datetime import date, timedelta
 from statistics import fmean, median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions.numbers import sum_if
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.reports.demand import daily_pickups
 from cabstar.session import materialize, small_table
@@ -25,9 +27,15 @@ LEVEL_DAYS = 6 * 7
 # A day with less than this part of the usual trips lies in a missing month or has stray dates.
 REPORTED_SHARE = 0.2
 
-# A day counts for at most this many times the median day, so that a festival is not projected.
+# A day with more than this many times the median day's trips saw a festival or a faulty feed. It
+# counts for no more than that in the level, and not at all in the zones' shares.
 BUSIEST_DAY = 2
 
+# With this many trips, a zone's own weekly rhythm counts as much as the city's.
+OWN_RHYTHM_TRIPS = 350
+
+WEEKDAYS = range(7)
+
 
 def demand_forecast(
     trips: DataFrame, first_day: date = FIRST_FORECAST_DAY, days: int = 28
@@ -37,24 +45,18 @@ def demand_forecast(
     history = daily.where(F.col("pickup_date") < first_day)
     city = _latest_reported_days(history)
 
-    layout = {"pickup_date": "date", "city": "bigint"}
-    reported = small_table(trips.sparkSession, list(city.items()), layout)
-    daily_shares = F.coalesce(F.sum(F.col("trips") / F.col("city")), F.lit(0.0))
-    zones = (
-        history.join(broadcast_if_small(reported), "pickup_date", "left")
-        .groupBy("pulocationid")
-        .agg((daily_shares / max(len(city), 1)).alias("share"))
-    )
     dates = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
-    city_trips = F.lit(_city_trips_by_weekday(city))[F.weekday("pickup_date")]
+    weekday = F.weekday("pickup_date")
+    expected = F.col("shares")[weekday] * F.lit(_city_trips_by_weekday(city))[weekday]
     forecast = (
-        zones.withColumn("pickup_date", F.explode(dates))
+        _zone_shares_by_weekday(history, city)
+        .withColumn("pickup_date", F.explode(dates))
         .join(daily, ["pulocationid", "pickup_date"], "left")
         .select(
             "pulocationid",
             F.col("pickup_date").alias("forecast_date"),
             F.coalesce("trips", F.lit(0)).alias("actual_trips"),
-            (F.col("share") * city_trips).alias("forecast_trips"),
+            expected.alias("forecast_trips"),
         )
     )
     log.info("sum of squared errors: %s", forecast_errors(forecast, history, first_day))
@@ -83,26 +85,51 @@ def forecast_errors(
 def _latest_reported_days(history: DataFrame) -> dict[date, int]:
     """The city's trips on its last `PATTERN_DAYS` properly reported days, latest first."""
     city = history.groupBy("pickup_date").agg(F.sum("trips").alias("trips"))
-    # Weighted by trips, the median is not drawn down by however many stray dates there are.
-    usual = city.agg(F.percentile("trips", 0.5, F.col("trips"))).scalar()
+    # Unweighted, the median would follow the many stray dates; weighted by trips, a few days that
+    # are full of copies. The square root gives way to neither.
+    usual = city.agg(F.percentile("trips", 0.5, F.ceil(F.sqrt("trips")))).scalar()
     reported = city.where(F.col("trips") >= REPORTED_SHARE * usual)
     return dict(reported.orderBy(F.desc("pickup_date")).take(PATTERN_DAYS))
 
 
 def _city_trips_by_weekday(city: Mapping[date, int]) -> list[float]:
     if not city:
-        return [0.0] * 7
+        return [0.0 for _ in WEEKDAYS]
     ceiling = BUSIEST_DAY * median(city.values())
     tamed = {day: min(trips, ceiling) for day, trips in city.items()}
     overall = fmean(tamed.values())
     factors = []
-    for weekday in range(7):
+    for weekday in WEEKDAYS:
         on_weekday = [trips for day, trips in tamed.items() if day.weekday() == weekday]
         factors.append(fmean(on_weekday or [overall]) / overall)
     level = fmean(trips / factors[day.weekday()] for day, trips in list(tamed.items())[:LEVEL_DAYS])
     return [level * factor for factor in factors]
 
 
+def _zone_shares_by_weekday(history: DataFrame, city: Mapping[date, int]) -> DataFrame:
+    """Each zone's seven ``shares`` of the city's trips. Every ordinary day counts alike."""
+    ceiling = BUSIEST_DAY * median(city.values() or [0])
+    city = {day: trips for day, trips in city.items() if trips <= ceiling}
+    layout = {"pickup_date": "date", "city": "bigint"}
+    reported = small_table(history.sparkSession, list(city.items()), layout)
+    is_reported, share = F.col("city").isNotNull(), F.col("trips") / F.col("city")
+    overall = sum_if(is_reported, share) / max(len(city), 1)
+    seen = sum_if(is_reported, F.col("trips"))
+    days_on = Counter(day.weekday() for day in city)
+
+    def share_on(weekday: int) -> Column:
+        if not days_on[weekday]:
+            return overall
+        own = sum_if(F.weekday("pickup_date") == weekday, share) / days_on[weekday]
+        return overall + (own - overall) * seen / (seen + OWN_RHYTHM_TRIPS)
+
+    return (
+        history.join(broadcast_if_small(reported), "pickup_date", "left")
+        .groupBy("pulocationid")
+        .agg(F.array(*map(share_on, WEEKDAYS)).alias("shares"))
+    )
+
+
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast four weeks of each zone's daily pickups, beside what really happened."""
     return demand_forecast(extracts.bronze_trips(spark, data_dir))

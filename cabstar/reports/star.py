@@ -17,6 +17,7 @@ def with_locations(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def trip_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip of the fact with the names of the places at which it began and ended."""
     wide = with_locations(extracts.gold_trips(spark, data_dir), extracts.zones(spark, data_dir))
     ends = (f"{role}_{name}" for role in LOCATION_ROLES for name in LOCATION)
     return wide.select(*PERIOD, "trip_id", "pickup_time", "total_amount", *ends)

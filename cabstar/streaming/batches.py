@@ -5,6 +5,8 @@ sinks for monthly tables first put the batch's whole result aside under that num
 replay finishes the same write instead of making a second one.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -30,6 +32,29 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A cluster that is still growing reports few cores.
+_FEWEST_STATE_PARTITIONS = 8
+
+
+class State(NamedTuple):
+    """How a stream keeps its state: `on_disk` if that outgrows the executors' memory.
+
+    The number of partitions is fixed at the stream's first start. Every one of them costs every
+    batch a commit, and adaptive execution does not merge them, so the session's number for batch
+    jobs is seldom right.
+    """
+
+    partitions: int
+    on_disk: bool = False
+
+    @classmethod
+    def per_core(cls, spark: SparkSession, on_disk: bool = False) -> State:
+        return cls(max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS), on_disk)
+
+    def settings(self) -> dict[str, str]:
+        store = _STATE_ON_DISK if self.on_disk else {}
+        return {"spark.sql.shuffle.partitions": str(self.partitions), **store}
+
 
 class Batch(NamedTuple):
     """Names a micro-batch. Numbers start again with each new checkpoint, and so does `stream`."""
@@ -76,12 +101,12 @@ def start_stream(
     checkpoint: StoragePath,
     store: Callable[[DataFrame, Batch], None],
     every: str | None = None,
-    state_on_disk: bool = False,
+    state: State | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to `store`, resuming from the checkpoint.
 
     The stream stops once it has worked off what has arrived, unless `every` gives an interval
-    such as ``5 minutes``. `state_on_disk` is for state that outgrows the executors' memory.
+    such as ``5 minutes``.
     """
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
@@ -94,12 +119,17 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with session_settings(rows.sparkSession, _STATE_ON_DISK if state_on_disk else {}):
+    with session_settings(rows.sparkSession, state.settings() if state else {}):
         return writer.start()
 
 
 def start_upserts(
-    totals: DataFrame, lake: Lake, table: MonthlyTable, keys: Sequence[str], every: str | None
+    totals: DataFrame,
+    lake: Lake,
+    table: MonthlyTable,
+    keys: Sequence[str],
+    every: str | None,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate.
 
@@ -111,7 +141,8 @@ def start_upserts(
     def store(changes: DataFrame, batch: Batch) -> None:
         upsert(table, changes, keys, batch)
 
-    return start_stream(filed, checkpoint_folder(lake, table.path.name), store, every)
+    state = State.per_core(lake.spark, state_on_disk)
+    return start_stream(filed, checkpoint_folder(lake, table.path.name), store, every, state)
 
 
 def append_once(table: MonthlyTable, rows: DataFrame, batch: Batch) -> None:

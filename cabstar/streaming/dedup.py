@@ -5,27 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstar.schemas import TRIP
+from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.streaming.batches import (
     Batch,
     BatchLog,
+    State,
     checkpoint_folder,
     extract_bronze_stream,
     start_stream,
 )
 
+# About 2 GB of state.
+TRIPS_PER_PARTITION = 10_000_000
+
 
 def first_sightings(lake: Lake) -> BatchLog:
     return BatchLog(lake.path("silver", "first_seen_trips"), TRIP)
 
 
-def start_dedup(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_dedup(
+    bronze: DataFrame, lake: Lake, every: str | None = None, expected_trips: int | None = None
+) -> StreamingQuery:
     """Append each distinct trip in the batch that first brings it.
 
     A streaming ``dropDuplicates`` shuffles every copy to one task and tells -0.0 from 0. An
     aggregate does neither, so the state holds the times of the first and the last batch that
     brought a trip, and the trip is new while they are the same. No copy is too late to be
-    caught, so the state is never trimmed and is kept on disk.
+    caught, so the state is never trimmed and is kept on disk. It is partitioned for
+    `expected_trips` in the stream's lifetime, or else as the session's shuffles are.
     """
     sightings = (
         bronze.withColumn("batch_time", F.current_timestamp())
@@ -36,12 +44,19 @@ def start_dedup(bronze: DataFrame, lake: Lake, every: str | None = None) -> Stre
     def store(changed: DataFrame, batch: Batch) -> None:
         first_sightings(lake).write(changed.where("is_new"), batch)
 
-    checkpoint = checkpoint_folder(lake, "dedup")
-    return start_stream(sightings, checkpoint, store, every, state_on_disk=True)
+    state = State(_state_partitions(lake.spark, expected_trips), on_disk=True)
+    return start_stream(sightings, checkpoint_folder(lake, "dedup"), store, every, state)
+
+
+def _state_partitions(spark: SparkSession, expected_trips: int | None) -> int:
+    if expected_trips is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(State.per_core(spark).partitions, expected_trips // TRIPS_PER_PARTITION)
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a table that has every distinct trip once, and return that table."""
-    lake = Lake.scratch(spark)
-    start_dedup(extract_bronze_stream(spark, data_dir), lake).awaitTermination()
+    lake, bronze = Lake.scratch(spark), extract_bronze_stream(spark, data_dir)
+    expected_trips = extracts.bronze_trips(spark, data_dir).count()
+    start_dedup(bronze, lake, expected_trips=expected_trips).awaitTermination()
     return first_sightings(lake).read()

@@ -49,7 +49,7 @@ def start_spell_tracking(bronze: DataFrame, lake: Lake, every: str | None = None
         .drop("window")
     )
     keys = ["slot_start", "pulocationid"]
-    return start_upserts(slots, lake, pickup_slots_table(lake), keys, every)
+    return start_upserts(slots, lake, pickup_slots_table(lake), keys, every, state_on_disk=True)
 
 
 def current_spells(lake: Lake) -> DataFrame:

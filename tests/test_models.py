@@ -170,6 +170,16 @@ def test_the_forecast_ignores_a_missing_month_stray_dates_and_the_future(spark):
     assert [row[3] for row in found] == pytest.approx([20, 10, 0, 0])
 
 
+def test_the_forecast_learns_each_zone_s_week_despite_a_day_full_of_copies(spark):
+    days = [datetime(2023, 1, 2) + timedelta(ahead) for ahead in range(140)]
+    offices, bars = 1, 2
+    history = [trip(day, pulocationid=bars if day.weekday() >= 5 else offices) for day in days] * 80
+    copies = [trip(days[0], pulocationid=3)] * 2 * len(history)
+    friday = date(2023, 5, 26)
+    found = values(demand_forecast(frame(spark, history + copies), friday, days=2))
+    assert [row[3] for row in found] == pytest.approx([80, 0, 0, 80, 0, 0], abs=8)
+
+
 def test_planted_oddities_are_found_and_named(spark, medium_extract):
     trips = extracts.bronze_trips(spark, medium_extract)
     plain = "trip_distance BETWEEN 2 AND 4 AND fare_amount BETWEEN 8 AND 30 AND ratecodeid = 1"
