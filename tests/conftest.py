@@ -12,18 +12,22 @@ from tests.support import write_extract
 # A zone with daylight saving, for the session and the JVM alike: no result may depend on it.
 TIME_ZONE = "America/New_York"
 
+# As on a cluster, a task that fails is run again.
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Duser.timezone={TIME_ZONE}",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": TIME_ZONE,
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("cabstar-tests", "local[*]", settings)
+    session = build_session("cabstar-tests", f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
