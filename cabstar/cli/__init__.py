@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from cabstar.cli.commands import COMMANDS
 from cabstar.cli.context import OPTIONS, Context
+from cabstar.errors import JobError
 from cabstar.session import build_session
 
 
@@ -29,4 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabstar").setLevel(logging.INFO)
-    options.action(Context(build_session(f"cabstar {options.command}"), options))
+    try:
+        options.action(Context(build_session(f"cabstar {options.command}"), options))
+    except JobError as error:
+        raise SystemExit(f"cabstar {options.command}: {error}") from error

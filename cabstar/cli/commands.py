@@ -10,6 +10,7 @@ from cabstar.cli.context import (
     Context,
 )
 from cabstar.cli.reports import REPORTS
+from cabstar.errors import JobError
 from cabstar.models import duration, forecast, tips
 from cabstar.operators.counts import count_by
 from cabstar.plans import (
@@ -89,11 +90,11 @@ def refresh_gold(job: Context) -> None:
     gold.build_gold(trips, job.delivered_zones(), job.lake, due)
 
 
-@command(optional=("--months", *WAREHOUSE_OPTIONS))
+@command(optional=("--months", "--published", *WAREHOUSE_OPTIONS))
 def load_warehouse(job: Context) -> None:
     """Check the star's keys and load it into the warehouse, whole or for some months."""
-    lake, refused = job.lake, warehouse.refused_trips(job.lake)
-    warehouse.load_star(job.warehouse, lake.fact.read(), job.zones(), refused, job.months)
+    refused = warehouse.refused_trips(job.lake)
+    warehouse.load_star(job.warehouse, job.whole_fact(), job.zones(), refused, job.months)
 
 
 @command(
@@ -121,19 +122,19 @@ def read_warehouse(job: Context) -> None:
     job.deliver(warehouse.star_summary(job.warehouse))
 
 
-@command(optional=(*WAREHOUSE_OPTIONS, *RESULT_OPTIONS))
+@command(optional=("--published", *WAREHOUSE_OPTIONS, *RESULT_OPTIONS))
 def audit_warehouse(job: Context) -> None:
     """Compare the warehouse's fact with gold, value by value."""
     job.deliver(warehouse.content_differences(job.warehouse, job.fact()))
 
 
-@command("--dataset", optional=("--months", "--disposition"))
+@command("--dataset", optional=("--months", "--published", "--disposition"))
 def load_catalog(job: Context) -> None:
     """Load the fact into a catalog table by the disposition, and replace the dimension there."""
     target, disposition = job.warehouse, job.options.disposition
     result = warehouse.load_table(target, warehouse.PLAIN_FACT, job.fact(), disposition)
     if result.outcome == "refused":
-        raise SystemExit(f"the fact table already has {result.table_rows} rows")
+        raise JobError(f"the fact table already has {result.table_rows} rows")
     warehouse.load_table(target, warehouse.DIM_LOCATION, job.zones(), "truncate")
 
 
@@ -152,7 +153,7 @@ def check_delivery(job: Context) -> None:
     verdicts = materialize(gate.delivery_verdicts(history, delivered))
     job.deliver(verdicts)
     if held := gate.held_months(verdicts, job.months):
-        raise SystemExit(f"not fit to ingest: {', '.join(map(str, held))}")
+        raise JobError(f"not fit to ingest: {', '.join(map(str, held))}")
 
 
 @command("--months", optional=(*LANDING_OPTIONS, *RESULT_OPTIONS))
@@ -274,7 +275,7 @@ def check_freshness(job: Context) -> None:
     job.deliver(folders.gold_freshness(job.objects(), job.lake.subject))
 
 
-@command(REPORTS, optional=("--months", *RESULT_OPTIONS))
+@command(REPORTS, optional=("--months", "--published", *RESULT_OPTIONS))
 def report(job: Context) -> None:
     """Run a check or a report on the lake's tables."""
     compute, *inputs = REPORTS[job.options.name]

@@ -3,12 +3,15 @@
 import argparse
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstar.errors import JobError
 from cabstar.functions.times import utc_now
-from cabstar.periods import Period, parse_period, parse_periods
+from cabstar.periods import Period, in_periods, parse_period, parse_periods
 from cabstar.plans.locations import accept_zone_file
+from cabstar.plans.releases import PublishedStar
 from cabstar.plans.retention import RETENTION_DAYS
 from cabstar.plans.warehouse import DISPOSITIONS
 from cabstar.schemas import STORED_OBJECTS, ddl
@@ -48,6 +51,7 @@ OPTIONS = {
     "--by": {"nargs": "+", "metavar": "COLUMN", "help": "columns to count by"},
     "--as-of": {"type": datetime.fromisoformat, "help": "UTC time to judge ages at (now)"},
     "--max-age-days": {"type": int, "default": RETENTION_DAYS, "help": "(%(default)s)"},
+    "--published": {"action": "store_true", "help": "read the star from its current release"},
     "--release": {"type": int, "help": "number of the release to put back"},
     "--score-from": {"type": parse_period, "help": "first month to score; earlier ones train"},
     "--first-day": {"type": date.fromisoformat, "help": "first day to forecast, as YYYY-MM-DD"},
@@ -82,7 +86,7 @@ class Context:
     def warehouse(self) -> Warehouse:
         given = self.options
         if given.dataset:
-            return CatalogWarehouse(self.spark, given.dataset)
+            return CatalogWarehouse(given.dataset, self.lake.path("warehouse", given.dataset))
         login = (given.database, given.user, given.password, given.url)
         return JdbcWarehouse.connect(self.spark, *login, max_connections=given.connections)
 
@@ -98,11 +102,18 @@ class Context:
     def trips(self, positions: bool = False) -> DataFrame:
         return self.lake.bronze.read_conformed(self.months, positions)
 
+    def whole_fact(self) -> DataFrame:
+        return self._released["fact"] if self._released else self.lake.fact.read()
+
     def fact(self) -> DataFrame:
+        if self.months is None:
+            return self.whole_fact()
+        if self._released:
+            return self.whole_fact().where(in_periods(self.months))
         return self.lake.fact.read(self.months)
 
     def zones(self) -> DataFrame:
-        return self.lake.locations.read()
+        return self._released["zones"] if self._released else self.lake.locations.read()
 
     def zone_lines(self) -> DataFrame:
         return read_lines(self.spark, self.options.zone_file or self.lake.zone_file.uri)
@@ -121,3 +132,13 @@ class Context:
             result.write.parquet(self.options.output)
         else:
             result.show(self.options.show, truncate=False)
+
+    @cached_property
+    def _released(self) -> dict[str, DataFrame]:
+        """With ``--published``, both tables of one and the same release."""
+        if not getattr(self.options, "published", False):
+            return {}
+        star = PublishedStar.of(self.lake)
+        if (release := star.current()) is None:
+            raise JobError("nothing has been published yet")
+        return {"fact": star.fact(release), "zones": star.dimension(release)}

@@ -11,17 +11,21 @@ from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstar.functions.trips import trip_count
+from cabstar.functions.rows import as_rows
+from cabstar.functions.trips import has_values, sums, trip_count
 from cabstar.periods import Period
 from cabstar.session import materialize
 
 # Earlier months of an extract train its models; this one and later ones are scored.
 FIRST_SCORED_PERIOD = Period(2023, 10)
 
+# A value needs one in this many trips to get an effect of its own, which bounds the model's size.
+MOST_VALUES_PER_CATEGORY = 2_000
+
 
 def split_at(trips: DataFrame, first_scored: Period) -> tuple[DataFrame, DataFrame]:
     """The trips filed before the period, and the rest. Either test prunes month folders."""
@@ -49,27 +53,46 @@ class Features:
     def linear_score(self, cells: DataFrame, estimator: Estimator) -> Column:
         """Fit the estimator, and return its linear predictor as a plain column expression.
 
-        Scoring then stays in generated code. An unseen category is treated like a null one.
+        Scoring then stays in generated code. Rare, unseen and null values share one effect.
         """
-        names, numbers = list(self.categories), list(self.band_widths)
-        indexes, flags = ([f"{name}_{step}" for name in names] for step in ("index", "flags"))
+        places = {f"{name}_place": place for name, place in self._places(cells).items()}
+        numbers, flags = list(self.band_widths), [f"{name}_flags" for name in self.categories]
         stages = [
-            StringIndexer(inputCols=names, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
+            # The encoder drops its last flag. With ``keep`` that is a spare one, and no place's.
+            OneHotEncoder(inputCols=list(places), outputCols=flags, handleInvalid="keep"),
             VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
             estimator,
         ]
-        indexer, *_, model = Pipeline(stages=stages).fit(cells).stages
+        encoder, _, model = Pipeline(stages=stages).fit(cells.withColumns(places)).stages
 
         weights = iter(model.coefficients.toArray().tolist())
         score = F.lit(model.intercept) + sum(F.col(name) * next(weights) for name in numbers)
-        kinds = dict(cells.dtypes)
-        for name, values in zip(names, indexer.labelsArray):
-            effects = _array(list(islice(weights, len(values))), "double")
-            known = F.try_element_at(F.map_from_arrays(_array(values, kinds[name]), effects), name)
-            score += F.coalesce(known, F.lit(next(weights)))
+        for place, size in zip(places.values(), encoder.categorySizes):
+            score += _array(list(islice(weights, size)), "double")[place]
         return score
 
+    def _places(self, cells: DataFrame) -> dict[str, Column]:
+        """For each category, a value's place among the common ones, counted from 1, or else 0."""
+        as_text = ({"name": name, "value": F.col(name).cast("string")} for name in self.categories)
+        all_trips = cells.agg(F.sum("trips")).scalar()
+        common = (
+            cells.select(as_rows(as_text), "trips")
+            .where(has_values("value"))
+            .groupBy("name", "value")
+            .agg(*sums("trips"))
+            .where(F.col("trips") * MOST_VALUES_PER_CATEGORY >= all_trips)
+            .collect()
+        )
+        common.sort(key=lambda row: (-row.trips, row.value))
+        kinds = dict(cells.dtypes)
+
+        def place(name: str) -> Column:
+            values = _array([row.value for row in common if row.name == name], kinds[name])
+            return F.coalesce(F.array_position(values, F.col(name)), F.lit(0)).cast("int")
+
+        return {name: place(name) for name in self.categories}
+
 
 def _array(values: Sequence, kind: str) -> Column:
+    """A long array constant, handed to the JVM as one text instead of element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>").cast(f"array<{kind}>")

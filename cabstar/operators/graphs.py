@@ -72,11 +72,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         edges.selectExpr("source AS target", "target AS next_node", "cost AS next_cost")
     )
     paths = edges.select("source", "target", "cost", F.lit(1).alias("hops"))
+    # The paths are few, but each fans out to many: adaptive execution must not merge the tasks.
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
     hops = 1
     while not (newest := paths.where(F.col("hops") == hops)).isEmpty():
         hops += 1
         longer = (
-            newest.repartition("source")
+            newest.repartition(tasks, "source")
             .join(onward, "target")
             .where(F.col("next_node") != F.col("source"))
             .selectExpr("source", "next_node AS target", "cost + next_cost AS new_cost")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions.rows import fingerprint
+from cabstar.session import materialize
 
 BROADCAST_BYTES = 64 << 20
 
@@ -49,30 +50,41 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return key.isin(frequent)
 
 
-def replace_keys(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Replace all stored rows of each key among the changes by all its rows there.
+    """Join rows to a table that has each key once and may be of any size. Null equals null.
 
-    Both sides have the same columns and types. Null equals null, and keys may repeat freely on
-    both sides, since an anti join never pairs rows. If the changed keys are too many to
-    broadcast, stored rows with a hot key still stay out of the shuffle: they meet a broadcast
-    of just the changed keys that are hot.
+    The lookup is broadcast if it is within the limit. If not, rows with a hot key still stay out
+    of the shuffle: they meet a broadcast of just the hot part of the lookup. The keys must have
+    the same types on both sides, and `how` is ``inner`` or one of the left joins.
     """
+    renamed = {key: f"lookup_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+
+    def joined(part: DataFrame, side: DataFrame) -> DataFrame:
+        return part.join(side.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+    if measured_bytes(lookup) <= max_bytes:
+        return joined(rows, F.broadcast(lookup))
+    hot = has_hot_key(rows, keys)
+    crowded = joined(rows.where(hot), broadcast_if_small(lookup.where(hot)))
+    return crowded.unionByName(joined(rows.where(~hot), lookup.hint("merge")))
 
-    def unchanged(rows: DataFrame, changed: DataFrame) -> DataFrame:
-        renamed = changed.toDF(*(f"changed_{key}" for key in keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
-        return rows.join(renamed, same_key, "left_anti")
 
-    changed = changes.select(*keys)
-    if measured_bytes(changed) <= max_bytes:
-        return unchanged(stored, F.broadcast(changed)).unionByName(changes)
+def replace_keys(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Replace all stored rows of each key among the changes by all its rows there.
 
-    hot = has_hot_key(stored, keys)
-    crowded = unchanged(stored.where(hot), broadcast_if_small(changed.where(hot).distinct()))
-    spread = unchanged(stored.where(~hot), changed.distinct().hint("merge"))
-    return union_all([crowded, spread, changes])
+    Null equals null. An anti join never pairs rows, so keys may repeat freely on both sides.
+    """
+    changed = materialize(changes.select(*keys).distinct())
+    return lookup_join(stored, changed, keys, "left_anti", max_bytes).unionByName(changes)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

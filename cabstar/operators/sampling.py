@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.numbers import quotient
 from cabstar.functions.rows import fingerprint
-from cabstar.operators.joins import broadcast_if_small
+from cabstar.operators.joins import lookup_join
 from cabstar.operators.ranks import with_rows_before
 from cabstar.session import materialize
 
@@ -44,7 +44,7 @@ def stratified_sample(
     chosen = materialize(chosen.where(F.col("picks") > 0))
 
     fetched = (
-        hashed.join(broadcast_if_small(chosen), keys)
+        lookup_join(hashed, chosen, keys)
         .groupBy(*chosen.columns)
         .agg(F.min(F.struct(*rows.columns)).alias("row"))
     )

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstar.operators.joins import broadcast_if_small
+from cabstar.operators.joins import lookup_join
 from cabstar.periods import Period, period_lookup, period_number
 from cabstar.session import materialize
 
@@ -53,12 +53,11 @@ def with_trip_ids(positioned: DataFrame, ranges: DataFrame | None = None) -> Dat
     depends on the stored files alone: not on input splits, task retries or later filters.
     """
     ranges = id_ranges(positioned) if ranges is None else ranges
-    ranges = broadcast_if_small(ranges, _RANGES_BROADCAST_BYTES)
+    file = ["year", "month", "stored_file"]
+    ranged = lookup_join(positioned, ranges, file, max_bytes=_RANGES_BROADCAST_BYTES)
     serial = F.col("end_serial") - F.col("end_row") + F.col("stored_row")
     others = [name for name in positioned.columns if name not in POSITION]
-    return positioned.join(ranges, ["year", "month", "stored_file"]).select(
-        _trip_id(serial).alias("trip_id"), *others
-    )
+    return ranged.select(_trip_id(serial).alias("trip_id"), *others)
 
 
 def serials_clear_of(fact: DataFrame, periods: Sequence[Period]) -> dict[Period, int]:

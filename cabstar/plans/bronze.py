@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.errors import IngestError
 from cabstar.functions.times import time_literal, utc_now
 from cabstar.functions.trips import control_totals
 from cabstar.periods import Period, parse_periods, periods_of, rows_per_period
@@ -25,10 +26,6 @@ log = logging.getLogger(__name__)
 OUTCOME: Schema = {**PERIOD, "status": "string", "row_count": "bigint", "cause": "string"}
 
 
-class IngestError(RuntimeError):
-    """Some requested months did not reach bronze."""
-
-
 class Outcome(NamedTuple):
     """What became of a month: ``success``, ``empty`` or ``failed``; ``started`` until known."""
 

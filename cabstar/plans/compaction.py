@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstar.errors import JobError
 from cabstar.functions.trips import control_totals, sums
 from cabstar.operators.placement import MOST_ROWS_PER_TASK
 from cabstar.periods import Period, rows_per_period
@@ -55,7 +56,7 @@ def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> list[
     largest_first = sorted(expected_rows, key=expected_rows.get, reverse=True)
     concurrently(table.spark, rewrite, largest_first)
     if rows_per_period(staged.read()) != expected_rows:
-        raise RuntimeError(f"the rewritten months in {staged.path} have other row counts")
+        raise JobError(f"the rewritten months in {staged.path} have other row counts")
 
     for period in sorted(wanted_files):
         (staged.path / "_swapping" / str(period)).create_text("")

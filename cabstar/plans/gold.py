@@ -80,7 +80,9 @@ def build_fact(
         first_serials = serials_clear_of(fact.read().where(id_block() != period_number()), periods)
     built = fact.replace_months(fact_rows(wanted, id_ranges(wanted, first_serials)))
     for period in periods:
-        if period not in built:
+        if period in built:
+            log.info("%s: built", period)
+        else:
             log.warning("%s: skipped, bronze has no rows for the fact", period)
     return built
 

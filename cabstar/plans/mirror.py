@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstar.errors import LoadError
 from cabstar.operators.trip_ids import with_positions
 from cabstar.periods import Period, in_periods, periods_of, rows_per_period
 from cabstar.plans.gold import fact_rows
@@ -12,7 +13,7 @@ from cabstar.schemas import FACT, PERIOD
 from cabstar.session import materialize, small_table
 from cabstar.sources import extracts
 from cabstar.sources.landing import delivered_trips
-from cabstar.warehouses.base import Load, LoadError, Replaces, SqlTable, Warehouse
+from cabstar.warehouses.base import Load, Replaces, SqlTable, Warehouse
 from cabstar.warehouses.scratch import scratch_warehouse
 
 # Mirrors have gold's own types and no foreign keys, so that they refuse no row.
@@ -41,10 +42,10 @@ def finish_load(warehouse: Warehouse, table: SqlTable, fact: DataFrame) -> DataF
     Only the keys are read from the warehouse, and the rows already there are not touched.
     """
     found = _month_counts(warehouse, table)
-    loaded_keys = warehouse.read(table, table.key)
-    missing = materialize(fact.join(loaded_keys, list(table.key), "left_anti"))
-    warehouse.load(Load(table, missing))
+    loaded_keys = materialize(warehouse.read(table, table.key))
+    missing = fact.join(loaded_keys, list(table.key), "left_anti")
     steps = {"rows_found": found, "rows_added": rows_per_period(missing)}
+    warehouse.load(Load(table, missing.where(in_periods(steps["rows_added"]))))
     return _verified_report(warehouse, table, rows_per_period(fact), steps)
 
 

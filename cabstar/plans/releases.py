@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.errors import JobError
 from cabstar.functions.trips import control_totals
 from cabstar.operators.joins import union_all
 from cabstar.operators.trip_ids import with_positions
@@ -71,7 +72,7 @@ class PublishedStar:
 
     def release(self, number: int) -> Release:
         if not self._file(number).exists():
-            raise ValueError(f"there is no release {number}")
+            raise JobError(f"there is no release {number}")
         return Release.from_json(self._file(number).read_text())
 
     def dimension(self, release: Release) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.errors import KeyViolation
 from cabstar.functions.rows import as_rows
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.periods import period_number, period_text
@@ -10,10 +11,6 @@ from cabstar.schemas import LOCATION_ROLES, PERIOD
 from cabstar.sources import extracts
 
 
-class KeyViolation(ValueError):
-    """A column that should identify rows is null or repeats."""
-
-
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise `KeyViolation` if the column is ever null or has a value twice."""
     counted = rows.groupBy(key).count()

@@ -13,7 +13,7 @@ from cabstar.functions.trips import (
     revenue,
     trip_count,
 )
-from cabstar.operators.joins import broadcast_if_small, with_zone_texts
+from cabstar.operators.joins import lookup_join, with_zone_texts
 from cabstar.operators.ranks import exact_percentiles, magnitude_band
 from cabstar.schemas import DROPOFF, PERIOD, PICKUP, ROUTE, TRIP_IDENTITY
 from cabstar.session import materialize
@@ -66,7 +66,7 @@ def fare_outliers(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     usual = materialize(quartiles.where(F.col("group_rows") >= min_trips).drop("group_rows"))
     reach = FENCE_RANGES * (q3 - q1)
     return (
-        metered.join(broadcast_if_small(usual), group)
+        lookup_join(metered, usual, group)
         .where((fare > q3 + reach) | (fare < q1 - reach))
         .select(*PERIOD, *TRIP_IDENTITY, fare, q1, q3)
     )

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstar.errors import SetupError
 from cabstar.schemas import Schema, ddl
 from cabstar.sources.storage import StoragePath
 
@@ -68,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_single_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            raise SetupError("set spark.checkpoint.dir to a folder that all executors share")
         folder = _new_temporary(StoragePath(spark, Path(tempfile.gettempdir()).as_uri())).uri
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

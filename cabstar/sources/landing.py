@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstar.errors import JobError
 from cabstar.operators.conform import columns_by_lower_name, conform
 from cabstar.operators.joins import union_all
 from cabstar.periods import Period, in_periods, rows_per_period
@@ -104,7 +105,7 @@ class LandingFolder:
     def rows(self, periods: Sequence[Period]) -> DataFrame:
         faults = self.faults([period for period in periods if period not in self._opened])
         if faults:
-            raise ValueError(f"cannot read {', '.join(map(str, faults))} from {self._folder}")
+            raise JobError(f"cannot read {', '.join(map(str, faults))} from {self._folder}")
         return union_all(self._opened[period] for period in periods)
 
     def _open(self, period: Period) -> Fault | None:

@@ -76,11 +76,14 @@ class StoragePath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def make_temporary(self) -> None:
         """Create the folder, which must be new, and have it cleared when the application ends."""
         if self.exists():
             raise FileExistsError(self.uri)
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
     def _visible_names(self) -> Iterator[str]:

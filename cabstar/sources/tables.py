@@ -159,5 +159,6 @@ class MonthlyTable:
 
 def _numbered_folders(parent: StoragePath, column: str) -> list[tuple[int, StoragePath]]:
     """The subfolders named ``<column>=<number>``, each with its number."""
-    matches = ((re.fullmatch(f"{column}=([0-9]+)", each.name), each) for each in parent.children())
+    pattern = re.compile(f"{column}=(-?[0-9]+)")
+    matches = ((pattern.fullmatch(folder.name), folder) for folder in parent.children())
     return [(int(match[1]), folder) for match, folder in matches if match]

@@ -14,10 +14,6 @@ from cabstar.periods import Period
 from cabstar.schemas import PERIOD, Schema
 
 
-class LoadError(RuntimeError):
-    """The warehouse does not hold the rows that a load should have left there."""
-
-
 @dataclass(frozen=True)
 class SqlTable:
     """A warehouse table. `foreign_keys` maps a column to the table whose key it refers to."""

@@ -4,40 +4,48 @@ Every executor writes its own files, so no database stands in the way of a load.
 tables enforce no keys, which the load jobs check in Spark, and each table commits on its own.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstar.errors import LoadError
 from cabstar.functions.trips import control_totals
 from cabstar.operators.counts import table_counts
 from cabstar.operators.joins import replace_keys
 from cabstar.periods import Period, periods_of
 from cabstar.schemas import PERIOD, ddl
 from cabstar.session import materialize, session_settings
-from cabstar.warehouses.base import Load, LoadError, Replaces, SqlTable, Warehouse
+from cabstar.sources.storage import StoragePath
+from cabstar.warehouses.base import Load, Replaces, SqlTable, Warehouse
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 @dataclass(frozen=True)
 class CatalogWarehouse(Warehouse):
-    """A database of the catalog. If it has to be created, its tables lie under `location`."""
+    """A database of the catalog. The tables that have to be created lie under `location`.
+
+    A catalog without a metastore forgets its tables when the application ends. Creating them
+    again takes up the files that they left there.
+    """
 
-    spark: SparkSession = field(repr=False)
     dataset: str
-    location: str | None = None
+    location: StoragePath
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.location.spark
 
     def name_of(self, table: SqlTable) -> str:
         return f"{_quoted(self.dataset)}.{_quoted(table.name)}"
 
     def create_missing(self, *tables: SqlTable) -> None:
-        folder = f" LOCATION {_literal(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.dataset)}{folder}")
+        dataset = _quoted(self.dataset)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset} {_located(self.location)}")
         for table in tables:
-            by_month = " PARTITIONED BY (year, month)" if table.is_monthly else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({ddl(table.schema)}) "
-                f"USING parquet{by_month}"
-            )
+            if not self.spark.catalog.tableExists(self.name_of(table)):
+                self._create(table)
 
     def load(self, *loads: Load) -> None:
         self.create_missing(*(load.table for load in loads))
@@ -53,6 +61,8 @@ class CatalogWarehouse(Warehouse):
                 self._replace_all(rows, table)
 
     def read(self, table: SqlTable, columns: Iterable[str] | None = None) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.name_of(table)) and self._has_files(table):
+            self.create_missing(table)
         return self.spark.table(self.name_of(table)).selectExpr(*(columns or table.schema))
 
     def row_counts(self, *tables: SqlTable) -> DataFrame:
@@ -61,6 +71,20 @@ class CatalogWarehouse(Warehouse):
     def month_totals(self, fact: SqlTable) -> DataFrame:
         return self.read(fact).groupBy(*PERIOD).agg(*control_totals())
 
+    def _has_files(self, table: SqlTable) -> bool:
+        return (self.location / table.name).any_child() is not None
+
+    def _create(self, table: SqlTable) -> None:
+        folder = self.location / table.name
+        folder.make_folder()
+        by_month = "PARTITIONED BY (year, month)" if table.is_monthly else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name_of(table)} ({ddl(table.schema)}) "
+            f"USING parquet {by_month} {_located(folder)}"
+        )
+        if table.is_monthly and self._has_files(table):
+            self.spark.catalog.recoverPartitions(self.name_of(table))
+
     def _replace_all(self, rows: DataFrame, table: SqlTable) -> None:
         if table.is_monthly:
             self._replace_months(rows, table, periods_of(self.read(table)))
@@ -68,18 +92,23 @@ class CatalogWarehouse(Warehouse):
             # Spark clears such a table before it computes the rows, so they are computed first.
             self._insert(materialize(rows), table, overwrite=True)
 
-    def _replace_months(self, rows: DataFrame, table: SqlTable, periods: Iterable[Period]) -> None:
+    def _replace_months(self, rows: DataFrame, table: SqlTable, periods: Sequence[Period]) -> None:
         """The months change over only once all new files are written."""
         target = self.name_of(table)
         columns = self.spark.catalog.listColumns(target)
         if {column.name for column in columns if column.isPartition} != set(PERIOD):
             raise LoadError(f"{target} is not partitioned by year and month")
-        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            self._insert(rows, table, overwrite=True)
         left_without_rows = set(periods) - set(periods_of(rows)) if periods else ()
-        for year, month in left_without_rows:
-            partition = f"year = {year:d}, month = {month:d}"
-            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({partition})")
+        with session_settings(self.spark, {_OVERWRITE_MODE: "dynamic"}):
+            self._insert(rows, table, overwrite=True)
+
+        no_values = ", ".join("NULL" for column in columns if not column.isPartition)
+        with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
+            for year, month in left_without_rows:
+                self.spark.sql(
+                    f"INSERT OVERWRITE {target} PARTITION (year = {year:d}, month = {month:d}) "
+                    f"SELECT {no_values} WHERE false"
+                )
 
     def _insert(self, rows: DataFrame, table: SqlTable, overwrite: bool) -> None:
         target = self.name_of(table)
@@ -91,5 +120,5 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _located(folder: StoragePath) -> str:
+    return "LOCATION '" + folder.qualified_uri.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -16,10 +16,12 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstar.errors import LoadError, SetupError
 from cabstar.schemas import PERIOD, Schema
-from cabstar.warehouses.base import Load, LoadError, Replaces, SqlTable, Warehouse, cast_to
+from cabstar.warehouses.base import Load, Replaces, SqlTable, Warehouse, cast_to
 from cabstar.warehouses.dialects import Dialect, dialect_of, quoted
 
 Execute = Callable[[str], int]
@@ -64,7 +66,7 @@ class JdbcWarehouse(Warehouse):
         if url is None:
             database = database or setting("PGDATABASE")
             if not database:
-                raise ValueError("name the database, or set PGDATABASE")
+                raise SetupError("name the database, or set PGDATABASE")
             server = f"{setting('PGHOST', 'localhost')}:{setting('PGPORT', '5432')}"
             url = f"jdbc:postgresql://{server}/{database}?reWriteBatchedInserts=true"
         login = (user or setting("PGUSER"), password or setting("PGPASSWORD"))
@@ -116,11 +118,16 @@ class JdbcWarehouse(Warehouse):
                     execute(f"DROP TABLE {self.name_of(table)}")
 
     def load(self, *loads: Load) -> None:
-        """Carry out the loads in one transaction, so that readers see all of them or none."""
+        """Carry out the loads in one transaction, so that readers see all of them or none.
+
+        The tables are locked against other loads meanwhile. PostgreSQL still lets them be read.
+        """
         self.create_missing(*(load.table for load in loads))
         with ExitStack() as staging:
             waiting = [staging.enter_context(self._staged(load)) for load in loads]
             with self._transaction() as execute:
+                for load in loads:
+                    execute(f"LOCK TABLE {self.name_of(load.table)} IN EXCLUSIVE MODE")
                 for load in reversed(loads):
                     self._make_way(execute, load)
                 for load, staged in zip(loads, waiting):
@@ -275,8 +282,11 @@ class JdbcWarehouse(Warehouse):
         return {name: value for name, value in given.items() if value}
 
     def _connection(self):
-        jvm = self.spark._jvm
+        jvm, class_name = self.spark._jvm, self._dialect.jdbc_class
+        connector = getattr(jvm, class_name)
+        if not isinstance(connector, JavaClass):
+            raise SetupError(f"{class_name} was not found: pass its jar to spark-submit")
         properties = getattr(jvm, "java.util.Properties")()
         for name, value in self._properties().items():
             properties.setProperty(name, value)
-        return getattr(jvm, self._dialect.jdbc_class)().connect(self.url, properties)
+        return connector().connect(self.url, properties)

@@ -55,7 +55,7 @@ def scratch_catalog(spark: SparkSession) -> Iterator[CatalogWarehouse]:
     """A dataset that does not exist yet, and is dropped at the end of the block."""
     dataset = _new_name()
     try:
-        yield CatalogWarehouse(spark, dataset, (work_folder(spark) / dataset).uri)
+        yield CatalogWarehouse(dataset, work_folder(spark) / dataset)
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS {dataset} CASCADE")
 

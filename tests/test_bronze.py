@@ -1,14 +1,9 @@
 import pytest
 
+from cabstar.errors import IngestError
 from cabstar.functions.times import utc_now
 from cabstar.periods import Period
-from cabstar.plans.bronze import (
-    IngestError,
-    IngestLog,
-    bronze_ingest,
-    ingest_months,
-    require_ingested,
-)
+from cabstar.plans.bronze import IngestLog, bronze_ingest, ingest_months, require_ingested
 from cabstar.schemas import TRIP
 from cabstar.sources.landing import LandingFolder
 from tests.support import (

@@ -102,6 +102,18 @@ def test_a_malformed_month_is_refused_before_any_work(capsys):
     assert refusal.value.code == 2 and "'2023-13' is not a month" in capsys.readouterr().err
 
 
+def test_readers_of_the_published_star_see_only_what_was_released(spark, root, cabstar):
+    elsewhere = "--subject released"
+    zones = "--zone-file {root}/bronze/cab/zones/zone_lookup.csv"
+    cabstar(f"ingest {MONTHS} --landing {{root}}/landing/cab {elsewhere}")
+    with pytest.raises(SystemExit, match="nothing has been published"):
+        cabstar(f"report wide-trips --published {elsewhere}")
+    cabstar(f"publish --months 2023-02 {zones} {elsewhere}")
+    cabstar(f"report wide-trips {MONTHS} --published --output {{root}}/wide {elsewhere}")
+    wide = spark.read.parquet(str(root / "wide"))
+    assert values(wide, "month", "pickup_borough") == [(2, "North")] * 30
+
+
 def test_a_file_that_is_cut_short_fails_the_delivery_check(root, cabstar):
     write_parquet(root / "short" / "tripdata_2023-01.parquet", [trip()], TRIP)
     with pytest.raises(SystemExit, match="not fit to ingest: 2023-01"):
@@ -109,5 +121,5 @@ def test_a_file_that_is_cut_short_fails_the_delivery_check(root, cabstar):
 
 
 def test_a_missing_month_ends_the_run_with_an_error(cabstar):
-    with pytest.raises(RuntimeError, match="2023-03"):
+    with pytest.raises(SystemExit, match="not ingested: 2023-03"):
         cabstar(f"run --months 2023-03 {DATABASE}")

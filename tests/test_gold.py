@@ -1,9 +1,9 @@
 import pytest
 
+from cabstar.errors import KeyViolation
 from cabstar.operators.trip_ids import BLOCK_SIZE, renumbered
 from cabstar.plans.gold import build_gold, fact_rows, gold_rekey, rekey_fact
 from cabstar.plans.releases import PublishedStar
-from cabstar.quality.keys import KeyViolation
 from cabstar.schemas import FACT
 from cabstar.session import session_settings
 from cabstar.sources.landing import SPARK_ERRORS

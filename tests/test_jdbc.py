@@ -5,12 +5,14 @@ from dataclasses import replace
 
 import pytest
 
+from cabstar.errors import LoadError, SetupError
 from cabstar.plans.mirror import FACT_MIRROR, reload_months
 from cabstar.plans.warehouse import DIM_LOCATION, FACT_TRIP, load_star, refused_trips
 from cabstar.schemas import PERIOD
 from cabstar.session import small_table
 from cabstar.sources.landing import SPARK_ERRORS
-from cabstar.warehouses.base import Load, LoadError, SqlTable
+from cabstar.warehouses.base import Load, SqlTable
+from cabstar.warehouses.dialects import DIALECTS
 from cabstar.warehouses.jdbc import JdbcWarehouse
 from tests.support import JANUARY, fact_row, facts, values, zone_list
 
@@ -80,6 +82,13 @@ def test_an_address_of_another_database_is_refused(spark):
         JdbcWarehouse(spark, "jdbc:unknown://db/cabs")
 
 
+def test_a_missing_jar_is_named(spark, monkeypatch):
+    absent = DIALECTS["postgresql"]._replace(jdbc_class="made.up.Connector")
+    monkeypatch.setitem(DIALECTS, "postgresql", absent)
+    with pytest.raises(SetupError, match="made.up.Connector"):
+        JdbcWarehouse.connect(spark, "cabs").table_names()
+
+
 def test_a_load_logs_its_counts_but_no_credentials(spark, lake, database, caplog):
     caplog.set_level(logging.DEBUG, "cabstar")
     # A password made up for the test.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabstar.operators.cleaning import clean_trips, with_boolean_flag, with_travel_time
 from cabstar.operators.conform import conform
 from cabstar.operators.counts import count_by, table_counts
-from cabstar.operators.joins import BROADCAST_BYTES, broadcast_if_small, replace_keys
+from cabstar.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup_join, replace_keys
 from cabstar.operators.placement import dealt_by_month
 from cabstar.operators.ranks import exact_percentiles, magnitude_band
 from cabstar.operators.sampling import repeat_rows, stratified_sample
@@ -55,6 +55,15 @@ def test_a_side_is_broadcast_only_within_the_limit(spark):
     assert small.count() == large.count() == 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("size", [0, 9_000])
+def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(spark, how, size):
+    rows = spark.range(size).selectExpr("if(id % 3 = 0, 4, id) AS key", "id")
+    lookup = spark.range(0, 9_000, 2).selectExpr("id AS key", "-id AS found")
+    joined = lookup_join(rows, lookup, ["key"], how, max_bytes=0)
+    assert values(joined) == values(rows.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize("max_bytes", [BROADCAST_BYTES, 0])
 def test_replacing_keys_keeps_repeats_and_matches_nulls(spark, max_bytes):
     schema = {"key": "int", "origin": "string"}

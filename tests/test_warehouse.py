@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cabstar.errors import KeyViolation, LoadError
 from cabstar.plans.locations import infer_locations
 from cabstar.plans.mirror import FACT_MIRROR, FACT_MIRROR_BY_MONTH, finish_load, reload_months
 from cabstar.plans.warehouse import (
@@ -16,10 +17,9 @@ from cabstar.plans.warehouse import (
     load_table,
     refused_trips,
 )
-from cabstar.quality.keys import KeyViolation
 from cabstar.sources.landing import SPARK_ERRORS
 from cabstar.warehouses import scratch
-from cabstar.warehouses.base import Load, LoadError, Replaces, SqlTable
+from cabstar.warehouses.base import Load, Replaces, SqlTable
 from cabstar.warehouses.catalog import CatalogWarehouse
 from cabstar.warehouses.jdbc import JdbcWarehouse
 from tests.support import FEBRUARY, JANUARY, MARCH, fact_row, facts, values, zone_list
@@ -145,6 +145,13 @@ def test_loads_follow_their_disposition(spark, warehouse, table):
         load(1, "upsert")
 
 
+def test_a_catalog_that_forgot_its_table_finds_the_rows_again(spark, catalog):
+    catalog.load(Load(FACT_MIRROR, facts(spark, fact_row(1), fact_row(2, month=2))))
+    catalog.load(Load(FACT_MIRROR, facts(spark), Replaces.MONTHS, [JANUARY]))
+    spark.sql(f"DROP TABLE {catalog.name_of(FACT_MIRROR)}")
+    assert values(catalog.read(FACT_MIRROR), "trip_id") == [2]
+
+
 def test_months_are_not_replaced_in_a_catalog_table_without_month_partitions(spark, catalog):
     catalog.create_missing()
     facts(spark, fact_row(1, month=2)).write.saveAsTable(catalog.name_of(FACT_MIRROR))
