@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BANDS_PER_E_FOLD = 16
@@ -18,38 +18,33 @@ def with_rows_before(
     sorts one piece, and only the pieces' totals meet in one place. Pass None only where the
     number of different values in a group has a fixed bound.
     """
-
-    def earlier(amount: str, partition: Sequence[str], by: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(by)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
-
-    group = Window.partitionBy(*keys)
+    copies = F.col("copies")
     if band is None:
-        before, total = earlier("copies", keys, order), F.sum("copies").over(group)
+        before = F.sum(copies).over(_so_far(keys, order)) - copies
+        total = F.sum(copies).over(Window.partitionBy(*keys))
         return counted.withColumns({"rows_before": before, "group_rows": total})
 
-    # As a struct the key is null-safe, and the join and the window share one shuffle.
-    piece = F.struct(*keys, "band").alias("piece")
-    banded = counted.withColumn("band", band)
-    starts = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("band_rows"))
-        .select(
-            piece,
-            earlier("band_rows", keys, "band").alias("band_start"),
-            F.sum("band_rows").over(group).alias("group_rows"),
-        )
-    )
-    within = banded.select(*counted.columns, piece).withColumn(
-        "rows_before", earlier("copies", ["piece"], order)
+    # Each piece is led by an extra row that stands for all the copies in the pieces before it.
+    banded, piece = counted.withColumn("band", band), ["band", *keys]
+    totals = banded.groupBy(*piece).agg(F.sum(copies).alias("copies"))
+    leads = with_rows_before(totals, keys, "band", band=None).select(
+        *piece, F.col("rows_before").alias("copies"), F.col("group_rows").alias("lead_total")
     )
+    in_piece = _so_far(piece, "is_original", order)
+    before, total = F.sum(copies).over(in_piece) - copies, F.max("lead_total").over(in_piece)
     return (
-        within.join(starts, "piece")
-        .withColumn("rows_before", F.col("band_start") + F.col("rows_before"))
-        .drop("piece", "band_start")
+        banded.unionByName(leads, allowMissingColumns=True)
+        .withColumn("is_original", F.col("lead_total").isNull())
+        .withColumns({"rows_before": before, "group_rows": total})
+        .where("is_original")
+        .drop("band", "lead_total", "is_original")
     )
 
 
+def _so_far(partition: Sequence[str], *order: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def magnitude_band(name: str) -> Column:
     """Bands about 6% wide. All finite doubles fall into fewer than 23,000 of them."""
     return F.floor(F.signum(name) * F.log1p(F.abs(name)) * _BANDS_PER_E_FOLD)
