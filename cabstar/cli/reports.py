@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from cabstar.cli.context import Context
 from cabstar.models import anomalies, rhythms, tariff
 from cabstar.operators.counts import table_counts
-from cabstar.plans.bronze import IngestLog
+from cabstar.plans.bronze import IngestLog, ingested_totals
 from cabstar.plans.gold import strict_fact_rows
 from cabstar.quality import columns, exploration, feeds, keys, money
 from cabstar.reports import demand, estimates, fleet, network, revenue, routes, star
 from cabstar.sources.lake import Lake
+from cabstar.sources.legacy_calendar import pickups_after_round_trip
 from cabstar.streaming.day_closing import DayBook
 from cabstar.streaming.spells import current_spells
 
@@ -35,6 +36,7 @@ REPORTS = {
     "cleaning-funnel": (exploration.cleaning_funnel, TRIPS),
     "strict-fact": (strict_fact_rows, partial(TRIPS, positions=True)),
     "true-durations": (exploration.true_durations, TRIPS),
+    "legacy-round-trip": (pickups_after_round_trip, TRIPS),
     "conversion-losses": (columns.conversion_losses, TRIPS),
     "column-profiles": (columns.column_profiles, TRIPS),
     "measure-drift": (columns.measure_drift, TRIPS),
@@ -71,6 +73,7 @@ REPORTS = {
     "rhythm-clusters": (rhythms.rhythm_clusters, TRIPS),
     "anomalies": (anomalies.anomaly_scores, TRIPS, ZONES),
     "ingest-log": (lambda lake: IngestLog.of(lake).latest(), LAKE),
+    "ingested-totals": (ingested_totals, LAKE),
     "busy-spells": (current_spells, LAKE),
     "day-book": (lambda lake: DayBook.of(lake).statement(), LAKE),
 }

@@ -106,6 +106,13 @@ def require_ingested(outcomes: Sequence[Outcome]) -> None:
         raise IngestError(f"not ingested: {', '.join(failed)}")
 
 
+def ingested_totals(lake: Lake) -> DataFrame:
+    """For each month whose last ingest succeeded: which run that was, and what bronze now holds."""
+    finished = IngestLog.of(lake).latest().where(F.col("status") == "success")
+    runs = finished.select(*PERIOD, F.col("run").alias("finished_in_run"))
+    return runs.join(lake.bronze.read().groupBy(*PERIOD).agg(*control_totals()), list(PERIOD))
+
+
 def _ingest_batch(
     landing: Landing, bronze: MonthlyTable, periods: Sequence[Period], started_at: datetime
 ) -> list[Outcome]:

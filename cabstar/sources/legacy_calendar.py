@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions.times import instant_as_utc, utc_as_instant
-from cabstar.session import session_settings
+from cabstar.operators.joins import union_all
+from cabstar.schemas import PICKUP
+from cabstar.session import session_settings, work_folder
 
 # Reader options. They apply to one scan, and only to files that do not name their calendar.
 HYBRID_CALENDAR = {"datetimeRebaseMode": "LEGACY", "int96RebaseMode": "LEGACY"}
@@ -40,6 +42,32 @@ def write_legacy_parquet(rows: DataFrame, path: str, encoding: str) -> None:
         _converted(rows, "timestamp_ntz", utc_as_instant).write.parquet(path)
 
 
+def pickups_after_round_trip(trips: DataFrame) -> DataFrame:
+    """Store the pickup times in each encoding, and list the days that are read back.
+
+    Each day comes with its rows and its earliest time. A shifted day shows that the cluster's
+    settings would harm an exchange of files with older systems.
+    """
+    pickups = trips.select(PICKUP).dropna()
+    folder = work_folder(trips.sparkSession)
+
+    def read_back(encoding: str) -> DataFrame:
+        path = (folder / encoding).uri
+        write_legacy_parquet(pickups, path, encoding)
+        return read_legacy_parquet(trips.sparkSession, path).withColumn("encoding", F.lit(encoding))
+
+    time_of_day = F.substring_index(F.min(PICKUP).cast("string"), " ", -1)
+    return (
+        union_all(map(read_back, ENCODINGS))
+        .groupBy("encoding", F.col(PICKUP).cast("date").alias("pickup_day"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.substring_index(time_of_day, ".", 1).alias("first_time"),
+        )
+        .withColumn("pickup_day", F.col("pickup_day").cast("string"))
+    )
+
+
 def _converted(rows: DataFrame, kind: str, convert: Callable[[Column], Column]) -> DataFrame:
     times = [name for name, found in rows.dtypes if found == kind]
     return rows.withColumns({name: convert(F.col(name)) for name in times})

@@ -3,7 +3,13 @@ import pytest
 from cabstar.errors import IngestError
 from cabstar.functions.times import utc_now
 from cabstar.periods import Period
-from cabstar.plans.bronze import IngestLog, bronze_ingest, ingest_months, require_ingested
+from cabstar.plans.bronze import (
+    IngestLog,
+    bronze_ingest,
+    ingest_months,
+    ingested_totals,
+    require_ingested,
+)
 from cabstar.schemas import TRIP
 from cabstar.sources.landing import LandingFolder
 from tests.support import (
@@ -81,6 +87,8 @@ def test_a_resumed_run_redoes_only_what_was_not_finished(lake, landing, monkeypa
     assert values(lake.bronze.read(), "month") == [1, 1, 2, 2, 3, 3]
     assert ingest_months(landing, lake, months, resume=True) == []
     assert values(IngestLog.of(lake).latest(), "month", "run") == [(1, 2), (2, 3), (3, 3)]
+    totals = values(ingested_totals(lake).drop("year"))
+    assert totals == [(1, 2, 2, 20.0), (2, 3, 2, 20.0), (3, 3, 2, 20.0)]
 
 
 def test_only_the_listed_months_of_an_extract_are_ingested(spark, awkward_extract, caplog):

@@ -9,7 +9,12 @@ from cabstar.periods import Period
 from cabstar.schemas import BRONZE, PERIOD
 from cabstar.session import session_settings, small_table
 from cabstar.sources.landing import SPARK_ERRORS
-from cabstar.sources.legacy_calendar import ENCODINGS, read_legacy_parquet, write_legacy_parquet
+from cabstar.sources.legacy_calendar import (
+    ENCODINGS,
+    pickups_after_round_trip,
+    read_legacy_parquet,
+    write_legacy_parquet,
+)
 from cabstar.sources.zone_file import parse_zone_lines, read_lines
 from tests.support import FEBRUARY, JANUARY, MARCH, data_files, frame, trip, values, write_parquet
 
@@ -84,6 +89,12 @@ def test_ancient_times_survive_the_hybrid_calendar(spark, tmp_path, encoding):
     assert min(raw).replace(tzinfo=None) == times[1] + timedelta(7)
 
 
+def test_a_round_trip_lists_the_same_days_for_both_encodings(spark):
+    times = [None, datetime(1200, 2, 29, 0, 0, 1, 999_999), datetime(1200, 2, 29, 8)]
+    days = pickups_after_round_trip(frame(spark, [trip(at) for at in times]))
+    assert values(days) == [(each, "1200-02-29", 2, "00:00:01") for each in sorted(ENCODINGS)]
+
+
 @pytest.mark.parametrize("int96", [False, True])
 def test_files_that_name_no_calendar_are_read_as_hybrid(spark, tmp_path, int96):
     # 1 June 1200 in the Julian calendar is 8 June in the Gregorian one.
