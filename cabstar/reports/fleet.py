@@ -123,14 +123,15 @@ def sharing_potential(trips: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
         f"sum(trips) OVER (PARTITION BY {', '.join(ROUTE)}, slot ORDER BY {PICKUP} "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{within:d}.000001' SECOND PRECEDING)"
     )
-    compared = instants.withColumns({
+    neighbours = {
         "partners_before": F.sum(count).over(in_order) - count - F.coalesce(out_of_reach, F.lit(0)),
         "partner_follows": F.lead(time).over(in_order) <= time + reach,
-    })
+    }
     before = F.col("partners_before")
     shareable = (count > 1) | (before > 0) | F.col("partner_follows")
     return (
-        compared.where(F.col("slot") == time_slot(time, slot_length))
+        instants.withColumns(neighbours)
+        .where(F.col("slot") == time_slot(time, slot_length))
         .groupBy("pulocationid")
         .agg(
             *sums("trips"),

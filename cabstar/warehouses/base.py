@@ -84,5 +84,5 @@ class Warehouse(ABC):
 
 
 def cast_to(rows: DataFrame, schema: Schema) -> DataFrame:
-    """The schema's columns in its types. Unlike `conform`, this does not forgive an overflow."""
+    """The schema's columns in its types. In ANSI mode, the default, an overflow fails."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))

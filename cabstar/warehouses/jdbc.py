@@ -215,7 +215,10 @@ class JdbcWarehouse(Warehouse):
         count = load.rows.count()
         with self.temporary(staging):
             self.append(cast_to(load.table.as_stored(load.rows), as_sent), staging)
-            tasks_ran_twice = self.row_counts(staging).first()["row_count"] > count
+            arrived = self.row_counts(staging).first()["row_count"]
+            if arrived < count:
+                raise LoadError(f"only {arrived} of {count} rows for {load.table.name} arrived")
+            tasks_ran_twice = arrived > count
             yield _Staged(self._select_staged(staging, load.table, tasks_ran_twice), count)
 
     def _select_staged(self, staging: SqlTable, table: SqlTable, distinct: bool) -> str:

@@ -18,9 +18,11 @@ TASK_ATTEMPTS = 2
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    database_log = tmp_path_factory.mktemp("database") / "derby.log"
+    jvm_options = f"-Duser.timezone={TIME_ZONE} -Dderby.stream.error.file={database_log}"
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone={TIME_ZONE}",
+        "spark.driver.extraJavaOptions": jvm_options,
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": TIME_ZONE,
         "spark.sql.shuffle.partitions": "4",

@@ -7,11 +7,11 @@ import pytest
 
 from cabstar.errors import LoadError, SetupError
 from cabstar.plans.mirror import FACT_MIRROR, reload_months
-from cabstar.plans.warehouse import DIM_LOCATION, FACT_TRIP, load_star, refused_trips
+from cabstar.plans.warehouse import DIM_LOCATION, FACT_TRIP, PLAIN_FACT, load_star, refused_trips
 from cabstar.schemas import PERIOD
 from cabstar.session import small_table
 from cabstar.sources.landing import SPARK_ERRORS
-from cabstar.warehouses.base import Load, SqlTable
+from cabstar.warehouses.base import Load, Replaces, SqlTable
 from cabstar.warehouses.dialects import DIALECTS
 from cabstar.warehouses.jdbc import JdbcWarehouse
 from tests.support import JANUARY, fact_row, facts, values, zone_list
@@ -40,13 +40,22 @@ def test_tasks_that_run_twice_load_their_rows_once(spark, database, monkeypatch)
     assert values(database.read(FACT_MIRROR), "trip_id") == [1, 2]
 
 
-def test_a_load_that_lost_rows_is_rolled_back(spark, database, monkeypatch):
+def test_true_copies_are_not_silently_taken_for_a_task_that_ran_twice(spark, database, monkeypatch):
+    append = JdbcWarehouse.append
+    monkeypatch.setattr(JdbcWarehouse, "append", lambda *given: [append(*given), append(*given)])
+    with pytest.raises(LoadError, match="1 rows instead of 2"):
+        database.load(Load(PLAIN_FACT, facts(spark, fact_row(1), fact_row(1))))
+    assert values(database.read(PLAIN_FACT)) == []
+
+
+@pytest.mark.parametrize("replaces", [Replaces.NOTHING, Replaces.SAME_KEYS])
+def test_a_load_that_lost_rows_is_rolled_back(spark, database, monkeypatch, replaces):
     append = JdbcWarehouse.append
     monkeypatch.setattr(
         JdbcWarehouse, "append", lambda self, rows, table: append(self, rows.limit(1), table)
     )
     with pytest.raises(LoadError):
-        database.load(Load(FACT_MIRROR, facts(spark, fact_row(1), fact_row(2))))
+        database.load(Load(FACT_MIRROR, facts(spark, fact_row(1), fact_row(2)), replaces))
     assert values(database.read(FACT_MIRROR)) == []
 
 
