@@ -102,7 +102,8 @@ def log_count_ratios(labelled: DataFrame, min_evidence: float) -> DataFrame:
         return counts.select("bucket", F.lit(0.0).alias("ratio")).limit(0)
     clean, toxic = F.col("clean") + 1, F.col("toxic") + 1
     ratio = F.log(toxic / all_toxic) - F.log(clean / all_clean)
-    evident = F.abs(ratio) >= min_evidence * F.sqrt(1 / toxic + 1 / clean)
+    by_chance = min_evidence * F.sqrt(1 / toxic + 1 / clean)
+    evident = F.abs(ratio) >= F.greatest(by_chance, F.lit(_MIN_RATIO))
     return counts.where(evident).select("bucket", ratio.alias("ratio"))
 
 

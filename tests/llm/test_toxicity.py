@@ -32,7 +32,7 @@ def model(spark):
     return toxicity.train_toxicity(docs, labels)
 
 
-def test_insults_go_and_so_does_a_tirade_at_the_end_of_a_long_text_while_odd_rows_stay(spark, model):
+def test_insults_and_a_tirade_at_the_end_of_a_long_text_go_while_odd_rows_stay(spark, model):
     clean = [*((number, prose(number)) for number in range(300, 330)), *odd_rows()]
     toxic = [(number, insulting(number)) for number in range(400, 430)]
     toxic.append((500, prose(500, 30_000) + " ZORKWITS,\nBlaxheads!" * 20))
