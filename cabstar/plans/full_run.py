@@ -55,11 +55,11 @@ def layer_balance(lake: Lake, warehouse: Warehouse, periods: Sequence[Period]) -
 
 
 def landing_to_warehouse_run(
-    spark: SparkSession, data_dir: str, months: str | None = None
+    spark: SparkSession, data_dir: str, months: str | None = None, **login: str
 ) -> DataFrame:
     """Carry the listed months, by default all that have a file, through empty layers."""
     landing = all_landing_files(spark, data_dir)
     periods = landing.periods if months is None else parse_periods(months)
-    zones, rows = extracts.zones(spark, data_dir), sum(landing.month_rows.values())
-    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP, expected_rows=rows) as warehouse:
+    zones = extracts.zones(spark, data_dir)
+    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP, **login) as warehouse:
         return run_all_stages(landing, zones, Lake.scratch(spark), warehouse, periods)

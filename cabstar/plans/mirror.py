@@ -6,11 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.errors import LoadError
+from cabstar.operators.placement import gathered_by_month
 from cabstar.operators.trip_ids import with_positions
 from cabstar.periods import Period, in_periods, periods_of, rows_per_period
 from cabstar.plans.gold import fact_rows
 from cabstar.schemas import FACT, PERIOD
-from cabstar.session import materialize, small_table
+from cabstar.session import small_table, stored_aside
 from cabstar.sources import extracts
 from cabstar.sources.landing import delivered_trips
 from cabstar.warehouses.base import Load, Replaces, SqlTable, Warehouse
@@ -42,10 +43,10 @@ def finish_load(warehouse: Warehouse, table: SqlTable, fact: DataFrame) -> DataF
     Only the keys are read from the warehouse, and the rows already there are not touched.
     """
     found = _month_counts(warehouse, table)
-    loaded_keys = materialize(warehouse.read(table, table.key))
-    missing = fact.join(loaded_keys, list(table.key), "left_anti")
+    loaded_keys = warehouse.read(table, table.key)
+    missing = stored_aside(gathered_by_month(fact.join(loaded_keys, list(table.key), "left_anti")))
     steps = {"rows_found": found, "rows_added": rows_per_period(missing)}
-    warehouse.load(Load(table, missing.where(in_periods(steps["rows_added"]))))
+    warehouse.load(Load(table, missing))
     return _verified_report(warehouse, table, rows_per_period(fact), steps)
 
 
@@ -76,11 +77,11 @@ def _verified_report(
     return small_table(warehouse.spark, rows, {**PERIOD, **counts, "total_amount_sum": "double"})
 
 
-def warehouse_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_month_reload(spark: SparkSession, data_dir: str, **login: str) -> DataFrame:
     """Mirror the fact of bronze in the warehouse, then swap in the months with a newer file."""
     bronze = extracts.bronze_trips(spark, data_dir)
     delivered = delivered_trips(extracts.landing_trips(spark, data_dir))
-    with scratch_warehouse(spark, FACT_MIRROR, expected_rows=bronze.count()) as warehouse:
+    with scratch_warehouse(spark, FACT_MIRROR, **login) as warehouse:
         warehouse.load(Load(FACT_MIRROR, fact_rows(with_positions(bronze))))
         corrected = fact_rows(with_positions(delivered))
         return reload_months(warehouse, FACT_MIRROR, corrected, periods_of(delivered))

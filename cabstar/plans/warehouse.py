@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions.rows import fingerprint, reasons
-from cabstar.functions.trips import trip_count
+from cabstar.functions.trips import sums, trip_count
 from cabstar.operators.conform import conform
-from cabstar.operators.joins import broadcast_if_small, with_zone_texts
+from cabstar.operators.joins import broadcast_if_small, lookup_join, union_all, with_zone_texts
 from cabstar.operators.placement import gathered_by_month
 from cabstar.periods import Period, in_periods, period_number
 from cabstar.plans.locations import as_dimension
 from cabstar.quality.keys import require_unique, with_unknown_location_flags
 from cabstar.schemas import FACT, LOCATION, LOCATION_ROLES, PERIOD, Schema
-from cabstar.session import materialize, small_table
+from cabstar.session import materialize, small_table, stored_aside
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.sources.tables import MonthlyTable
@@ -100,13 +100,12 @@ def with_refusal_reasons(
 
 
 def _contested_ids(fact: DataFrame) -> DataFrame:
-    per_month = fact.groupBy("trip_id", period_number().alias("period")).count()
-    uses = per_month.groupBy("trip_id").agg(
-        F.sum("count").alias("uses"),
-        F.min("period").alias("first_period"),
-        F.min_by("count", "period").alias("first_uses"),
-    )
-    return uses.where(F.col("uses") > 1)
+    """One shuffle of the ids finds those that repeat. Only their rows are then counted by month."""
+    ids = fact.select("trip_id", period_number().alias("first_period"))
+    uses = ids.groupBy("trip_id").agg(F.min("first_period").alias("first_period"), trip_count())
+    repeated = materialize(uses.where(F.col("trips") > 1).drop("trips"))
+    first_uses = lookup_join(ids, repeated, ids.columns, "left_semi")
+    return first_uses.groupBy(*ids.columns).agg(F.count("*").alias("first_uses"))
 
 
 def load_star(
@@ -120,10 +119,10 @@ def load_star(
 
     Rows that would break a key or a type go to `refused` with their reasons. Without `periods`
     both tables are replaced. With them only those months are, and the dimension loses no id.
-    Either way, loading again changes nothing, and a failed load leaves the old trips in place.
+    Either way, loading again changes nothing, and a failed load leaves no month half loaded.
     """
     require_unique(dimension, "location_id")
-    judged = with_refusal_reasons(fact, dimension, periods)
+    judged = stored_aside(with_refusal_reasons(fact, dimension, periods))
     passes = F.size("reasons") == 0
     rejudged = refused.folders() if periods is None else periods
     refused.replace_months(gathered_by_month(judged.where(~passes)), rejudged)
@@ -184,57 +183,76 @@ def star_summary(
 
 
 def content_differences(
-    warehouse: Warehouse, fact: DataFrame, table: SqlTable = FACT_TRIP
+    warehouse: Warehouse,
+    fact: DataFrame,
+    table: SqlTable = FACT_TRIP,
+    refused: DataFrame | None = None,
 ) -> DataFrame:
     """Per month, the trips that the warehouse has as in gold, has changed, lacks, or has extra.
 
-    Equal counts do not prove equal rows. Each side reduces a row to its id and a hash of all its
-    values, so the comparison shuffles four fields instead of whole trips.
+    Copies count, so a row that was loaded twice is once extra. A row that the warehouse lacks
+    because the load put it among the `refused` is reported apart, and does not hide real losses.
+    Each side reduces a row to its id and a hash of all its values, which keeps the shuffle narrow.
     """
-
-    def hashed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*PERIOD, "trip_id", fingerprint(table.schema).alias(side))
-
-    both = hashed(table.as_stored(conform(fact, table.schema)), "expected").unionByName(
-        hashed(warehouse.read(table), "found"), allowMissingColumns=True
+    sides = {"expected": fact, "refused": fact.limit(0) if refused is None else refused}
+    sides = {side: table.as_stored(conform(rows, table.schema)) for side, rows in sides.items()}
+    sides["found"] = warehouse.read(table)
+    content = fingerprint(table.schema).alias("content")
+    copies = (
+        union_all(
+            rows.select(*PERIOD, "trip_id", content, F.lit(side).alias("side"))
+            for side, rows in sides.items()
+        )
+        .groupBy(*PERIOD, "trip_id", "content")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )
-    trips = both.groupBy(*PERIOD, "trip_id").agg(
-        F.max("expected").alias("expected"), F.max("found").alias("found")
+    matching = F.least("expected", "found")
+    excused = F.least(F.col("expected") - matching, "refused")
+    trips = copies.groupBy(*PERIOD, "trip_id").agg(
+        F.sum(matching).alias("matching_trips"),
+        F.sum(excused).alias("refused_trips"),
+        F.sum(F.col("expected") - matching - excused).alias("lacking"),
+        F.sum(F.col("found") - matching).alias("surplus"),
     )
-    expected, found = F.col("expected"), F.col("found")
+    changed = F.least("lacking", "surplus")
     return trips.groupBy(*PERIOD).agg(
-        F.count_if(expected == found).alias("matching_trips"),
-        F.count_if(expected != found).alias("changed_trips"),
-        F.count_if(found.isNull()).alias("missing_trips"),
-        F.count_if(expected.isNull()).alias("extra_trips"),
+        *sums("matching_trips"),
+        F.sum(changed).alias("changed_trips"),
+        F.sum(F.col("lacking") - changed).alias("missing_trips"),
+        F.sum(F.col("surplus") - changed).alias("extra_trips"),
+        *sums("refused_trips"),
     )
 
 
 @contextmanager
-def _warehouse_with_star(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
+def _loaded_star(
+    spark: SparkSession, data_dir: str, **login: str
+) -> Iterator[tuple[Warehouse, MonthlyTable]]:
     fact, zones = extracts.gold_trips(spark, data_dir), extracts.zones(spark, data_dir)
-    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP, expected_rows=fact.count()) as warehouse:
-        load_star(warehouse, fact, as_dimension(zones), refused_trips(Lake.scratch(spark)))
-        yield warehouse
+    refused = refused_trips(Lake.scratch(spark))
+    with scratch_warehouse(spark, DIM_LOCATION, FACT_TRIP, **login) as warehouse:
+        load_star(warehouse, fact, as_dimension(zones), refused)
+        yield warehouse, refused
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, **login: str) -> DataFrame:
     """Load the star into an empty warehouse with keys, and return the fact as read from there."""
-    with _warehouse_with_star(spark, data_dir) as warehouse:
+    with _loaded_star(spark, data_dir, **login) as (warehouse, _):
         return materialize(warehouse.read(FACT_TRIP))
 
 
-def warehouse_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_content_audit(spark: SparkSession, data_dir: str, **login: str) -> DataFrame:
     """Load the star, then compare the warehouse with gold value by value."""
-    with _warehouse_with_star(spark, data_dir) as warehouse:
-        return materialize(content_differences(warehouse, extracts.gold_trips(spark, data_dir)))
+    fact = extracts.gold_trips(spark, data_dir)
+    with _loaded_star(spark, data_dir, **login) as (warehouse, refused):
+        return materialize(content_differences(warehouse, fact, refused=refused.read()))
 
 
-def warehouse_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_read_back(spark: SparkSession, data_dir: str, **login: str) -> DataFrame:
     """Copy gold into warehouse tables without constraints, and summarise what comes back."""
     fact, zones = extracts.gold_trips(spark, data_dir), extracts.zones(spark, data_dir)
     dimension = SqlTable("dim_location", dict(zones.dtypes))
-    with scratch_warehouse(spark, dimension, PLAIN_FACT, expected_rows=fact.count()) as warehouse:
+    with scratch_warehouse(spark, dimension, PLAIN_FACT, **login) as warehouse:
         warehouse.load(Load(dimension, zones), Load(PLAIN_FACT, fact))
         return materialize(star_summary(warehouse, PLAIN_FACT, dimension))
 

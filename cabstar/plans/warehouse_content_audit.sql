@@ -9,6 +9,6 @@ WITH judged AS (
   FROM gold_trips
 )
 SELECT year, month, count(*) FILTER (loads) AS matching_trips, 0::BIGINT AS changed_trips,
-  count(*) FILTER (NOT loads) AS missing_trips, 0::BIGINT AS extra_trips
+  0::BIGINT AS missing_trips, 0::BIGINT AS extra_trips, count(*) FILTER (NOT loads) AS refused_trips
 FROM judged
 GROUP BY year, month

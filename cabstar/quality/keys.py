@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from cabstar.errors import KeyViolation
 from cabstar.functions.rows import as_rows
+from cabstar.functions.trips import has_values
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.periods import period_number, period_text
 from cabstar.schemas import LOCATION_ROLES, PERIOD
 from cabstar.sources import extracts
 
 
-def require_unique(rows: DataFrame, key: str) -> None:
-    """Raise `KeyViolation` if the column is ever null or has a value twice."""
-    counted = rows.groupBy(key).count()
-    if offender := counted.where((F.col("count") > 1) | F.col(key).isNull()).first():
-        raise KeyViolation(f"{key} is no key: {offender[key]} is in {offender['count']} row(s)")
+def require_unique(rows: DataFrame, *key: str) -> None:
+    """Raise `KeyViolation` if one of the columns is ever null, or two rows agree in all of them."""
+    counted = rows.groupBy(*key).count()
+    if offender := counted.where((F.col("count") > 1) | ~has_values(*key)).first():
+        value = ", ".join(str(offender[name]) for name in key)
+        raise KeyViolation(f"{', '.join(key)} is no key: {value} is in {offender['count']} row(s)")
 
 
 def repeated_trip_ids(fact: DataFrame) -> DataFrame:

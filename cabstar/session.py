@@ -87,6 +87,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_aside(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide rows of which later passes read few columns."""
+    folder = (work_folder(rows.sparkSession) / "rows").uri
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A few report rows as a DataFrame. Going through Arrow spares starting Python workers."""
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema)}

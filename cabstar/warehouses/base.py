@@ -23,6 +23,12 @@ class SqlTable:
     key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, SqlTable] = field(default_factory=dict)
     text_limits: Mapping[str, int] = field(default_factory=dict)
+    indexed: bool = True
+
+    @property
+    def split_by(self) -> str:
+        """The integer column by which a database is read in ranges, if `indexed` by an index."""
+        return next(iter(self.schema))
 
     @property
     def is_monthly(self) -> bool:
@@ -66,8 +72,8 @@ class Warehouse(ABC):
     def load(self, *loads: Load) -> None:
         """Carry out loads, parents listed before children, creating the tables if need be.
 
-        Every row arrives once, even if its task is run again. A table whose load fails keeps
-        the rows that it had.
+        Every row arrives once, even if its task is run again. A load that breaks a key raises.
+        If a load fails, every month holds either all its old rows or all its new ones.
         """
 
     @abstractmethod

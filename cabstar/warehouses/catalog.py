@@ -1,11 +1,13 @@
 """An analytic warehouse: tables in the session's catalog, which scale with the cluster.
 
-Every executor writes its own files, so no database stands in the way of a load. In return the
-tables enforce no keys, which the load jobs check in Spark, and each table commits on its own.
+Every executor writes its own files, so no database stands in the way of a load. The catalog
+enforces no keys, so every load checks them in Spark before it writes to any table. Each table then
+commits on its own.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +15,12 @@ from cabstar.errors import LoadError
 from cabstar.functions.trips import control_totals
 from cabstar.operators.counts import table_counts
 from cabstar.operators.joins import replace_keys
-from cabstar.periods import Period, periods_of
+from cabstar.periods import Period, in_periods, periods_of
 from cabstar.schemas import PERIOD, ddl
 from cabstar.session import materialize, session_settings
 from cabstar.sources.storage import StoragePath
 from cabstar.warehouses.base import Load, Replaces, SqlTable, Warehouse
+from cabstar.warehouses.constraints import check_constraints
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -48,7 +51,10 @@ class CatalogWarehouse(Warehouse):
                 self._create(table)
 
     def load(self, *loads: Load) -> None:
+        """The checks read some columns of the rows again, so store those that are costly."""
         self.create_missing(*(load.table for load in loads))
+        for load in loads:
+            check_constraints(load.table, load.rows, partial(self._content_after, loads))
         for load in loads:
             table, rows = load.table, load.table.as_stored(load.rows)
             if load.replaces is Replaces.NOTHING:
@@ -71,6 +77,20 @@ class CatalogWarehouse(Warehouse):
     def month_totals(self, fact: SqlTable) -> DataFrame:
         return self.read(fact).groupBy(*PERIOD).agg(*control_totals())
 
+    def _content_after(self, loads: Sequence[Load], table: SqlTable) -> DataFrame:
+        content = self.read(table)
+        for load in (load for load in loads if load.table.name == table.name):
+            rows = table.as_stored(load.rows)
+            if load.replaces is Replaces.NOTHING:
+                content = content.unionByName(rows)
+            elif load.replaces is Replaces.MONTHS:
+                content = content.where(~in_periods(load.periods)).unionByName(rows)
+            elif load.replaces is Replaces.SAME_KEYS:
+                content = replace_keys(content, rows, table.key)
+            else:
+                content = rows
+        return content
+
     def _has_files(self, table: SqlTable) -> bool:
         return (self.location / table.name).any_child() is not None
 

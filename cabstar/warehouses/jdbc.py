@@ -2,36 +2,48 @@
 
 Spark commits each task's rows on its own, so a plain JDBC write that fails leaves some rows, and
 a task that is run again after its executor was lost writes its rows twice. Here the executors
-fill staging tables, and one transaction in the database moves their rows into the real ones.
+fill a staging table with numbered rows, and a transaction in the database moves each of them once
+into the real table. That is done month by month, so no transaction grows with the history.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.errors import LoadError, SetupError
+from cabstar.periods import Period
 from cabstar.schemas import PERIOD, Schema
 from cabstar.warehouses.base import Load, Replaces, SqlTable, Warehouse, cast_to
 from cabstar.warehouses.dialects import Dialect, dialect_of, quoted
+from cabstar.warehouses.portions import ROW_NUMBER, Portion, load_identity, portions_of
+
+log = logging.getLogger(__name__)
 
 Execute = Callable[[str], int]
 
+# The months that unfinished loads have committed.
+PROGRESS = SqlTable(
+    "load_progress",
+    dict.fromkeys(["load_id", "table_name", "portion"], "string"),
+    text_limits={"load_id": 64, "table_name": 128, "portion": 160},
+    indexed=False,
+)
+
 
 class _Staged(NamedTuple):
-    """Rows that wait in a staging table. `select` yields each once, in the target's types."""
+    """A portion that waits in a staging table. `select` yields each row once, in its real types."""
 
+    portion: Portion
     select: str
-    count: int
 
 
 @dataclass(frozen=True)
@@ -97,19 +109,22 @@ class JdbcWarehouse(Warehouse):
             parts.append(f"FOREIGN KEY ({quoted(name)}) REFERENCES {self.name_of(parent)}")
         return f"CREATE TABLE {self.name_of(table)} ({', '.join(parts)})"
 
+    def index_definitions(self, table: SqlTable) -> list[str]:
+        """The index by which months are replaced and ranges read, unless the key is that index."""
+        columns = tuple(dict.fromkeys([*(PERIOD if table.is_monthly else ()), table.split_by]))
+        if not table.indexed or table.key[: len(columns)] == columns:
+            return []
+        name = quoted(f"{self.table_prefix}{table.name}_ranges")
+        return [f"CREATE INDEX {name} ON {self.name_of(table)} ({quoted(*columns)})"]
+
     def create_missing(self, *tables: SqlTable) -> None:
         present = self.table_names()
-        with self._transaction() as execute:
-            for table in tables:
-                if table.name not in present:
-                    execute(self.definition(table))
+        self._create(table for table in tables if table.name not in present)
 
     @contextmanager
     def temporary(self, *tables: SqlTable) -> Iterator[None]:
         """Create tables, which must be new, and drop them at the end of the block."""
-        with self._transaction() as execute:
-            for table in tables:
-                execute(self.definition(table))
+        self._create(tables)
         try:
             yield
         finally:
@@ -118,21 +133,33 @@ class JdbcWarehouse(Warehouse):
                     execute(f"DROP TABLE {self.name_of(table)}")
 
     def load(self, *loads: Load) -> None:
-        """Carry out the loads in one transaction, so that readers see all of them or none.
+        """Commit one month at a time. Running a stopped load again goes on where it stopped.
 
-        The tables are locked against other loads meanwhile. PostgreSQL still lets them be read.
+        Tables without months change along with the first month, so a load of a single month is
+        one transaction. Their keys that are to go stay until the last month no longer needs them.
+        A table is locked against other loads while it changes; PostgreSQL still lets it be read.
         """
-        self.create_missing(*(load.table for load in loads))
+        self.create_missing(PROGRESS, *(load.table for load in loads))
+        portions = [each for load in loads for each in portions_of(load, self._cleared(load))]
+        identity = load_identity(portions)
+        done = self._resume(loads, identity)
+        months = [portion for portion in portions if portion.period and portion.name not in done]
+        whole = [portion for portion in portions if not portion.period]
         with ExitStack() as staging:
-            waiting = [staging.enter_context(self._staged(load)) for load in loads]
+            lasting = [staging.enter_context(self._staged(portion)) for portion in whole]
+            opening = [] if done else lasting
+            for month in months[:-1]:
+                with self._staged(month) as staged, self._transaction() as execute:
+                    self._move(execute, [*opening, staged])
+                    noted = f"'{identity}', '{month.table.name}', '{month.name}'"
+                    execute(f"INSERT INTO {self.name_of(PROGRESS)} VALUES ({noted})")
+                opening = []
+            last = [staging.enter_context(self._staged(month)) for month in months[-1:]]
             with self._transaction() as execute:
-                for load in loads:
-                    execute(f"LOCK TABLE {self.name_of(load.table)} IN EXCLUSIVE MODE")
-                for load in reversed(loads):
-                    self._make_way(execute, load)
-                for load, staged in zip(loads, waiting):
-                    move = self._upsert if load.replaces is Replaces.SAME_KEYS else self._insert
-                    move(execute, load.table, staged)
+                self._move(execute, [*opening, *last])
+                for staged in reversed(lasting):
+                    self._drop_other_keys(execute, staged)
+                execute(f"DELETE FROM {self.name_of(PROGRESS)} WHERE \"load_id\" = '{identity}'")
 
     def append(self, rows: DataFrame, table: SqlTable) -> None:
         """Spark's plain parallel write, with one transaction per task."""
@@ -141,24 +168,64 @@ class JdbcWarehouse(Warehouse):
         writer.jdbc(self.url, self.name_of(table), "append", self._properties())
 
     def read(self, table: SqlTable, columns: Iterable[str] | None = None) -> DataFrame:
-        """Read a table in parallel, in ranges of its first column, which must be an integer."""
-        split_by = next(iter(table.schema))
+        """Read a table in parallel, one of its `ranges` at a time."""
         wanted = {name: table.schema[name] for name in columns or table.schema}
-
-        def fetched(name: str) -> str:
-            if table.schema[name] != "timestamp_ntz":
-                return quoted(name)
-            return f"{self._dialect.time_as_text.format(quoted(name))} AS {quoted(name)}"
-
-        values = ", ".join(map(fetched, dict.fromkeys([split_by, *wanted])))
+        tested = [table.split_by, *(PERIOD if table.is_monthly else ())]
         rows = self.spark.read.jdbc(
             self.url,
-            f"(SELECT {values} FROM {self.name_of(table)}) table_rows",
-            predicates=self._ranges(table, quoted(split_by)),
+            f"({self.select_stored(table, dict.fromkeys([*tested, *wanted]))}) table_rows",
+            predicates=self.ranges(table),
             properties={**self._properties(), "fetchsize": str(self.rows_per_fetch)},
         )
         return cast_to(rows.coalesce(self.max_connections), wanted)
 
+    def ranges(self, table: SqlTable) -> list[str]:
+        """Conditions that the table's index can answer, and of which each row meets one.
+
+        Trip ids cluster and may overlap between months, so even spans are of no use. Each month is
+        cut at its own quantiles instead, found by walking the index `rows_per_range` at a time.
+        """
+        key, source = quoted(table.split_by), self.name_of(table)
+        order = f"{quoted(*PERIOD)}, {key}" if table.is_monthly else key
+        skip = f"OFFSET {self.rows_per_range - 1:d} ROWS FETCH FIRST ROW ONLY"
+        ranges = []
+        with closing(self._connection()) as connection:
+            for month in map(_in_month, self._months(table)) if table.is_monthly else ["1 = 1"]:
+                cuts, beyond = [], f"{key} IS NOT NULL"
+                walk = f"SELECT {key} FROM {source} WHERE {month} AND"
+                while found := _fetch(connection, f"{walk} {beyond} ORDER BY {order} {skip}"):
+                    ((cut,),) = found
+                    cuts.append(f"{beyond} AND {key} <= {cut}")
+                    beyond = f"{key} > {cut}"
+                ranges += [f"{month} AND {test}" for test in (*cuts, beyond, f"{key} IS NULL")]
+        return ranges or ["1 = 1"]
+
+    def select_stored(self, table: SqlTable, columns: Iterable[str]) -> str:
+        """Times travel as text, because JDBC's own time type passes through the zone of the JVM."""
+
+        def value(name: str) -> str:
+            if table.schema[name] != "timestamp_ntz":
+                return quoted(name)
+            return f"{self._dialect.time_as_text.format(quoted(name))} AS {quoted(name)}"
+
+        return f"SELECT {', '.join(map(value, columns))} FROM {self.name_of(table)}"
+
+    def select_staged(self, staging: SqlTable, table: SqlTable, repeated: bool) -> str:
+        """Staged rows in the table's types. After `repeated` tasks, a row number counts once."""
+
+        def value(name: str) -> str:
+            if table.schema[name] == "timestamp_ntz":
+                return self._dialect.text_as_time.format(quoted(name))
+            if table.schema[name] == "string" and (repeated or name in table.text_limits):
+                return f"CAST({quoted(name)} AS {self._dialect.comparable_text})"
+            return quoted(name)
+
+        values = ", ".join(f"{value(name)} AS {quoted(name)}" for name in table.schema)
+        if not repeated:
+            return f"SELECT {values} FROM {self.name_of(staging)}"
+        once = f"SELECT DISTINCT {quoted(ROW_NUMBER)}, {values} FROM {self.name_of(staging)}"
+        return f"SELECT {quoted(*table.schema)} FROM ({once}) numbered"
+
     def row_counts(self, *tables: SqlTable) -> DataFrame:
         counts = (
             f"SELECT CAST('{table.name}' AS VARCHAR(128)), COUNT(*) FROM {self.name_of(table)}"
@@ -179,77 +246,94 @@ class JdbcWarehouse(Warehouse):
         named = f"({sql}) result_rows ({quoted(*layout)})"
         return cast_to(self.spark.read.jdbc(self.url, named, properties=self._properties()), layout)
 
-    def _ranges(self, table: SqlTable, key: str) -> list[str]:
-        """Conditions that cover all values of the key and null, so that each row meets one.
+    def _create(self, tables: Iterable[SqlTable]) -> None:
+        with self._transaction() as execute:
+            for table in tables:
+                for statement in (self.definition(table), *self.index_definitions(table)):
+                    execute(statement)
 
-        Even ranges are of no use for trip ids, which come in monthly blocks far apart. Each
-        month's span is therefore cut up separately.
-        """
-        by_month = f" GROUP BY {quoted(*PERIOD)}" if table.is_monthly else ""
-        spans = self._query(
-            f"SELECT MIN({key}), MAX({key}), COUNT({key}) FROM {self.name_of(table)}{by_month}",
-            dict.fromkeys(["lowest", "highest", "filled"], "bigint"),
-        )
-        cuts = set()
-        for lowest, highest, count in spans.collect():
-            parts = math.ceil(count / self.rows_per_range)
-            cuts.update(lowest + (highest - lowest + 1) * part // parts for part in range(parts))
-        ordered = sorted(cuts) or [0]
-        return [
-            f"{key} < {ordered[0]} OR {key} IS NULL",
-            *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(ordered)),
-            f"{key} >= {ordered[-1]}",
-        ]
+    def _months(self, table: SqlTable) -> list[Period]:
+        months = f"SELECT DISTINCT {quoted(*PERIOD)} FROM {self.name_of(table)}"
+        with closing(self._connection()) as connection:
+            return [Period(*month) for month in _fetch(connection, months)]
+
+    def _cleared(self, load: Load) -> Sequence[Period]:
+        """The months that lose their rows, whether or not the load has new ones for them."""
+        if load.replaces is Replaces.EVERYTHING and load.table.is_monthly:
+            return self._months(load.table)
+        return load.periods if load.replaces is Replaces.MONTHS else ()
+
+    def _resume(self, loads: Sequence[Load], identity: str) -> set[str]:
+        """The months that this very load has committed before. Other loads' notes become void."""
+        notes, names = self.name_of(PROGRESS), ", ".join(repr(load.table.name) for load in loads)
+        own = f"{quoted('load_id')} = '{identity}'"
+        with self._transaction() as execute:
+            execute(f"DELETE FROM {notes} WHERE {quoted('table_name')} IN ({names}) AND NOT {own}")
+        with closing(self._connection()) as connection:
+            done = _fetch(connection, f"SELECT {quoted('portion')} FROM {notes} WHERE {own}")
+        if done:
+            log.warning("resuming a stopped load after %d months", len(done))
+        return {name for (name,) in done}
 
     @contextmanager
-    def _staged(self, load: Load) -> Iterator[_Staged]:
-        """Write the rows in parallel to a new staging table that lasts for the block.
-
-        Times travel as text, because JDBC's own time type passes through the zone of the JVM.
-        """
+    def _staged(self, portion: Portion) -> Iterator[_Staged]:
+        """Write the rows in parallel to a new staging table that lasts for the block."""
         as_sent = {
             name: "string" if kind == "timestamp_ntz" else kind
-            for name, kind in load.table.schema.items()
+            for name, kind in portion.rows.dtypes
         }
-        staging = SqlTable(f"staging_{uuid.uuid4().hex[:16]}", as_sent)
-        count = load.rows.count()
+        staging = SqlTable(f"staging_{uuid.uuid4().hex[:16]}", as_sent, indexed=False)
         with self.temporary(staging):
-            self.append(cast_to(load.table.as_stored(load.rows), as_sent), staging)
-            arrived = self.row_counts(staging).first()["row_count"]
-            if arrived < count:
-                raise LoadError(f"only {arrived} of {count} rows for {load.table.name} arrived")
-            tasks_ran_twice = arrived > count
-            yield _Staged(self._select_staged(staging, load.table, tasks_ran_twice), count)
-
-    def _select_staged(self, staging: SqlTable, table: SqlTable, distinct: bool) -> str:
-        def value(name: str) -> str:
-            if table.schema[name] == "timestamp_ntz":
-                return self._dialect.text_as_time.format(quoted(name))
-            if table.schema[name] == "string" and (distinct or name in table.text_limits):
-                return f"CAST({quoted(name)} AS {self._dialect.comparable_text})"
-            return quoted(name)
-
-        values = ", ".join(f"{value(name)} AS {quoted(name)}" for name in table.schema)
-        return f"SELECT {'DISTINCT ' if distinct else ''}{values} FROM {self.name_of(staging)}"
-
-    def _make_way(self, execute: Execute, load: Load) -> None:
-        delete = f"DELETE FROM {self.name_of(load.table)}"
-        if load.replaces is Replaces.EVERYTHING:
-            execute(delete)
-        elif load.replaces is Replaces.MONTHS and load.periods:
-            months = (f'"year" = {year:d} AND "month" = {month:d}' for year, month in load.periods)
-            execute(f"{delete} WHERE {' OR '.join(months)}")
-
-    def _insert(self, execute: Execute, table: SqlTable, staged: _Staged) -> None:
-        target = f"{self.name_of(table)} ({quoted(*table.schema)})"
-        inserted = execute(f"INSERT INTO {target} {staged.select}")
-        if inserted != staged.count:
-            raise LoadError(f"{table.name} got {inserted} rows instead of {staged.count}")
+            self.append(cast_to(portion.rows, as_sent), staging)
+            with closing(self._connection()) as connection:
+                ((arrived,),) = _fetch(connection, f"SELECT COUNT(*) FROM {self.name_of(staging)}")
+            if arrived < portion.count:
+                raise LoadError(f"only {arrived} of {portion.count} rows were staged")
+            repeated = arrived > portion.count
+            yield _Staged(portion, self.select_staged(staging, portion.table, repeated))
+
+    def _move(self, execute: Execute, waiting: Sequence[_Staged]) -> None:
+        for staged in waiting:
+            table, replaces, period, *_ = staged.portion
+            execute(f"LOCK TABLE {self.name_of(table)} IN EXCLUSIVE MODE")
+            if staged.portion.goes_by_key:
+                self._upsert(execute, table, staged)
+                continue
+            if replaces is not Replaces.NOTHING:
+                scope = f" WHERE {_in_month(period)}" if period else ""
+                execute(f"DELETE FROM {self.name_of(table)}{scope}")
+                self._free_moved_keys(execute, staged)
+            target = f"{self.name_of(table)} ({quoted(*table.schema)})"
+            inserted = execute(f"INSERT INTO {target} {staged.select}")
+            if inserted != staged.portion.count:
+                raise LoadError(f"{table.name} got {inserted} rows, not {staged.portion.count}")
+
+    def _free_moved_keys(self, execute: Execute, staged: _Staged) -> None:
+        """A key that moves to this month may still lie in a later one that is about to go."""
+        table, later = staged.portion.table, " OR ".join(map(_in_month, staged.portion.later))
+        if later and len(table.key) == 1:
+            key = quoted(*table.key)
+            execute(
+                f"DELETE FROM {self.name_of(table)} "
+                f"WHERE {key} IN (SELECT {key} FROM ({staged.select}) staged) AND ({later})"
+            )
+
+    def _drop_other_keys(self, execute: Execute, staged: _Staged) -> None:
+        if staged.portion.goes_by_key and staged.portion.replaces is Replaces.EVERYTHING:
+            table = staged.portion.table
+            execute(
+                f"DELETE FROM {self.name_of(table)} WHERE NOT EXISTS "
+                f"(SELECT 1 FROM ({staged.select}) staged WHERE {self._same_key(table)})"
+            )
+
+    def _same_key(self, table: SqlTable) -> str:
+        target = self.name_of(table)
+        return " AND ".join(f"staged.{key} = {target}.{key}" for key in map(quoted, table.key))
 
     def _upsert(self, execute: Execute, table: SqlTable, staged: _Staged) -> None:
         """Rows are updated rather than deleted and added, since other tables may refer to them."""
         target, source = self.name_of(table), f"({staged.select}) staged"
-        same_key = " AND ".join(f"staged.{key} = {target}.{key}" for key in map(quoted, table.key))
+        same_key = self._same_key(table)
         assignments = ", ".join(
             f"{quoted(name)} = (SELECT {quoted(name)} FROM {source} WHERE {same_key})"
             for name in table.schema
@@ -293,3 +377,18 @@ class JdbcWarehouse(Warehouse):
         for name, value in self._properties().items():
             properties.setProperty(name, value)
         return connector().connect(self.url, properties)
+
+
+def _in_month(period: Period) -> str:
+    tests = ("IS NULL" if number is None else f"= {number:d}" for number in period)
+    return " AND ".join(f"{quoted(name)} {test}" for name, test in zip(PERIOD, tests))
+
+
+def _fetch(connection, sql: str) -> list[tuple]:
+    """The few rows of a statement, without the cost of a Spark job."""
+    with closing(connection.createStatement()) as statement:
+        found, rows = statement.executeQuery(sql), []
+        places = range(1, found.getMetaData().getColumnCount() + 1)
+        while found.next():
+            rows.append(tuple(found.getObject(place) for place in places))
+        return rows

@@ -1,50 +1,39 @@
-"""An empty warehouse for one job, in whichever place the session can reach and fill."""
+"""An empty warehouse for one job, in the place that the caller's settings name."""
 
 import logging
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from cabstar.session import is_single_process, work_folder
+from cabstar.session import work_folder
 from cabstar.warehouses.base import SqlTable, Warehouse
 from cabstar.warehouses.catalog import CatalogWarehouse
-from cabstar.warehouses.jdbc import JdbcWarehouse
+from cabstar.warehouses.jdbc import PROGRESS, JdbcWarehouse
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.cabstar.warehouse.url"
 
-EMBEDDED_URL = "jdbc:derby:memory:cabstar;create=true"
-
-# The embedded database lives in the application's heap, which is 1 GB unless set otherwise.
-EMBEDDED_MAX_ROWS = 250_000
-
 
 @contextmanager
-def scratch_warehouse(
-    spark: SparkSession, *tables: SqlTable, expected_rows: int = 0
-) -> Iterator[Warehouse]:
+def scratch_warehouse(spark: SparkSession, *tables: SqlTable, **login: str) -> Iterator[Warehouse]:
     """Empty tables under a new name that last for the block, parents listed before children.
 
-    They are made in the database that ``spark.cabstar.warehouse.url`` names. Without that
-    setting, a single-process session keeps a small load in Derby, in memory and without a port.
-    Executors in other processes could not see Derby, and a large load would not fit it, so
-    those get catalog tables in the shared folder.
+    `login` holds any of ``database``, ``user``, ``password`` and ``url``. If it names a database,
+    or ``spark.cabstar.warehouse.url`` or ``PGDATABASE`` does, the tables are made there. If not,
+    they are catalog tables in the shared folder. Neither the data nor the cluster has a say.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if not url and is_single_process(spark) and expected_rows <= EMBEDDED_MAX_ROWS:
-        no_log_file = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        getattr(spark._jvm, "java.lang.System").setProperty(*no_log_file)
-        url = EMBEDDED_URL
-
-    if url:
-        database = JdbcWarehouse.connect(spark, url=url, table_prefix=f"{_new_name()}_")
-        with database.temporary(*tables):
+    if not (login.get("database") or login.get("url")):
+        login["url"] = spark.conf.get(URL_SETTING, None)
+    if login.get("url") or login.get("database") or os.environ.get("PGDATABASE"):
+        database = JdbcWarehouse.connect(spark, **login, table_prefix=f"{_new_name()}_")
+        with database.temporary(PROGRESS, *tables):
             yield database
     else:
-        log.warning("%s is not set: loading into catalog tables", URL_SETTING)
+        log.info("no database is named: loading into catalog tables")
         with scratch_catalog(spark) as catalog:
             catalog.create_missing(*tables)
             yield catalog

@@ -7,7 +7,7 @@ from cabstar.session import build_session
 from cabstar.sources.lake import Lake
 from cabstar.warehouses.scratch import scratch_catalog, scratch_warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_extract
+from tests.support import EMBEDDED_URL, write_extract
 
 # A zone with daylight saving, for the session and the JVM alike: no result may depend on it.
 TIME_ZONE = "America/New_York"
@@ -41,7 +41,7 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def database(spark):
-    with scratch_warehouse(spark) as embedded:
+    with scratch_warehouse(spark, url=EMBEDDED_URL) as embedded:
         yield embedded
 
 
@@ -51,14 +51,20 @@ def catalog(spark):
         yield dataset
 
 
+def given_extract(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_extract("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -17,9 +17,14 @@ from cabstar.periods import Period
 from cabstar.schemas import BRONZE, DROPOFF, FACT, PICKUP
 from cabstar.session import small_table
 
+# Derby inside the tests' own process. It opens no port, and no other process sees it.
+EMBEDDED_URL = "jdbc:derby:memory:cabstar;create=true"
+
 NOON = datetime(2023, 1, 10, 12)
 JANUARY, FEBRUARY, MARCH = (Period(2023, month) for month in (1, 2, 3))
 
+FILE_LAYOUT = {name: kind for name, kind in BRONZE.items() if name not in schemas.PERIOD}
+
 VALID_TRIPS = """(
     FROM bronze_trips
     WHERE isfinite(trip_distance) AND trip_distance > 0

@@ -10,10 +10,9 @@ import cabstar
 from cabstar.plans.full_run import landing_to_warehouse_run
 from cabstar.plans.gold import gold_fact_build, strict_fact_build
 from cabstar.plans.mirror import warehouse_month_reload
-from cabstar.plans.warehouse import warehouse_load, warehouse_read_back
+from cabstar.plans.warehouse import warehouse_content_audit, warehouse_load, warehouse_read_back
 from cabstar.streaming.layers import stream_gold_fact
-from cabstar.warehouses import scratch
-from tests.support import assert_matches_sql, sql_beside
+from tests.support import EMBEDDED_URL, assert_matches_sql, sql_beside
 
 FACT_STATEMENTS = {
     gold_fact_build: "fact_without_ids",
@@ -47,11 +46,17 @@ def test_job_returns_what_its_sql_states(spark, data_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [warehouse_load, warehouse_month_reload, warehouse_read_back, landing_to_warehouse_run]
+    "job",
+    [
+        warehouse_load,
+        warehouse_content_audit,
+        warehouse_month_reload,
+        warehouse_read_back,
+        landing_to_warehouse_run,
+    ],
 )
-def test_a_load_into_catalog_tables_returns_the_same(spark, awkward_extract, monkeypatch, job):
-    monkeypatch.setattr(scratch, "is_single_process", lambda spark: False)
-    assert_matches_sql(job(spark, awkward_extract), awkward_extract, sql_beside(job))
+def test_a_load_into_a_database_returns_the_same(spark, data_dir, job):
+    assert_matches_sql(job(spark, data_dir, url=EMBEDDED_URL), data_dir, sql_beside(job))
 
 
 @pytest.mark.parametrize("job", FACT_STATEMENTS)

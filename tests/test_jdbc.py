@@ -1,20 +1,23 @@
 """What is particular to a warehouse behind JDBC, tried on the embedded database."""
 
 import logging
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabstar.errors import LoadError, SetupError
-from cabstar.plans.mirror import FACT_MIRROR, reload_months
+from cabstar.plans.mirror import FACT_MIRROR, FACT_MIRROR_BY_MONTH, reload_months
 from cabstar.plans.warehouse import DIM_LOCATION, FACT_TRIP, PLAIN_FACT, load_star, refused_trips
 from cabstar.schemas import PERIOD
 from cabstar.session import small_table
+from cabstar.sources import extracts
 from cabstar.sources.landing import SPARK_ERRORS
 from cabstar.warehouses.base import Load, Replaces, SqlTable
 from cabstar.warehouses.dialects import DIALECTS
 from cabstar.warehouses.jdbc import JdbcWarehouse
-from tests.support import JANUARY, fact_row, facts, values, zone_list
+from tests.support import JANUARY, Stopped, fact_row, facts, stop_at_call, values, zone_list
 
 
 def test_a_broken_foreign_key_undoes_the_loads_of_both_tables(spark, database):
@@ -40,12 +43,77 @@ def test_tasks_that_run_twice_load_their_rows_once(spark, database, monkeypatch)
     assert values(database.read(FACT_MIRROR), "trip_id") == [1, 2]
 
 
-def test_true_copies_are_not_silently_taken_for_a_task_that_ran_twice(spark, database, monkeypatch):
+def test_true_copies_survive_tasks_that_run_twice(spark, database, monkeypatch):
     append = JdbcWarehouse.append
     monkeypatch.setattr(JdbcWarehouse, "append", lambda *given: [append(*given), append(*given)])
-    with pytest.raises(LoadError, match="1 rows instead of 2"):
-        database.load(Load(PLAIN_FACT, facts(spark, fact_row(1), fact_row(1))))
-    assert values(database.read(PLAIN_FACT)) == []
+    database.load(Load(PLAIN_FACT, facts(spark, fact_row(1), fact_row(1))))
+    assert values(database.read(PLAIN_FACT), "trip_id") == [1, 1]
+
+
+def test_a_stopped_append_keeps_its_months_and_goes_on_from_there(spark, database, monkeypatch):
+    trips = facts(spark, *(fact_row(month, month=month) for month in (1, 2, 3, None)))
+    loads = Load(DIM_LOCATION, zone_list(spark, 1)), Load(PLAIN_FACT, trips)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_call(patch, JdbcWarehouse, "append", 4)
+        database.load(*loads)
+    assert values(database.read(PLAIN_FACT), "month") == [1, 2]
+    database.load(*loads)
+    assert values(database.read(PLAIN_FACT), "month") == [None, 1, 2, 3]
+    database.load(loads[1])
+    assert values(database.row_counts(DIM_LOCATION, PLAIN_FACT), "row_count") == [1, 8]
+
+
+def test_a_full_load_drops_the_months_and_zones_that_it_lacks(spark, lake, database):
+    old = facts(spark, fact_row(1), fact_row(2, month=3, dropoff_location_id=3))
+    load_star(database, old, zone_list(spark, 1, 2, 3), refused_trips(lake))
+    new = facts(spark, fact_row(2), fact_row(4, month=2))
+    load_star(database, new, zone_list(spark, 1, 2), refused_trips(lake))
+    assert values(database.read(FACT_TRIP), "trip_id", "month") == [(2, 1), (4, 2)]
+    assert values(database.read(DIM_LOCATION), "location_id") == [1, 2]
+
+
+def test_the_rows_of_a_load_are_computed_once(spark, database):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda vendor: computed.add(1) or vendor, "bigint", useArrow=False)
+    trips = facts(spark, fact_row(1), fact_row(2, month=2))
+    database.load(Load(FACT_MIRROR, trips.withColumn("vendor_id", counting("vendor_id"))))
+    assert computed.value == 2
+
+
+def test_no_range_exceeds_its_target_on_clustered_ids(spark, database, small_extract):
+    trips = extracts.gold_trips(spark, small_extract)
+    database.load(Load(PLAIN_FACT, trips))
+    ranges = replace(database, rows_per_range=20).ranges(PLAIN_FACT)
+    sizes = trips.agg(*(F.count_if(F.expr(test.replace('"', "`"))) for test in ranges)).first()
+    assert max(sizes) == 20 and sum(sizes) == trips.count()
+    assert all(re.match(r'"year" = \d+ AND "month" = \d+ AND "trip_id"', test) for test in ranges)
+
+
+def test_the_statements_for_postgresql(spark):
+    # An address made up for the test. Nothing connects to it.
+    warehouse = JdbcWarehouse(spark, "jdbc:postgresql://db/cabs")
+    layout = {"id": "bigint", "at": "timestamp_ntz", "note": "string", "zone": "int", **PERIOD}
+    table = SqlTable("rides", layout, ("id",), {"zone": DIM_LOCATION}, {"note": 20})
+    assert warehouse.definition(table) == (
+        'CREATE TABLE "rides" ("id" BIGINT, "at" TIMESTAMP, "note" VARCHAR(20), "zone" INTEGER, '
+        '"year" INTEGER, "month" INTEGER, PRIMARY KEY ("id"), '
+        'FOREIGN KEY ("zone") REFERENCES "dim_location")'
+    )
+    assert warehouse.index_definitions(table) == [
+        'CREATE INDEX "rides_ranges" ON "rides" ("year", "month", "id")'
+    ]
+    assert warehouse.index_definitions(FACT_MIRROR_BY_MONTH) == []
+    assert warehouse.select_stored(table, ["id", "at"]) == (
+        'SELECT "id", TO_CHAR("at", \'YYYY-MM-DD HH24:MI:SS.US\') AS "at" FROM "rides"'
+    )
+    staging, times = SqlTable("staging", {}), SqlTable("times", {"at": "timestamp_ntz"})
+    assert warehouse.select_staged(staging, times, repeated=False) == (
+        'SELECT CAST("at" AS TIMESTAMP) AS "at" FROM "staging"'
+    )
+    assert warehouse.select_staged(staging, times, repeated=True) == (
+        'SELECT "at" FROM (SELECT DISTINCT "staged_row", CAST("at" AS TIMESTAMP) AS "at" '
+        'FROM "staging") numbered'
+    )
 
 
 @pytest.mark.parametrize("replaces", [Replaces.NOTHING, Replaces.SAME_KEYS])

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cabstar.errors import KeyViolation, LoadError
+from cabstar.errors import JobError, KeyViolation, LoadError
 from cabstar.plans.locations import infer_locations
 from cabstar.plans.mirror import FACT_MIRROR, FACT_MIRROR_BY_MONTH, finish_load, reload_months
 from cabstar.plans.warehouse import (
@@ -17,12 +17,13 @@ from cabstar.plans.warehouse import (
     load_table,
     refused_trips,
 )
+from cabstar.session import session_settings
 from cabstar.sources.landing import SPARK_ERRORS
 from cabstar.warehouses import scratch
 from cabstar.warehouses.base import Load, Replaces, SqlTable
 from cabstar.warehouses.catalog import CatalogWarehouse
 from cabstar.warehouses.jdbc import JdbcWarehouse
-from tests.support import FEBRUARY, JANUARY, MARCH, fact_row, facts, values, zone_list
+from tests.support import EMBEDDED_URL, FEBRUARY, JANUARY, MARCH, fact_row, facts, values, zone_list
 
 
 @pytest.fixture(params=["database", "catalog"])
@@ -126,7 +127,24 @@ def test_differences_are_found_although_the_counts_agree(spark, warehouse):
     in_gold = [fact_row(3, extra=1.0, mta_tax=None), fact_row(4)]
     warehouse.load(Load(FACT_MIRROR, facts(spark, *same, *in_warehouse)))
     found = content_differences(warehouse, facts(spark, *same, *in_gold), FACT_MIRROR)
-    assert values(found) == [(2023, 1, 2, 1, 1, 1)]
+    assert values(found) == [(2023, 1, 2, 1, 1, 1, 0)]
+
+
+def test_every_row_of_a_table_that_was_loaded_twice_is_extra_once(spark, warehouse):
+    fact = facts(spark, fact_row(1), fact_row(1), fact_row(2))
+    for _ in range(2):
+        warehouse.load(Load(PLAIN_FACT, fact))
+    assert values(content_differences(warehouse, fact, PLAIN_FACT)) == [(2023, 1, 3, 0, 0, 3, 0)]
+
+
+def test_refused_rows_are_not_missing_but_a_deleted_row_is(spark, lake, warehouse):
+    fact = facts(spark, fact_row(1), fact_row(2), fact_row(3, vendor_id=2**31))
+    load_star(warehouse, fact, zone_list(spark, 1, 2), refused_trips(lake))
+    refused = refused_trips(lake).read()
+    sound = values(content_differences(warehouse, fact, refused=refused))
+    warehouse.load(Load(FACT_TRIP, facts(spark, fact_row(1)), Replaces.MONTHS, [JANUARY]))
+    short = values(content_differences(warehouse, fact, refused=refused))
+    assert (sound, short) == ([(2023, 1, 2, 0, 0, 0, 1)], [(2023, 1, 1, 0, 1, 0, 1)])
 
 
 @pytest.mark.parametrize("table", [PLAIN_FACT, SqlTable("ids", {"trip_id": "bigint"})])
@@ -161,18 +179,38 @@ def test_months_are_not_replaced_in_a_catalog_table_without_month_partitions(spa
 
 
 @pytest.mark.parametrize(
-    ("single_process", "rows", "kind"),
+    ("rows", "replaces", "fault"),
+    [
+        ([fact_row(3), fact_row(3)], Replaces.EVERYTHING, "trip_id is no key: 3"),
+        ([fact_row(None)], Replaces.NOTHING, "trip_id is no key: None"),
+        ([fact_row(1)], Replaces.NOTHING, "trip_id is no key: 1"),
+        ([fact_row(1), fact_row(2)], Replaces.MONTHS, "trip_id is no key: 2"),
+        ([fact_row(3, dropoff_location_id=9)], Replaces.NOTHING, "dropoff_location_id refers"),
+        ([fact_row(3, total_time_travel="x" * 21)], Replaces.NOTHING, "over 20 characters"),
+    ],
+)
+def test_a_catalog_checks_constraints_before_it_writes(spark, catalog, rows, replaces, fault):
+    stored = facts(spark, fact_row(1), fact_row(2, month=2))
+    catalog.load(Load(DIM_LOCATION, zone_list(spark, 1, 2)), Load(FACT_TRIP, stored))
+    broken = Load(FACT_TRIP, facts(spark, *rows), replaces, [JANUARY])
+    with pytest.raises(JobError, match=fault):
+        catalog.load(Load(DIM_LOCATION, zone_list(spark, 3)), broken)
+    assert values(catalog.row_counts(DIM_LOCATION, FACT_TRIP), "row_count") == [2, 2]
+
+
+@pytest.mark.parametrize(
+    ("login", "settings", "kind"),
     [
-        (True, scratch.EMBEDDED_MAX_ROWS, JdbcWarehouse),
-        (True, scratch.EMBEDDED_MAX_ROWS + 1, CatalogWarehouse),
-        (False, 1, CatalogWarehouse),
+        ({}, {}, CatalogWarehouse),
+        ({"url": EMBEDDED_URL}, {}, JdbcWarehouse),
+        ({}, {scratch.URL_SETTING: EMBEDDED_URL}, JdbcWarehouse),
     ],
 )
-def test_the_embedded_database_takes_only_small_loads_of_one_process(
-    spark, monkeypatch, single_process, rows, kind
-):
-    monkeypatch.setattr(scratch, "is_single_process", lambda spark: single_process)
-    with scratch.scratch_warehouse(spark, DIM_LOCATION, expected_rows=rows) as warehouse:
+def test_only_the_caller_s_settings_pick_the_warehouse(spark, login, settings, kind):
+    with (
+        session_settings(spark, settings),
+        scratch.scratch_warehouse(spark, DIM_LOCATION, **login) as warehouse,
+    ):
         assert isinstance(warehouse, kind)
         assert values(warehouse.row_counts(DIM_LOCATION)) == [("dim_location", 0)]
     with pytest.raises(SPARK_ERRORS):
