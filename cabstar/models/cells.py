@@ -5,10 +5,8 @@ are then read once, and the optimiser's many passes run over a table whose size
 the features and not by the history.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -16,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions.rows import as_rows
-from cabstar.functions.trips import has_values, sums, trip_count
+from cabstar.functions.trips import trip_count
+from cabstar.operators.joins import broadcast_if_small
+from cabstar.operators.ranks import with_rows_before
 from cabstar.periods import Period
-from cabstar.session import materialize
+from cabstar.session import materialize, small_table
 
 # Earlier months of an extract train its models; this one and later ones are scored.
 FIRST_SCORED_PERIOD = Period(2023, 10)
 
-# A value needs one in this many trips to get an effect of its own, which bounds the model's size.
-MOST_VALUES_PER_CATEGORY = 2_000
+_INDEX_BANDS = 256
+_EFFECTS = {"name": "string", "place": "bigint", "effect": "double"}
 
 
 def split_at(trips: DataFrame, first_scored: Period) -> tuple[DataFrame, DataFrame]:
@@ -50,49 +50,56 @@ class Features:
         cells = grouped.agg(trip_count(), F.avg(label).alias("label"), *means)
         return materialize(cells.select(*self.categories, *self.band_widths, "trips", "label"))
 
-    def linear_score(self, cells: DataFrame, estimator: Estimator) -> Column:
-        """Fit the estimator, and return its linear predictor as a plain column expression.
+    def with_linear_score(
+        self, trips: DataFrame, cells: DataFrame, estimator: Estimator
+    ) -> DataFrame:
+        """Fit the estimator to the cells, and add its ``linear_score`` to the trips.
 
-        Scoring then stays in generated code. Rare, unseen and null values share one effect.
+        Every value of a category has an effect of its own, however rare it is; the estimator's
+        penalty shrinks those with few trips. A null or unseen value has none. The values and their
+        effects are tables, and only the fitted coefficients leave the cluster.
         """
-        places = {f"{name}_place": place for name, place in self._places(cells).items()}
+        index = self._index(cells)
+        places = [f"{name}_place" for name in self.categories]
         numbers, flags = list(self.band_widths), [f"{name}_flags" for name in self.categories]
         stages = [
             # The encoder drops its last flag. With ``keep`` that is a spare one, and no place's.
-            OneHotEncoder(inputCols=list(places), outputCols=flags, handleInvalid="keep"),
+            OneHotEncoder(inputCols=places, outputCols=flags, handleInvalid="keep"),
             VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
             estimator,
         ]
-        encoder, _, model = Pipeline(stages=stages).fit(cells.withColumns(places)).stages
+        placed = materialize(self._looked_up(cells, index, "place"))
+        encoder, _, model = Pipeline(stages=stages).fit(placed).stages
 
         weights = iter(model.coefficients.toArray().tolist())
         score = F.lit(model.intercept) + sum(F.col(name) * next(weights) for name in numbers)
-        for place, size in zip(places.values(), encoder.categorySizes):
-            score += _array(list(islice(weights, size)), "double")[place]
-        return score
+        fitted = [
+            (name, place, next(weights))
+            for name, size in zip(self.categories, encoder.categorySizes)
+            for place in range(size)
+        ]
+        effects = index.join(small_table(cells.sparkSession, fitted, _EFFECTS), ["name", "place"])
+        added = [f"{name}_effect" for name in self.categories]
+        scored = self._looked_up(trips, materialize(effects), "effect")
+        return scored.withColumn("linear_score", score + sum(map(F.col, added))).drop(*added)
 
-    def _places(self, cells: DataFrame) -> dict[str, Column]:
-        """For each category, a value's place among the common ones, counted from 1, or else 0."""
+    def _index(self, cells: DataFrame) -> DataFrame:
+        """The ``place``, counted from 1, of each ``value`` of the category of each ``name``."""
         as_text = ({"name": name, "value": F.col(name).cast("string")} for name in self.categories)
-        all_trips = cells.agg(F.sum("trips")).scalar()
-        common = (
-            cells.select(as_rows(as_text), "trips")
-            .where(has_values("value"))
-            .groupBy("name", "value")
-            .agg(*sums("trips"))
-            .where(F.col("trips") * MOST_VALUES_PER_CATEGORY >= all_trips)
-            .collect()
-        )
-        common.sort(key=lambda row: (-row.trips, row.value))
-        kinds = dict(cells.dtypes)
-
-        def place(name: str) -> Column:
-            values = _array([row.value for row in common if row.name == name], kinds[name])
-            return F.coalesce(F.array_position(values, F.col(name)), F.lit(0)).cast("int")
-
-        return {name: place(name) for name in self.categories}
-
-
-def _array(values: Sequence, kind: str) -> Column:
-    """A long array constant, handed to the JVM as one text instead of element by element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>").cast(f"array<{kind}>")
+        values = cells.select(as_rows(as_text)).dropna().distinct().withColumn("copies", F.lit(1))
+        band = F.pmod(F.xxhash64("value"), F.lit(_INDEX_BANDS))
+        in_order = values.withColumn("order", F.struct(band, "value"))
+        placed = with_rows_before(in_order, ["name"], "order", band)
+        return materialize(placed.selectExpr("name", "value", "rows_before + 1 AS place"))
+
+    def _looked_up(self, rows: DataFrame, table: DataFrame, figure: str) -> DataFrame:
+        """Add ``<category>_<figure>`` for each category: 0 for a value not in the table."""
+        table = broadcast_if_small(table)
+        for name in self.categories:
+            listed = table.where(F.col("name") == name).select("value", figure)
+            rows = (
+                rows.join(listed, F.col(name).cast("string") == F.col("value"), "left")
+                .withColumn(f"{name}_{figure}", F.coalesce(figure, F.lit(0)))
+                .drop("value", figure)
+            )
+        return rows

@@ -32,6 +32,9 @@ SHRINKAGE_TRIPS = 20
 # The pace assumed while there is no history to learn from: 12 miles an hour.
 UNTRAINED_SECONDS_PER_MILE = 300
 
+# Keeps some penalty where all durations are equal.
+_LEAST_DEVIATION = 1e-6
+
 
 def predicted_durations(trips: DataFrame, first_scored: Period = FIRST_SCORED_PERIOD) -> DataFrame:
     """Train on the months before `first_scored`, score the rest, and log the error.
@@ -50,10 +53,15 @@ def predicted_durations(trips: DataFrame, first_scored: Period = FIRST_SCORED_PE
     training, scored = split_at(rides.withColumns(derived), first_scored)
 
     cells = FEATURES.cells(training, label=F.log("actual_seconds"))
-    if trained_on := cells.agg(F.sum("trips")).first()[0]:
-        penalty = SHRINKAGE_TRIPS / trained_on
+    moments = (F.sum(F.col("trips") * F.col("label") ** power) for power in range(3))
+    trained_on, total, squares = cells.agg(*moments).first()
+    if trained_on:
+        # Spark divides the penalty by the label's deviation.
+        deviation = math.sqrt(max(squares / trained_on - (total / trained_on) ** 2, 0))
+        penalty = SHRINKAGE_TRIPS / trained_on * max(deviation, _LEAST_DEVIATION)
         ridge = LinearRegression(weightCol="trips", regParam=penalty, standardization=False)
-        seconds = F.exp(FEATURES.linear_score(cells, ridge))
+        scored = FEATURES.with_linear_score(scored, cells, ridge)
+        seconds = F.exp("linear_score")
     else:
         log.warning("no trips before %s to learn durations from", first_scored)
         seconds = F.col("trip_distance") * UNTRAINED_SECONDS_PER_MILE

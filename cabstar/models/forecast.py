@@ -1,18 +1,18 @@
 """Forecast each zone's daily pickups as the city's level times the zone's share, by weekday."""
 
 import logging
-from collections import Counter
+import math
 from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions.numbers import sum_if
+from cabstar.functions.trips import sums
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.reports.demand import daily_pickups
-from cabstar.session import materialize, small_table
+from cabstar.session import materialize
 from cabstar.sources import extracts
 
 log = logging.getLogger(__name__)
@@ -20,36 +20,41 @@ log = logging.getLogger(__name__)
 # Trips of an extract before this day are the history; later ones measure the forecast.
 FIRST_FORECAST_DAY = date(2023, 11, 1)
 
-# How many of the latest reported days give the weekly and zone patterns, and the level.
-PATTERN_DAYS = 26 * 7
-LEVEL_DAYS = 6 * 7
+# The age in days at which a day counts half: in the weekly and zone patterns, and in the level.
+PATTERN_HALF_LIFE = 365
+LEVEL_HALF_LIFE = 14
 
-# A day with less than this part of the usual trips lies in a missing month or has stray dates.
-REPORTED_SHARE = 0.2
-
-# A day with more than this many times the median day's trips saw a festival or a faulty feed. It
-# counts for no more than that in the level, and not at all in the zones' shares.
-BUSIEST_DAY = 2
+# A day with this many times more or fewer trips than usual counts about a third, and further off
+# next to nothing: it lies in a missing month, has stray dates, or saw a festival or a faulty feed.
+DOUBTFUL_FACTOR = 3
 
 # With this many trips, a zone's own weekly rhythm counts as much as the city's.
-OWN_RHYTHM_TRIPS = 350
+OWN_RHYTHM_TRIPS = 100
 
 WEEKDAYS = range(7)
 
 
 def demand_forecast(
-    trips: DataFrame, first_day: date = FIRST_FORECAST_DAY, days: int = 28
+    trips: DataFrame,
+    first_day: date = FIRST_FORECAST_DAY,
+    days: int = 28,
+    pattern_half_life: float = PATTERN_HALF_LIFE,
+    level_half_life: float = LEVEL_HALF_LIFE,
 ) -> DataFrame:
-    """Forecast every zone with history from `first_day` on, beside what happened; log the error."""
+    """Forecast every zone with history from `first_day` on, beside what happened; log the error.
+
+    Every day of the history takes part, with a weight for its age and for how usual it was.
+    """
     daily = materialize(daily_pickups(trips).drop("revenue"))
     history = daily.where(F.col("pickup_date") < first_day)
-    city = _latest_reported_days(history)
+    city = _weighted_days(history, {"pattern": pattern_half_life, "level": level_half_life})
+    week = _weekday_totals(city)
 
     dates = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     weekday = F.weekday("pickup_date")
-    expected = F.col("shares")[weekday] * F.lit(_city_trips_by_weekday(city))[weekday]
+    expected = F.col("shares")[weekday] * F.lit(_city_trips_by_weekday(week))[weekday]
     forecast = (
-        _zone_shares_by_weekday(history, city)
+        _zone_shares_by_weekday(history, city, week)
         .withColumn("pickup_date", F.explode(dates))
         .join(daily, ["pulocationid", "pickup_date"], "left")
         .select(
@@ -82,49 +87,63 @@ def forecast_errors(
     return errors.first().asDict()
 
 
-def _latest_reported_days(history: DataFrame) -> dict[date, int]:
-    """The city's trips on its last `PATTERN_DAYS` properly reported days, latest first."""
-    city = history.groupBy("pickup_date").agg(F.sum("trips").alias("trips"))
+def _weighted_days(history: DataFrame, half_lives: Mapping[str, float]) -> DataFrame:
+    """Each day's trips in the ``city``, and for each half-life a weight, the largest being 1."""
+    city = materialize(history.groupBy("pickup_date").agg(F.sum("trips").alias("city")))
     # Unweighted, the median would follow the many stray dates; weighted by trips, a few days that
     # are full of copies. The square root gives way to neither.
-    usual = city.agg(F.percentile("trips", 0.5, F.ceil(F.sqrt("trips")))).scalar()
-    reported = city.where(F.col("trips") >= REPORTED_SHARE * usual)
-    return dict(reported.orderBy(F.desc("pickup_date")).take(PATTERN_DAYS))
+    usual = city.agg(F.percentile("city", 0.5, F.ceil(F.sqrt("city")))).first()[0] or 1
+    doubt = (F.log(F.col("city") / usual) / math.log(DOUBTFUL_FACTOR)) ** 4
+    logarithms = {
+        name: F.unix_date("pickup_date") * math.log(2) / half_life - doubt
+        for name, half_life in half_lives.items()
+    }
+    tops = city.agg(*map(F.max, logarithms.values())).first()
+    weights = {name: F.exp(value - top) for (name, value), top in zip(logarithms.items(), tops)}
+    return city.withColumns(weights)
+
+
+def _weekday_totals(city: DataFrame) -> dict[int, Row]:
+    weights = ("pattern", "level")
+    totals = city.groupBy(F.weekday("pickup_date").alias("weekday")).agg(
+        *sums(*weights),
+        *(F.sum(F.col(name) * F.col("city")).alias(f"{name}_trips") for name in weights),
+        F.sum(F.col("pattern") ** 2).alias("pattern_squares"),
+    )
+    return {day.weekday: day for day in totals.collect() if day.pattern > 0}
 
 
-def _city_trips_by_weekday(city: Mapping[date, int]) -> list[float]:
-    if not city:
+def _city_trips_by_weekday(week: Mapping[int, Row]) -> list[float]:
+    if not week:
         return [0.0 for _ in WEEKDAYS]
-    ceiling = BUSIEST_DAY * median(city.values())
-    tamed = {day: min(trips, ceiling) for day, trips in city.items()}
-    overall = fmean(tamed.values())
-    factors = []
-    for weekday in WEEKDAYS:
-        on_weekday = [trips for day, trips in tamed.items() if day.weekday() == weekday]
-        factors.append(fmean(on_weekday or [overall]) / overall)
-    level = fmean(trips / factors[day.weekday()] for day, trips in list(tamed.items())[:LEVEL_DAYS])
-    return [level * factor for factor in factors]
-
-
-def _zone_shares_by_weekday(history: DataFrame, city: Mapping[date, int]) -> DataFrame:
-    """Each zone's seven ``shares`` of the city's trips. Every ordinary day counts alike."""
-    ceiling = BUSIEST_DAY * median(city.values() or [0])
-    city = {day: trips for day, trips in city.items() if trips <= ceiling}
-    layout = {"pickup_date": "date", "city": "bigint"}
-    reported = small_table(history.sparkSession, list(city.items()), layout)
-    is_reported, share = F.col("city").isNotNull(), F.col("trips") / F.col("city")
-    overall = sum_if(is_reported, share) / max(len(city), 1)
-    seen = sum_if(is_reported, F.col("trips"))
-    days_on = Counter(day.weekday() for day in city)
+    days = week.values()
+    overall = sum(day.pattern_trips for day in days) / sum(day.pattern for day in days)
+    usual = {day.weekday: day.pattern_trips / day.pattern for day in days}
+    expected = sum(day.level * usual[day.weekday] for day in days)
+    lately = sum(day.level_trips for day in days) / expected
+    return [lately * usual.get(weekday, overall) for weekday in WEEKDAYS]
+
+
+def _zone_shares_by_weekday(
+    history: DataFrame, city: DataFrame, week: Mapping[int, Row]
+) -> DataFrame:
+    """Each zone's seven ``shares`` of the city's trips."""
+    weights = sum(day.pattern for day in week.values()) or 1
+    squares = sum(day.pattern_squares for day in week.values()) or 1
+    weighted = F.col("pattern") * F.col("trips")
+    share = weighted / F.col("city")
+    overall = F.sum(share) / weights
+    # As many trips of equal weight would tell as much as the weighted ones do.
+    seen = F.sum(weighted) * weights / squares
 
     def share_on(weekday: int) -> Column:
-        if not days_on[weekday]:
+        if weekday not in week:
             return overall
-        own = sum_if(F.weekday("pickup_date") == weekday, share) / days_on[weekday]
+        own = sum_if(F.weekday("pickup_date") == weekday, share) / week[weekday].pattern
         return overall + (own - overall) * seen / (seen + OWN_RHYTHM_TRIPS)
 
     return (
-        history.join(broadcast_if_small(reported), "pickup_date", "left")
+        history.join(broadcast_if_small(city), "pickup_date")
         .groupBy("pulocationid")
         .agg(F.array(*map(share_on, WEEKDAYS)).alias("shares"))
     )

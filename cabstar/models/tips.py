@@ -55,7 +55,8 @@ def tip_probabilities(
         logistic = LogisticRegression(
             weightCol="trips", family="binomial", regParam=1 / trained_on, tol=1e-4
         )
-        probability = 1 / (1 + F.exp(-FEATURES.linear_score(cells, logistic)))
+        scored = FEATURES.with_linear_score(scored, cells, logistic)
+        probability = 1 / (1 + F.exp(-F.col("linear_score")))
     else:
         log.warning("no trips before %s to learn tipping from", first_scored)
         probability = F.lit(0.5)

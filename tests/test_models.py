@@ -83,6 +83,15 @@ def test_a_predicted_duration_ignores_the_outcome_and_needs_no_known_zone(spark,
     assert short[1] == long[1] and all(0 < row[1] < math.inf for row in (short, tiny))
 
 
+def test_even_the_rarest_zones_have_effects_of_their_own(spark):
+    slow, fast, unseen = 7, 8, 9
+    rare = [trip(seconds=3000, dolocationid=slow), trip(seconds=100, dolocationid=fast)] * 2
+    later = [trip(month=3, dolocationid=zone) for zone in (slow, fast, unseen)]
+    scored = predicted_durations(frame(spark, [trip()] * 10_000 + rare + later), MARCH)
+    predicted = dict(values(scored, "dolocationid", "predicted_seconds"))
+    assert predicted[fast] < 0.95 * predicted[unseen] < 0.9 * predicted[slow]
+
+
 @pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
 def test_tip_probabilities_rank_and_add_up_on_unseen_months(spark, request, extract):
     data_dir = request.getfixturevalue(extract)
@@ -180,6 +189,14 @@ def test_the_forecast_learns_each_zone_s_week_despite_a_day_full_of_copies(spark
     assert [row[3] for row in found] == pytest.approx([80, 0, 0, 80, 0, 0], abs=8)
 
 
+def test_a_zone_whose_trips_are_a_half_life_older_counts_half(spark):
+    days = [datetime(2022, 1, 3) + timedelta(ahead) for ahead in range(420)]
+    history = [trip(day, pulocationid=1 + place // 210) for place, day in enumerate(days)] * 3
+    first_day = (days[-1] + timedelta(1)).date()
+    found = demand_forecast(frame(spark, history), first_day, days=1, pattern_half_life=210)
+    assert [row[3] for row in values(found)] == pytest.approx([1, 2])
+
+
 def test_planted_oddities_are_found_and_named(spark, medium_extract):
     trips = extracts.bronze_trips(spark, medium_extract)
     plain = "trip_distance BETWEEN 2 AND 4 AND fare_amount BETWEEN 8 AND 30 AND ratecodeid = 1"
