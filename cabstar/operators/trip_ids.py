@@ -2,6 +2,9 @@
 
 Every month owns a block of ids: ``period number * 2**46 + serial``. Months can therefore be
 built in any order, or again, without their ids meeting.
+
+A bronze row's serial follows from where it was first stored. A job that moves rows to other files
+writes their serials along with them, so a trip keeps its id for as long as it is in bronze.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +18,8 @@ from cabstar.session import materialize
 
 SERIAL_BITS = 46
 BLOCK_SIZE = 1 << SERIAL_BITS
-POSITION = {"stored_file": "string", "stored_row": "bigint"}
+SERIAL = "trip_serial"
+POSITION = {"stored_file": "string", "stored_row": "bigint", SERIAL: "bigint"}
 
 # Room for the ranges of a million files, since the alternative is to shuffle all their trips.
 _RANGES_BROADCAST_BYTES = 256 << 20
@@ -24,40 +28,57 @@ _RANKING_BUCKETS = 1 << 16
 
 
 def with_positions(scan: DataFrame) -> DataFrame:
-    """Add to a Parquet scan the file that holds each row and the row's index in it."""
+    """Add to a Parquet scan each row's file, its index there, and its stored serial or null."""
+    no_serial = [] if SERIAL in scan.columns else [f"CAST(NULL AS bigint) AS {SERIAL}"]
     return scan.selectExpr(
-        "*", "_metadata.file_path AS stored_file", "_metadata.row_index AS stored_row"
+        "*", "_metadata.file_path AS stored_file", "_metadata.row_index AS stored_row", *no_serial
     )
 
 
-def id_ranges(
-    positioned: DataFrame, first_serials: Mapping[Period, int] | None = None
-) -> DataFrame:
-    """Hand each stored file a range of serials in its month's block, in order of file path.
+def id_ranges(positioned: DataFrame) -> DataFrame:
+    """Hand each file without stored serials a range above its month's, in order of file path.
 
-    A month's serials start at 0, or where `first_serials` says. This pass reads no trip column.
+    Every file gets a row, so the result also tells which months there are. This pass reads no
+    trip column.
     """
+    unnumbered = F.when(F.col(SERIAL).isNull(), F.col("stored_row"))
     files = positioned.groupBy("year", "month", "stored_file").agg(
-        F.min("stored_row").alias("first_row"), (F.max("stored_row") + 1).alias("end_row")
+        F.min(unnumbered).alias("first_row"),
+        (F.max(unnumbered) + 1).alias("end_row"),
+        (F.max(SERIAL) + 1).alias("end_stored"),
     )
-    in_month = Window.partitionBy("year", "month").orderBy("stored_file")
-    serials_used = F.sum(F.col("end_row") - F.col("first_row")).over(in_month)
-    end_serial = period_lookup(first_serials or {}) + serials_used
-    return materialize(files.withColumn("end_serial", _below(end_serial, BLOCK_SIZE + 1)))
+    month = Window.partitionBy("year", "month")
+    handed_out = F.sum(F.col("end_row") - F.col("first_row")).over(month.orderBy("stored_file"))
+    ends = {"first_serial": F.lit(0), "end_serial": F.max("end_stored").over(month) + handed_out}
+    return materialize(files.fillna(0, ["first_row", "end_row", "end_stored"]).withColumns(ends))
 
 
-def with_trip_ids(positioned: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    """Replace the position columns by a ``trip_id`` from the file's range.
+def starting_at(ranges: DataFrame, first_serials: Mapping[Period, int]) -> DataFrame:
+    """Let the ids of some months start further up in their blocks."""
+    first = period_lookup(first_serials)
+    end = _below(first + F.col("end_serial"), BLOCK_SIZE + 1)
+    return ranges.withColumns({"first_serial": first, "end_serial": end})
+
+
+def with_serials(positioned: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Replace the position columns by each row's serial: the stored one, or one from its range.
 
-    The trips are neither shuffled nor sorted, so copies and busy keys cost nothing. An id
+    The trips are neither shuffled nor sorted, so copies and busy keys cost nothing. A serial
     depends on the stored files alone: not on input splits, task retries or later filters.
     """
     ranges = id_ranges(positioned) if ranges is None else ranges
     file = ["year", "month", "stored_file"]
     ranged = lookup_join(positioned, ranges, file, max_bytes=_RANGES_BROADCAST_BYTES)
-    serial = F.col("end_serial") - F.col("end_row") + F.col("stored_row")
-    others = [name for name in positioned.columns if name not in POSITION]
-    return ranged.select(_trip_id(serial).alias("trip_id"), *others)
+    by_position = F.col("end_serial") - F.col("end_row") + F.col("stored_row")
+    serial = F.coalesce(F.col("first_serial") + F.col(SERIAL), by_position)
+    others = [f"`{name}`" for name in positioned.columns if name not in POSITION]
+    return ranged.select(*others, serial.alias(SERIAL))
+
+
+def with_trip_ids(positioned: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Replace the position columns by a ``trip_id``; see `with_serials`."""
+    numbered = with_serials(positioned, ranges)
+    return numbered.select(_trip_id(F.col(SERIAL)).alias("trip_id"), "*").drop(SERIAL)
 
 
 def serials_clear_of(fact: DataFrame, periods: Sequence[Period]) -> dict[Period, int]:

@@ -87,6 +87,7 @@ def ingest_months(
     if resume and run > 1:
         finished = periods_of(ingest_log.latest().where(F.col("status") == "success"))
         pending = [period for period in pending if period not in finished]
+    lake.bronze.require_unstreamed(pending)
     ingest_log.record(run, 0, [Outcome(*period, "started") for period in pending])
 
     started_at = utc_now()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabstar.errors import JobError
 from cabstar.functions.trips import control_totals, sums
 from cabstar.operators.placement import MOST_ROWS_PER_TASK
+from cabstar.operators.trip_ids import id_ranges, with_positions, with_serials
 from cabstar.periods import Period, rows_per_period
 from cabstar.schemas import PERIOD
 from cabstar.session import concurrently
@@ -28,7 +29,8 @@ def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> list[
 
     Months that are already in shape keep their files. The others are rewritten aside, counted,
     and only then swapped in. Their old folders move to ``_retired``, from where an operator can
-    restore or clear them. Nothing else may write to the table meanwhile.
+    restore or clear them. Trips keep their ids. Nothing else may write to the table meanwhile, and
+    months that a stream has read are refused.
     """
     _finish_stopped_swaps(table)
     folders = table.folders()
@@ -45,12 +47,17 @@ def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> list[
     if not wanted_files:
         return []
 
+    table.require_unstreamed(wanted_files)
     staged = table.side_table(_STAGING, uuid.uuid4().hex)
+    ranges = id_ranges(table.read(wanted_files, positions=True)) if table.keeps_serials else None
 
     def rewrite(period: Period) -> None:
         """Each task joins up some old files, in their own layout and without a shuffle."""
         reader = table.spark.read.options(mergeSchema=True, **HYBRID_CALENDAR)
         stored = reader.parquet(*(folder.uri for folder in folders[period]))
+        if ranges is not None:
+            filed = {name: F.lit(number) for name, number in period._asdict().items()}
+            stored = with_serials(with_positions(stored).withColumns(filed), ranges).drop(*PERIOD)
         stored.coalesce(wanted_files[period]).write.parquet((staged.path / period.folder).uri)
 
     largest_first = sorted(expected_rows, key=expected_rows.get, reverse=True)

@@ -13,6 +13,7 @@ from cabstar.functions.trips import (
     has_believable_pickup,
     reporting_lag,
 )
+from cabstar.operators.conform import conform
 from cabstar.operators.joins import replace_keys
 from cabstar.operators.placement import dealt_by_month, gathered_by_month
 from cabstar.periods import (
@@ -44,11 +45,15 @@ def merge_corrections(bronze: MonthlyTable, delivered: DataFrame) -> list[Period
     """Upsert delivered trips by their identity within the month, rewriting only those months.
 
     All stored rows of a delivered identity give way to all delivered ones. Trips that the
-    delivery does not mention stay, so merging it again changes nothing but the ingestion time.
+    delivery does not mention stay and keep their ids, so merging it again changes nothing but the
+    delivered trips' ingestion time and ids.
     """
-    stored = bronze.read_conformed(periods_of(delivered))
+    periods = periods_of(delivered)
+    bronze.require_unstreamed(periods)
+    stored = bronze.read_for_rewrite(periods)
     stamped = delivered.withColumn("ingestion_timestamp", time_literal(utc_now()))
-    return bronze.replace_months(replace_keys(stored, stamped, [*TRIP_IDENTITY, *PERIOD]))
+    changes = conform(stamped, dict(stored.dtypes))
+    return bronze.replace_months(replace_keys(stored, changes, [*TRIP_IDENTITY, *PERIOD]))
 
 
 def without_copies(trips: DataFrame) -> DataFrame:

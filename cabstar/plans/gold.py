@@ -14,6 +14,7 @@ from cabstar.operators.trip_ids import (
     id_ranges,
     renumbered,
     serials_clear_of,
+    starting_at,
     with_positions,
     with_trip_ids,
 )
@@ -67,18 +68,20 @@ def strict_fact_rows(positioned: DataFrame) -> DataFrame:
 
 
 def build_fact(
-    positioned: DataFrame, fact: MonthlyTable, periods: Sequence[Period]
+    positioned: DataFrame, fact: MonthlyTable, periods: Sequence[Period] | None = None
 ) -> list[Period]:
-    """Build the given months into the fact, and return those that had rows to store.
+    """Build the given months, by default all, into the fact, and return those that had rows.
 
     The stored fact may hold ids of another scheme. Where they reach into the block of a month
     that is being built, its numbering starts above them.
     """
-    wanted = positioned.where(in_periods(periods))
-    first_serials = {}
+    wanted = positioned if periods is None else positioned.where(in_periods(periods))
+    ranges = id_ranges(wanted)
+    periods = periods_of(ranges) if periods is None else periods
     if fact.folders():
-        first_serials = serials_clear_of(fact.read().where(id_block() != period_number()), periods)
-    built = fact.replace_months(fact_rows(wanted, id_ranges(wanted, first_serials)))
+        foreign = fact.read().where(id_block() != period_number())
+        ranges = starting_at(ranges, serials_clear_of(foreign, periods))
+    built = fact.replace_months(fact_rows(wanted, ranges))
     for period in periods:
         if period in built:
             log.info("%s: built", period)
@@ -88,7 +91,7 @@ def build_fact(
 
 
 def build_gold(
-    positioned: DataFrame, zones: DataFrame, lake: Lake, periods: Sequence[Period]
+    positioned: DataFrame, zones: DataFrame, lake: Lake, periods: Sequence[Period] | None = None
 ) -> list[Period]:
     """Replace the dimension, whether or not any month has trips, then build the fact's months."""
     lake.locations.replace(as_dimension(zones))
@@ -111,7 +114,7 @@ def rekey_fact(fact: DataFrame, lake: Lake) -> MonthlyTable:
 def gold_fact_build(spark: SparkSession, data_dir: str, months: str | None = None) -> DataFrame:
     """Build the star for the listed months, by default all, and return the fact as stored."""
     bronze = extracts.bronze_trips(spark, data_dir)
-    periods = periods_of(bronze) if months is None else parse_periods(months)
+    periods = None if months is None else parse_periods(months)
     lake = Lake.scratch(spark)
     build_gold(with_positions(bronze), extracts.zones(spark, data_dir), lake, periods)
     return lake.fact.read()
@@ -127,7 +130,7 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     origin = F.lit("gold")
     for name, trips in builds.items():
-        built = build_fact(with_positions(trips), fact, periods_of(trips))
+        built = build_fact(with_positions(trips), fact)
         origin = F.when(in_periods(built), name).otherwise(origin)
 
     row_count, total = control_totals()

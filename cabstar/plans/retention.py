@@ -1,5 +1,7 @@
 """The five-year retention rule, for stored objects and for bronze rows."""
 
+import logging
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from cabstar.sources import extracts
 from cabstar.sources.lake import DEFAULT_SUBJECT, Lake
 from cabstar.sources.tables import MonthlyTable, WholeTable
 
+log = logging.getLogger(__name__)
+
 RETENTION_DAYS = 1825
 
 # What the rule covers. The zone list and the dimension lie outside these folders.
@@ -49,19 +53,74 @@ def deletion_list(lake: Lake) -> WholeTable:
 def list_expired_objects(
     objects: DataFrame, lake: Lake, as_of: datetime, max_age_days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Store the list for the storage's own bulk deletion to act on, and return all verdicts."""
+    """Extend the list for the storage's own bulk deletion to act on, and return all verdicts."""
     verdicts = object_verdicts(objects, as_of, max_age_days, lake.subject)
-    deletion_list(lake).replace(verdicts.where(F.col("action") == "delete"))
+    _list_for_deletion(lake, verdicts, verdicts.where(F.col("action") == "delete"))
     return verdicts
 
 
+def spare_files(
+    objects: DataFrame, lake: Lake, as_of: datetime, max_age_days: int = RETENTION_DAYS
+) -> DataFrame:
+    """The Parquet files under bronze that readers do not see, with month and ``expired_rows``.
+
+    They are what compactions retired and stopped jobs left. Their own age says little about their
+    rows, so their ingestion times are read. The count is null where Spark can read no row.
+    """
+    bronze = f"bronze/{lake.subject}/{lake.bronze.path.name}/"
+    path = F.col("object_path")
+    hidden = path.rlike(rf"\A{re.escape(bronze)}(.*/)?[_.].*\.parquet\z")
+    period = {name: F.regexp_extract(path, f"/{name}=(-?[0-9]+)/", 1) for name in PERIOD}
+    spares = objects.where(hidden & (F.col("size_bytes") > 0)).select(
+        path, *(text.try_cast("int").alias(name) for name, text in period.items())
+    )
+    # There is one folder for each month that a run has set aside.
+    folders = spares.select(F.regexp_replace(path, r"/[^/]*\z", "")).distinct().collect()
+    if not folders:
+        return spares.withColumn("expired_rows", F.lit(None).cast("bigint"))
+    reader = lake.spark.read.schema("ingestion_timestamp timestamp_ntz").options(
+        recursiveFileLookup=True, pathGlobFilter="*.parquet", ignoreCorruptFiles=True
+    )
+    file = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    expired = has_reached_age("ingestion_timestamp", max_age_days, as_of)
+    counts = (
+        reader.parquet(*((lake.root / folder).uri for (folder,) in folders))
+        .groupBy("_metadata.file_path")
+        .agg(F.count_if(expired).alias("expired_rows"))
+        .withColumn("object_path", F.concat(F.lit(bronze), F.substring_index(file, bronze, -1)))
+    )
+    return spares.join(counts.drop("file_path"), "object_path", "left")
+
+
+def list_expired_spares(
+    objects: DataFrame, lake: Lake, as_of: datetime, max_age_days: int = RETENTION_DAYS
+) -> None:
+    """Add the `spare_files` with an expired row to the deletion list, and warn of unread ones."""
+    spares = materialize(spare_files(objects, lake, as_of, max_age_days))
+    if unread := spares.where(F.col("expired_rows").isNull()).first():
+        log.warning("no row can be read from spare files such as %s", unread.object_path)
+    verdicts = object_verdicts(objects, as_of, max_age_days, lake.subject)
+    doomed = spares.where(F.col("expired_rows") > 0)
+    _list_for_deletion(lake, verdicts, verdicts.join(doomed, "object_path", "left_semi"))
+
+
+def _list_for_deletion(lake: Lake, present: DataFrame, doomed: DataFrame) -> None:
+    """What is on the list already stays there for as long as it is present."""
+    table = deletion_list(lake)
+    if table.path.exists():
+        waiting = present.join(table.read(), "object_path", "left_semi")
+        doomed = materialize(doomed.unionByName(waiting).distinct())
+    table.replace(doomed)
+
+
 def expire_rows(
     bronze: MonthlyTable, as_of: datetime, max_age_days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Replace each month that has expired rows by the rest of its rows, and report on all months.
 
     Age counts from ingestion. Finding the months reads that column alone, and months without an
-    expired row keep their files.
+    expired row keep their files. The trips that stay keep their ids. Copies of the expired rows in
+    retired files are a matter for `list_expired_spares`.
     """
     expired = has_reached_age("ingestion_timestamp", max_age_days, as_of)
     before = materialize(
@@ -70,7 +129,9 @@ def expire_rows(
         .agg(F.count("*").alias("rows_before"), F.count_if(expired).alias("rows_expired"))
     )
     if affected := periods_of(before.where(F.col("rows_expired") > 0)):
-        survivors = bronze.read_conformed(affected).where(~expired.eqNullSafe(True))
+        trimmed = periods_of(before.where("0 < rows_expired AND rows_expired < rows_before"))
+        bronze.require_unstreamed(trimmed)
+        survivors = bronze.read_for_rewrite(trimmed).where(~expired.eqNullSafe(True))
         bronze.replace_months(survivors, affected)
 
     after = bronze.read().groupBy(*PERIOD).agg(F.count("*").alias("rows_after"))

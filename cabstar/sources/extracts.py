@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.schemas import BRONZE, FACT, FILE_LINES, LOCATION_TEXTS, STORED_OBJECTS, Schema, ddl
+from cabstar.sources.storage import StoragePath
 
 # The moment as of which the ages in an extract are judged, so that the verdicts are repeatable.
 AS_OF = datetime(2027, 7, 1)
@@ -46,6 +47,10 @@ def bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "bucket_objects", STORED_OBJECTS)
 
 
+def table_path(spark: SparkSession, data_dir: str, table: str) -> StoragePath:
+    return StoragePath(spark, data_dir) / f"{table}.parquet"
+
+
 def table_pattern(data_dir: str, table: str) -> str:
     """A pattern that matches just this table. A file stream takes no plain path to one file."""
     return f"{data_dir}/{{{table}.parquet}}"

@@ -39,13 +39,18 @@ class Lake:
     def landing(self) -> StoragePath:
         return self.root / "landing" / self.subject
 
+    @property
+    def checkpoints(self) -> StoragePath:
+        return self.root / "checkpoints" / self.subject
+
     @property
     def zone_file(self) -> StoragePath:
         return self.path("bronze", "zones") / "zone_lookup.csv"
 
     @property
     def bronze(self) -> MonthlyTable:
-        return MonthlyTable(self.path("bronze", "trip_data"), BRONZE)
+        folder = self.path("bronze", "trip_data")
+        return MonthlyTable(folder, BRONZE, keeps_serials=True, checkpoints=self.checkpoints)
 
     @property
     def fact(self) -> MonthlyTable:

@@ -1,5 +1,6 @@
 """Monthly trip files that wait to be ingested, in whichever layout they were published."""
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple, Protocol
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cabstar.errors import JobError
 from cabstar.operators.conform import columns_by_lower_name, conform
 from cabstar.operators.joins import union_all
-from cabstar.periods import Period, in_periods, rows_per_period
+from cabstar.periods import Period, rows_per_period
 from cabstar.schemas import TRIP
 from cabstar.session import concurrently
 from cabstar.sources.storage import StoragePath
@@ -33,8 +34,10 @@ class Fault(NamedTuple):
 
     @classmethod
     def unreadable(cls, error: Exception) -> "Fault":
-        text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        return cls("failed", f"unreadable file: {text.splitlines()[0]}")
+        """Name the root cause. The failures wrapped around it say only that a job has failed."""
+        outer = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        causes = [outer.splitlines()[0], *re.findall(r"^Caused by: (.+)", str(error), re.MULTILINE)]
+        return cls("failed", f"unreadable file: {causes[-1]}")
 
 
 MISSING = Fault("failed", "no file for the month")
@@ -70,11 +73,11 @@ class LandingTables:
     """Landing files whose rows were gathered into tables, one per layout, with a file_name."""
 
     def __init__(self, *tables: DataFrame):
-        self._trips = delivered_trips(*tables)
+        self._tables = tables
 
     @cached_property
     def month_rows(self) -> dict[Period, int]:
-        return rows_per_period(self._trips)
+        return rows_per_period(delivered_trips(*self._tables))
 
     @property
     def periods(self) -> list[Period]:
@@ -84,7 +87,9 @@ class LandingTables:
         return {period: MISSING for period in periods if period not in self.month_rows}
 
     def rows(self, periods: Sequence[Period]) -> DataFrame:
-        return self._trips.where(in_periods(periods))
+        """A test on whole names reaches the scan, which then skips the rows of other files."""
+        wanted = F.col("file_name").isin([f"{FILE_PREFIX}{period}.parquet" for period in periods])
+        return delivered_trips(*(rows.where(wanted) for rows in self._tables))
 
 
 class LandingFolder:

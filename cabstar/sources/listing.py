@@ -1,21 +1,28 @@
-"""A listing of the lake made by Spark, for storage that offers no inventory of its own."""
+"""A listing of the lake, for storage that offers no inventory of its own."""
+
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions.times import instant_as_utc
+from cabstar.operators.joins import union_all
+from cabstar.schemas import STORED_OBJECTS
+from cabstar.session import materialize, small_table
 from cabstar.sources.storage import StoragePath
 
+_FILES_AT_ONCE = 100_000
+
 
 def stored_objects(root: StoragePath) -> DataFrame:
     """The ``object_path`` below the root, ``size_bytes`` and ``created_at`` of each file.
 
-    No file is opened. Spark leaves out empty files, and names that start with ``_`` or ``.``.
+    Spark's readers pass over empty files and names that start with ``_`` or ``.``, so the file
+    system itself is asked, a bounded number of names at a time. No file is opened.
     """
-    files = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.uri)
-    below_root = len(root.qualified_uri.rstrip("/") + "/") + 1
-    return files.select(
-        F.substr("path", F.lit(below_root)).alias("object_path"),
-        F.col("length").alias("size_bytes"),
-        instant_as_utc(F.col("modificationTime")).alias("created_at"),
-    )
+    layout, files = {**STORED_OBJECTS, "created_at": "bigint"}, root.all_files()
+    parts = [small_table(root.spark, [], layout)]
+    while some := list(islice(files, _FILES_AT_ONCE)):
+        parts.append(materialize(small_table(root.spark, some, layout)))
+    created_at = instant_as_utc(F.timestamp_millis("created_at"))
+    return union_all(parts).withColumn("created_at", created_at)

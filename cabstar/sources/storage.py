@@ -51,6 +51,20 @@ class StoragePath:
         """One of `children`, found without listing them all."""
         return next((self / name for name in self._visible_names()), None)
 
+    def all_files(self) -> Iterator[tuple[str, int, int]]:
+        """Path below this folder, bytes and epoch milliseconds of each file, hidden ones too."""
+        folders = [("", self._path)] if self.exists() else []
+        while folders:
+            prefix, folder = folders.pop()
+            entries = self._file_system.listStatusIterator(folder)
+            while entries.hasNext():
+                entry = entries.next()
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield prefix + path.getName(), entry.getLen(), entry.getModificationTime()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

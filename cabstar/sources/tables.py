@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.errors import JobError
 from cabstar.operators.conform import conform
 from cabstar.operators.joins import union_all
-from cabstar.operators.trip_ids import POSITION, with_positions
-from cabstar.periods import Period
+from cabstar.operators.trip_ids import POSITION, SERIAL, with_positions, with_serials
+from cabstar.periods import Period, in_periods, periods_of
 from cabstar.schemas import PERIOD, Schema, ddl
 from cabstar.session import concurrently, small_table
 from cabstar.sources.legacy_calendar import HYBRID_CALENDAR
@@ -36,10 +37,16 @@ class WholeTable:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table whose months are read and replaced independently of one another."""
+    """A table whose months are read and replaced independently of one another.
+
+    One that `keeps_serials` stores them with rows that have them. `checkpoints` is the folder with
+    the checkpoints of the streams that may read the table.
+    """
 
     path: StoragePath
     schema: Schema
+    keeps_serials: bool = False
+    checkpoints: StoragePath | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -90,6 +97,32 @@ class MonthlyTable:
         keep = POSITION if positions else ()
         return union_all(conform(scan, self.schema, keep) for scan in scans)
 
+    def read_for_rewrite(self, periods: Sequence[Period]) -> DataFrame:
+        """The months with their serials, for a job that stores some or all of their rows again."""
+        rows = self.read_conformed(periods, positions=self.keeps_serials)
+        return with_serials(rows) if self.keeps_serials else rows
+
+    def require_unstreamed(self, periods: Iterable[Period]) -> None:
+        """Raise if a stream has read one of the months. It would take new files for new trips."""
+        streams = self.checkpoints.children() if self.checkpoints else []
+        logs = [stream / "sources" for stream in streams]
+        if not (uris := [log.uri for log in logs if log.exists()]):
+            return
+        # A file stream's log has one line of JSON for each file that it has taken.
+        taken = self.spark.read.text(uris, recursiveFileLookup=True)
+        folder = rf"/{re.escape(self.path.name)}/year=(-?[0-9]+)/month=([0-9]+)/"
+        read_months = taken.select(
+            *(
+                F.regexp_extract("value", folder, group).try_cast("int").alias(name)
+                for group, name in enumerate(PERIOD, start=1)
+            )
+        )
+        if streamed := periods_of(read_months.where(in_periods(periods))):
+            raise JobError(
+                f"a stream has read {', '.join(map(str, streamed))} and would count rewritten "
+                f"trips twice: retire its checkpoint under {self.checkpoints} and its table first"
+            )
+
     def replace_months(self, rows: DataFrame, periods: Iterable[Period] = ()) -> list[Period]:
         """Replace every month that the rows fall in, all in one job, and return those months.
 
@@ -130,13 +163,15 @@ class MonthlyTable:
         if not uris:
             return small_table(self.spark, [], columns)
         reader = self.spark.read.options(basePath=self.path.uri, **HYBRID_CALENDAR)
-        scan = reader.schema(ddl(layout)).parquet(*uris)
+        serial = {SERIAL: POSITION[SERIAL]} if positions and self.keeps_serials else {}
+        scan = reader.schema(ddl({**layout, **serial})).parquet(*uris)
         scan = with_positions(scan) if positions else scan
         return scan.selectExpr(*(f"`{name}`" for name in columns))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        serial = [SERIAL] if self.keeps_serials and SERIAL in rows.columns else []
         (
-            rows.selectExpr(*self.schema)
+            rows.selectExpr(*self.schema, *serial)
             .withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
             .write.partitionBy(*PERIOD)
             .option("partitionOverwriteMode", overwrite_mode)
@@ -149,9 +184,10 @@ class MonthlyTable:
         return {period: file for period, file in files.items() if file}
 
     def _leave_empty(self, folders: Iterable[StoragePath]) -> None:
-        no_rows = small_table(self.spark, [], self.schema).drop(*PERIOD)
+        """A partitioned write of no rows leaves no data file, which would pass for new data."""
+        writer = small_table(self.spark, [], self.schema).write.partitionBy(*PERIOD)
         for folder in folders:
-            no_rows.write.parquet(folder.uri, mode="overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(folder.uri, mode="overwrite")
 
     def _uris(self, periods: Iterable[Period] | None) -> list[str]:
         return [folder.uri for folders in self.folders(periods).values() for folder in folders]

@@ -93,7 +93,7 @@ def extract_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_folder(lake: Lake, name: str) -> StoragePath:
-    return lake.path("checkpoints", name)
+    return lake.checkpoints / name
 
 
 def start_stream(

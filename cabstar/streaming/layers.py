@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstar.functions.times import time_literal, utc_now
-from cabstar.operators.trip_ids import id_ranges, serials_clear_of, with_positions
+from cabstar.operators.trip_ids import id_ranges, serials_clear_of, starting_at, with_positions
 from cabstar.periods import Period, parse_period, periods_of
 from cabstar.plans.gold import fact_rows
 from cabstar.schemas import LANDING, PERIOD, Schema
@@ -44,7 +44,7 @@ def start_bronze_stream(landing: DataFrame, lake: Lake, every: str | None = None
 
 
 def start_fact_stream(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append the fact rows of arriving bronze files. Bronze must only ever be appended to.
+    """Append the fact rows of arriving bronze files, which no job will rewrite from then on.
 
     Each batch notes beside the checkpoint where every month's numbering has got to, so the
     stored fact is searched for ids only the first time that the stream meets a month.
@@ -54,10 +54,11 @@ def start_fact_stream(bronze: DataFrame, lake: Lake, every: str | None = None) -
     def store(rows: DataFrame, batch: Batch) -> None:
         notes = checkpoint / "next_serials"
         serials = _read_serials(notes / str(batch.number - 1)) if batch.number else {}
+        ranges = id_ranges(rows)
         if lake.fact.folders():
-            new_months = [period for period in periods_of(rows) if period not in serials]
+            new_months = [period for period in periods_of(ranges) if period not in serials]
             serials |= serials_clear_of(lake.fact.read(), new_months) if new_months else {}
-        ranges = id_ranges(rows, serials)
+        ranges = starting_at(ranges, serials)
         ends = ranges.groupBy(*PERIOD).agg(F.max("end_serial")).collect()
         serials |= {Period(year, month): end for year, month, end in ends}
         _note_serials(notes / str(batch.number), serials)

@@ -64,6 +64,7 @@ def test_bad_months_are_reported_and_keep_their_stored_rows(spark, lake, landing
     assert [each.status for each in outcomes] == statuses
     assert [each.row_count for each in outcomes] == [2, 0, 0, 0, 0, 0, 0, 2]
     assert all(each.cause for each in outcomes[1:7])
+    assert "is not a Parquet file" in outcomes[4].cause
     assert values(IngestLog.of(lake).latest().drop("run")) == outcomes
     assert values(lake.bronze.read().where("vendorid = 9"), "month") == [2, 3, 4, 5, 6, 7]
     with pytest.raises(IngestError, match="2023-02"):

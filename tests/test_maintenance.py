@@ -1,5 +1,7 @@
+import os
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from cabstar.plans import compaction
@@ -9,12 +11,18 @@ from cabstar.plans.corrections import (
     store_by_pickup_month,
     store_distinct_trips,
 )
+from cabstar.plans.gold import build_fact
+from cabstar.plans.maintenance import maintain_lake
 from cabstar.plans.marts import DailyZoneMart
 from cabstar.plans.retention import deletion_list, expire_rows, list_expired_objects
+from cabstar.quality.folders import months_to_build
 from cabstar.schemas import STORED_OBJECTS, TRIP
+from cabstar.sources.lake import Lake
+from cabstar.sources.listing import stored_objects
 from cabstar.sources.storage import StoragePath
 from tests.support import (
     FEBRUARY,
+    FILE_LAYOUT,
     JANUARY,
     MARCH,
     NOON,
@@ -27,6 +35,13 @@ from tests.support import (
     write_parquet,
 )
 
+AS_OF = datetime(2023, 6, 1)
+
+
+def rebuilt(lake):
+    build_fact(lake.bronze.read_conformed(positions=True), lake.fact)
+    return set(values(lake.fact.read()))
+
 
 @pytest.fixture
 def scattered(lake):
@@ -61,7 +76,7 @@ def test_compaction_keeps_columns_and_values_that_the_declared_schema_lacks(spar
         write_parquet(file, [{"pulocationid": 2**40, "weather": name}], layout)
     compaction.compact(lake.bronze)
     stored = spark.read.parquet((lake.bronze.path / JANUARY.folder).uri)
-    assert values(stored) == [(2**40, "a"), (2**40, "b")]
+    assert values(stored) == [(2**40, "a", 0), (2**40, "b", 1)]
 
 
 def test_compaction_keeps_the_old_files_if_the_counts_differ(scattered, monkeypatch):
@@ -100,6 +115,64 @@ def test_rows_expire_on_the_day_and_other_months_keep_their_files(spark, lake):
     assert values(expire_rows(lake.bronze, as_of, 30), "rows_expired") == [0, 0]
 
 
+def test_a_dropped_month_keeps_no_data_file_and_is_not_due_for_a_build(spark, lake):
+    lake.bronze.replace_months(frame(spark, [trip()]))
+    rebuilt(lake)
+    expire_rows(lake.bronze, AS_OF, 30)
+    assert data_files(lake.bronze.path) == []
+    assert months_to_build(stored_objects(lake.root)) == []
+
+
+def test_trips_keep_their_ids_through_compactions_an_append_and_a_merge(spark, lake, scattered):
+    first = rebuilt(lake)
+    compaction.compact(scattered)
+    assert rebuilt(lake) == first
+
+    write_parquet(scattered.path / JANUARY.folder / "0.parquet", [trip(vendorid=8)], TRIP)
+    second = rebuilt(lake)
+    compaction.compact(scattered)
+    merge_corrections(scattered, frame(spark, [trip(vendorid=9)]))
+    third = rebuilt(lake)
+    assert first < second < third
+    assert len({row[0] for row in third}) == 102
+
+
+def test_maintenance_leaves_expired_rows_only_in_files_on_the_deletion_list(spark, tmp_path):
+    lake = Lake.at(spark, str(tmp_path / "a lake+"))
+    old, young = ({"ingestion_timestamp": AS_OF - timedelta(days)} for days in (30, 29))
+    months = {1: [old], 2: [old, young], 3: [young], 4: [{**young, "total_amount": 0.0}]}
+    for month, rows in months.items():
+        for vendor in range(3):
+            trips = [trip(vendorid=vendor, **row) for row in rows]
+            file = lake.bronze.path / f"year=2023/month={month}/{vendor}.parquet"
+            write_parquet(file, trips, FILE_LAYOUT)
+    spare = lake.bronze.side_table("retired", "earlier")
+    spare.replace_all(frame(spark, [trip(month=2, **old), trip(month=3, **young)]))
+    (spare.path / JANUARY.folder / "empty.parquet").create_text("")
+    before = rebuilt(lake)
+
+    assert values(maintain_lake(lake, AS_OF, 30).drop("year")) == [
+        (1, 3, 0, 0, 0, 0),
+        (2, 3, 1, 3, 3, 3),
+        (3, 0, 0, 3, 3, 3),
+        (4, 0, 0, 3, 0, 0),
+    ]
+    assert set(values(lake.fact.read())) < before
+    files = data_files(lake.bronze.path) + data_files(lake.fact.path)
+    with_expired_rows = [
+        os.path.relpath(file, lake.root.uri)
+        for file in filter(os.path.getsize, data_files(lake.bronze.path))
+        if old in pq.ParquetFile(file).read(list(old)).to_pylist()
+    ]
+    assert len(with_expired_rows) == 7
+    assert values(deletion_list(lake).read(), "object_path") == with_expired_rows
+
+    assert values(maintain_lake(lake, AS_OF, 30).where("month = 2"), "kept_ids") == [3]
+    list_expired_objects(stored_objects(lake.root), lake, AS_OF, 30)
+    assert data_files(lake.bronze.path) + data_files(lake.fact.path) == files
+    assert values(deletion_list(lake).read(), "object_path") == with_expired_rows
+
+
 def test_only_covered_and_expired_objects_are_listed_for_deletion(spark, lake):
     ages = {"landing/cab/old": 10, "landing/cab/new": 9, "gold/cab/dim_location/old": 99}
     rows = [

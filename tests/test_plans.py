@@ -5,11 +5,12 @@ import re
 import pytest
 
 from cabstar.models import tariff
+from cabstar.plans.bronze import all_landing_files
 from cabstar.plans.gold import fact_rows
 from cabstar.quality import columns, exploration, feeds, money
 from cabstar.reports import demand, fleet, revenue, routes, star
 from cabstar.session import session_settings
-from tests.support import frame, physical_plan, trip
+from tests.support import FEBRUARY, JANUARY, frame, physical_plan, trip
 
 AGGREGATING_JOBS = [
     columns.monthly_column_profile,
@@ -50,7 +51,8 @@ def planned_for_large_tables(spark):
 @pytest.mark.parametrize("job", AGGREGATING_JOBS)
 def test_trips_are_read_once_and_aggregated_before_their_first_shuffle(spark, small_extract, job):
     plan = physical_plan(job(spark, small_extract))
-    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition|source_file", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+    assert ("source_file" in plan) == (job is feeds.repeated_load_audit)
     above_the_scan, _ = plan.split("bronze_trips.parquet")
     before_the_shuffle = above_the_scan.rpartition("Exchange")[2]
     assert "Aggregate" in before_the_shuffle
@@ -69,6 +71,12 @@ def test_the_quality_rule_reaches_the_scan_of_conformed_months(spark, lake):
     assert "IsNotNull(trip_distance)" in plan and "source_file" not in plan
 
 
+def test_the_months_to_ingest_reach_the_scans_of_the_landing_tables(spark, small_extract):
+    plan = physical_plan(all_landing_files(spark, small_extract).rows([JANUARY, FEBRUARY]))
+    pushed = "In(file_name, [tripdata_2023-01.parquet,tripdata_2023-02.parquet])"
+    assert plan.count(pushed) == 2
+
+
 def test_the_star_lookup_shuffles_no_trip(spark, small_extract):
     plan = physical_plan(star.trip_star_lookup(spark, small_extract))
     assert plan.count("BroadcastHashJoin") == 2

@@ -7,6 +7,9 @@ from operator import itemgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cabstar.errors import JobError
+from cabstar.plans.compaction import compact
+from cabstar.plans.corrections import merge_corrections
 from cabstar.plans.gold import build_fact, gold_fact_build
 from cabstar.schemas import BRONZE, PERIOD
 from cabstar.sources import extracts
@@ -89,6 +92,22 @@ def test_streamed_ids_go_on_from_those_of_a_batch_build(spark, lake, arrivals):
     assert len(set(values(lake.fact.read(), "trip_id"))) == 6
 
 
+def test_months_that_a_stream_has_read_are_not_rewritten_under_it(spark, lake):
+    def catch_up():
+        arriving = parquet_stream(spark, lake.bronze.path.uri, BRONZE)
+        layers.start_fact_stream(arriving, lake).awaitTermination()
+
+    lake.bronze.replace_months(frame(spark, [trip()] * 4).repartition(2))
+    catch_up()
+    with pytest.raises(JobError, match="a stream has read 2023-01"):
+        compact(lake.bronze)
+    with pytest.raises(JobError, match="a stream has read 2023-01"):
+        merge_corrections(lake.bronze, frame(spark, [trip()]))
+    merge_corrections(lake.bronze, frame(spark, [trip(month=2)]))
+    catch_up()
+    assert values(lake.fact.read(), "month") == [1, 1, 1, 1, 2]
+
+
 def test_hourly_demand_survives_a_replay(spark, lake, run_with_a_stop, awkward_extract):
     zones = extracts.zones(spark, awkward_extract)
     start = partial(totals.start_hourly_demand, zones=zones, lake=lake)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstar.periods import Period
-from cabstar.schemas import BRONZE, PERIOD
+from cabstar.schemas import BRONZE
 from cabstar.session import session_settings, small_table
 from cabstar.sources.landing import SPARK_ERRORS
 from cabstar.sources.legacy_calendar import (
@@ -16,9 +16,17 @@ from cabstar.sources.legacy_calendar import (
     write_legacy_parquet,
 )
 from cabstar.sources.zone_file import parse_zone_lines, read_lines
-from tests.support import FEBRUARY, JANUARY, MARCH, data_files, frame, trip, values, write_parquet
-
-FILE_LAYOUT = {name: kind for name, kind in BRONZE.items() if name not in PERIOD}
+from tests.support import (
+    FEBRUARY,
+    FILE_LAYOUT,
+    JANUARY,
+    MARCH,
+    data_files,
+    frame,
+    trip,
+    values,
+    write_parquet,
+)
 
 
 def test_only_the_months_with_rows_are_replaced(spark, lake):
