@@ -14,20 +14,14 @@ from cabstar.operators.cleaning import with_travel_time
 from cabstar.operators.counts import count_by
 from cabstar.operators.sampling import stratified_sample
 from cabstar.periods import period_columns, period_number
-from cabstar.schemas import MEASURES, PERIOD, TRIP, TRIP_IDENTITY
+from cabstar.quality.layouts import stored_layouts
+from cabstar.schemas import BRONZE, MEASURES, PERIOD, TRIP, TRIP_IDENTITY
 from cabstar.session import small_table
 from cabstar.sources import extracts
 
 log = logging.getLogger(__name__)
 
 
-def schema_report(trips: DataFrame) -> DataFrame:
-    """The name, type and nullability of each column."""
-    fields = [(field.name, field.dataType.simpleString(), field.nullable) for field in trips.schema]
-    layout = {"column_name": "string", "type": "string", "nullable": "boolean"}
-    return small_table(trips.sparkSession, fields, layout)
-
-
 def preview(trips: DataFrame, count: int = 10) -> DataFrame:
     """Any few rows. Without an order, Spark stops scanning as soon as it has them."""
     return trips.limit(count)
@@ -128,10 +122,10 @@ def exploration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log bronze's schema, and describe its distances, fares and totals before any cleaning."""
-    trips = extracts.bronze_trips(spark, data_dir)
-    log.info("schema of bronze:\n%s", trips.schema.treeString())
-    return measure_statistics(trips)
+    """Log the schema of bronze's files, and describe its distances, fares and totals uncleaned."""
+    for layout in stored_layouts([extracts.table_path(spark, data_dir, "bronze_trips")], BRONZE):
+        log.info("schema of bronze:\n%s", "\n".join(map(str, layout)))
+    return measure_statistics(extracts.bronze_trips(spark, data_dir))
 
 
 def gold_period_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,16 +59,17 @@ def delivery_changes(trips: DataFrame, delivered: DataFrame) -> DataFrame:
 def load_overlaps(trips: DataFrame) -> DataFrame:
     """Split each load's rows into new trips, its own copies of them, and trips loaded before.
 
-    A load is a month and an ingestion time. Trips are told apart by a 128-bit hash of all their
-    columns, which keeps the shuffle narrow, and a trip's window has one row for each load.
+    A load is a month, an ingestion time and a file. All months of one run have the same time, so
+    the month and then the file decide which came first. Trips are told apart by a 128-bit hash of
+    all their columns, and a trip's window has one row for each load.
     """
-    load = [*PERIOD, "ingestion_timestamp"]
+    load = [*PERIOD, "ingestion_timestamp", "source_file"]
     trip = {f"hash_{seed}": fingerprint(TRIP, seed) for seed in range(2)}
-    first_load = F.min("ingestion_timestamp").over(Window.partitionBy(*trip))
+    in_order = Window.partitionBy(*trip).orderBy("ingestion_timestamp", *PERIOD, "source_file")
     is_first, rows = F.col("is_first"), F.col("row_count")
     return (
         count_by(trips.withColumns(trip), *load, *trip)
-        .withColumn("is_first", F.col("ingestion_timestamp") == first_load)
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
         .groupBy(*load)
         .agg(
             F.sum(rows).alias("row_count"),

@@ -1,60 +1,106 @@
-"""Tell whether a monthly file looks like the months before it, before it replaces anything.
+"""Tell whether a monthly file looks like the months around it, before it replaces anything.
 
-A file can be perfectly readable and still be cut short, hold another month's trips, or have lost
-a column's values. Each of these moves one of the figures here far from its usual size.
+A file can be perfectly readable and still be cut short, hold another month's trips, have lost a
+column's values or give amounts in cents. Each of these moves one of the figures here far from its
+usual size.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions.numbers import is_finite_positive
 from cabstar.functions.trips import belongs_in_fact, has_values, reporting_lag
-from cabstar.periods import Period, periods_of
-from cabstar.schemas import PERIOD, TRIP_IDENTITY
+from cabstar.periods import Period, period_number, periods_of
+from cabstar.schemas import MEASURES, PERIOD, TRIP, TRIP_IDENTITY
+from cabstar.session import materialize
 from cabstar.sources import extracts
 from cabstar.sources.landing import delivered_trips
 
-# The rows per day may be this many times more or fewer than usual, and a share of faulty rows
-# this many times larger, plus the margin.
-TOLERATED_FACTOR = 2
-SHARE_MARGIN = 0.02
-
 VOLUME = "rows_per_day"
+LEVEL = "level:"
+
+# Demand changes over the years, and these charges were not always levied. Distant months are
+# therefore no measure of these figures.
+ERA_FIGURES = (VOLUME, "null_share:congestion_surcharge", "null_share:airport_fee")
+
+
+class Tolerances(NamedTuple):
+    """How far a figure may lie from the usual one.
+
+    The volume and the levels may be `factor` times larger or smaller. A share of faulty rows may
+    be that many times larger, plus `share_margin`, plus `share_errors` standard errors, which
+    matter in a small file.
+    """
+
+    factor: float = 2
+    share_margin: float = 0.02
+    share_errors: float = 2
+    nearby_months: int = 6
 
 
 def month_figures(trips: DataFrame) -> DataFrame:
-    """For each month and ``figure``, its ``observed`` value: the volume, and shares of faults."""
+    """For each month, its ``row_count``, and the ``observed`` value of each ``figure``.
+
+    The figures are the volume, shares of faulty rows, the share of nulls in each column, and the
+    level of each measure: its geometric mean, which a few absurd values hardly move.
+    """
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
 
+    def level(name: str) -> Column:
+        return F.exp(F.avg(F.when(is_finite_positive(name), F.log(name))))
+
     days = F.day(F.last_day(F.make_date("year", "month", F.lit(1))))
     figures = {
         VOLUME: F.count("*") / days,
         "rejected_share": share(~belongs_in_fact()),
         "misfiled_share": share(reporting_lag() != 0),
         "incomplete_share": share(~has_values(*TRIP_IDENTITY)),
+        **{f"null_share:{name}": share(F.col(name).isNull()) for name in TRIP},
+        **{LEVEL + name: level(name) for name in MEASURES},
     }
-    monthly = trips.groupBy(*PERIOD).agg(*(value.alias(name) for name, value in figures.items()))
-    return monthly.unpivot(list(PERIOD), list(figures), "figure", "observed")
+    monthly = trips.groupBy(*PERIOD).agg(
+        F.count("*").alias("row_count"), *(value.alias(name) for name, value in figures.items())
+    )
+    return monthly.unpivot([*PERIOD, "row_count"], list(figures), "figure", "observed")
 
 
-def delivery_verdicts(trips: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each delivered month's figures, the ``usual`` ones of stored months, and if it ``passed``.
+def delivery_verdicts(
+    trips: DataFrame, delivered: DataFrame, tolerances: Tolerances = Tolerances()
+) -> DataFrame:
+    """Each delivered month's figures, the ``usual`` ones, and whether it ``passed``.
 
-    The usual figure is the median, so a bad month in the history does not lower the bar. While
-    there is no history, everything passes.
+    The usual figure is the median of the stored months nearby, so one bad month does not lower the
+    bar. Without such months it is the median of all stored ones; for the `ERA_FIGURES`, of the
+    other delivered months nearby. What has nothing to be compared with passes.
     """
-    history = month_figures(trips).groupBy("figure").agg(F.median("observed").alias("usual"))
-    observed, usual = F.col("observed"), F.col("usual")
-    volume_fits = observed.between(usual / TOLERATED_FACTOR, usual * TOLERATED_FACTOR)
-    share_fits = observed <= usual * TOLERATED_FACTOR + SHARE_MARGIN
-    fits = F.when(F.col("figure") == VOLUME, volume_fits).otherwise(share_fits)
+    stored, judged = (materialize(month_figures(rows)) for rows in (trips, delivered))
+    factor, margin, errors, reach = tolerances
+
+    def median_nearby(figures: DataFrame, name: str, own_month: bool) -> DataFrame:
+        distances = [step for step in range(-reach, reach + 1) if step or own_month]
+        spread = figures.withColumn("step", F.explode(F.lit(distances).cast("array<int>")))
+        period = (period_number() + F.col("step")).alias("period")
+        return spread.groupBy("figure", period).agg(F.median("observed").alias(name))
+
+    figure, observed = F.col("figure"), F.col("observed")
+    fallback = F.when(figure.isin(*ERA_FIGURES), F.col("alongside")).otherwise(F.col("overall"))
+    usual = F.coalesce("nearby", fallback)
+    size_fits = observed.between(usual / factor, usual * factor)
+    tolerated = usual * factor + margin
+    share_fits = observed <= tolerated + errors * F.sqrt(tolerated / F.col("row_count"))
+    fits = F.when((figure == VOLUME) | figure.startswith(LEVEL), size_fits).otherwise(share_fits)
+    passed = F.coalesce(fits, F.lit(True))
     return (
-        month_figures(delivered)
-        .join(history, "figure", "left")
-        .select(*PERIOD, "figure", observed, usual, (usual.isNull() | fits).alias("passed"))
+        judged.withColumn("period", period_number())
+        .join(median_nearby(stored, "nearby", own_month=True), ["figure", "period"], "left")
+        .join(median_nearby(judged, "alongside", own_month=False), ["figure", "period"], "left")
+        .join(stored.groupBy("figure").agg(F.median("observed").alias("overall")), "figure", "left")
+        .select(*PERIOD, figure, observed, usual.alias("usual"), passed.alias("passed"))
     )
 
 

@@ -5,10 +5,10 @@ from collections import Counter
 
 import pytest
 
-from cabstar.quality.exploration import schema_report, stratified_trip_sample, trip_preview
+from cabstar.quality.exploration import stratified_trip_sample, trip_preview
 from cabstar.reports.estimates import PERCENTILES, approx_distinct_trips, approx_measure_quantiles
 from cabstar.reports.routes import frequent_route_hours
-from cabstar.schemas import BRONZE, MEASURES, PERIOD, PICKUP, TRIP
+from cabstar.schemas import MEASURES, PERIOD, PICKUP, TRIP
 from cabstar.sources import extracts
 from tests.support import VALID_TRIPS, sql_rows, values
 
@@ -78,8 +78,3 @@ def test_the_sample_takes_a_hundredth_of_every_stratum(spark, data_dir):
 def test_the_preview_shows_ten_whole_rows(spark, data_dir):
     shown = as_texts(trip_preview(spark, data_dir))
     assert shown.total() == 10 and shown <= as_texts(extracts.bronze_trips(spark, data_dir))
-
-
-def test_the_schema_report_lists_every_column(spark, small_extract):
-    report = schema_report(extracts.bronze_trips(spark, small_extract))
-    assert values(report) == sorted((name, kind, True) for name, kind in BRONZE.items())

@@ -1,19 +1,36 @@
 """The checks, on trips with one known fault each. All the faults are made up for the tests."""
 
+import logging
 import math
 import os
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from cabstar.periods import Period
 from cabstar.plans.dimensions import calendar_days
+from cabstar.quality.exploration import exploration_profile
 from cabstar.quality.feeds import load_overlaps
 from cabstar.quality.folders import leftovers, months_to_build
-from cabstar.quality.gate import delivery_verdicts, held_months
+from cabstar.quality.gate import Tolerances, delivery_quality_gate, delivery_verdicts, held_months
+from cabstar.quality.layouts import stored_schema
 from cabstar.quality.money import tip_amendments
-from cabstar.schemas import STORED_OBJECTS
+from cabstar.schemas import BRONZE, STORED_OBJECTS
 from cabstar.sources.lake import Lake
 from cabstar.sources.listing import stored_objects
-from tests.support import FEBRUARY, JANUARY, MARCH, NOON, frame, trip, values, write_parquet
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    NOON,
+    arrow_table,
+    frame,
+    trip,
+    values,
+    write_parquet,
+)
 
 
 def month_of_trips(month, count=60, **changes):
@@ -32,14 +49,32 @@ def test_the_gate_holds_each_kind_of_bad_file_and_passes_a_sound_one(spark):
     verdicts = delivery_verdicts(frame(spark, history), frame(spark, delivered))
     assert values(verdicts.where("NOT passed"), "month", "figure") == [
         (5, "rows_per_day"),
+        (6, "null_share:total_amount"),
         (6, "rejected_share"),
         (7, "misfiled_share"),
         (8, "incomplete_share"),
+        (8, "null_share:dolocationid"),
     ]
     requested = [Period(2023, month) for month in range(4, 10)]
     assert held_months(verdicts, requested) == requested[1:]
 
 
+def test_the_gate_holds_a_lost_column_and_totals_in_cents_unless_told_otherwise(spark):
+    history = frame(spark, month_of_trips(1))
+    delivered = month_of_trips(2, tip_amount=None) + month_of_trips(11, total_amount=1000.0)
+    verdicts = delivery_verdicts(history, frame(spark, delivered))
+    failed = values(verdicts.where("NOT passed"), "month", "figure")
+    assert failed == [(2, "null_share:tip_amount"), (11, "level:total_amount")]
+    lenient = delivery_verdicts(history, frame(spark, delivered), Tolerances(factor=101))
+    assert values(lenient.where("NOT passed"), "month") == [2]
+
+
+@pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
+def test_files_of_earlier_years_are_not_held_for_their_volume_or_layout(spark, request, extract):
+    verdicts = delivery_quality_gate(spark, request.getfixturevalue(extract))
+    assert set(values(verdicts.where("year = 2021"), "passed")) == {True}
+
+
 def test_the_first_file_of_all_passes_the_gate(spark):
     assert held_months(delivery_verdicts(frame(spark, []), frame(spark, [trip()])), [JANUARY]) == []
 
@@ -49,7 +84,46 @@ def test_a_second_load_is_told_from_copies_within_the_first(spark):
     first = [trip(), trip(), trip(tip_amount=math.nan), trip(extra=None)]
     second = [trip(extra=-0.0, **again), trip(tip_amount=math.nan, **again), trip(None, **again)]
     found = load_overlaps(frame(spark, first + second))
-    assert [row[3:] for row in values(found)] == [(4, 3, 1, 0), (3, 1, 0, 2)]
+    assert [row[4:] for row in values(found)] == [(4, 3, 1, 0), (3, 1, 0, 2)]
+
+
+def test_a_file_that_one_run_loads_as_two_months_is_found_and_named(spark):
+    loads = [trip(month=month, source_file=name) for month, name in ((1, "b"), (2, "a"))]
+    found = load_overlaps(frame(spark, loads))
+    assert values(found, "source_file", "new_trips", "loaded_before") == [("a", 0, 1), ("b", 1, 0)]
+
+
+def test_the_profile_logs_added_missing_and_retyped_columns(spark, tmp_path, caplog):
+    layout = {name: kind for name, kind in BRONZE.items() if name != "airport_fee"}
+    table = arrow_table([trip()], {**layout, "payment_type": "bigint"})
+    weather = pa.field("Weather", pa.string(), nullable=False)
+    pq.write_table(table.append_column(weather, [["fine"]]), tmp_path / "bronze_trips.parquet")
+    caplog.set_level(logging.INFO, "cabstar")
+    exploration_profile(spark, str(tmp_path))
+    assert [line for line in caplog.messages[0].splitlines()[1:] if "(same)" not in line] == [
+        "payment_type: bigint, nullable (retyped)",
+        "Weather: string, not null (added)",
+        "airport_fee: -, nullable (missing)",
+    ]
+
+
+def test_the_stored_schema_shows_both_types_of_a_month_whose_files_disagree(lake):
+    files = {"01/a": ("bigint", 1), "02/a": ("bigint", None), "02/b": ("string", "one")}
+    for name, (kind, vendor) in files.items():
+        file = lake.bronze.path / f"year=2023/month={name}.parquet"
+        write_parquet(file, [{"vendorid": vendor}], {"VendorID": kind})
+    assert values(stored_schema(lake.bronze).where("column_name IN ('VendorID', 'extra')")) == [
+        ("VendorID", "bigint", "bigint", "same", True, 2, "2023-01", "2023-02", 1),
+        ("VendorID", "string", "bigint", "retyped", True, 1, "2023-02", "2023-02", 0),
+        ("extra", None, "double", "missing", True, 2, "2023-01", "2023-02", 3),
+    ]
+
+
+def test_a_listing_has_empty_and_hidden_files_too(lake):
+    sizes = {".hidden": 1, "t/_retired/a.parquet": 2, "t/empty.parquet": 0}
+    for name, size in sizes.items():
+        (lake.root / name).create_text("x" * size)
+    assert values(stored_objects(lake.root), "object_path", "size_bytes") == list(sizes.items())
 
 
 def test_only_a_trip_that_comes_again_with_another_tip_is_amended(spark):
