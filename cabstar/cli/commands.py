@@ -20,7 +20,9 @@ from cabstar.plans import (
     dimensions,
     full_run,
     gold,
+    location_history,
     locations,
+    maintenance,
     marts,
     mirror,
     retention,
@@ -125,7 +127,8 @@ def read_warehouse(job: Context) -> None:
 @command(optional=("--published", *WAREHOUSE_OPTIONS, *RESULT_OPTIONS))
 def audit_warehouse(job: Context) -> None:
     """Compare the warehouse's fact with gold, value by value."""
-    job.deliver(warehouse.content_differences(job.warehouse, job.fact()))
+    refused = warehouse.refused_trips(job.lake).read()
+    job.deliver(warehouse.content_differences(job.warehouse, job.fact(), refused=refused))
 
 
 @command("--dataset", optional=("--months", "--published", "--disposition"))
@@ -187,6 +190,14 @@ def merge_zones(job: Context) -> None:
     job.deliver(locations.upsert_locations(job.lake.locations, job.delivered_zones()))
 
 
+@command("--effective", optional=("--zone-file",))
+def version_zones(job: Context) -> None:
+    """Add the zone file to the dimension's history, which starts from the dimension as it is."""
+    history = location_history.location_history(job.lake)
+    location_history.start_history(history, job.zones())
+    location_history.extend_history(history, job.delivered_zones(), job.options.effective)
+
+
 @command("--months")
 def quarantine(job: Context) -> None:
     """Split the months of bronze into passing and rejected trips."""
@@ -244,10 +255,18 @@ def compact(job: Context) -> None:
         compaction.compact(table)
 
 
-@command(optional=(*RETENTION_OPTIONS, *RESULT_OPTIONS))
+@command(optional=("--listing", *RETENTION_OPTIONS, *RESULT_OPTIONS))
 def expire_rows(job: Context) -> None:
-    """Take the rows that were ingested too long ago out of bronze."""
-    job.deliver(retention.expire_rows(job.lake.bronze, job.as_of, job.options.max_age_days))
+    """Take old rows out of bronze, and list the retired files that hold such rows for deletion."""
+    limit = (job.as_of, job.options.max_age_days)
+    job.deliver(retention.expire_rows(job.lake.bronze, *limit))
+    retention.list_expired_spares(job.objects(), job.lake, *limit)
+
+
+@command(optional=(*RETENTION_OPTIONS, *RESULT_OPTIONS))
+def maintain(job: Context) -> None:
+    """Compact bronze, expire its old rows everywhere, and rebuild the fact under the same ids."""
+    job.deliver(maintenance.maintain_lake(job.lake, job.as_of, job.options.max_age_days))
 
 
 @command(optional=("--listing", *RETENTION_OPTIONS, *RESULT_OPTIONS))
@@ -257,9 +276,9 @@ def list_expired(job: Context) -> None:
     job.deliver(retention.list_expired_objects(job.objects(), job.lake, job.as_of, limit))
 
 
-@command("--listing", optional=("--as-of", *RESULT_OPTIONS))
+@command(optional=("--listing", "--as-of", *RESULT_OPTIONS))
 def list_leftovers(job: Context) -> None:
-    """Find the debris of failed writes in an inventory of the storage."""
+    """Find the debris of failed writes in the storage."""
     job.deliver(folders.leftovers(job.objects(), job.as_of))
 
 

@@ -40,6 +40,7 @@ OPTIONS = {
     "--file-prefix": {"default": FILE_PREFIX, "help": "start of their names (%(default)s)"},
     "--resume": {"action": "store_true", "help": "skip months that an earlier run finished"},
     "--zone-file": {"help": "the zone CSV file, if not the lake's own"},
+    "--effective": {"type": datetime.fromisoformat, "help": "time at which it takes effect"},
     "--database": {"help": "PostgreSQL database; else PGDATABASE"},
     "--user": {"help": "database user; else PGUSER"},
     "--password": {"help": "that user's password; else PGPASSWORD, which is safer"},
@@ -122,7 +123,7 @@ class Context:
         return accept_zone_file(self.zone_lines(), self.lake)
 
     def objects(self) -> DataFrame:
-        """The given inventory of the storage, or else a listing that Spark makes of the lake."""
+        """The given inventory of the storage, or else a listing of the lake."""
         if not self.options.listing:
             return stored_objects(self.lake.root)
         return self.spark.read.schema(ddl(STORED_OBJECTS)).parquet(self.options.listing)

@@ -10,7 +10,8 @@ from cabstar.models import anomalies, rhythms, tariff
 from cabstar.operators.counts import table_counts
 from cabstar.plans.bronze import IngestLog, ingested_totals
 from cabstar.plans.gold import strict_fact_rows
-from cabstar.quality import columns, exploration, feeds, keys, money
+from cabstar.plans.location_history import location_history, with_zones_at_pickup
+from cabstar.quality import columns, exploration, feeds, keys, layouts, money
 from cabstar.reports import demand, estimates, fleet, network, revenue, routes, star
 from cabstar.sources.lake import Lake
 from cabstar.sources.legacy_calendar import pickups_after_round_trip
@@ -27,7 +28,7 @@ def _layer_sizes(lake: Lake) -> DataFrame:
 
 REPORTS = {
     "table-counts": (_layer_sizes, LAKE),
-    "schema": (exploration.schema_report, TRIPS),
+    "schema": (lambda lake: layouts.stored_schema(lake.bronze), LAKE),
     "preview": (exploration.preview, TRIPS),
     "sample": (exploration.exploration_sample, TRIPS),
     "value-counts": (exploration.value_counts, TRIPS),
@@ -49,6 +50,7 @@ REPORTS = {
     "repeated-ids": (keys.repeated_trip_ids, FACT),
     "orphaned-locations": (keys.orphaned_locations, FACT, ZONES),
     "wide-trips": (star.with_locations, FACT, ZONES),
+    "zones-at-pickup": (with_zones_at_pickup, TRIPS, lambda job: location_history(job.lake).read()),
     "revenue-trend": (revenue.revenue_trend, TRIPS, ZONES),
     "revenue-cube": (revenue.revenue_subtotals, TRIPS, ZONES),
     "borough-flows": (revenue.borough_flows, TRIPS, ZONES),

@@ -29,7 +29,7 @@ COMMAND_LINES = [
     f"check-delivery {MONTHS}",
     f"diff-delivery {MONTHS}",
     f"merge-corrections {MONTHS}",
-    "diff-zones; merge-zones; infer-zones",
+    "diff-zones; version-zones --effective 2023-02-01; merge-zones; infer-zones",
     f"quarantine {MONTHS}",
     f"refresh-mart {MONTHS}",
     "count --by month payment_type",
@@ -38,6 +38,7 @@ COMMAND_LINES = [
     "rekey",
     "compact",
     "expire-rows",
+    "maintain",
     "list-expired --listing {root}/listing.parquet --as-of 2030-01-01",
     "list-leftovers --listing {root}/listing.parquet",
     "audit-folders; audit-folders --listing {root}/listing.parquet",
