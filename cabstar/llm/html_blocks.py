@@ -43,6 +43,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop"))
 
+# Eight digits are already beyond Unicode, and Python refuses to read a number with thousands.
+_NUMBERED = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False, repr=False)
 class Element:
@@ -94,7 +97,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         if self.top.is_unseen:
             return
-        text = unescape(text)
+        text = unescape(_NUMBERED.sub(r"&#\1", text) if "&#" in text else text)
         if text and not text.isspace():
             if not self.parts:
                 self.owner = self.top

@@ -21,7 +21,7 @@ from cabstar.llm.html_blocks import leaf_blocks
 from cabstar.llm.html_features import block_features
 from cabstar.llm.html_training import made_up_pages
 
-TRAINING_PAGES = 1500
+TRAINING_PAGES = 2000
 
 _STATES = _BEFORE, _ARTICLE, _INSET, _AFTER = range(4)
 _BLOCKS_AT_ONCE = 10_000

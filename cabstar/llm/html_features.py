@@ -17,7 +17,7 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _PART_NAMES = {
     "article": "article articlebody entry post story prose",
     "content": "content main body text",
-    "header": "header masthead topbar head logo brand",
+    "header": "header masthead top topbar head logo brand",
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toc tabs",
     "footer": "footer foot contentinfo copyright legal colophon bottom",
     "sidebar": "sidebar side aside widget widgets rail complementary related recommended popular "
@@ -40,10 +40,13 @@ _STOCK_PHRASE = re.compile(
     r"|comment|reply|share|related|read more|wrote:|says:"
 )
 _STOCK_PHRASE_CHARS = 200
-_LENGTHS = (10, 25, 50, 100, 200, 400)
+_LENGTHS = (10, 25, 50, 100, 200, 400, 1000)
 _SHARES = (0.02, 0.1, 0.3, 0.6, 0.9)
 _LINK_SHARES = (0.01, 0.35, 0.8)
 
+# Prose in furniture counts this much in the search for the article.
+_FURNITURE_WEIGHT = 0.05
+
 # These wrap single paragraphs. The container of a block is the first other element around it.
 _PARAGRAPH_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption".split()
@@ -51,125 +54,158 @@ _PARAGRAPH_TAGS = frozenset(
 
 
 class _Ancestry(NamedTuple):
-    features: frozenset[str]
-    nearest: str
-    zone: str
+    features: frozenset[str] = frozenset()
+    nearest: str = "none"
+    zone: str = "open"
+
+    def below(self, marks: set[str]) -> "_Ancestry":
+        if not marks:
+            return self
+        # An article within an article is a comment on it, or a teaser for another.
+        if "article_tag" in marks and "in:article_tag" in self.features and "story" not in marks:
+            marks = marks | {"comments"}
+        nearest = min(marks & _FURNITURE or marks & _LANDMARKS, default=self.nearest)
+        if marks & _FURNITURE or self.zone == "furniture":
+            zone = "furniture"
+        else:
+            zone = "article" if "article" in marks else self.zone
+        return _Ancestry(self.features | {f"in:{mark}" for mark in marks}, nearest, zone)
 
 
 def block_features(blocks: list[Block], elements: list[Element]) -> list[list[str]]:
     """The names of the features that hold for each block."""
     if not blocks:
         return []
-    prose = [len(block.text) * (1 - block.link_share) for block in blocks]
-    blocks_below = _blocks_below(elements, blocks)
-    containers = _containers(elements, blocks_below)
-    homes = [containers[block.owner] for block in blocks]
-    prose_in = Counter()
-    for home, chars in zip(homes, prose):
-        prose_in[home] += chars
-    all_prose, fullest = sum(prose) or 1, max(prose_in, key=prose_in.get)
-    headline = _headline(blocks, homes.index(fullest))
-    story = None if headline is None else _story(blocks[headline], blocks_below)
-    ancestries = _ancestries(elements, blocks_below, story)
-
-    described = []
-    for place, (block, home) in enumerate(zip(blocks, homes)):
-        ancestry = ancestries[block.owner]
-        features = [
+    outline = _Outline(blocks, elements)
+    homes, headline = outline.homes, outline.headline()
+    ancestries = outline.ancestries(outline.marks_around(outline.story(headline)))
+    all_prose = sum(outline.prose_in.values()) or 1
+
+    def described(place: int, block: Block) -> list[str]:
+        ancestry, home = ancestries[block.owner], homes[place]
+        share = bisect(_SHARES, outline.prose_in[home] / all_prose)
+        side = "in" if home is outline.fullest else _side(place, outline.body_start)
+        in_story = "in:story" in ancestry.features
+        return [
             *ancestry.features,
-            ancestry.nearest,
-            ancestry.zone,
+            f"nearest:{ancestry.nearest}",
+            f"zone:{ancestry.zone}:{in_story}:{side}",
             f"tag:{block.owner.box.tag}",
-            f"container:{home.tag}",
-            f"share:{bisect(_SHARES, prose_in[home] / all_prose)}:{home is fullest}",
+            f"container:{home.tag}:{in_story}",
+            f"share:{share}:{side}",
+            f"own_share:{bisect(_SHARES, len(block.text) / all_prose)}:{side}",
             f"continues:{place > 0 and homes[place - 1] is home}",
-            f"headline:{headline is not None and (place > headline) - (place < headline)}",
-            *_text_features(block),
+            f"headline:{_side(place, headline)}:{in_story}:{side}",
+            *_text_features(block, ancestry.zone),
         ]
-        described.append(features)
-    return described
 
+    return [described(place, block) for place, block in enumerate(blocks)]
+
+
+def _side(place: int, landmark: int | None) -> str:
+    if landmark is None:
+        return "none"
+    return "before" if place < landmark else "after" if place > landmark else "at"
 
-def _text_features(block: Block) -> tuple[str, ...]:
+
+def _text_features(block: Block, zone: str) -> tuple[str, ...]:
+    """Links and stock phrases say less about a block that the markup puts into the article."""
     text = block.text
     is_stock = len(text) <= _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASE.search(text.lower()))
     return (
         f"length:{bisect(_LENGTHS, len(text))}",
-        f"links:{bisect(_LINK_SHARES, block.link_share)}",
         f"sentence:{text[-1] in '.!?。'}",
-        f"stock:{is_stock}",
+        f"links:{bisect(_LINK_SHARES, block.link_share)}:{zone}",
+        f"stock:{is_stock}:{zone}",
     )
 
 
-def _blocks_below(elements: list[Element], blocks: list[Block]) -> dict[Element, int]:
-    totals = dict.fromkeys(elements, 0)
-    for block in blocks:
-        totals[block.owner] += 1
-    for element in reversed(elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _containers(elements: list[Element], blocks_below: dict) -> dict[Element, Element]:
-    """For each element, the nearest one at or above it that groups paragraphs."""
-    containers = {elements[0]: elements[0]}
-    for element in elements[1:]:
-        is_box = element.box is element and element.tag not in _PARAGRAPH_TAGS
-        groups = is_box and (blocks_below[element] > 1 or element.tag != "div" or element.names)
-        containers[element] = element if groups else containers[element.parent]
-    return containers
-
-
-def _headline(blocks: list[Block], body_start: int) -> int | None:
-    """The last top heading before the fullest container gets going, or else the first one."""
-    headings = [place for place, block in enumerate(blocks) if block.owner.box.tag == "h1"]
-    return headings[max(bisect(headings, body_start) - 1, 0)] if headings else None
-
-
-def _story(headline: Block, blocks_below: dict) -> Element:
-    """The smallest element, other than a header, that holds the headline and more."""
-    story = headline.owner
-    while story.parent and story.tag != "article":
-        if blocks_below[story] > 1 and "header" not in _marks(story):
-            break
-        story = story.parent
-    return story
+class _Outline:
+    """Where the prose of a page lies. The `homes` are the containers of its blocks."""
+
+    def __init__(self, blocks: list[Block], elements: list[Element]):
+        self.blocks, (self.root, *self.inner) = blocks, elements
+        self.marks = {element: _marks(element) for element in elements}
+        self.as_named = self.ancestries(self.marks)
+        self.blocks_below = Counter(block.owner for block in blocks)
+        for element in reversed(self.inner):
+            self.blocks_below[element.parent] += self.blocks_below[element]
+
+        containers = self._containers()
+        self.homes = [containers[block.owner] for block in blocks]
+        self.prose_in = Counter()
+        for home, block in zip(self.homes, blocks):
+            weight = _FURNITURE_WEIGHT if self.as_named[block.owner].zone == "furniture" else 1
+            self.prose_in[home] += weight * len(block.text) * (1 - block.link_share)
+        self.fullest = max(self.prose_in, key=self.prose_in.get)
+        self.body_start = self.homes.index(self.fullest)
+
+    def ancestries(self, marks: dict[Element, set[str]]) -> dict[Element, _Ancestry]:
+        """What the marks at and above each element say. Most elements share their parent's."""
+        ancestries = {self.root: _Ancestry()}
+        for element in self.inner:
+            ancestries[element] = ancestries[element.parent].below(marks[element])
+        return ancestries
+
+    def headline(self) -> int | None:
+        """The last top heading before the fullest container gets going, or else the first one."""
+        start = self.body_start
+        for tag, end in (("h1", len(self.blocks)), ("h2", start + 1)):
+            headings = (place for place in range(end) if self.blocks[place].owner.box.tag == tag)
+            if titles := [place for place in headings if not self._names_the_site(place)]:
+                return titles[max(bisect(titles, start) - 1, 0)]
+        return None
+
+    def story(self, headline: int | None) -> Element | None:
+        """The smallest element, other than a header, that holds the headline and more."""
+        if headline is None:
+            return None if self.as_named[self.fullest].nearest in _FURNITURE else self.fullest
+        story = self.blocks[headline].owner
+        while story.parent and story.tag != "article":
+            if self.blocks_below[story] > 1 and "header" not in self.marks[story]:
+                break
+            story = story.parent
+        return story
+
+    def marks_around(self, story: Element | None) -> dict[Element, set[str]]:
+        """A wrapper of the whole story may be a form, or be named after the sidebar beside it."""
+        marks, outer = dict(self.marks), story
+        while outer:
+            if outer is not story or marks[outer] & {"article", "content"}:
+                marks[outer] = marks[outer] - _FURNITURE
+            outer = outer.parent
+        if story:
+            is_all = self.blocks_below[story] == len(self.blocks)
+            marks[story] = marks[story] | {"flat_page" if is_all else "story"}
+        return marks
+
+    def _containers(self) -> dict[Element, Element]:
+        """For each element, the nearest one at or above it that groups paragraphs."""
+        alike = Counter((element.parent, element.names) for element in self.inner if element.names)
+        containers = {self.root: self.root}
+        for element in self.inner:
+            is_paragraph = element.tag in _PARAGRAPH_TAGS or (
+                element.tag == "div"
+                and self.blocks_below[element] == 1
+                and alike[element.parent, element.names] != 1
+            )
+            groups = element.box is element and not is_paragraph
+            containers[element] = element if groups else containers[element.parent]
+        return containers
+
+    def _names_the_site(self, place: int) -> bool:
+        heading, *following = self.blocks[place : place + 3]
+        ancestry = self.as_named[heading.owner]
+        if ancestry.features & {"in:article", "in:main", "in:content"}:
+            return False
+        return ancestry.nearest == "header" or all(block.link_share > 0.5 for block in following)
 
 
 def _marks(element: Element) -> set[str]:
     marks = {element.tag} & _TELLING_TAGS
+    if element.tag == "article":
+        marks.add("article_tag")
     if element.names and element.tag not in ("html", "body"):
         marks.update(_PART_OF_NAME.get(name.lower()) for name in _NAME.findall(element.names))
         marks.discard(None)
     return marks
-
-
-def _ancestries(
-    elements: list[Element], blocks_below: dict, story: Element | None
-) -> dict[Element, _Ancestry]:
-    """What the tags and names above each element say. Most elements share their parent's."""
-    around_story, outer = set(), story
-    while outer:
-        around_story.add(outer)
-        outer = outer.parent
-    all_blocks = blocks_below[elements[0]]
-    ancestries = {elements[0]: _Ancestry(frozenset(), "nearest:none", "zone:open")}
-    for element in elements[1:]:
-        above, marks = ancestries[element.parent], _marks(element)
-        # A wrapper of the whole story may be a form, or be named after the sidebar beside it.
-        if element in around_story and (element is not story or marks & {"article", "content"}):
-            marks -= _FURNITURE
-        if element is story:
-            marks.add("story" if blocks_below[story] < all_blocks else "flat_page")
-        ancestries[element] = _marked(above, marks) if marks else above
-    return ancestries
-
-
-def _marked(above: _Ancestry, marks: set[str]) -> _Ancestry:
-    landmarks = marks & _FURNITURE or marks & _LANDMARKS
-    nearest = f"nearest:{min(landmarks)}" if landmarks else above.nearest
-    if marks & _FURNITURE or above.zone == "zone:furniture":
-        zone = "zone:furniture"
-    else:
-        zone = "zone:article" if "article" in marks else above.zone
-    return _Ancestry(above.features | {f"in:{mark}" for mark in marks}, nearest, zone)

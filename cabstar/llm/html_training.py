@@ -59,8 +59,9 @@ class _Layout:
         self.random = Random(seed)
         self.article: list[str] = []
         # How often a part has its semantic tag, and how often a telling class name.
-        styles = ((1, 0.2), (1, 1), (0.6, 0.7), (0, 1), (0, 0.8), (0, 0))
+        styles = ((1, 0.2), (1, 1), (0.6, 0.7), (0, 1), (0, 0.8), (0, 0), (0, 0))
         self.tagged, self.named = self.random.choice(styles)
+        self.is_flat = not (self.tagged or self.named) and self._chance(0.15)
         self.sentences = self.random.choice((1, 2, 4, 4, 8))
 
     def page(self) -> str:
@@ -75,23 +76,26 @@ class _Layout:
             middle = self._part("main", middle)
         columns = [middle, self._some(self._sidebar, chance=0.4)]
         self.random.shuffle(columns)
-        if not self.tagged and self._chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         bottom = self._some(self._footer, chance=0.85) + self._some(self._notice, chance=0.15)
         opening = before + top if self._chance(0.5) else top + before
+        if not self.tagged and self._chance(0.2):
+            opening, bottom = f"<table><tr><td>{opening}<tr>", f"<tr><td>{bottom}</table>"
+            columns = [f"<td>{column}</td>" for column in columns]
         body = story if self._chance(0.05) else opening + "".join(columns) + bottom
-        wrapper = self.random.choice(("", "", "", "<div>", "<div><div>"))
+        wrapper = self.random.choice(("",) * 6 + ("<div>", "<div>", "<div><div>", "<form>"))
         return f"<html><body>{wrapper}{body}</body></html>"
 
     def _story(self) -> str:
-        if self._chance(0.05):
-            return self._part("article", self._kept(self._prose()))
-        heading = self.random.choice(("h1",) * 6 + ("h2", ""))
+        if self._chance(0.08):
+            lines = self._repeat(lambda: f"{self._prose()}<br>", 9)
+            self._kept(lines.replace("<br>", " "))
+            return self._part("article", lines) if self._chance(0.6) else lines
+        heading = self.random.choice(("h1",) * 7 + ("h2", "p", ""))
         title = f"<{heading}>{self._kept(self._phrase(1, 12))}</{heading}>" if heading else ""
         title += self._some(self._extras, chance=0.2 * self.named)
         if self._chance(0.2 * self.tagged):
             title = f"<header>{title}</header>"
-        tag = self.random.choice(("p",) * 5 + ("div",))
+        tag = self.random.choice(("p",) * 4 + ("div",))
         insets = (self._advert, self._sidebar, self._form, self._extras, self._notice)
         inset_chance = self.random.choice((0, 0, 0.05)) * max(self.named, self.tagged, 0.2)
         sections = [
@@ -101,6 +105,8 @@ class _Layout:
             )
             for _ in range(self.random.choice((1, 1, 1, 2, 3)))
         ]
+        if self._chance(0.4):
+            sections = [one.replace(f"<{tag}>", f'<{tag} class="c100">') for one in sections]
         wrapper = self.random.choice(("", "", "", "section", "div"))
         text = "".join(f"<{wrapper}>{one}</{wrapper}>" if wrapper else one for one in sections)
         text += self._some(self._comments, self._extras, chance=0.1 * self.named)
@@ -189,6 +195,8 @@ class _Layout:
         # An author who writes semantic tags names the parts that have none.
         if self._chance(max(self.named, self.tagged * (tag in ("div", "section")))):
             return f'<{tag} class="{self.random.choice(names)}">{inside}</{tag}>'
+        if self.is_flat:
+            return inside if part in ("article", "main") else f"<hr><p>{inside}<hr>"
         opaque = f' class="c{self.random.randrange(99)}"' if self._chance(0.5) else ""
         return f"<{tag}{opaque}>{inside}</{tag}>"
 

@@ -38,6 +38,9 @@ LAYOUTS = {
     f"<h3>2 comments</h3>{f'<div><b>Sam</b><p>{OTHER}</p></div>' * 2}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© 2003 The Site</table>",
     "inside a form": f"<form><nav>{LINKS}</nav><div id=content>{STORY}</div></form>",
+    "nested comments": f"<article>{STORY}<section><article><p>{OTHER}</article></section>",
+    "paragraphs as divs": f"<div>{LINKS}</div><div>"
+    + STORY.replace("<p>", "<div class=x9>").replace("</p>", "</div>"),
     "bare": STORY,
 }
 
@@ -62,6 +65,7 @@ def extract(spark, model, htmls):
         ('<title>no</title><div title="a>b">one<div>two</div>three</div>', ["one", "two", "three"]),
         ("<p>a <svg><text>no</text></svg>b<svg/> c<select><option>no</select>", ["a b c"]),
         ("</div></b><b><p>a</b>b</p>c<!-- never closed <p>no", ["ab", "c"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"], id="endless references"),
         ("<p>cut <a href='/", ["cut"]),
     ],
 )
