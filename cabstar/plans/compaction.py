@@ -11,7 +11,7 @@ from cabstar.errors import JobError
 from cabstar.functions.trips import control_totals, sums
 from cabstar.operators.placement import MOST_ROWS_PER_TASK
 from cabstar.operators.trip_ids import id_ranges, with_positions, with_serials
-from cabstar.periods import Period, rows_per_period
+from cabstar.periods import Period, in_periods, rows_per_period
 from cabstar.schemas import PERIOD
 from cabstar.session import concurrently
 from cabstar.sources.legacy_calendar import HYBRID_CALENDAR
@@ -57,7 +57,8 @@ def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> list[
         stored = reader.parquet(*(folder.uri for folder in folders[period]))
         if ranges is not None:
             filed = {name: F.lit(number) for name, number in period._asdict().items()}
-            stored = with_serials(with_positions(stored).withColumns(filed), ranges).drop(*PERIOD)
+            positioned = with_positions(stored).withColumns(filed)
+            stored = with_serials(positioned, ranges.where(in_periods([period]))).drop(*PERIOD)
         stored.coalesce(wanted_files[period]).write.parquet((staged.path / period.folder).uri)
 
     largest_first = sorted(expected_rows, key=expected_rows.get, reverse=True)
