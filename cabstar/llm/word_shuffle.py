@@ -34,6 +34,9 @@ BLOCK_BYTES = 32 << 20
 Split = Callable[[pa.Array], pa.ListArray]
 Encode = Callable[[Any, list[str]], Iterable[list[int]]]
 
+# Some texts' ids, their numbers of words, and all those words, dictionary-encoded.
+Slice = tuple[pa.Array, pa.Array, pa.DictionaryArray]
+
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 16
 _POSITIONS_AT_ONCE = 1 << 17
@@ -41,6 +44,8 @@ _WORDS_AT_ONCE = 1 << 12
 
 # A byte that UTF-8 never holds.
 _SEPARATOR = b"\xff"
+
+_ESCAPE = 255
 _REQUEST = pa.struct({"shard": pa.int32(), "words": pa.binary()})
 
 
@@ -86,6 +91,17 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def _explode(
     batches: Iterator[pa.RecordBatch], split: Split, shards: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    for slices in _sliced_blocks(batches, split, block_bytes):
+        block = _block(slices, shards)
+        # Workers outlive their tasks, and Arrow would keep this block's memory for itself.
+        slices.clear()
+        pa.default_memory_pool().release_unused()
+        yield block
+
+
+def _sliced_blocks(
+    batches: Iterator[pa.RecordBatch], split: Split, block_bytes: int
+) -> Iterator[list[Slice]]:
     slices, size = [], 0
     for batch in batches:
         doc_ids, texts = batch.columns
@@ -97,23 +113,25 @@ def _explode(
             slices.append((owners, words.value_lengths(), words.flatten().dictionary_encode()))
             size += sizes[start:end].sum()
             if size >= block_bytes:
-                yield _block(slices, shards)
+                yield slices
                 slices, size = [], 0
     if slices:
-        yield _block(slices, shards)
+        yield slices
 
 
-def _block(slices: list[tuple[pa.Array, pa.Array, pa.Array]], shards: int) -> pa.RecordBatch:
+def _block(slices: list[Slice], shards: int) -> pa.RecordBatch:
     doc_ids, word_counts, coded = (pa.chunked_array(part).combine_chunks() for part in zip(*slices))
     words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     positions = coded.indices.to_numpy()
     shard = np.fromiter(map(zlib.crc32, words), np.int64) % shards
-    # Frequent words get the low numbers, which makes the positions compress well.
-    order = np.lexsort((shard, -np.bincount(positions, minlength=len(words))))
+    # Positions compress best if frequent words have low numbers, and words if they are sorted.
+    rarity = -np.bincount(positions, minlength=len(words))
+    keys = pa.table({"rarity": rarity, "shard": shard, "word": coded.dictionary})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
     words, shard = words[order], shard[order]
     used, counts = np.unique(shard, return_counts=True)
     by_shard = np.split(words[np.argsort(shard, kind="stable")], np.cumsum(counts)[:-1])
-    packed = (zstandard.compress(_SEPARATOR.join(some), 1) for some in by_shard)
+    packed = (zstandard.compress(_SEPARATOR.join(some), 6) for some in by_shard)
     requests = pa.array(list(zip(used, packed)), _REQUEST)
     return pa.record_batch(
         {
@@ -183,11 +201,20 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers with their bytes grouped by weight, so that high zeros vanish."""
-    octets = np.ascontiguousarray(numbers, "<i4").view(np.uint8)
-    return zstandard.compress(octets.reshape(-1, 4).T.tobytes(), 1)
+    """Compress 32-bit numbers that are mostly small.
+
+    Each takes one byte, or an escape. The escaped ones follow with their bytes grouped by weight,
+    so that high zeros vanish.
+    """
+    heads = np.minimum(numbers, _ESCAPE).astype(np.uint8)
+    octets = numbers[heads == _ESCAPE].astype("<i4").view(np.uint8).reshape(-1, 4)
+    count = len(numbers).to_bytes(4, "little")
+    return zstandard.compress(b"".join([count, heads.tobytes(), octets.T.tobytes()]), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    octets = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return np.stack(octets.reshape(4, -1), axis=1).view("<i4").ravel()
+    content = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    heads, octets = np.split(content[4:], content[:4].view("<i4"))
+    numbers = heads.astype(np.int32)
+    numbers[heads == _ESCAPE] = np.stack(octets.reshape(4, -1), axis=1).view("<i4").ravel()
+    return numbers
