@@ -37,6 +37,8 @@ Encode = Callable[[Any, list[str]], Iterable[list[int]]]
 # Some texts' ids, their numbers of words, and all those words, dictionary-encoded.
 Slice = tuple[pa.Array, pa.Array, pa.DictionaryArray]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 16
 _POSITIONS_AT_ONCE = 1 << 17
@@ -56,8 +58,13 @@ def encode_by_words(
 
     The tokenizer is broadcast, so its size must be that of a vocabulary. A task holds one block,
     or one shard of the distinct words; there are ``spark.sql.shuffle.partitions`` shards.
+
+    Ids take more room than their texts, and both sides of a Python step buffer a batch several
+    times over. A session that has not chosen a size for Arrow batches therefore gets a small one.
     """
     spark = docs.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(tokenizer)
     id_type = docs.select("doc_id").dtypes[0][1]
@@ -177,6 +184,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bounds = ids.offsets.take(first_word[start : end + 1] - first_word[start])
                 lists = pa.ListArray.from_arrays(bounds, ids.values)
                 yield pa.record_batch({"doc_id": block["doc_ids"].values[start:end], "ids": lists})
+        pa.default_memory_pool().release_unused()
 
 
 def _in_shard_order(answers: list[dict]) -> pa.ListArray:
