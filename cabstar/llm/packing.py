@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from cabstar.llm import tables
 from cabstar.llm.columns import numbered, unfolded
-from cabstar.llm.sweeps import with_total_before
+from cabstar.llm.sweeps import sweep
 from cabstar.llm.vocabularies import vocabulary_file
 from cabstar.llm.word_shuffle import BLOCK_BYTES, encode_by_words
 from cabstar.operators.joins import union_all
@@ -166,8 +166,8 @@ def _match(waiting: DataFrame, gaps: DataFrame, tasks: int) -> DataFrame:
         gaps.withColumns({"is_gap": F.lit(True), "tie_break": -F.col("key")})
     )
     is_gap = F.col("is_gap").cast("int")
-    swept = with_total_before(entries, [], [F.desc(name) for name in _RANK], 2 * is_gap - 1)
-    depth = F.col("total_before") + is_gap
+    swept, _ = sweep(entries, F.lit(0), [F.desc(name) for name in _RANK], 2 * is_gap - 1)
+    depth = F.col("before") + is_gap
     dealt = swept.select(*_RANK, F.pmod(depth, F.lit(tasks)).alias("task"))
     return dealt.groupBy("task").applyInArrow(_fill_gaps, from_arrow_schema(_OUTCOME))
 

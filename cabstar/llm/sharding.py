@@ -6,7 +6,7 @@ the first shard that still has room. No shard can exceed its capacity, whatever
 one more shard moves little more than the rows that it takes.
 
 Each pass admits all that it can at once and fills at least one shard. It is written in DataFrame
-operations alone; only the number of rows per shard leaves the cluster.
+operations alone; only counts of rows leave the cluster.
 """
 
 import math
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from cabstar.llm import tables
 from cabstar.llm.columns import numbered, unfolded, whole_text
-from cabstar.llm.sweeps import with_total_before
+from cabstar.llm.sweeps import literal_table, sweep
 from cabstar.operators.joins import broadcast_if_small, union_all
-from cabstar.session import materialize, small_table
+from cabstar.session import materialize
 
 SHARDS = 8
 VIRTUAL_NODES = 1024
@@ -62,11 +62,11 @@ def assign_shards(
     admitted = [stored.selectExpr("row_id", "0 AS shard", "0L AS slot").limit(0)]
     while sum(load.values()) < count:
         arrivals = _to_successor(waiting, load, capacity, virtual_nodes)
-        queued = with_total_before(arrivals, ["shard"], _ADMISSION_ORDER, F.lit(1))
-        queued = materialize(queued.withColumn("slot", F.col("load") + F.col("total_before")))
+        queued, arrived = sweep(arrivals, F.col("shard"), _ADMISSION_ORDER)
+        queued = queued.withColumn("slot", F.col("load") + F.col("before"))
         admitted.append(queued.where("slot < capacity").select("row_id", "shard", "slot"))
         waiting = queued.where("slot >= capacity").select(waiting.columns)
-        load.update(admitted[-1].groupBy("shard").agg(F.max("slot") + 1).collect())
+        load = {shard: min(load[shard] + arrived[shard], capacity[shard]) for shard in load}
     return unfolded(stored.join(union_all(admitted), "row_id"), "shard", "slot")
 
 
@@ -112,7 +112,7 @@ def _to_successor(
     clockwise = Window.orderBy("point", "shard")
     previous = F.coalesce(F.lag("point").over(clockwise), F.expr("max(point) OVER ()") - _RING)
     arcs = (
-        small_table(waiting.sparkSession, with_room, schema)
+        literal_table(waiting.sparkSession, with_room, schema)
         .withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(virtual_nodes))))
         .withColumn("point", _on_ring("shard", "node"))
         .withColumn("previous", previous)

@@ -1,25 +1,49 @@
-"""Running totals along a sort order that spans the cluster."""
+"""Ranks and running totals along a sort order that spans the cluster."""
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstar.operators.ranks import with_rows_before
+from cabstar.operators.joins import broadcast_if_small
+from cabstar.schemas import Schema, ddl
 from cabstar.session import materialize
 
 
-def with_total_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], step: Column
-) -> DataFrame:
-    """Add ``total_before``, the sum of `step` over the rows that sort earlier in the same group.
+def sweep(
+    rows: DataFrame, group: Column, order: Sequence[Column | str], step: Column | None = None
+) -> tuple[DataFrame, Counter]:
+    """Add ``before``: the sum of `step` over the earlier rows of the group, or else their number.
 
-    The rows are range-sorted, each task sums its own range, and only the ranges' totals meet.
-    The order must have no ties; that is also what lets a frequent value span many ranges.
+    Groups are integers from a small set, and the total of each is returned too. The rows are
+    range-sorted, and only one total for each range and group leaves the cluster. The order must
+    have no ties; that is also what lets a frequent value span many ranges.
     """
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    steps = rows.withColumns({"group": group, "step": F.lit(1) if step is None else step})
+    ranges = steps.repartitionByRange("group", *order).sortWithinPartitions("group", *order)
     places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    placed = materialize(ranges.withColumns({**places, "copies": step}))
-    summed = with_rows_before(placed, keys, "place", band=F.col("range"))
-    totals = summed.withColumnRenamed("rows_before", "total_before")
-    return totals.drop(*places, "copies", "group_rows")
+    placed = materialize(ranges.withColumns(places))
+
+    stretch, totals, starts = ["range", "group"], Counter(), []
+    stretches = placed.groupBy(*stretch).agg(F.min("place"), F.sum("step")).collect()
+    for number, member, first_place, amount in sorted(stretches):
+        starts.append((number, member, first_place, totals[member]))
+        totals[member] += amount
+    layout = {"range": "int", "group": "int", "first_place": "bigint", "before": "bigint"}
+    offsets = broadcast_if_small(literal_table(rows.sparkSession, starts, layout))
+
+    if step is None:
+        within = F.col("place") - F.col("first_place")
+    else:
+        within = F.sum("step").over(Window.partitionBy(*stretch).orderBy("place")) - F.col("step")
+    before = (F.col("before") + within).alias("before")
+    return placed.join(offsets, stretch).select(*rows.columns, before), totals
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence[int]], schema: Schema) -> DataFrame:
+    """Counts that steer the next pass, as one constant in the plan."""
+    records = F.lit(json.dumps([dict(zip(schema, row)) for row in rows]))
+    parsed = F.from_json(records, f"array<struct<{ddl(schema)}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
