@@ -12,7 +12,6 @@ ids therefore travel as compressed columns, in one row per block and shard.
 """
 
 import zlib
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -48,6 +47,7 @@ _WORDS_AT_ONCE = 1 << 12
 _SEPARATOR = b"\xff"
 
 _ESCAPE = 255
+_IDS = pa.list_(pa.int32())
 _REQUEST = pa.struct({"shard": pa.int32(), "words": pa.binary()})
 
 
@@ -154,20 +154,26 @@ def _block(slices: list[Slice], shards: int) -> pa.RecordBatch:
 def _answer(
     requests: Iterator[pa.RecordBatch], encode: Callable[[list[str]], Iterable[list[int]]]
 ) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, bytes] = {}
+    known = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], _IDS)})
     for batch in requests:
-        for row, request in enumerate(batch["words"]):
-            words = zstandard.decompress(request.as_py()).split(_SEPARATOR)
-            unseen = [word for word in words if word not in known]
-            for start in range(0, len(unseen), _WORDS_AT_ONCE):
-                some = unseen[start : start + _WORDS_AT_ONCE]
-                encoded = encode([word.decode() for word in some])
-                known.update(zip(some, (array("i", ids).tobytes() for ids in encoded)))
-            found = [known[word] for word in words]
-            ids = np.frombuffer(b"".join(found), np.int32)
-            counts = np.fromiter(map(len, found), np.int32) // ids.itemsize
-            address = {name: batch[name][row : row + 1] for name in ("block", "shard")}
-            yield pa.record_batch({**address, "id_counts": [_pack(counts)], "ids": [_pack(ids)]})
+        unpacked = (zstandard.decompress(request.as_py()) for request in batch["words"])
+        asked = pc.split_pattern(pa.array(unpacked, pa.binary()), _SEPARATOR)
+        words = asked.flatten()
+        unseen = words.filter(pc.invert(pc.is_in(words, known["word"]))).unique()
+        texts = unseen.cast(pa.string()).to_numpy(zero_copy_only=False)
+        portions = np.split(texts, range(_WORDS_AT_ONCE, len(texts), _WORDS_AT_ONCE))
+        encoded = pa.chunked_array([pa.array(encode(list(some)), _IDS) for some in portions])
+        known = pa.concat_tables([known, pa.table([unseen, encoded], schema=known.schema)])
+        joined = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
+        answers = [joined[start:end] for start, end in pairwise(asked.offsets.to_numpy())]
+        yield pa.record_batch(
+            {
+                "block": batch["block"],
+                "shard": batch["shard"],
+                "id_counts": [_pack(ids.value_lengths().to_numpy()) for ids in answers],
+                "ids": [_pack(ids.flatten().to_numpy()) for ids in answers],
+            }
+        )
 
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +199,7 @@ def _in_shard_order(answers: list[dict]) -> pa.ListArray:
         pa.ListArray.from_arrays(_offsets(_unpack(answer["id_counts"])), _unpack(answer["ids"]))
         for answer in sorted(answers, key=lambda answer: answer["shard"])
     )
-    return pa.chunked_array(list(lists), pa.list_(pa.int32())).combine_chunks()
+    return pa.chunked_array(list(lists), _IDS).combine_chunks()
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
