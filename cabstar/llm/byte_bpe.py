@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Iterator, Mapping
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm import tables
@@ -93,5 +94,15 @@ def byte_bpe_round_trip(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def _sha256(content: Column) -> Column:
+    """Spark runs this in the worker that decoded the bytes, so they need not travel back."""
+
+    @F.arrow_udf("string")
+    def digests(contents: pa.Array) -> pa.Array:
+        return pa.array([sha256(one.as_py()).hexdigest() for one in contents], pa.string())
+
+    return digests(content)
