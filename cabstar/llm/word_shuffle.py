@@ -43,6 +43,9 @@ _ROW_BYTES = 16
 _POSITIONS_AT_ONCE = 1 << 17
 _WORDS_AT_ONCE = 1 << 12
 
+# Spark's increasing ids hold the row's place in these low bits, and its partition above them.
+_PLACE_BITS = 33
+
 # A byte that UTF-8 never holds.
 _SEPARATOR = b"\xff"
 
@@ -78,14 +81,20 @@ def encode_by_words(
         "requests array<struct<shard int, words binary>>",
     )
     blocks = materialize(exploded.withColumn("block", F.monotonically_increasing_id()))
+    # Dealt by this number, blocks return to their own partitions. A hash would pile some up.
+    tasks = max(blocks.rdd.getNumPartitions(), 1)
+    number = F.shiftright("block", _PLACE_BITS) + tasks * (F.col("block") % (1 << _PLACE_BITS))
+    blocks = blocks.withColumn("block", number.cast("int"))
     answers = (
         blocks.select("block", F.inline("requests"))
         .repartitionById(shards, "shard")
-        .mapInArrow(answer, "block long, shard int, id_counts binary, ids binary")
+        .mapInArrow(answer, "block int, shard int, id_counts binary, ids binary")
+        .repartitionById(tasks, "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("shard", "id_counts", "ids")).alias("answers"))
     )
-    answered = blocks.drop("requests").join(answers.hint("merge"), "block", "left")
+    waiting = blocks.drop("requests").repartitionById(tasks, "block")
+    answered = waiting.join(answers.hint("merge"), "block", "left")
     return answered.mapInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
 
 

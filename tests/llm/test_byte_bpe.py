@@ -11,6 +11,7 @@ from cabstar.llm.vocabularies import vocabulary_file
 from cabstar.llm.word_shuffle import encode_by_words
 from cabstar.session import small_table
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,12 @@ def test_the_corpus_query_digests_ids_and_bytes(spark, small_extract, encode_who
     assert in_order(found) == in_order((doc.doc_id, *digests(doc.text)) for doc in docs)
 
 
+def test_positions_are_shuffled_once_and_decoded_bytes_stay_in_their_worker(spark, small_extract):
+    plan = physical_plan(byte_bpe.byte_bpe_round_trip(spark, small_extract))
+    assert plan.count("Exchange") == 3
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_no_rows_give_no_rows(spark, ranks):
     encoded = byte_bpe.encode_texts(documents(spark, []), ranks)
     assert byte_bpe.with_decoded(encoded, ranks).collect() == []
