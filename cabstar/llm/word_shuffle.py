@@ -73,7 +73,8 @@ def encode_by_words(
     id_type = docs.select("doc_id").dtypes[0][1]
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _answer(requests, partial(encode, shared.value))
+        yield from _answer(requests, partial(encode, shared.value))
+        pa.default_memory_pool().release_unused()
 
     exploded = docs.select("doc_id", whole_text().alias("text")).mapInArrow(
         partial(_explode, split=split, shards=shards, block_bytes=block_bytes),
