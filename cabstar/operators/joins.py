@@ -17,9 +17,12 @@ HOT_SHARE = 0.001
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+# A digit and a comma can stand for a field of eight bytes.
+_BYTES_PER_JSON_BYTE = 4
+
 
 def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory a flat table takes.
+    """About how much memory a table takes. A nested value counts as a multiple of its JSON.
 
     Measuring runs the table's plan, so materialize a table that is costly to compute.
     """
@@ -28,7 +31,7 @@ def measured_bytes(rows: DataFrame) -> int:
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith(("array", "map", "struct")):
-            raise TypeError(f"cannot measure the nested column {name}")
+            width += _BYTES_PER_JSON_BYTE * F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     return rows.agg(F.sum(width)).first()[0] or 0
 
 

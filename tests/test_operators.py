@@ -64,6 +64,13 @@ def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(spark, h
     assert values(joined) == values(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(1, True), (2000, False)])
+def test_the_content_of_arrays_counts_towards_the_size_of_a_broadcast(spark, length, is_broadcast):
+    side = spark.range(1).selectExpr("id", f"array_repeat(id, {length}) AS parts")
+    joined = spark.range(9).join(broadcast_if_small(side, max_bytes=15_000), "id", "left")
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize("max_bytes", [BROADCAST_BYTES, 0])
 def test_replacing_keys_keeps_repeats_and_matches_nulls(spark, max_bytes):
     schema = {"key": "int", "origin": "string"}
