@@ -16,6 +16,12 @@ def document_key(*more: str) -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64(whole_text(), *more))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but those that hold maps, which Spark does not hash."""
+    plain = (rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind)
+    return F.xxhash64(F.struct(*plain))
+
+
 def spare_name() -> str:
     """A name for a working column that no table of a caller has."""
     return f"work_{uuid.uuid4().hex}"

@@ -1,7 +1,6 @@
 """Groups of near copies as connected components: inside one task, and across the cluster.
 
-Wherever a large group makes a key hot, the other side of the join is materialized first. Both
-sides are then shuffled afresh, which is what lets adaptive execution split the hot partition.
+A large group makes its root a hot key, so every join on a node or a root is salted.
 """
 
 import numpy as np
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions.rows import as_rows
+from cabstar.llm.salting import salted_join
 from cabstar.session import materialize
 
 
@@ -37,12 +37,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = materialize(
             edges.select(as_rows(ends))
             .groupBy("node")
-            .agg(F.min("lowest").alias("parent"), (F.sum("down") + F.max("up")).alias("roles"))
+            .agg(
+                F.min("lowest").alias("parent"),
+                (F.sum("down") + F.max("up")).alias("roles"),
+                F.count("*").alias("copies"),
+            )
         )
         if parents.where(F.col("roles") > 1).isEmpty():
             return edges.selectExpr("high AS node", "low AS root")
-        for end in ("high", "low"):
-            edges = edges.join(parents.selectExpr(f"node AS {end}", f"parent AS above_{end}"), end)
+        for end, other_end in (("high", "low"), ("low", "high")):
+            above = parents.selectExpr(f"node AS {end}", f"parent AS above_{end}", "copies")
+            edges = salted_join(edges, above.drop("copies"), end, above, spread=other_end)
         to_parent = F.col("low") == F.col("above_high")
         start = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
         edges = _descending(edges, start, F.col("above_low"))
@@ -55,8 +60,9 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             "root", F.coalesce("root", "node")
         )
     )
-    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return rooted.join(names, "root")
+    name, size = F.min("first_id").alias("component_id"), F.count("*").alias("copies")
+    groups = materialize(rooted.groupBy("root").agg(name, size))
+    return salted_join(rooted, groups.drop("copies"), "root", groups, spread="node")
 
 
 def _descending(links: DataFrame, one: Column, other: Column) -> DataFrame:

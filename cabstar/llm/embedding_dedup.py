@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cabstar.llm import tables
 from cabstar.llm.components import unite, with_components
 from cabstar.llm.lanes import LANES, LaneCounters, set_lanes
+from cabstar.llm.salting import salted_join
 from cabstar.llm.tiles import compare_within_cells
 from cabstar.session import materialize
 
@@ -114,15 +115,13 @@ def near_copy_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
     links = materialize(_links(distinct.drop("first_id"), search))
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     groups = with_components(distinct.select("node", "first_id"), links)
-    linked = (
-        rows.where(usable)
-        .join(distinct.drop("first_id"), "embedding")
-        .join(materialize(groups.join(degrees, "node", "left")), "node")
-        .selectExpr("vec_id", "coalesce(partners, 0) + copies - 1 AS n_links", "component_id")
+    outcomes = distinct.join(groups.join(degrees, "node", "left"), "node").selectExpr(
+        "embedding", "coalesce(partners, 0) + copies - 1 AS n_links", "component_id"
     )
+    linked = salted_join(rows.where(usable), outcomes, "embedding", distinct, spread="vec_id")
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-    return linked.unionByName(alone).withColumn("kept", kept)
+    return linked.drop("embedding").unionByName(alone).withColumn("kept", kept)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from cabstar.llm import tables
-from cabstar.llm.columns import numbered, unfolded
+from cabstar.llm.columns import numbered, row_hash, unfolded
 from cabstar.llm.sweeps import sweep
 from cabstar.llm.vocabularies import vocabulary_file
 from cabstar.llm.word_shuffle import BLOCK_BYTES, encode_by_words
@@ -90,7 +90,7 @@ def place_pieces(
     capacity is refused. Other columns stay unless they have one of the two names.
     """
     length = F.col("length").cast("long")
-    rows = materialize(numbered(pieces, size=length, tie_break=F.xxhash64(_hashable(pieces))))
+    rows = materialize(numbered(pieces, size=length, tie_break=row_hash(pieces)))
     waiting = rows.where("size > 0").selectExpr("row_id AS key", "size", "tie_break")
     gaps = _new_sequences(pieces.sparkSession, 0, 0, capacity)
     placed, opened = [gaps.selectExpr("key", "key AS sequence_id", "size AS room")], 0
@@ -187,12 +187,6 @@ def _fill_gaps(entries: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(pieces + left, _OUTCOME)
 
 
-def _hashable(rows: DataFrame) -> Column:
-    """All columns but those that hold maps, which Spark does not hash."""
-    plain = (rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind)
-    return F.struct(*plain)
-
-
 def _crc32(ids: Column) -> Column:
     @F.arrow_udf("long")
     def checksums(lists: pa.Array) -> pa.Array:

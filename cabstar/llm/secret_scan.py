@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm import tables
-from cabstar.llm.columns import unfolded, whole_text
+from cabstar.llm.columns import row_hash, unfolded, whole_text
+from cabstar.llm.salting import salted_join
 from cabstar.llm.spans import Pattern, redacted, span, span_report
 from cabstar.operators.joins import BROADCAST_BYTES, measured_bytes
 from cabstar.schemas import ddl
@@ -85,10 +86,15 @@ class BlobLedger:
             return small_table(self.folder.spark, [], _LEDGER)
         return self.folder.spark.read.schema(ddl(_LEDGER)).parquet(self.folder.uri)
 
-    def update(self, versions: DataFrame, rules: Sequence[Rule] = RULES) -> int:
-        """Scan each whole ``text`` with the rules that it has not met. Returns how many blobs."""
+    def update(
+        self, versions: DataFrame, rules: Sequence[Rule] = RULES, census: DataFrame | None = None
+    ) -> int:
+        """Scan each whole ``text`` with the rules that it has not met. Returns how many blobs.
+
+        A caller who has the `blob_census` of the versions spares a pass over them by passing it.
+        """
         texts = versions.select(_address().alias("blob"), whole_text().alias("text"))
-        due = materialize(self._due(texts.select("blob").distinct(), rules))
+        due = materialize(self._due(blob_census(versions) if census is None else census, rules))
         blobs = due.count()
         if blobs == 0:
             return 0
@@ -117,6 +123,11 @@ class BlobLedger:
         return due.where(F.size("rules") > 0)
 
 
+def blob_census(versions: DataFrame) -> DataFrame:
+    """Each ``blob`` once, with the number of rows that hold it as ``copies``."""
+    return versions.groupBy(_address().alias("blob")).agg(F.count("*").alias("copies"))
+
+
 def scan_versions(
     versions: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
@@ -165,8 +176,15 @@ def _findings_if_due(rule: Rule) -> Column:
 
 
 def _with_findings(versions: DataFrame, ledger: BlobLedger, rules: Sequence[Rule]) -> DataFrame:
-    """Materialized findings are shuffled afresh, so adaptive execution can split a hot blob."""
-    ledger.update(versions, rules)
-    rows = versions.select(F.struct("*").alias("row"), _address().alias("blob"))
-    found = rows.join(materialize(ledger.findings(rules)), "blob", "left")
+    """Rows stay where they are if the findings fit a broadcast. If not, hot blobs are salted."""
+    census = materialize(blob_census(versions))
+    ledger.update(versions, rules, census)
+    findings = materialize(ledger.findings(rules))
+    rows = versions.select(
+        F.struct("*").alias("row"), _address().alias("blob"), row_hash(versions).alias("lot")
+    )
+    if measured_bytes(findings) <= BROADCAST_BYTES:
+        found = rows.join(F.broadcast(findings), "blob", "left")
+    else:
+        found = salted_join(rows, findings, "blob", census, spread="lot", how="left")
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))

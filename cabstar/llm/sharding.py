@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cabstar.llm import tables
 from cabstar.llm.columns import numbered, unfolded, whole_text
+from cabstar.llm.salting import salted_join
 from cabstar.llm.sweeps import literal_table, sweep
 from cabstar.operators.joins import broadcast_if_small, union_all
 from cabstar.session import materialize
@@ -52,8 +53,9 @@ def assign_shards(
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("it takes a shard and a virtual node at least, and no negative slack")
     stored = materialize(numbered(rows, position=_on_ring(key), tie_break=F.col("doc_id")))
-    sizes = materialize(stored.groupBy("position").agg((-F.count("*")).alias("priority")))
-    waiting = stored.drop("row").join(sizes, "position").withColumn("lot", F.xxhash64("position"))
+    sizes = materialize(stored.groupBy("position").agg(F.count("*").alias("copies")))
+    ranks = sizes.selectExpr("position", "-copies AS priority", "xxhash64(position) AS lot")
+    waiting = salted_join(stored.drop("row"), ranks, "position", sizes, spread="row_id")
     count = stored.count()
     even, extra = divmod(math.ceil(count * (1 + slack)), shards)
     capacity = {shard: even + (shard < extra) for shard in range(shards)}

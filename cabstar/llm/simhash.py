@@ -22,6 +22,7 @@ from cabstar.llm import tables
 from cabstar.llm.columns import document_key, spare_name, whole_text
 from cabstar.llm.components import unite, with_components
 from cabstar.llm.lanes import ALL_LANES, LANES, LaneCounters, bits_of, set_lanes, words_of
+from cabstar.llm.salting import salted_join
 from cabstar.llm.tiles import compare_within_cells
 from cabstar.session import materialize
 
@@ -136,8 +137,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, chunk_rows: int) -> DataFrame:
     node = fingerprint(whole_text(), shingle_words).alias("node")
     prints = materialize(docs.select("doc_id", document_key().alias("document"), node))
-    nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    return prints.join(with_components(nodes, fingerprint_links(nodes, radius, chunk_rows)), "node")
+    first_id, copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    nodes = materialize(prints.groupBy("node").agg(first_id, copies))
+    groups = with_components(nodes.drop("copies"), fingerprint_links(nodes, radius, chunk_rows))
+    return salted_join(prints, groups, "node", nodes, spread="document")
 
 
 def _spanning_forest(queries: pa.Table, stored: pa.Table, radius: int) -> pa.Table:
