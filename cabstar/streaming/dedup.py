@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabstar.functions.rows import fingerprint
 from cabstar.schemas import TRIP
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
@@ -17,7 +18,10 @@ from cabstar.streaming.batches import (
 )
 
 # About 2 GB of state.
-TRIPS_PER_PARTITION = 10_000_000
+TRIPS_PER_PARTITION = 40_000_000
+
+# The halves of a trip's 128-bit digest, and their seeds.
+_DIGEST = {"digest_high": 1, "digest_low": 2}
 
 
 def first_sightings(lake: Lake) -> BatchLog:
@@ -29,23 +33,31 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append each distinct trip in the batch that first brings it.
 
-    A streaming ``dropDuplicates`` shuffles every copy to one task and tells -0.0 from 0. An
-    aggregate does neither, so the state holds the times of the first and the last batch that
-    brought a trip, and the trip is new while they are the same. No copy is too late to be
-    caught, so the state is never trimmed and is kept on disk. It is partitioned for
-    `expected_trips` in the stream's lifetime, or else as the session's shuffles are.
+    A streaming ``dropDuplicates`` shuffles every copy to one task. An aggregate does not, so the
+    state holds the times of the first and the last batch that brought a trip, and the trip is new
+    while they are the same. The trips themselves pass beside the state, which knows them only by
+    a digest of 128 bits. Among a trillion trips, the chance that two share one is about 1e-15.
+
+    No copy is too late to be caught, so the state is never trimmed and is kept on disk. It is
+    partitioned for `expected_trips` in the stream's lifetime, or else as the session's shuffles.
     """
+    digest = [fingerprint(TRIP, seed).alias(half) for half, seed in _DIGEST.items()]
+    # One struct, because a batch stalls if the union has to pad every trip column with nulls.
+    trips = bronze.select(*digest, F.struct(*TRIP).alias("trip"))
     sightings = (
-        bronze.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRIP)
+        trips.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_DIGEST)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        first_sightings(lake).write(changed.where("is_new"), batch)
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        known = (F.first(name, ignorenulls=True).alias(name) for name in ("trip", "is_new"))
+        new = arrived.groupBy(*_DIGEST).agg(*known).where("is_new")
+        first_sightings(lake).write(new.select("trip.*"), batch)
 
     state = State(_state_partitions(lake.spark, expected_trips), on_disk=True)
-    return start_stream(sightings, checkpoint_folder(lake, "dedup"), store, every, state)
+    both = trips.unionByName(sightings, allowMissingColumns=True)
+    return start_stream(both, checkpoint_folder(lake, "dedup"), store, every, state)
 
 
 def _state_partitions(spark: SparkSession, expected_trips: int | None) -> int:

@@ -143,6 +143,15 @@ def test_seen_trips_are_remembered_across_restarts(lake, run_with_a_stop, awkwar
     assert_matches_sql(stored, awkward_extract, sql_beside(dedup.stream_trip_dedup))
 
 
+def test_a_later_copy_is_known_by_its_values_and_a_null_by_its_place(lake, arrivals):
+    nan = float("nan")
+    first = [trip(extra=0.0, mta_tax=nan), trip(extra=None, mta_tax=7.0)]
+    later = [trip(extra=-0.0, mta_tax=-nan, month=2), trip(extra=7.0, mta_tax=None)] * 2
+    for rows in (first, later):
+        dedup.start_dedup(arrivals(rows), lake).awaitTermination()
+    assert values(dedup.first_sightings(lake).read(), "extra") == [None, 0.0, 7.0]
+
+
 @pytest.mark.parametrize(("owner", "method"), [(BatchLog, "write"), (StoragePath, "create_text")])
 def test_the_day_book_survives_a_replay(lake, run_with_a_stop, awkward_extract, owner, method):
     book = DayBook.of(lake)
