@@ -1,6 +1,7 @@
 """One function for each command. Its docstring is the command's help."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from cabstar.cli.context import (
     LANDING_OPTIONS,
@@ -32,7 +33,7 @@ from cabstar.plans.releases import PublishedStar
 from cabstar.quality import columns, feeds, folders, gate
 from cabstar.reports import estimates
 from cabstar.schemas import BRONZE, LANDING
-from cabstar.session import materialize
+from cabstar.session import materialize, small_tasks
 from cabstar.sources.zone_file import parse_zone_lines
 from cabstar.streaming import dedup, layers, spells, totals
 from cabstar.streaming.batches import parquet_stream
@@ -330,4 +331,6 @@ def stream_landing(job: Context) -> None:
 def stream_bronze(job: Context) -> None:
     """Keep a table current with the files that are appended to bronze."""
     arriving = parquet_stream(job.spark, job.lake.bronze.path.uri, BRONZE)
-    BRONZE_STREAMS[job.options.name](arriving, job.lake, job.options.every).awaitTermination()
+    start = BRONZE_STREAMS[job.options.name]
+    with small_tasks(job.spark) if start is dedup.start_dedup else nullcontext():
+        start(arriving, job.lake, job.options.every).awaitTermination()

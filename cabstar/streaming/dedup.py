@@ -1,11 +1,14 @@
 """Pass each trip on once, however much later it is sent again."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstar.functions.rows import fingerprint
 from cabstar.schemas import TRIP
+from cabstar.session import small_tasks
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.streaming.batches import (
@@ -17,8 +20,8 @@ from cabstar.streaming.batches import (
     start_stream,
 )
 
-# About 2 GB of state.
-TRIPS_PER_PARTITION = 40_000_000
+# A backlog can bring all of a partition's digests in one batch. Its task then holds about 400 MB.
+TRIPS_PER_PARTITION = 1_000_000
 
 # The halves of a trip's 128-bit digest, and their seeds.
 _DIGEST = {"digest_high": 1, "digest_low": 2}
@@ -40,6 +43,8 @@ def start_dedup(
 
     No copy is too late to be caught, so the state is never trimmed and is kept on disk. It is
     partitioned for `expected_trips` in the stream's lifetime, or else as the session's shuffles.
+    The trips are many times wider, so their shuffle follows the size of each batch instead. Files
+    are split by the session's setting of the moment, so wait for the stream within `small_tasks`.
     """
     digest = [fingerprint(TRIP, seed).alias(half) for half, seed in _DIGEST.items()]
     # One struct, because a batch stalls if the union has to pad every trip column with nulls.
@@ -53,7 +58,9 @@ def start_dedup(
     def store(arrived: DataFrame, batch: Batch) -> None:
         known = (F.first(name, ignorenulls=True).alias(name) for name in ("trip", "is_new"))
         new = arrived.groupBy(*_DIGEST).agg(*known).where("is_new")
-        first_sightings(lake).write(new.select("trip.*"), batch)
+        # Counting the batch would run it twice. Its splits tell its size well enough.
+        with small_tasks(arrived.sparkSession, splits=arrived.rdd.getNumPartitions()):
+            first_sightings(lake).write(new.select("trip.*"), batch)
 
     state = State(_state_partitions(lake.spark, expected_trips), on_disk=True)
     both = trips.unionByName(sightings, allowMissingColumns=True)
@@ -63,12 +70,13 @@ def start_dedup(
 def _state_partitions(spark: SparkSession, expected_trips: int | None) -> int:
     if expected_trips is None:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(State.per_core(spark).partitions, expected_trips // TRIPS_PER_PARTITION)
+    return max(State.per_core(spark).partitions, math.ceil(expected_trips / TRIPS_PER_PARTITION))
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a table that has every distinct trip once, and return that table."""
     lake, bronze = Lake.scratch(spark), extract_bronze_stream(spark, data_dir)
     expected_trips = extracts.bronze_trips(spark, data_dir).count()
-    start_dedup(bronze, lake, expected_trips=expected_trips).awaitTermination()
+    with small_tasks(spark):
+        start_dedup(bronze, lake, expected_trips=expected_trips).awaitTermination()
     return first_sightings(lake).read()
