@@ -1,10 +1,13 @@
 """Jobs whose tasks must not hold more trips when the table grows."""
 
+import re
+
 import pytest
 
 from cabstar import session
+from cabstar.plans import bronze
 from cabstar.streaming import dedup
-from tests.support import trip, write_extract
+from tests.support import data_files, frame, trip, values, write_extract
 
 TRIPS = 600
 
@@ -31,6 +34,28 @@ def tiny_tasks(spark, monkeypatch):
         yield
 
 
+def executed_plans(spark, job):
+    """Run a job, and return the physical plans of all that it had Spark execute."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution():
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    first = last_execution() + 1
+    job()
+    executions = map(history.execution, range(first, last_execution()))
+    return [each.get().physicalPlanDescription() for each in executions if each.isDefined()]
+
+
+def assert_months_are_written_unsorted(spark, query, extract):
+    plans = executed_plans(spark, lambda: query(spark, extract))
+    writes = [plan for plan in plans if "__partition_columns" in plan]
+    assert writes
+    assert not any(re.search(r"year#\d+ ASC NULLS FIRST, month#\d+ ASC", plan) for plan in writes)
+
+
 @pytest.mark.parametrize(("given", "used"), [("1g", 16 << 20), ("2MB", 2 << 20), ("300", 300)])
 def test_small_tasks_keep_the_finer_settings_of_a_session(spark, given, used):
     split, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
@@ -51,3 +76,25 @@ def test_a_large_batch_is_deduplicated_in_more_tasks_than_its_state_has(
 
 def test_no_partition_of_the_state_is_planned_for_over_a_million_trips(spark):
     assert dedup._state_partitions(spark, 2_000_000_001) == 2_001
+
+
+def test_a_backfill_of_bronze_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, bronze.bronze_backfill, extract)
+
+
+def test_a_task_with_more_months_than_open_files_writes_each_month_whole(spark, lake):
+    months = [(year, month) for year in range(2020, 2024) for month in range(1, 13)]
+    trips = frame(spark, [trip(year=year, month=month) for year, month in months * 2])
+    assert lake.bronze.replace_months(trips.coalesce(1)) == months
+    assert values(lake.bronze.read(), "year", "month") == sorted(months * 2)
+    assert len(data_files(lake.bronze.path)) == len(months)
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    one, other = (session.session_settings(spark, {key: "5"}) for _ in range(2))
+    one.__enter__()
+    with other:
+        one.__exit__(None, None, None)
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
