@@ -98,3 +98,7 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
         one.__exit__(None, None, None)
         assert spark.conf.get(key) == "5"
     assert spark.conf.get(key, None) is None
+
+
+def test_storing_bronze_for_a_period_scan_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, bronze.bronze_period_scan, extract)
