@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cabstar import session
-from cabstar.plans import bronze
+from cabstar.plans import bronze, retention
 from cabstar.streaming import dedup
 from tests.support import data_files, frame, trip, values, write_extract
 
@@ -102,3 +102,7 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
 
 def test_storing_bronze_for_a_period_scan_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, bronze.bronze_period_scan, extract)
+
+
+def test_retention_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, retention.bronze_retention, extract)
