@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cabstar import session
-from cabstar.plans import bronze, retention
+from cabstar.plans import bronze, corrections, retention
 from cabstar.streaming import dedup
 from tests.support import data_files, frame, trip, values, write_extract
 
@@ -106,3 +106,7 @@ def test_storing_bronze_for_a_period_scan_sorts_no_trips(spark, extract):
 
 def test_retention_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, retention.bronze_retention, extract)
+
+
+def test_refiling_by_pickup_month_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, corrections.pickup_month_restatement, extract)
