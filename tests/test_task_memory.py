@@ -110,3 +110,7 @@ def test_retention_sorts_no_trips(spark, extract):
 
 def test_refiling_by_pickup_month_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, corrections.pickup_month_restatement, extract)
+
+
+def test_the_quarantine_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, corrections.rejected_trip_quarantine, extract)
