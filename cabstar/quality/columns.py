@@ -71,26 +71,33 @@ def column_profiles(trips: DataFrame) -> DataFrame:
 
     Each value goes into the slot of its own type, so that nothing is turned into text and the
     shuffled rows stay a few fields wide. Repeated values collapse before the shuffle.
+
+    Times seldom repeat, so those that differ only in their whole seconds share a row, with one bit
+    for each second. Times without fractions thus take a row per minute, however many trips it has.
     """
     kinds = sorted(set(TRIP.values()))
     slots = [f"as_{kind}" for kind in kinds]
 
     def cell(place: int, name: str) -> str:
-        values = (name if kind == TRIP[name] else f"CAST(NULL AS {kind})" for kind in kinds)
-        return f"{place}, {', '.join(values)}"
+        value, bit = name, "1L"
+        if TRIP[name] == "timestamp_ntz":
+            value = f"{name} - second({name}) * INTERVAL 1 SECOND"
+            bit = f"shiftleft(1L, second({name}))"
+        values = (value if kind == TRIP[name] else f"CAST(NULL AS {kind})" for kind in kinds)
+        return f"{place}, {bit}, {', '.join(values)}"
 
     cells = ", ".join(cell(place, name) for place, name in enumerate(TRIP))
-    one_row_per_cell = f"stack({len(TRIP)}, {cells}) AS (place, {', '.join(slots)})"
+    one_row_per_cell = f"stack({len(TRIP)}, {cells}) AS (place, bit, {', '.join(slots)})"
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
     return (
         trips.selectExpr(*PERIOD, one_row_per_cell)
         .groupBy(*PERIOD, "place", *slots)
-        .count()
+        .agg(F.count("*").alias("count"), F.bit_or("bit").alias("bits"))
         .groupBy(*PERIOD, F.lit(list(TRIP))[F.col("place")].alias("column_name"))
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.when(is_null, 0).otherwise(F.bit_count("bits"))).alias("distinct_count"),
         )
     )
 

@@ -1,13 +1,16 @@
 """Jobs whose tasks must not hold more trips when the table grows."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
 from cabstar import session
 from cabstar.plans import bronze, corrections, retention
+from cabstar.quality.columns import column_profiles
+from cabstar.schemas import PICKUP
 from cabstar.streaming import dedup
-from tests.support import data_files, frame, trip, values, write_extract
+from tests.support import NOON, data_files, frame, trip, values, write_extract
 
 TRIPS = 600
 
@@ -114,3 +117,21 @@ def test_refiling_by_pickup_month_sorts_no_trips(spark, extract):
 
 def test_the_quarantine_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, corrections.rejected_trip_quarantine, extract)
+
+
+def test_a_profile_groups_times_by_the_minute_and_still_tells_microseconds_apart(spark):
+    times = [NOON + timedelta(seconds=second) for second in range(3_000)]
+    for start in (NOON, datetime(1969, 12, 31, 23, 59), datetime(1582, 10, 10)):
+        times += [start + timedelta(seconds=second, microseconds=1) for second in (0, 1, 59, 60)]
+    trips = frame(spark, [*map(trip, times * 2), trip(None)]).coalesce(1)
+    with session.session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        profiles = column_profiles(trips)
+        found = {row.column_name: tuple(row)[3:] for row in profiles.collect()}
+    assert found[PICKUP] == (2 * len(times) + 1, 1, len(times))
+
+    step, groups = profiles._jdf.queryExecution().executedPlan(), []
+    while step.children().nonEmpty():
+        if "Aggregate" in step.nodeName():
+            groups.append(step.metrics().apply("numOutputRows").value())
+        step = step.children().head()
+    assert 0 < max(groups) < len(times) / 10
