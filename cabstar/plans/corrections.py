@@ -26,6 +26,7 @@ from cabstar.periods import (
 )
 from cabstar.plans.bronze import lake_with_bronze
 from cabstar.schemas import BRONZE, PERIOD, PICKUP, TRIP, TRIP_IDENTITY, Schema
+from cabstar.session import small_tasks
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.sources.landing import delivered_trips
@@ -48,12 +49,14 @@ def merge_corrections(bronze: MonthlyTable, delivered: DataFrame) -> list[Period
     delivery does not mention stay and keep their ids, so merging it again changes nothing but the
     delivered trips' ingestion time and ids.
     """
-    periods = periods_of(delivered)
+    delivered_rows = rows_per_period(delivered)
+    periods = list(delivered_rows)
     bronze.require_unstreamed(periods)
     stored = bronze.read_for_rewrite(periods)
     stamped = delivered.withColumn("ingestion_timestamp", time_literal(utc_now()))
     changes = conform(stamped, dict(stored.dtypes))
-    return bronze.replace_months(replace_keys(stored, changes, [*TRIP_IDENTITY, *PERIOD]))
+    with small_tasks(bronze.spark, stored.count() + sum(delivered_rows.values())):
+        return bronze.replace_months(replace_keys(stored, changes, [*TRIP_IDENTITY, *PERIOD]))
 
 
 def without_copies(trips: DataFrame) -> DataFrame:

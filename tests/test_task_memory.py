@@ -135,3 +135,14 @@ def test_a_profile_groups_times_by_the_minute_and_still_tells_microseconds_apart
             groups.append(step.metrics().apply("numOutputRows").value())
         step = step.children().head()
     assert 0 < max(groups) < len(times) / 10
+
+
+def test_a_merge_shuffles_identities_in_proportion_to_its_months(spark, extract, tiny_tasks):
+    plans = executed_plans(spark, lambda: corrections.trip_correction_merge(spark, extract))
+    widths = re.findall(r"hashpartitioning\(.*vendorid#.*, (\d+)\), ENSURE", "".join(plans))
+    # January has 200 stored trips and a delivered one.
+    assert set(widths) == {"11"}
+
+
+def test_storing_merged_corrections_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, corrections.trip_correction_merge, extract)
