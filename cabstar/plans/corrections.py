@@ -74,8 +74,10 @@ def without_copies(trips: DataFrame) -> DataFrame:
 def store_distinct_trips(trips: DataFrame, lake: Lake) -> MonthlyTable:
     """Rebuild the lake's table of distinct trips from the whole history."""
     table = MonthlyTable(lake.path("silver", "distinct_trips"), DISTINCT_TRIPS)
-    distinct = dealt_by_month(without_copies(trips), rows_per_period(trips), fingerprint(TRIP))
-    table.replace_months(distinct, table.folders())
+    month_rows = rows_per_period(trips)
+    distinct = dealt_by_month(without_copies(trips), month_rows, fingerprint(TRIP))
+    with small_tasks(trips.sparkSession, sum(month_rows.values())):
+        table.replace_months(distinct, table.folders())
     return table
 
 

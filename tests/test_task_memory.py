@@ -146,3 +146,9 @@ def test_a_merge_shuffles_identities_in_proportion_to_its_months(spark, extract,
 
 def test_storing_merged_corrections_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, corrections.trip_correction_merge, extract)
+
+
+def test_copies_are_sought_in_as_many_tasks_as_the_trips_need(spark, extract, tiny_tasks):
+    plans = executed_plans(spark, lambda: corrections.duplicate_trip_removal(spark, extract))
+    widths = re.findall(rf"hashpartitioning\({PICKUP}#.*, (\d+)\), ENSURE", "".join(plans))
+    assert set(widths) == {"30"}
