@@ -9,13 +9,16 @@ from cabstar.functions.trips import has_values
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.periods import period_number, period_text
 from cabstar.schemas import LOCATION_ROLES, PERIOD
+from cabstar.session import small_tasks
 from cabstar.sources import extracts
 
 
 def require_unique(rows: DataFrame, *key: str) -> None:
     """Raise `KeyViolation` if one of the columns is ever null, or two rows agree in all of them."""
     counted = rows.groupBy(*key).count()
-    if offender := counted.where((F.col("count") > 1) | ~has_values(*key)).first():
+    with small_tasks(rows.sparkSession, rows.count()):
+        offender = counted.where((F.col("count") > 1) | ~has_values(*key)).first()
+    if offender:
         value = ", ".join(str(offender[name]) for name in key)
         raise KeyViolation(f"{', '.join(key)} is no key: {value} is in {offender['count']} row(s)")
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from cabstar import session
-from cabstar.plans import bronze, corrections, retention
+from cabstar.plans import bronze, corrections, releases, retention
 from cabstar.quality.columns import column_profiles
 from cabstar.schemas import PICKUP
 from cabstar.streaming import dedup
@@ -152,3 +152,12 @@ def test_copies_are_sought_in_as_many_tasks_as_the_trips_need(spark, extract, ti
     plans = executed_plans(spark, lambda: corrections.duplicate_trip_removal(spark, extract))
     widths = re.findall(rf"hashpartitioning\({PICKUP}#.*, (\d+)\), ENSURE", "".join(plans))
     assert set(widths) == {"30"}
+
+
+def test_publishing_the_star_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, releases.gold_atomic_publish, extract)
+
+
+def test_published_ids_are_checked_in_as_many_tasks_as_they_need(spark, extract, tiny_tasks):
+    plans = executed_plans(spark, lambda: releases.gold_atomic_publish(spark, extract))
+    assert re.search(r"hashpartitioning\(trip_id#\d+L, 30\)", "".join(plans))
