@@ -22,6 +22,7 @@ from cabstar.periods import Period, in_periods, parse_periods, period_number, pe
 from cabstar.plans.locations import as_dimension
 from cabstar.quality.keys import require_unique
 from cabstar.schemas import DROPOFF, FACT, PERIOD, PICKUP, Schema
+from cabstar.session import materialize, small_tasks
 from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.sources.landing import delivered_trips
@@ -135,7 +136,10 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     row_count, total = control_totals()
     distinct_ids = F.count_distinct("trip_id").alias("distinct_trip_ids")
-    return fact.read().groupBy(*PERIOD, origin.alias("origin")).agg(row_count, distinct_ids, total)
+    stored = fact.read()
+    months = stored.groupBy(*PERIOD, origin.alias("origin"))
+    with small_tasks(spark, stored.count()):
+        return materialize(months.agg(row_count, distinct_ids, total))
 
 
 def strict_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:

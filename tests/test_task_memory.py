@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from cabstar import session
-from cabstar.plans import bronze, corrections, releases, retention
+from cabstar.plans import bronze, corrections, gold, releases, retention
 from cabstar.quality.columns import column_profiles
 from cabstar.schemas import PICKUP
 from cabstar.streaming import dedup
@@ -161,3 +161,13 @@ def test_publishing_the_star_sorts_no_trips(spark, extract):
 def test_published_ids_are_checked_in_as_many_tasks_as_they_need(spark, extract, tiny_tasks):
     plans = executed_plans(spark, lambda: releases.gold_atomic_publish(spark, extract))
     assert re.search(r"hashpartitioning\(trip_id#\d+L, 30\)", "".join(plans))
+
+
+def test_a_backfill_of_the_fact_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, gold.gold_backfill, extract)
+
+
+def test_backfilled_ids_are_counted_in_as_many_tasks_as_they_need(spark, extract, tiny_tasks):
+    plans = executed_plans(spark, lambda: gold.gold_backfill(spark, extract).collect())
+    # One delivered trip has replaced the 200 of January.
+    assert re.search(r"hashpartitioning\(.*trip_id#\d+L, 21\)", "".join(plans))
