@@ -171,3 +171,7 @@ def test_backfilled_ids_are_counted_in_as_many_tasks_as_they_need(spark, extract
     plans = executed_plans(spark, lambda: gold.gold_backfill(spark, extract).collect())
     # One delivered trip has replaced the 200 of January.
     assert re.search(r"hashpartitioning\(.*trip_id#\d+L, 21\)", "".join(plans))
+
+
+def test_building_the_fact_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, gold.gold_fact_build, extract)
