@@ -9,7 +9,7 @@ from cabstar import session
 from cabstar.plans import bronze, corrections, gold, releases, retention
 from cabstar.quality.columns import column_profiles
 from cabstar.schemas import PICKUP
-from cabstar.streaming import dedup
+from cabstar.streaming import dedup, layers
 from tests.support import NOON, data_files, frame, trip, values, write_extract
 
 TRIPS = 600
@@ -175,3 +175,7 @@ def test_backfilled_ids_are_counted_in_as_many_tasks_as_they_need(spark, extract
 
 def test_building_the_fact_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, gold.gold_fact_build, extract)
+
+
+def test_the_fact_stream_sorts_no_trips(spark, extract):
+    assert_months_are_written_unsorted(spark, layers.stream_gold_fact, extract)
