@@ -23,7 +23,7 @@ from cabstar.plans.retention import (
 )
 from cabstar.quality.folders import months_to_build
 from cabstar.schemas import FACT, PERIOD
-from cabstar.session import materialize, small_table
+from cabstar.session import materialize, small_table, stored_aside
 from cabstar.sources.lake import Lake
 from cabstar.sources.listing import stored_objects
 
@@ -46,7 +46,7 @@ def maintain_lake(lake: Lake, as_of: datetime, max_age_days: int = RETENTION_DAY
 
     shrunk = periods_of(expiry.where(F.col("rows_expired") > 0))
     due = sorted({*compacted, *shrunk, *months_to_build(objects, lake.subject), *_emptied(lake)})
-    former = materialize(_hashed(lake.fact.read(due)))
+    former = stored_aside(_hashed(lake.fact.read(due)))
     _rebuild(lake, due)
     objects = stored_objects(lake.root)
     list_expired_spares(objects, lake, *limit)
@@ -72,7 +72,8 @@ def maintain_lake(lake: Lake, as_of: datetime, max_age_days: int = RETENTION_DAY
 
 
 def _hashed(fact: DataFrame) -> DataFrame:
-    return fact.select(*PERIOD, "trip_id", fingerprint(FACT).alias("content"))
+    """The id leads because the join on these columns sorts, and the id tells all rows apart."""
+    return fact.select("trip_id", *PERIOD, fingerprint(FACT).alias("content"))
 
 
 def _emptied(lake: Lake) -> list[Period]:

@@ -83,12 +83,12 @@ def spare_files(
     )
     file = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     expired = has_reached_age("ingestion_timestamp", max_age_days, as_of)
-    counts = (
+    # Materialized, or the join's null check would reach the scan and decode a path for every row.
+    counts = materialize(
         reader.parquet(*((lake.root / folder).uri for (folder,) in folders))
         .groupBy("_metadata.file_path")
         .agg(F.count_if(expired).alias("expired_rows"))
-        .withColumn("object_path", F.concat(F.lit(bronze), F.substring_index(file, bronze, -1)))
-    )
+    ).withColumn("object_path", F.concat(F.lit(bronze), F.substring_index(file, bronze, -1)))
     return spares.join(counts.drop("file_path"), "object_path", "left")
 
 

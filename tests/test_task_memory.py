@@ -9,6 +9,7 @@ from cabstar import session
 from cabstar.plans import bronze, corrections, gold, releases, retention
 from cabstar.quality.columns import column_profiles
 from cabstar.schemas import PICKUP
+from cabstar.sources.listing import stored_objects
 from cabstar.streaming import dedup, layers
 from tests.support import NOON, data_files, frame, trip, values, write_extract
 
@@ -179,3 +180,16 @@ def test_building_the_fact_sorts_no_trips(spark, extract):
 
 def test_the_fact_stream_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, layers.stream_gold_fact, extract)
+
+
+def test_the_path_of_a_spare_file_is_not_decoded_for_each_of_its_rows(spark, lake):
+    lake.bronze.side_table("retired", "a b+c").replace_all(frame(spark, [trip()] * 3).coalesce(1))
+    objects, found = stored_objects(lake.root), []
+
+    def count_expired():
+        spares = retention.spare_files(objects, lake, datetime(2030, 1, 1))
+        found.extend(values(spares, "expired_rows"))
+
+    scans = [plan for plan in executed_plans(spark, count_expired) if "Scan parquet" in plan]
+    assert found == [3]
+    assert scans and not any("UrlCodec" in plan or "url_decode" in plan for plan in scans)
