@@ -105,10 +105,14 @@ def calibrate_cutoffs(texts: DataFrame, risk: Risk = Risk()) -> DataFrame:
     ``content``, their ``stratum`` and whether they are ``good``.
     """
     in_holdout = F.pmod("content", F.lit(_FOLDS)) != 0
+    # A stratum leaves a few rows. Spread as widely as the texts, they would fill the driver with
+    # the records of empty tasks.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
     usual = materialize(
         texts.where(F.col("good") & ~in_holdout)
         .groupBy("stratum")
         .agg(*(figure for rule in RULES for figure in _usual_figures(rule)))
+        .coalesce(tasks)
     )
     cutoffs = {rule: F.expr(f"{rule}_mean + margin * {rule}_spread") for rule in RULES}
     rejected = F.greatest(*(_signal(rule) > cutoff for rule, cutoff in cutoffs.items()))
@@ -122,7 +126,7 @@ def calibrate_cutoffs(texts: DataFrame, risk: Risk = Risk()) -> DataFrame:
             F.count_if(rejected & ~F.col("good")).alias("bad_rejected"),
         )
     )
-    chosen = _best_safe_step(steps, risk, strata=max(usual.count(), 1))
+    chosen = _best_safe_step(steps, risk, strata=max(usual.count(), 1)).coalesce(tasks)
     return lookup_join(chosen, usual, ["stratum"]).select(
         *chosen.columns, *(cutoff.alias(rule) for rule, cutoff in cutoffs.items())
     )

@@ -28,6 +28,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MIN_RATIO = 0.5
 _FIT_STEPS = 100
+_FIT_BLOCKS = 64
 _FOLDS, _HELD_OUT_FOLD = 3, 1
 
 
@@ -80,9 +81,10 @@ def train_toxicity(
         lists = map(pa.array, zip(*_features(texts, buckets)))
         return pa.StructArray.from_arrays(list(lists), ["places", "values"])
 
-    sample = bounded_sample(labelled, max_fit_rows)
-    rows = sample.select("lot", "toxic", features("text").alias("features")).toArrow()
-    coefficients, bias = _fit_regression(rows.sort_by("lot"), scales, penalty)
+    # Sorted by Spark, the sample arrives in small blocks and is never copied whole.
+    sample = bounded_sample(labelled, max_fit_rows).repartitionByRange(_FIT_BLOCKS, "lot")
+    rows = sample.sortWithinPartitions("lot").select("toxic", features("text").alias("features"))
+    coefficients, bias = _fit_regression(rows.toArrow(), scales, penalty)
     return ToxicityModel(buckets, coefficients * scales, bias)
 
 
@@ -174,15 +176,20 @@ def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[np.ndarray
 
 
 def _fit_regression(rows: pa.Table, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    places, values = rows["features"].flatten()
-    row, toxic = pc.list_parent_indices(places).to_numpy(), rows["toxic"].to_numpy()
-    feature = pc.list_flatten(places).to_numpy()
-    scaled = pc.list_flatten(values).to_numpy() * scales[feature]
+    """Unpacked features take several times their stored size, so one block is open at a time."""
+    toxic, blocks = rows["toxic"].to_numpy(), rows.to_batches()
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = np.bincount(row, point[feature] * scaled, len(toxic)) + point[-1]
-        error = _logistic(odds) - toxic
-        gradient = np.append(np.bincount(feature, error[row] * scaled, len(scales)), error.sum())
+        odds, gradient, start = np.empty(len(toxic)), np.zeros(len(point)), 0
+        for block in blocks:
+            here, start = slice(start, start + len(block)), start + len(block)
+            places, values = block["features"].flatten()
+            row = pc.list_parent_indices(places).to_numpy()
+            feature = places.flatten().to_numpy().astype(np.intp)
+            scaled = values.flatten().to_numpy() * scales[feature]
+            odds[here] = np.bincount(row, point[feature] * scaled, len(block)) + point[-1]
+            np.add.at(gradient, feature, (_logistic(odds[here]) - toxic[here])[row] * scaled)
+        gradient[-1] = np.sum(_logistic(odds) - toxic)
         misfit = np.sum(np.logaddexp(0, odds) - toxic * odds)
         return misfit + penalty * point @ point / 2, gradient + penalty * point
 

@@ -1,7 +1,9 @@
 import math
+import tracemalloc
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabstar.llm import tables, toxicity
@@ -91,3 +93,20 @@ def test_a_sample_keeps_its_bound_however_the_rows_are_partitioned(spark):
     one, other = (bounded_sample(spark.range(0, 5000, 1, parts), 100).collect() for parts in (1, 7))
     assert one == other
     assert 70 <= len(one) <= 100
+
+
+def test_the_fit_takes_less_memory_than_its_sample_and_blocks_do_not_change_it():
+    places = [np.arange(row % 2, 1000, 1 + row % 2, dtype=np.int32) for row in range(2000)]
+    counts = [np.ones(len(each), np.float32) for each in places]
+    features = pa.StructArray.from_arrays([places, counts], ["places", "values"])
+    whole = pa.table({"toxic": np.arange(2000) % 2, "features": features})
+    in_blocks, scales = pa.Table.from_batches(whole.to_batches(50)), np.full(1000, 0.5)
+    tracemalloc.start()
+    try:
+        weights, bias = toxicity._fit_regression(in_blocks, scales, 0.3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < whole.nbytes / 2
+    whole_weights, whole_bias = toxicity._fit_regression(whole, scales, 0.3)
+    assert np.array_equal(weights, whole_weights) and bias == whole_bias
