@@ -39,7 +39,7 @@ def tiny_tasks(spark, monkeypatch):
 
 
 def executed_plans(spark, job):
-    """Run a job, and return the physical plans of all that it had Spark execute."""
+    """Run a job, and return the plan and the changed settings of all that it had Spark execute."""
     history = spark._jsparkSession.sharedState().statusStore()
 
     def last_execution():
@@ -50,14 +50,16 @@ def executed_plans(spark, job):
     first = last_execution() + 1
     job()
     executions = map(history.execution, range(first, last_execution()))
-    return [each.get().physicalPlanDescription() for each in executions if each.isDefined()]
+    known = [each.get() for each in executions if each.isDefined()]
+    return [each.physicalPlanDescription() + each.modifiedConfigs().toString() for each in known]
 
 
 def assert_months_are_written_unsorted(spark, query, extract):
     plans = executed_plans(spark, lambda: query(spark, extract))
     writes = [plan for plan in plans if "__partition_columns" in plan]
     assert writes
-    assert not any(re.search(r"year#\d+ ASC NULLS FIRST, month#\d+ ASC", plan) for plan in writes)
+    assert not any(re.search(r"year#\d+ ASC", plan) for plan in writes)
+    assert all("maxConcurrentOutputFileWriters -> 32" in plan for plan in writes)
 
 
 @pytest.mark.parametrize(("given", "used"), [("1g", 16 << 20), ("2MB", 2 << 20), ("300", 300)])
