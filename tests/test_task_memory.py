@@ -1,19 +1,22 @@
 """Jobs whose tasks must not hold more trips when the table grows."""
 
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from cabstar import session
 from cabstar.plans import bronze, corrections, gold, releases, retention
 from cabstar.quality.columns import column_profiles
-from cabstar.schemas import PICKUP
+from cabstar.schemas import BRONZE, PICKUP
 from cabstar.sources.listing import stored_objects
 from cabstar.streaming import dedup, layers
-from tests.support import NOON, data_files, frame, trip, values, write_extract
+from tests.support import NOON, arrow_table, data_files, frame, trip, values, write_extract
 
 TRIPS = 600
+FIVE_YEARS = [(year, month) for year in range(2019, 2024) for month in range(1, 13)]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +41,21 @@ def tiny_tasks(spark, monkeypatch):
         yield
 
 
+def long_history():
+    """Different trips that take turns at more months than a task keeps files open for."""
+    months = enumerate(FIVE_YEARS * (TRIPS // len(FIVE_YEARS)))
+    return [
+        trip(datetime(year, month, 15), vendorid=number, year=year, month=month)
+        for number, (year, month) in months
+    ]
+
+
+def written_by(stored):
+    """The task that wrote each row of a stored table, with the row's year and month."""
+    rows = values(stored, "_metadata.file_name", "year", "month")
+    return [(name.partition(".")[0], year, month) for name, year, month in rows]
+
+
 def executed_plans(spark, job):
     """Run a job, and return the plan and the changed settings of all that it had Spark execute."""
     history = spark._jsparkSession.sharedState().statusStore()
@@ -110,6 +128,15 @@ def test_storing_bronze_for_a_period_scan_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, bronze.bronze_period_scan, extract)
 
 
+def test_a_long_history_is_stored_for_a_period_scan_in_small_tasks(spark, tmp_path, tiny_tasks):
+    trips = sorted(long_history(), key=lambda row: row[PICKUP])
+    pq.write_table(arrow_table(trips, BRONZE), tmp_path / "bronze_trips.parquet", row_group_size=20)
+    months = ",".join(f"{year}-{month}" for year, month in FIVE_YEARS)
+    stored = bronze.bronze_period_scan(spark, str(tmp_path), months)
+    assert values(stored) == values(frame(spark, trips))
+    assert max(Counter(task for task, *_ in written_by(stored)).values()) == 20
+
+
 def test_retention_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, retention.bronze_retention, extract)
 
