@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabstar.errors import IngestError
 from cabstar.functions.times import time_literal, utc_now
 from cabstar.functions.trips import control_totals
+from cabstar.operators.placement import gathered_if_mixed
 from cabstar.periods import Period, parse_periods, periods_of, rows_per_period
 from cabstar.schemas import PERIOD, Schema, ddl
 from cabstar.sources import extracts
@@ -161,7 +162,7 @@ def all_landing_files(spark: SparkSession, data_dir: str) -> LandingTables:
 def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose bronze table is a copy of the extract's, stored by month."""
     lake = Lake.scratch(spark)
-    lake.bronze.replace_months(extracts.bronze_trips(spark, data_dir))
+    lake.bronze.replace_months(gathered_if_mixed(extracts.bronze_trips(spark, data_dir)))
     return lake
 
 

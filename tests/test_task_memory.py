@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstar import session
+from cabstar.operators import placement
 from cabstar.plans import bronze, corrections, gold, releases, retention
 from cabstar.quality.columns import column_profiles
 from cabstar.schemas import BRONZE, PICKUP
+from cabstar.sources.lake import Lake
 from cabstar.sources.listing import stored_objects
 from cabstar.streaming import dedup, layers
 from tests.support import NOON, arrow_table, data_files, frame, trip, values, write_extract
@@ -28,6 +30,20 @@ def extract(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("mixed"), tables, parts=1)
 
 
+@pytest.fixture(scope="module")
+def mixed_extract(tmp_path_factory):
+    """Trips of five years, mixed in one row group, which no split can divide."""
+    return write_extract(tmp_path_factory.mktemp("long"), {"bronze_trips": long_history()}, parts=1)
+
+
+@pytest.fixture
+def unmerged(spark):
+    """Shuffle partitions stay apart, as those of a large table do."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session.session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def tiny_tasks(spark, monkeypatch):
     """Tasks for 1,000 bytes or 20 rows, in a session that would use one task for everything."""
@@ -56,6 +72,12 @@ def written_by(stored):
     return [(name.partition(".")[0], year, month) for name, year, month in rows]
 
 
+def assert_no_task_ran_out_of_open_files(stored):
+    rows = written_by(stored)
+    assert len(rows) == TRIPS
+    assert max(Counter(task for task, *_ in set(rows)).values()) < 32
+
+
 def executed_plans(spark, job):
     """Run a job, and return the plan and the changed settings of all that it had Spark execute."""
     history = spark._jsparkSession.sharedState().statusStore()
@@ -141,6 +163,26 @@ def test_retention_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, retention.bronze_retention, extract)
 
 
+def test_retention_stores_mixed_months_without_running_out_of_open_files(
+    spark, lake, mixed_extract, unmerged, monkeypatch
+):
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    report = retention.bronze_retention(spark, mixed_extract)
+    assert values(report) == [(*month, 10, 0, 10, "untouched") for month in FIVE_YEARS]
+    assert values(lake.bronze.read()) == values(frame(spark, long_history()))
+    assert_no_task_ran_out_of_open_files(lake.bronze.read())
+
+
+def test_a_long_history_in_order_is_not_shuffled(spark):
+    trips = frame(spark, long_history()).repartitionByRange(5, "year")
+    assert placement.gathered_if_mixed(trips) is trips
+
+
+def test_months_are_gathered_by_a_shuffle_that_holds_no_rows(spark, unmerged):
+    with session.session_settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        assert placement.gathered_by_month(frame(spark, [trip()])).rdd.getNumPartitions() == 200
+
+
 def test_refiling_by_pickup_month_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, corrections.pickup_month_restatement, extract)
 
