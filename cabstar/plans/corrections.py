@@ -15,7 +15,7 @@ from cabstar.functions.trips import (
 )
 from cabstar.operators.conform import conform
 from cabstar.operators.joins import replace_keys
-from cabstar.operators.placement import dealt_by_month, gathered_by_month
+from cabstar.operators.placement import dealt_by_month, gathered_by_month, gathered_if_mixed
 from cabstar.periods import (
     Period,
     in_periods,
@@ -85,7 +85,7 @@ def store_by_pickup_month(trips: DataFrame, lake: Lake) -> MonthlyTable:
     """Rebuild the table that files the fact's trips under the month in which they took place.
 
     A trip without a believable pickup time is ``undated`` and stays in its file's month. Only
-    the few trips that move are shuffled.
+    the few trips that move are shuffled, unless the others come with many months mixed.
     """
     dated = has_believable_pickup()
     moves = dated & (reporting_lag() != 0)
@@ -95,8 +95,9 @@ def store_by_pickup_month(trips: DataFrame, lake: Lake) -> MonthlyTable:
         "undated": ~dated,
     })
     moved = gathered_by_month(marked.where(moves).withColumns(period_columns(month_number(PICKUP))))
+    staying = gathered_if_mixed(marked.where(~moves))
     table = MonthlyTable(lake.path("silver", "trips_by_pickup_month"), RESTATED_TRIPS)
-    table.replace_months(marked.where(~moves).unionByName(moved), table.folders())
+    table.replace_months(staying.unionByName(moved), table.folders())
     return table
 
 

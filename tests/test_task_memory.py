@@ -187,6 +187,14 @@ def test_refiling_by_pickup_month_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, corrections.pickup_month_restatement, extract)
 
 
+def test_mixed_months_are_refiled_without_running_out_of_open_files(spark, lake, unmerged):
+    trips = long_history()
+    trips[0][PICKUP] = datetime(2019, 2, 1)
+    stored = corrections.store_by_pickup_month(frame(spark, trips).coalesce(1), lake).read()
+    assert values(stored.where("month != filed_month"), "vendorid", "month") == [(0, 2)]
+    assert_no_task_ran_out_of_open_files(stored)
+
+
 def test_the_quarantine_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, corrections.rejected_trip_quarantine, extract)
 
