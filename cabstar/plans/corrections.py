@@ -119,7 +119,7 @@ def quarantine_rejects(
     rejected = MonthlyTable(lake.path("quarantine", "rejected_trips"), REJECTED_TRIPS)
     faults = {"distance_fault": fault("trip_distance"), "total_fault": fault("total_amount")}
     rejects = trips.where(~belongs_in_fact()).withColumns(faults)
-    passing.replace_months(trips.where(belongs_in_fact()), periods)
+    passing.replace_months(gathered_if_mixed(trips.where(belongs_in_fact()), periods), periods)
     rejected.replace_months(gathered_by_month(rejects), periods)
     return passing, rejected
 

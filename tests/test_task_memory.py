@@ -9,6 +9,7 @@ import pytest
 
 from cabstar import session
 from cabstar.operators import placement
+from cabstar.periods import periods_of
 from cabstar.plans import bronze, corrections, gold, releases, retention
 from cabstar.quality.columns import column_profiles
 from cabstar.schemas import BRONZE, PICKUP
@@ -199,6 +200,15 @@ def test_the_quarantine_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, corrections.rejected_trip_quarantine, extract)
 
 
+def test_the_quarantine_splits_mixed_months_without_running_out_of_open_files(
+    spark, lake, unmerged
+):
+    trips = frame(spark, [*long_history(), trip(total_amount=0.0)]).coalesce(1)
+    passing, rejected = corrections.quarantine_rejects(trips, lake, periods_of(trips))
+    assert values(rejected.read(), "total_fault") == ["zero"]
+    assert_no_task_ran_out_of_open_files(passing.read())
+
+
 def test_a_profile_groups_times_by_the_minute_and_still_tells_microseconds_apart(spark):
     times = [NOON + timedelta(seconds=second) for second in range(3_000)]
     for start in (NOON, datetime(1969, 12, 31, 23, 59), datetime(1582, 10, 10)):
