@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cabstar.functions.trips import STRICT_RULE, control_totals
 from cabstar.operators.cleaning import clean_trips, with_boolean_flag, with_travel_time
 from cabstar.operators.conform import conform
+from cabstar.operators.placement import gathered_if_mixed
 from cabstar.operators.trip_ids import (
     id_block,
     id_ranges,
@@ -82,7 +83,7 @@ def build_fact(
     if fact.folders():
         foreign = fact.read().where(id_block() != period_number())
         ranges = starting_at(ranges, serials_clear_of(foreign, periods))
-    built = fact.replace_months(fact_rows(wanted, ranges))
+    built = fact.replace_months(gathered_if_mixed(fact_rows(wanted, ranges), periods))
     for period in periods:
         if period in built:
             log.info("%s: built", period)

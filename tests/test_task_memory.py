@@ -9,10 +9,12 @@ import pytest
 
 from cabstar import session
 from cabstar.operators import placement
+from cabstar.operators.trip_ids import with_positions
 from cabstar.periods import periods_of
 from cabstar.plans import bronze, corrections, gold, releases, retention
 from cabstar.quality.columns import column_profiles
 from cabstar.schemas import BRONZE, PICKUP
+from cabstar.sources import extracts
 from cabstar.sources.lake import Lake
 from cabstar.sources.listing import stored_objects
 from cabstar.streaming import dedup, layers
@@ -267,6 +269,15 @@ def test_building_the_fact_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, gold.gold_fact_build, extract)
 
 
+def test_the_fact_of_mixed_months_is_built_without_running_out_of_open_files(
+    spark, mixed_extract, unmerged
+):
+    stored = gold.gold_fact_build(spark, mixed_extract)
+    unshuffled = gold.fact_rows(with_positions(extracts.bronze_trips(spark, mixed_extract)))
+    assert values(stored) == values(unshuffled)
+    assert_no_task_ran_out_of_open_files(stored)
+
+
 def test_the_fact_stream_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, layers.stream_gold_fact, extract)
 
