@@ -60,9 +60,9 @@ def start_fact_stream(bronze: DataFrame, lake: Lake, every: str | None = None) -
             serials |= serials_clear_of(lake.fact.read(), new_months) if new_months else {}
         ranges = starting_at(ranges, serials)
         ends = ranges.groupBy(*PERIOD).agg(F.max("end_serial")).collect()
-        serials |= {Period(year, month): end for year, month, end in ends}
-        _note_serials(notes / str(batch.number), serials)
-        append_once(lake.fact, fact_rows(rows, ranges), batch)
+        reached = {Period(year, month): end for year, month, end in ends}
+        _note_serials(notes / str(batch.number), serials | reached)
+        append_once(lake.fact, fact_rows(rows, ranges), batch, reached.keys())
 
     return start_stream(with_positions(bronze), checkpoint, store, every)
 

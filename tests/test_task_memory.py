@@ -282,6 +282,15 @@ def test_the_fact_stream_sorts_no_trips(spark, extract):
     assert_months_are_written_unsorted(spark, layers.stream_gold_fact, extract)
 
 
+def test_the_fact_stream_stores_mixed_months_without_running_out_of_open_files(
+    spark, mixed_extract, unmerged
+):
+    stored = layers.stream_gold_fact(spark, mixed_extract)
+    unshuffled = gold.fact_rows(with_positions(extracts.bronze_trips(spark, mixed_extract)))
+    assert values(stored) == values(unshuffled)
+    assert_no_task_ran_out_of_open_files(stored)
+
+
 def test_the_path_of_a_spare_file_is_not_decoded_for_each_of_its_rows(spark, lake):
     lake.bronze.side_table("retired", "a b+c").replace_all(frame(spark, [trip()] * 3).coalesce(1))
     objects, found = stored_objects(lake.root), []
